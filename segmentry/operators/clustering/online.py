@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.errors import InvalidDataError
 from segmentry.operators.clustering import kmeans
 from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.scaling import FeatureScaler, observed_classes
@@ -15,14 +16,17 @@ from segmentry.operators.common.sizing import cached, collect_bounded, small_fra
 from segmentry.operators.features import NO_PREFERENCE
 
 
-def starting_model(features: DataFrame, learners: DataFrame, courses: DataFrame, k: int) -> SegmentModel:
-    """Fit on the first buyers, with codes for every gender and preference that a later buyer could have."""
+def starting_model(features: DataFrame, learners: DataFrame, courses: DataFrame, k: int) -> SegmentModel | None:
+    """Fit on the first buyers, with codes for every class that a later buyer could have; None if they are too few."""
     preferences = courses.selectExpr("course_category AS preferred_category", "course_level AS preferred_level")
     possible = learners.select("gender").unionByName(preferences, allowMissingColumns=True)
     possible = possible.fillna(NO_PREFERENCE, preferences.columns)
     scaler = FeatureScaler.fit(features, observed_classes(possible))
     with cached(scaler.transform(features).select("user_id", "vector")) as points:
-        return SegmentModel(scaler, kmeans.fit_kmeans(points, [k])[k].centres_by_id)
+        try:
+            return SegmentModel(scaler, kmeans.fit_kmeans(points, [k])[k].centres_by_id)
+        except InvalidDataError:
+            return None
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,9 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     """
     key = [*by, "feature_name"]
     numbers = rows.select(*by, *(F.col(column).cast("double") for column in columns))
+    if not by:
+        # A row of nulls changes no statistic, but gives even an empty table its description.
+        numbers = numbers.unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     values = numbers.unpivot(list(by), list(columns), "feature_name", "value")
     summary = values.groupBy(*key).agg(
         F.count("value").alias("value_count"),

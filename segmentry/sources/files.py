@@ -27,14 +27,16 @@ def require_columns(found: Iterable[str], required: Iterable[str], source: str)
         raise SchemaError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], *, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read the columns that ``types`` names, wherever they stand in the header.
 
-    Empty fields, NaN and values that do not fit their type become null. With ``multiline`` values may hold
-    line breaks, but each file is read by a single task. Files of one folder must share their header.
+    Empty fields, NaN and values that do not fit their type become null. Files of one folder must share their
+    header. Large files are split over tasks unless a quoted value spans lines, which a quick scan finds out.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"{path} does not exist.")
+    ends_inside_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    multiline = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
     text = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     require_columns(text.columns, types, path)
 

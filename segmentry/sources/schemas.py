@@ -21,8 +21,6 @@ class TableSpec:
     name: str
     fields: tuple[Field, ...]
     csv_name: str | None = None
-    # Files whose values may hold line breaks cannot be split, so only tables with free text allow them.
-    has_free_text: bool = False
     advice_if_missing: str = ""
 
     @property
@@ -41,7 +39,6 @@ LEARNERS = TableSpec(
         Field("email", "string", "Email"),
     ),
     csv_name="users.csv",
-    has_free_text=True,
 )
 
 COURSES = TableSpec(
@@ -54,7 +51,6 @@ COURSES = TableSpec(
         Field("course_rating", "double", "CourseRating"),
     ),
     csv_name="courses.csv",
-    has_free_text=True,
 )
 
 ENROLLMENTS = TableSpec(
@@ -74,7 +70,6 @@ LEARNER_CLUSTERS = TableSpec(
     "learner_clusters",
     (Field("user_id", "string", "user_id"), Field("cluster_id", "bigint", "cluster_id")),
     csv_name="segments.csv",
-    has_free_text=True,
     advice_if_missing="Run the train_segments job first to produce the cluster labels.",
 )
 

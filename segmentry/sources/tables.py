@@ -81,7 +81,7 @@ class Tables:
     def read_csv(self, spec: TableSpec) -> DataFrame:
         """One table from its CSV form. Columns that this form lacks are null."""
         types = {field.csv_header: field.data_type for field in spec.csv_fields}
-        rows = read_csv(self.spark, f"{self.data_dir}/{spec.csv_name}", types, multiline=spec.has_free_text)
+        rows = read_csv(self.spark, f"{self.data_dir}/{spec.csv_name}", types)
         return rows.select(
             *(
                 (rows[field.csv_header] if field.csv_header else F.lit(None).cast(field.data_type)).alias(field.name)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.operators.clustering import online
+from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import with_segment_name
+from segmentry.operators.clustering.scaling import FeatureScaler
 from segmentry.operators.common.sizing import as_lookup, materialize
 from segmentry.operators.features import feature_columns
 from segmentry.plans.population import Population
@@ -72,23 +75,27 @@ def stream_online_segments(
 ) -> DataFrame:
     """Let ``k`` cluster centres follow the learners as purchases arrive, without ever retraining.
 
-    The first batch fixes the scaling and the starting centres. After that, the buyers of each batch pull their
-    nearest centres toward themselves, while the weight of the past shrinks by the factor ``memory``. The table
-    ``centres`` records every step. The returned table, ``labels``, holds each buyer's cluster as of the
-    batch in which they last bought.
+    The first batch with enough buyers fixes the scaling and the starting centres; until then labels are null.
+    After that, the buyers of each batch pull their nearest centres toward themselves, while the weight of the
+    past shrinks by the factor ``memory``. The table ``centres`` records every step. The returned table,
+    ``labels``, holds each buyer's cluster as of the batch in which they last bought.
     """
     job = StreamJob(spark, data_dir, output_dir, "online_segments", pace)
-    first_model = ModelStore(spark, f"{job.folder}/first_model")
+    tables, first_model = job.tables, ModelStore(spark, f"{job.folder}/first_model")
     stream, centres, labels = _FeatureStream(job), job.stored("centres"), job.keyed("labels", ["user_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         features = materialize(stream.features(batch))
+        if first_model.is_empty and (fitted := online.starting_model(features, tables.learners, tables.courses, k)):
+            first_model.save(fitted)
         if first_model.is_empty:
-            first_model.save(online.starting_model(features, job.tables.learners, job.tables.courses, k))
-        history = None if centres.version is None else centres.read()
-        state = online.OnlineCentres.before(batch_id, first_model.load(), history).adapted(features, memory)
-        centres.append(state.table(spark, batch_id), batch_id)
-        labelled = state.model.label(features)
-        labels.upsert(labelled.selectExpr("user_id", "cluster_id", "distance", f"{batch_id}L AS batch_id"), batch_id)
+            model = SegmentModel(FeatureScaler.fit(features), centres={})
+        else:
+            history = None if centres.version is None else centres.read()
+            state = online.OnlineCentres.before(batch_id, first_model.load(), history).adapted(features, memory)
+            centres.append(state.table(spark, batch_id), batch_id)
+            model = state.model
+        labelled = model.label(features).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        labels.upsert(labelled.select("user_id", "cluster_id", "distance", "batch_id"), batch_id)
 
     return job.run(stream.totals, write_batch, labels)
