@@ -1,7 +1,8 @@
-"""Geometry on ``array<double>`` columns."""
+"""Array literals, and geometry on ``array<double>`` columns."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 Centres = Mapping[int, Sequence[float]]
 
 
-def _array_sql(values: Iterable[float]) -> str:
-    return "array({})".format(", ".join(f"{float(value)!r}D" for value in values))
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal of any length and element type, sent to Spark in one piece and folded before execution."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def squared_distance(left: Column, right: Column) -> Column:
@@ -26,10 +28,9 @@ def nearest_centre(vector: Column, centres: Centres) -> Column:
     The centres travel as one array literal, so the generated code is the same size for any number of them.
     The result is null for a null vector and where there is no centre.
     """
-    entries = ", ".join(f"struct({cluster_id}L, {_array_sql(centre)})" for cluster_id, centre in centres.items())
-    table = F.expr(f"array({entries})").cast("array<struct<cluster_id:bigint,centre:array<double>>>")
+    entries = ({"cluster_id": cluster_id, "centre": list(centre)} for cluster_id, centre in centres.items())
     candidates = F.zip_with(
-        table,
+        constant_array(entries, "struct<cluster_id:bigint,centre:array<double>>"),
         F.array_repeat(vector, len(centres)),
         lambda entry, point: F.struct(
             squared_distance(point, entry["centre"]).alias("squared_distance"),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentry.functions.vectors import constant_array
 from segmentry.operators.common.sizing import collect_bounded, small_frame
 from segmentry.operators.features import NUMERIC_FEATURES
 
@@ -49,7 +50,7 @@ def _model_inputs(classes: dict[str, list[str]]) -> list[Column]:
     """The twelve unscaled inputs. A class that has no code gives null."""
 
     def code(feature: str) -> Column:
-        position = F.array_position(F.lit(classes[feature]).cast("array<string>"), _class_of(feature))
+        position = F.array_position(constant_array(classes[feature], "string"), _class_of(feature))
         return F.nullifzero(position) - 1
 
     return [(code(name) if name in classes else F.col(name)).cast("double").alias(name) for name in MODEL_FEATURES]

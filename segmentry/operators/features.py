@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.numbers import ratio, round_half_even, total_count, total_money
+from segmentry.functions.numbers import ratio, round_half_even, total_money
 from segmentry.operators import purchases
+from segmentry.operators.preferences import Catalogue
 
 NO_PREFERENCE = "None"
 
@@ -40,132 +41,76 @@ LEARNER_DETAILS = ("user_id", "user_name", "age", "gender")
 _TENTHS = 10.0
 
 
-def additive_measures(rows: Column) -> dict[str, Column]:
-    """What ``rows`` purchases of a course add to their buyer's rating and depth sums."""
-    depth = F.create_map(*(F.lit(item) for pair in LEVEL_DEPTH.items() for item in pair))[F.col("course_level")]
-    rating = F.col("course_rating")
-    return {
-        "rated_count": F.when(rating.isNotNull(), rows),
-        "rating_tenths": rating * _TENTHS * rows,
-        "levelled_count": F.when(depth.isNotNull(), rows),
-        "depth_sum": depth * rows,
-    }
-
+def _level_depth() -> Column:
+    """The depth of the course's level; null for any other level."""
+    return F.coalesce(*(F.when(F.col("course_level") == level, depth) for level, depth in LEVEL_DEPTH.items()))
 
-def preference_order(value: Column, rows: Column, first_day: Column) -> Column:
-    """A struct whose minimum is the preferred value: most rows, then earliest day, then smallest text.
-
-    It is null for a null value. The winner's ``value`` and ``rows`` can be read from its fields.
-    """
-    order = F.struct(
-        (-rows).alias("fewer_rows"),
-        first_day.isNull().alias("undated"),
-        first_day.alias("first_day"),
-        value.alias("value"),
-        rows.alias("rows"),
-    )
-    return F.when(value.isNotNull(), order)
 
+def _mean_over_rows(value: Column, units: float = 1.0) -> Column:
+    """Aggregate over tallies: the mean of a course's value over the purchases that have one."""
+    rows = F.col("enrollment_count")
+    return ratio(F.sum(value * units * rows), F.sum(F.when(value.isNotNull(), rows)) * units)
 
-def buyer_totals(tallies: DataFrame, courses: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """One row per buyer with their sums, distinct counts, first and last day, ``top_category`` and ``top_level``.
 
-    A single shuffle by buyer serves all of it: each tally is counted once under its category and once under its
-    level, and both groupings are then folded into the buyer's row within the same partition.
-    """
-    measures = {
-        "enrollment_count": F.col("enrollment_count"),
-        "priced_count": F.col("priced_count"),
-        "total_courses": F.col("course_id").isNotNull().cast("int"),
-        **additive_measures(F.col("enrollment_count")),
-    }
-    facets = (
-        tallies.join(courses, "course_id", "left")
-        .repartition("user_id")
-        .select("*", F.posexplode(F.array("course_category", "course_level")).alias("facet", "value"))
-        .groupBy(*by, "facet", "value")
-        .agg(
-            *(F.sum(measure).alias(name) for name, measure in measures.items()),
-            F.sum(F.when(F.col("facet") == 0, F.col("spend"))).alias("spend"),
-            F.min("first_enrolled_on").alias("first_enrolled_on"),
-            F.max("last_enrolled_on").alias("last_enrolled_on"),
-        )
-    )
-    is_category = F.col("facet") == 0
-    order = preference_order(F.col("value"), F.col("enrollment_count"), F.col("first_enrolled_on"))
-    return facets.groupBy(*by).agg(
-        *(total_count(F.when(is_category, F.col(name))).alias(name) for name in measures),
-        total_money("spend").alias("spend"),
-        F.count(F.when(is_category, F.col("value"))).alias("total_categories"),
+def total_columns(catalogue: Catalogue) -> list[Column]:
+    """The aggregates that turn a buyer's tallies into their totals, except for the count of distinct courses."""
+    return [
+        F.sum("enrollment_count").alias("rows_seen"),
+        catalogue.category.distinct_count().alias("total_categories"),
+        total_money("spend").alias("total_spend"),
+        ratio(F.sum("spend"), F.sum("priced_count")).alias("avg_spend"),
+        _mean_over_rows(F.col("course_rating"), _TENTHS).alias("avg_rating"),
+        _mean_over_rows(_level_depth()).alias("avg_depth"),
         F.min("first_enrolled_on").alias("first_enrolled_on"),
         F.max("last_enrolled_on").alias("last_enrolled_on"),
-        F.min(F.when(is_category, order)).alias("top_category"),
-        F.min(F.when(~is_category, order)).alias("top_level"),
-    )
-
+        catalogue.category.favourite().alias("top_category"),
+        catalogue.level.favourite().alias("top_level"),
+    ]
 
-def mean_spend() -> Column:
-    """On buyer totals: the mean amount over the rows that have one."""
-    return ratio(F.col("spend"), F.col("priced_count"))
 
+def buyer_totals(tallies: DataFrame, catalogue: Catalogue, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One row per buyer with their counts, sums, means, first and last day, ``top_category`` and ``top_level``."""
+    per_buyer = catalogue.per_buyer(tallies, by)
+    return per_buyer.agg(F.count("course_id").alias("total_courses"), *total_columns(catalogue))
 
-def mean_rating() -> Column:
-    """On buyer totals: the mean course rating over the rows that have one."""
-    return ratio(F.col("rating_tenths"), F.col("rated_count") * _TENTHS)
 
+def feature_columns(catalogue: Catalogue) -> list[Column]:
+    """On buyer totals: the ten features, with their defaults where there is nothing to compute from.
 
-def depth_index() -> Column:
-    """On buyer totals: from 0 for only beginner courses to 1 for only advanced ones."""
-    return F.coalesce(round_half_even(ratio(F.col("depth_sum"), F.col("levelled_count")), 3), F.lit(0.0))
-
-
-def cadence_days() -> Column:
-    """On buyer totals: the days from first to last purchase, at least one, per distinct course."""
+    Diversity is the share of the catalogue's categories, sold or not, that the learner has tried. Depth runs from
+    0 for only beginner courses to 1 for only advanced ones. Cadence is the days from first to last purchase, at
+    least one, per distinct course.
+    """
     span = F.datediff("last_enrolled_on", "first_enrolled_on")
-    per_course = F.greatest(span, F.lit(1)) / F.greatest("total_courses", F.lit(1))
-    return F.when(span.isNotNull(), round_half_even(per_course, 1))
-
-
-def diversity_score(courses: DataFrame) -> Column:
-    """On buyer totals: the share of the catalogue's categories, sold or not, that the buyer has tried."""
-    catalogue_categories = courses.agg(F.count_distinct("course_category")).scalar()
-    return round_half_even(ratio(F.col("total_categories"), catalogue_categories), 3)
-
-
-def feature_columns(courses: DataFrame) -> list[Column]:
-    """On buyer totals: the ten features, with their defaults where there is nothing to compute from."""
-    values = {
-        "total_courses": F.col("total_courses"),
-        "total_categories": F.col("total_categories"),
-        "avg_spend": mean_spend(),
-        "total_spend": F.col("spend").cast("double"),
-        "avg_rating": mean_rating(),
-        "diversity_score": diversity_score(courses),
-        "depth_index": depth_index(),
-        "preferred_category": F.col("top_category.value"),
-        "preferred_level": F.col("top_level.value"),
-        "cadence_days": cadence_days(),
+    cadence = F.greatest(span, F.lit(1)) / F.greatest("total_courses", F.lit(1))
+    diversity = ratio(F.col("total_categories"), F.lit(len(catalogue.category.values)))
+    derived = {
+        "total_spend": F.col("total_spend").cast("double"),
+        "diversity_score": round_half_even(diversity, 3),
+        "depth_index": round_half_even(F.col("avg_depth"), 3),
+        "preferred_category": "top_category.value",
+        "preferred_level": "top_level.value",
+        "cadence_days": F.when(span.isNotNull(), round_half_even(cadence, 1)),
     }
-    return [F.coalesce(values[name], F.lit(default)).alias(name) for name, default in FEATURE_DEFAULTS.items()]
+    return [F.coalesce(derived.get(name, name), F.lit(default)).alias(name) for name, default in FEATURE_DEFAULTS.items()]
 
 
 def learner_features(learners: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Name, age, gender and the ten features of every registered learner."""
-    totals = buyer_totals(purchases.tally(enrollments), courses)
-    return learners.join(totals, "user_id", "left").select(*LEARNER_DETAILS, *feature_columns(courses))
+    catalogue = Catalogue.of(courses)
+    totals = buyer_totals(purchases.tally(enrollments), catalogue)
+    return learners.join(totals, "user_id", "left").select(*LEARNER_DETAILS, *feature_columns(catalogue))
 
 
 def level_mix(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Each buyer's purchases per known level, the rest as ``other_level``, and their ``depth_index``."""
-    measures = additive_measures(F.lit(1))
-    counts = (
+    return (
         enrollments.where(F.col("user_id").isNotNull())
         .join(courses, "course_id", "left")
         .groupBy("user_id")
         .agg(
             *(F.count_if(F.col("course_level") == level).alias(level.lower()) for level in LEVEL_DEPTH),
-            F.count_if(measures["levelled_count"].isNull()).alias("other_level"),
-            *(F.sum(measures[name]).alias(name) for name in ("levelled_count", "depth_sum")),
+            F.count_if(_level_depth().isNull()).alias("other_level"),
+            F.zeroifnull(round_half_even(F.avg(_level_depth()), 3)).alias("depth_index"),
         )
     )
-    return counts.withColumn("depth_index", depth_index()).drop("levelled_count", "depth_sum")

@@ -20,9 +20,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.vectors import constant_array
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize, spread
-from segmentry.operators.features import preference_order
+from segmentry.operators.preferences import Catalogue
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
 
 # Shared lists come in lengths 16, 64, 256, ... so that a learner never carries far more than they need.
@@ -43,25 +44,12 @@ def _head(items: Column | str, tier: Column | str) -> Column:
 def with_tastes(people: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Add ``preferred_category`` and ``holdings``, each person's catalogue courses with their numbers of rows.
 
-    A list of holdings cannot outgrow the catalogue, however many rows the account has. ``preferred_owned`` counts
-    those in the preferred category.
+    A list of holdings cannot outgrow the catalogue, however many rows the account has.
     """
-    by_category = (
-        purchases.ownership(enrollments)
-        .join(courses, "course_id")
-        .repartition("user_id")
-        .groupBy("user_id", "course_category")
-        .agg(
-            F.sum("enrollment_count").alias("rows"),
-            F.min("first_enrolled_on").alias("first_day"),
-            F.collect_list(F.struct("course_id", "enrollment_count")).alias("holdings"),
-        )
-    )
-    order = preference_order(F.col("course_category"), F.col("rows"), F.col("first_day"))
-    tastes = by_category.groupBy("user_id").agg(
-        F.min(order)["value"].alias("preferred_category"),
-        F.min_by(F.size("holdings"), order).alias("preferred_owned"),
-        F.flatten(F.collect_list("holdings")).alias("holdings"),
+    catalogue = Catalogue.of(courses.withColumn("in_catalog", F.lit(True)))
+    tastes = catalogue.per_buyer(purchases.ownership(enrollments)).agg(
+        catalogue.category.favourite()["value"].alias("preferred_category"),
+        F.collect_list(F.when(F.col("in_catalog"), F.struct("course_id", "enrollment_count"))).alias("holdings"),
     )
     return people.join(tastes, "user_id", "left").withColumn("holdings", F.coalesce("holdings", F.array()))
 
@@ -101,13 +89,24 @@ class HybridRecommender:
 
     def with_candidate_counts(self, learners: DataFrame) -> DataFrame:
         """Add how many courses each learner does not own, in all and in their preferred category."""
-        catalogue_size = self._courses.agg(F.count("*")).scalar()
-        category_sizes = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
+        preferred_courses = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
+        preferred_owned = (
+            learners.select("user_id", "preferred_category", F.explode("holdings.course_id").alias("course_id"))
+            .join(self._courses, "course_id")
+            .where("course_category = preferred_category")
+            .groupBy("user_id")
+            .agg(F.count("*").alias("owned"))
+        )
         counts = {
-            "candidate_count": catalogue_size - F.size("holdings"),
-            "matching_count": F.zeroifnull(F.col("count") - F.col("preferred_owned")),
+            "candidate_count": self._courses.agg(F.count("*")).scalar() - F.size("holdings"),
+            "matching_count": F.zeroifnull(F.col("count") - F.col("owned")),
         }
-        return learners.join(as_lookup(category_sizes), "preferred_category", "left").withColumns(counts).drop("count")
+        return (
+            learners.join(as_lookup(preferred_courses), "preferred_category", "left")
+            .join(preferred_owned, "user_id", "left")
+            .withColumns(counts)
+            .drop("count", "owned")
+        )
 
     def recommend(
         self, top_n: int | Column = DEFAULT_TOP_N, blend: Blend = HYBRID, learners: DataFrame | None = None
@@ -117,7 +116,7 @@ class HybridRecommender:
         ``learners`` narrows the job to some rows of :attr:`learners`; ``top_n`` may be one of their columns.
         """
         audience = self._with_cohort(self.learners if learners is None else learners, top_n)
-        picked = audience.join(self._shortlists(audience, blend), "cohort").select(
+        picked = audience.join(self._shortlists(_cohorts_of(audience), blend), "cohort").select(
             "*", F.posexplode(_picks("shortlist")).alias("position", "course_id")
         )
         listed = picked.withColumn("list_rank", F.col("position") + 1).join(self._shelves, ["cluster_id", "course_id"])
@@ -126,7 +125,7 @@ class HybridRecommender:
     def lists_by_blend(self, blends: Mapping[str, Blend], top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """One row per learner, with an array column of recommended course ids for each named blend."""
         audience = self._with_cohort(self.learners, top_n)
-        cohorts = materialize(audience.select("cohort").distinct())
+        cohorts = _cohorts_of(audience)
         for name, blend in blends.items():
             shortlists = self._shortlists(cohorts, blend)
             audience = audience.join(shortlists, "cohort").withColumn(name, _picks("shortlist")).drop("shortlist")
@@ -141,7 +140,7 @@ class HybridRecommender:
             .groupBy("cluster_id", "course_id")
             .agg(F.sum("enrollment_count").alias("peer_popularity"))
         )
-        offered = self._courses.withColumn("cluster_id", F.explode(F.lit(cluster_ids).cast("array<bigint>")))
+        offered = self._courses.withColumn("cluster_id", F.explode(constant_array(cluster_ids, "bigint")))
         return offered.join(sold, ["cluster_id", "course_id"], "left").fillna({"peer_popularity": 0})
 
     def _rank_extremes(self) -> DataFrame:
@@ -173,14 +172,13 @@ class HybridRecommender:
         )
         return self.with_bounds(wanting).withColumn("cohort", cohort)
 
-    def _shortlists(self, audience: DataFrame, blend: Blend) -> DataFrame:
+    def _shortlists(self, cohorts: DataFrame, blend: Blend) -> DataFrame:
         """Each cohort's best course ids in order, enough to leave n after any of its learners' own are removed.
 
         Cohorts that differ only in their preferred category share the ranking work. Per scale there is one
         ranking of all courses without the match bonus, under a null category, and one per category with it.
         The bonus never lowers a score, so the head of a cohort's true ranking lies within the heads of these two.
         """
-        cohorts = audience.select("cohort").distinct().select("cohort", "cohort.*")
         scales = spread(cohorts.groupBy("scale").agg(F.max("tier").alias("deepest_tier")), "scale")
         candidates = (
             scales.select("*", "scale.*")
@@ -202,6 +200,10 @@ class HybridRecommender:
         return as_lookup(shortlists, F.size("shortlist"))
 
 
+def _cohorts_of(audience: DataFrame) -> DataFrame:
+    return materialize(audience.select("cohort").distinct()).select("cohort", "cohort.*")
+
+
 def _none_and(category: Column) -> Column:
     """Generator: a row for no category and, unless it is null, one for ``category``. Structs join on nulls."""
     choices = F.array(F.struct(F.lit(None).cast("string").alias("category")), F.struct(category.alias("category")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.numbers import ratio
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, materialize
-from segmentry.operators.features import preference_order
+from segmentry.operators.preferences import Catalogue
 
 # Baskets up to this length are expanded where they lie; longer ones are first dealt out over the cluster.
 _SHORT_BASKET = 64
@@ -41,19 +41,14 @@ def category_bridges(
     Two categories are the nearer the more registered learners tried both. The course is the one that
     ``cluster_users`` bought most, then the best rated.
     """
-    categorised = courses.where(F.col("course_category").isNotNull())
-    order = preference_order(F.col("course_category"), F.col("rows"), F.col("first_day"))
+    catalogue = Catalogue.of(courses)
     tastes = materialize(
-        purchases.with_purchase_day(enrollments)
-        .join(categorised, "course_id")
-        .groupBy("user_id", "course_category")
-        .agg(F.count("*").alias("rows"), F.min("enrolled_on").alias("first_day"))
-        .join(learners, "user_id", "left_semi")
-        .groupBy("user_id")
+        catalogue.per_buyer(purchases.ownership(enrollments))
         .agg(
-            F.min(order)["value"].alias("preferred_category"),
-            F.sort_array(F.collect_list("course_category")).alias("tried"),
+            catalogue.category.favourite()["value"].alias("preferred_category"),
+            catalogue.category.bought().alias("tried"),
         )
+        .join(learners, "user_id", "left_semi")
     )
     neighbours = as_lookup(_neighbouring_categories(tastes), F.size("neighbours"))
     untried = F.filter("neighbours", lambda neighbour: ~F.array_contains("tried", neighbour["bridge_category"]))
@@ -61,7 +56,7 @@ def category_bridges(
         tastes.join(cluster_users, "user_id", "left_semi")
         .join(neighbours, "preferred_category")
         .select("user_id", "preferred_category", F.inline(F.slice(untried, 1, 1)))
-        .join(as_lookup(_leading_courses(categorised, enrollments, cluster_users)), "bridge_category")
+        .join(as_lookup(_leading_courses(courses, enrollments, cluster_users)), "bridge_category")
         .select("user_id", "preferred_category", "bridge_category", "shared_buyers", "course_id")
     )
 

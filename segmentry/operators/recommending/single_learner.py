@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmentry.operators import purchases
 from segmentry.operators.common.ordering import first_rows
 from segmentry.operators.common.sizing import materialize
-from segmentry.operators.features import buyer_totals
+from segmentry.operators.recommending.hybrid import with_tastes
 from segmentry.operators.recommending.scoring import (
     DEFAULT_TOP_N,
     HYBRID,
@@ -68,7 +68,6 @@ def recommend(
         F.min("course_rating").alias("min_rating"),
         F.max("course_rating").alias("max_rating"),
     )
-    totals = buyer_totals(purchases.tally(rows_of(enrollments, user_id)), courses).select("user_id", "top_category")
-    learner = rows_of(clusters, user_id).join(totals, "user_id", "left").join(bounds, "user_id")
-    scored = with_score(candidates.join(learner, "user_id"), blend, F.col("top_category.value"))
+    learner = with_tastes(rows_of(clusters, user_id), rows_of(enrollments, user_id), courses).join(bounds, "user_id")
+    scored = with_score(candidates.join(learner, "user_id"), blend, F.col("preferred_category"))
     return first_rows(scored, [list_order()], max(top_n, 0), "list_rank").select(*LIST_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import features, purchases, timelines
+from segmentry.operators.preferences import Catalogue
 from segmentry.sources.tables import Tables
 
 
@@ -24,12 +25,12 @@ def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's purchases, distinct courses and categories, spending, mean rating, and first and last day."""
     return _buyer_totals(Tables(spark, data_dir)).select(
         "user_id",
-        "enrollment_count",
+        F.col("rows_seen").alias("enrollment_count"),
         "total_courses",
         "total_categories",
-        F.col("spend").alias("total_spend"),
-        features.mean_spend().alias("avg_spend"),
-        features.mean_rating().alias("avg_rating"),
+        "total_spend",
+        "avg_spend",
+        "avg_rating",
         "first_enrolled_on",
         "last_enrolled_on",
     )
@@ -46,9 +47,9 @@ def buyer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     return _buyer_totals(Tables(spark, data_dir)).select(
         "user_id",
         F.col("top_category.value").alias("preferred_category"),
-        F.zeroifnull("top_category.rows").alias("category_rows"),
+        F.zeroifnull(-F.col("top_category.fewer_rows")).alias("category_rows"),
         F.col("top_level.value").alias("preferred_level"),
-        F.zeroifnull("top_level.rows").alias("level_rows"),
+        F.zeroifnull(-F.col("top_level.fewer_rows")).alias("level_rows"),
     )
 
 
@@ -58,4 +59,4 @@ def enrollment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buyer_totals(tables: Tables) -> DataFrame:
-    return features.buyer_totals(purchases.tally(tables.enrollments), tables.courses)
+    return features.buyer_totals(purchases.tally(tables.enrollments), Catalogue.of(tables.courses))

@@ -31,7 +31,7 @@ def peer_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every clustered learner, how many courses are left and the ranges that their scores are rescaled by."""
     recommender = recommender_in_force(Tables(spark, data_dir))
-    counted = recommender.with_candidate_counts(recommender.with_bounds(recommender.learners))
+    counted = recommender.with_bounds(recommender.with_candidate_counts(recommender.learners))
     return counted.select("user_id", "candidate_count", "matching_count", *BOUNDS)
 
 

@@ -6,16 +6,12 @@ Python state would send every row of a hot key to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.numbers import total_money
 from segmentry.operators import purchases
-from segmentry.operators.common.sizing import collect_bounded
-from segmentry.operators.features import additive_measures, preference_order
-
-# Each category and level takes two fields of a buyer's state.
-_MAX_TRACKED_VALUES = 1000
+from segmentry.operators.features import total_columns
+from segmentry.operators.preferences import Catalogue
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -28,40 +24,24 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+def running_buyer_totals(enrollments: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The buyer totals of everyone who has rows in a batch, over all their rows so far.
 
     A buyer's state is a few sums, a count and first day for each category and level of the catalogue, and the set
-    of their course ids. It does not grow with their rows, and a batch touches only its own buyers. The layout
-    follows the catalogue, so a new category or level needs a new checkpoint.
+    of their course ids. It does not grow with their rows, and a batch touches only its own buyers. The catalogue
+    must count all of its values, since a stream cannot fall back on windows.
     """
-
-    def contenders(column: str) -> Column:
-        values = collect_bounded(courses.select(column).dropna().distinct(), f"{column} values", _MAX_TRACKED_VALUES)
-        return F.array_compact(F.array(*(_standing(column, value) for value, in sorted(values) or [(None,)])))
-
+    single_tallies = purchases.with_purchase_day(enrollments.where(F.col("user_id").isNotNull())).selectExpr(
+        "user_id",
+        "course_id",
+        "1L AS enrollment_count",
+        "int(amount IS NOT NULL) AS priced_count",
+        "amount AS spend",
+        "enrolled_on AS first_enrolled_on",
+        "enrolled_on AS last_enrolled_on",
+    )
     return (
-        purchases.enrich(enrollments.where(F.col("user_id").isNotNull()), courses)
+        single_tallies.join(catalogue.courses, "course_id", "left")
         .groupBy("user_id")
-        .agg(
-            F.count("*").alias("enrollment_count"),
-            F.count("amount").alias("priced_count"),
-            total_money("amount").alias("spend"),
-            F.size(F.collect_set("course_id")).cast("bigint").alias("total_courses"),
-            *(F.sum(measure).alias(name) for name, measure in additive_measures(F.lit(1)).items()),
-            F.min("enrolled_on").alias("first_enrolled_on"),
-            F.max("enrolled_on").alias("last_enrolled_on"),
-            contenders("course_category").alias("categories"),
-            F.array_min(contenders("course_level")).alias("top_level"),
-        )
-        .withColumns({"total_categories": F.size("categories").cast("bigint"), "top_category": F.array_min("categories")})
-        .drop("categories")
+        .agg(F.size(F.collect_set("course_id")).cast("bigint").alias("total_courses"), *total_columns(catalogue))
     )
-
-
-def _standing(column: str, value: str | None) -> Column:
-    """Aggregate: how one category or level stands in a buyer's preference; null if they have no row of it."""
-    matches = F.col(column) == F.lit(value).cast("string")
-    rows = F.count_if(matches)
-    bought = F.when(rows > 0, F.lit(value).cast("string"))
-    return preference_order(bought, rows, F.min(F.when(matches, F.col("enrolled_on"))))
