@@ -6,14 +6,15 @@ the log is tallied per buyer and course, tallies are summed into *buyer totals*,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.numbers import ratio, round_half_even, total_money
+from segmentry.functions.numbers import ratio, round_half_even
 from segmentry.operators import purchases
-from segmentry.operators.preferences import Catalogue
+from segmentry.operators.preferences import BUYER, gather_buyers, same_value, standing_of
 
 NO_PREFERENCE = "None"
 
@@ -46,60 +47,104 @@ def _level_depth() -> Column:
     return F.coalesce(*(F.when(F.col("course_level") == level, depth) for level, depth in LEVEL_DEPTH.items()))
 
 
-def _mean_over_rows(value: Column, units: float = 1.0) -> Column:
-    """Aggregate over tallies: the mean of a course's value over the purchases that have one."""
-    rows = F.col("enrollment_count")
-    return ratio(F.sum(value * units * rows), F.sum(F.when(value.isNotNull(), rows)) * units)
+class Total(NamedTuple):
+    """One of a buyer's totals: what a tally contributes, and the aggregate that combines contributions."""
 
+    name: str
+    combine: Callable[[Column | str], Column]
+    contribution: Column
 
-def total_columns(catalogue: Catalogue) -> list[Column]:
-    """The aggregates that turn a buyer's tallies into their totals, except for the count of distinct courses."""
+
+def simple_totals() -> list[Total]:
+    """The totals that each tally, joined to its course, contributes to regardless of the buyer's other tallies."""
+    rows, rating, depth = F.col("enrollment_count"), F.col("course_rating"), _level_depth()
     return [
-        F.sum("enrollment_count").alias("rows_seen"),
-        catalogue.category.distinct_count().alias("total_categories"),
-        total_money("spend").alias("total_spend"),
-        ratio(F.sum("spend"), F.sum("priced_count")).alias("avg_spend"),
-        _mean_over_rows(F.col("course_rating"), _TENTHS).alias("avg_rating"),
-        _mean_over_rows(_level_depth()).alias("avg_depth"),
-        F.min("first_enrolled_on").alias("first_enrolled_on"),
-        F.max("last_enrolled_on").alias("last_enrolled_on"),
-        catalogue.category.favourite().alias("top_category"),
-        catalogue.level.favourite().alias("top_level"),
+        Total("rows_seen", F.sum, rows),
+        Total("priced_rows", F.sum, F.col("priced_count")),
+        Total("total_spend", F.sum, F.col("spend")),
+        Total("rated_rows", F.sum, F.when(rating.isNotNull(), rows)),
+        Total("rating_tenths", F.sum, rating * _TENTHS * rows),
+        Total("levelled_rows", F.sum, F.when(depth.isNotNull(), rows)),
+        Total("depth_sum", F.sum, depth * rows),
+        Total("first_day", F.min, F.col("first_enrolled_on")),
+        Total("last_day", F.max, F.col("last_enrolled_on")),
+    ]
+
+
+def _contributions(tallies: DataFrame, courses: DataFrame, period: str | None = None) -> tuple[DataFrame, list[Total]]:
+    """The tallies with a column per total. With a ``period``, a tally sees only the tallies up to its own."""
+    in_time = period or F.lit(0)
+    category, level = (same_value(column).orderBy(in_time) for column in ("course_category", "course_level"))
+    is_new_course = F.col("course_id").isNotNull()
+    if period:
+        is_new_course &= F.row_number().over(same_value("course_id").orderBy(period)) == 1
+    is_new_category = F.col("course_category").isNotNull() & (F.row_number().over(category) == 1)
+    totals = [
+        *simple_totals(),
+        Total("total_courses", F.sum, is_new_course.cast("int")),
+        Total("total_categories", F.sum, is_new_category.cast("int")),
+        Total("top_category", F.min, standing_of("course_category", category)),
+        Total("top_level", F.min, standing_of("course_level", level)),
     ]
+    return gather_buyers(tallies, courses).withColumns({total.name: total.contribution for total in totals}), totals
+
+
+def buyer_totals(tallies: DataFrame, courses: DataFrame) -> DataFrame:
+    """One row per buyer with their sums, distinct counts, first and last day, ``top_category`` and ``top_level``."""
+    rows, totals = _contributions(tallies, courses)
+    return rows.groupBy(*BUYER).agg(*(combine(name).alias(name) for name, combine, _ in totals))
+
+
+def cumulative_buyer_totals(tallies: DataFrame, courses: DataFrame, period: str) -> DataFrame:
+    """From tallies per ``period``: each buyer's totals so far, at every period in which they have rows.
+
+    More rows only ever improve a value's standing, so the best standing so far belongs to the current favourite.
+    """
+    rows, totals = _contributions(tallies, courses, period)
+    so_far = Window.partitionBy(*BUYER).orderBy(period)
+    running = (combine(combine(name)).over(so_far).alias(name) for name, combine, _ in totals)
+    return rows.groupBy(*BUYER, period).agg(*running)
+
+
+def mean_spend() -> Column:
+    """On buyer totals: the mean amount over the rows that have one."""
+    return ratio(F.col("total_spend"), F.col("priced_rows"))
 
 
-def buyer_totals(tallies: DataFrame, catalogue: Catalogue, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """One row per buyer with their counts, sums, means, first and last day, ``top_category`` and ``top_level``."""
-    per_buyer = catalogue.per_buyer(tallies, by)
-    return per_buyer.agg(F.count("course_id").alias("total_courses"), *total_columns(catalogue))
+def mean_rating() -> Column:
+    """On buyer totals: the mean course rating over the rows that have one."""
+    return ratio(F.col("rating_tenths"), F.col("rated_rows") * _TENTHS)
 
 
-def feature_columns(catalogue: Catalogue) -> list[Column]:
+def feature_columns(courses: DataFrame) -> list[Column]:
     """On buyer totals: the ten features, with their defaults where there is nothing to compute from.
 
     Diversity is the share of the catalogue's categories, sold or not, that the learner has tried. Depth runs from
     0 for only beginner courses to 1 for only advanced ones. Cadence is the days from first to last purchase, at
     least one, per distinct course.
     """
-    span = F.datediff("last_enrolled_on", "first_enrolled_on")
+    catalogue_categories = courses.agg(F.size(F.collect_set("course_category"))).scalar()
+    span = F.datediff("last_day", "first_day")
     cadence = F.greatest(span, F.lit(1)) / F.greatest("total_courses", F.lit(1))
-    diversity = ratio(F.col("total_categories"), F.lit(len(catalogue.category.values)))
-    derived = {
+    values = {
+        "total_courses": F.col("total_courses"),
+        "total_categories": F.col("total_categories"),
+        "avg_spend": mean_spend(),
         "total_spend": F.col("total_spend").cast("double"),
-        "diversity_score": round_half_even(diversity, 3),
-        "depth_index": round_half_even(F.col("avg_depth"), 3),
-        "preferred_category": "top_category.value",
-        "preferred_level": "top_level.value",
+        "avg_rating": mean_rating(),
+        "diversity_score": round_half_even(ratio(F.col("total_categories"), catalogue_categories), 3),
+        "depth_index": round_half_even(ratio(F.col("depth_sum"), F.col("levelled_rows")), 3),
+        "preferred_category": F.col("top_category.value"),
+        "preferred_level": F.col("top_level.value"),
         "cadence_days": F.when(span.isNotNull(), round_half_even(cadence, 1)),
     }
-    return [F.coalesce(derived.get(name, name), F.lit(default)).alias(name) for name, default in FEATURE_DEFAULTS.items()]
+    return [F.coalesce(values[name], F.lit(default)).alias(name) for name, default in FEATURE_DEFAULTS.items()]
 
 
 def learner_features(learners: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Name, age, gender and the ten features of every registered learner."""
-    catalogue = Catalogue.of(courses)
-    totals = buyer_totals(purchases.tally(enrollments), catalogue)
-    return learners.join(totals, "user_id", "left").select(*LEARNER_DETAILS, *feature_columns(catalogue))
+    totals = buyer_totals(purchases.tally(enrollments), courses)
+    return learners.join(totals, "user_id", "left").select(*LEARNER_DETAILS, *feature_columns(courses))
 
 
 def level_mix(enrollments: DataFrame, courses: DataFrame) -> DataFrame:

@@ -2,114 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import constant_array
-from segmentry.operators.common.sizing import collect_bounded
-
-# Up to this many values, each gets counters of its own in the buyer's aggregation.
-MAX_COUNTED_VALUES = 64
+# Spark sorts fastest by a key whose first eight bytes tell rows apart. User ids share theirs, so a hash leads.
+BUYER = ("buyer_hash", "user_id")
 
-# Later than every valid day, so that values with only undated rows lose ties.
-_UNDATED = "date_add(DATE '9999-12-31', 1)"
-_STANDING = "struct<fewer_rows:bigint,first_day:date,value:string>"
 
+def gather_buyers(tallies: DataFrame, courses: DataFrame, how: str = "left") -> DataFrame:
+    """Bring each buyer's tallies together with their courses. Windows and groupings by ``BUYER`` need no shuffle.
 
-@dataclass(frozen=True)
-class Facet:
-    """A course attribute with its non-null values in the catalogue, in text order.
-
-    It works on *tallies*: rows with the attribute, an ``enrollment_count`` and a ``first_enrolled_on``. A catalogue
-    has few categories and levels, so each is counted in its own column, and preferences come out of the same hash
-    aggregation as all other sums. With many values, a window over each buyer's tallies of one value takes over.
+    A buyer has about one tally per course, so there is nothing left to combine before this shuffle.
     """
-
-    column: str
-    values: Sequence[str]
-    max_counted_values: int = MAX_COUNTED_VALUES
-
-    def coded(self, courses: DataFrame) -> DataFrame:
-        """The catalogue with each course's value as a number, which is cheaper to compare than its text."""
-        code = F.array_position(constant_array(self.values, "string"), F.col(self.column))
-        return courses.withColumn(self._code, code)
-
-    def prepare(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Make tallies that are joined to the :meth:`coded` catalogue ready to be grouped ``by`` their buyer."""
-        if self._is_counted:
-            return tallies
-        same_value = Window.partitionBy(*by, self.column)
-        first_day = F.coalesce(F.min("first_enrolled_on").over(same_value), F.expr(_UNDATED))
-        standing = F.struct(-F.sum("enrollment_count").over(same_value), first_day, self.column).cast(_STANDING)
-        return tallies.withColumn(self._standing, F.when(F.col(self.column).isNotNull(), standing))
-
-    def favourite(self) -> Column:
-        """Aggregate: a struct with the preferred ``value``, null if there is none, and its negated ``fewer_rows``."""
-        if not self._is_counted:
-            return F.min(self._standing)
-        first_days = self._per_value(f"coalesce(min(if({{is_value}}, first_enrolled_on, NULL)), {_UNDATED})", "NULL")
-        values = constant_array([None, *self.values], "string")
-        return F.array_min(F.arrays_zip(self._fewer_rows(), first_days, values)).cast(_STANDING)
-
-    def bought(self) -> Column:
-        """Aggregate: the values that the buyer has any row of, in text order."""
-        if not self._is_counted:
-            return F.sort_array(F.collect_set(self.column))
-        values = constant_array([None, *self.values], "string")
-        return F.array_compact(F.zip_with(self._fewer_rows(), values, lambda fewer, value: F.when(fewer < 0, value)))
-
-    def distinct_count(self) -> Column:
-        """Aggregate: how many values the buyer has any row of."""
-        bought = F.array_remove(self._fewer_rows(), 0) if self._is_counted else F.collect_set(self.column)
-        return F.size(bought).cast("bigint")
-
-    @property
-    def _is_counted(self) -> bool:
-        return len(self.values) <= self.max_counted_values
-
-    @property
-    def _code(self) -> str:
-        return f"{self.column}_code"
-
-    @property
-    def _standing(self) -> str:
-        return f"{self.column}_standing"
-
-    def _fewer_rows(self) -> Column:
-        return self._per_value("-sum(if({is_value}, enrollment_count, 0))", "0")
-
-    def _per_value(self, aggregate: str, for_no_value: str) -> Column:
-        """An array with an entry for 'no value', which beats only values without rows, and one per value."""
-        entries = (aggregate.format(is_value=f"{self._code} = {code + 1}") for code in range(len(self.values)))
-        return F.expr(f"array({', '.join([for_no_value, *entries])})")
+    return tallies.repartition("user_id").join(courses, "course_id", how).withColumn("buyer_hash", F.xxhash64("user_id"))
 
 
-@dataclass(frozen=True)
-class Catalogue:
-    """The courses, and the two facets by which buyers' preferences are told."""
+def standing(value: Column, rows: Column, first_day: Column) -> Column:
+    """How a value stands with a buyer. The least standing wins; it is null for a null value."""
+    fields = {"fewer_rows": -rows, "undated": first_day.isNull(), "first_day": first_day, "value": value}
+    return F.when(value.isNotNull(), F.struct(*(field.alias(name) for name, field in fields.items())))
 
-    courses: DataFrame
-    category: Facet
-    level: Facet
 
-    @classmethod
-    def of(cls, courses: DataFrame, max_counted_values: int = MAX_COUNTED_VALUES) -> Catalogue:
-        """Look up which categories and levels the courses have."""
-        columns = ("course_category", "course_level")
-        kinds = collect_bounded(courses.select(*columns).distinct(), "combinations of category and level")
-        category, level = (
-            Facet(column, sorted({kind[column] for kind in kinds} - {None}), max_counted_values) for column in columns
-        )
-        return cls(level.coded(category.coded(courses)), category, level)
+def same_value(column: str) -> WindowSpec:
+    """The tallies of one buyer whose courses share a value of ``column``."""
+    return Window.partitionBy(*BUYER, column)
 
-    def per_buyer(self, tallies: DataFrame, by: Sequence[str] = ("user_id",)) -> GroupedData:
-        """Tallies with their course, grouped for the facets' aggregates and any others.
 
-        A buyer has at most one tally per course, so there is nothing left to combine before this shuffle, and the
-        tallies travel as narrow rows instead of as wide partial aggregates.
-        """
-        described = tallies.repartition("user_id").join(self.courses, "course_id", "left")
-        return self.level.prepare(self.category.prepare(described, by), by).groupBy(*by)
+def standing_of(column: str, tallies: WindowSpec | None = None) -> Column:
+    """On gathered tallies: the standing of the course's ``column``, over all tallies of that value by default."""
+    tallies = tallies or same_value(column)
+    return standing(F.col(column), F.sum("enrollment_count").over(tallies), F.min("first_enrolled_on").over(tallies))

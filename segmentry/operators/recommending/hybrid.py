@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.vectors import constant_array
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize, spread
-from segmentry.operators.preferences import Catalogue
+from segmentry.operators.preferences import BUYER, gather_buyers, same_value, standing_of
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
 
 # Shared lists come in lengths 16, 64, 256, ... so that a learner never carries far more than they need.
@@ -44,12 +44,20 @@ def _head(items: Column | str, tier: Column | str) -> Column:
 def with_tastes(people: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Add ``preferred_category`` and ``holdings``, each person's catalogue courses with their numbers of rows.
 
-    A list of holdings cannot outgrow the catalogue, however many rows the account has.
+    A list of holdings cannot outgrow the catalogue, however many rows the account has. ``preferred_owned`` counts
+    those in the preferred category.
     """
-    catalogue = Catalogue.of(courses.withColumn("in_catalog", F.lit(True)))
-    tastes = catalogue.per_buyer(purchases.ownership(enrollments)).agg(
-        catalogue.category.favourite()["value"].alias("preferred_category"),
-        F.collect_list(F.when(F.col("in_catalog"), F.struct("course_id", "enrollment_count"))).alias("holdings"),
+    per_category = {"standing": standing_of("course_category"), "owned": F.count("*").over(same_value("course_category"))}
+    tastes = (
+        gather_buyers(purchases.ownership(enrollments), courses, "inner")
+        .withColumns(per_category)
+        .groupBy(*BUYER)
+        .agg(
+            F.min("standing")["value"].alias("preferred_category"),
+            F.min_by("owned", "standing").alias("preferred_owned"),
+            F.collect_list(F.struct("course_id", "enrollment_count")).alias("holdings"),
+        )
+        .drop("buyer_hash")
     )
     return people.join(tastes, "user_id", "left").withColumn("holdings", F.coalesce("holdings", F.array()))
 
@@ -89,24 +97,12 @@ class HybridRecommender:
 
     def with_candidate_counts(self, learners: DataFrame) -> DataFrame:
         """Add how many courses each learner does not own, in all and in their preferred category."""
-        preferred_courses = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
-        preferred_owned = (
-            learners.select("user_id", "preferred_category", F.explode("holdings.course_id").alias("course_id"))
-            .join(self._courses, "course_id")
-            .where("course_category = preferred_category")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("owned"))
-        )
+        category_sizes = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
         counts = {
             "candidate_count": self._courses.agg(F.count("*")).scalar() - F.size("holdings"),
-            "matching_count": F.zeroifnull(F.col("count") - F.col("owned")),
+            "matching_count": F.zeroifnull(F.col("count") - F.col("preferred_owned")),
         }
-        return (
-            learners.join(as_lookup(preferred_courses), "preferred_category", "left")
-            .join(preferred_owned, "user_id", "left")
-            .withColumns(counts)
-            .drop("count", "owned")
-        )
+        return learners.join(as_lookup(category_sizes), "preferred_category", "left").withColumns(counts).drop("count")
 
     def recommend(
         self, top_n: int | Column = DEFAULT_TOP_N, blend: Blend = HYBRID, learners: DataFrame | None = None

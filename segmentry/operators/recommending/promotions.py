@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.numbers import ratio
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, materialize
-from segmentry.operators.preferences import Catalogue
+from segmentry.operators.preferences import standing
 
 # Baskets up to this length are expanded where they lie; longer ones are first dealt out over the cluster.
 _SHORT_BASKET = 64
@@ -41,14 +41,17 @@ def category_bridges(
     Two categories are the nearer the more registered learners tried both. The course is the one that
     ``cluster_users`` bought most, then the best rated.
     """
-    catalogue = Catalogue.of(courses)
     tastes = materialize(
-        catalogue.per_buyer(purchases.ownership(enrollments))
+        purchases.with_purchase_day(enrollments)
+        .join(courses.where(F.col("course_category").isNotNull()), "course_id")
+        .groupBy("user_id", "course_category")
+        .agg(standing(F.col("course_category"), F.count("*"), F.min("enrolled_on")).alias("standing"))
+        .join(learners, "user_id", "left_semi")
+        .groupBy("user_id")
         .agg(
-            catalogue.category.favourite()["value"].alias("preferred_category"),
-            catalogue.category.bought().alias("tried"),
+            F.min("standing")["value"].alias("preferred_category"),
+            F.sort_array(F.collect_list("course_category")).alias("tried"),
         )
-        .join(learners, "user_id", "left_semi")
     )
     neighbours = as_lookup(_neighbouring_categories(tastes), F.size("neighbours"))
     untried = F.filter("neighbours", lambda neighbour: ~F.array_contains("tried", neighbour["bridge_category"]))

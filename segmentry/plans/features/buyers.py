@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.functions.numbers import MONEY_TOTAL
 from segmentry.operators import features, purchases, timelines
-from segmentry.operators.preferences import Catalogue
 from segmentry.sources.tables import Tables
 
 
@@ -28,11 +28,11 @@ def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rows_seen").alias("enrollment_count"),
         "total_courses",
         "total_categories",
-        "total_spend",
-        "avg_spend",
-        "avg_rating",
-        "first_enrolled_on",
-        "last_enrolled_on",
+        F.zeroifnull("total_spend").cast(MONEY_TOTAL).alias("total_spend"),
+        features.mean_spend().alias("avg_spend"),
+        features.mean_rating().alias("avg_rating"),
+        F.col("first_day").alias("first_enrolled_on"),
+        F.col("last_day").alias("last_enrolled_on"),
     )
 
 
@@ -59,4 +59,4 @@ def enrollment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buyer_totals(tables: Tables) -> DataFrame:
-    return features.buyer_totals(purchases.tally(tables.enrollments), Catalogue.of(tables.courses))
+    return features.buyer_totals(purchases.tally(tables.enrollments), tables.courses)

@@ -11,7 +11,6 @@ from segmentry.functions.dates import day_start_micros, epoch_micros, from_epoch
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded
 from segmentry.operators.features import buyer_totals, feature_columns
-from segmentry.operators.preferences import Catalogue
 from segmentry.sources.folders import job_folder
 from segmentry.sources.stored import KeyedTable, StoredTable
 from segmentry.sources.tables import Tables
@@ -28,7 +27,6 @@ class FeatureStore:
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self._tables = tables
-        self._catalogue = Catalogue.of(tables.courses)
         self._tallies = StoredTable(tables.spark, f"{folder}/tallies")
         self.features = KeyedTable(tables.spark, f"{folder}/features", ["user_id"])
 
@@ -60,8 +58,9 @@ class FeatureStore:
         return self._tallies.read()
 
     def _store(self, learners: DataFrame, tallies: DataFrame, version: int) -> None:
-        totals = learners.join(buyer_totals(purchases.merge_tallies(tallies), self._catalogue), "user_id", "left")
-        self.features.upsert(totals.select("user_id", *feature_columns(self._catalogue), "last_batch"), version)
+        courses = self._tables.courses
+        totals = learners.join(buyer_totals(purchases.merge_tallies(tallies), courses), "user_id", "left")
+        self.features.upsert(totals.select("user_id", *feature_columns(courses), "last_batch"), version)
 
     def _received(self, after: int | None, until: int | None = None) -> DataFrame:
         rows = self._tables.enrollments

@@ -9,9 +9,8 @@ from segmentry.operators.clustering import online
 from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import with_segment_name
 from segmentry.operators.clustering.scaling import FeatureScaler
-from segmentry.operators.common.sizing import MAX_MODEL_ROWS, as_lookup, materialize
+from segmentry.operators.common.sizing import as_lookup, materialize
 from segmentry.operators.features import feature_columns
-from segmentry.operators.preferences import Catalogue
 from segmentry.plans.population import Population
 from segmentry.sources.models import ModelStore
 from segmentry.sources.schemas import ENROLLMENTS
@@ -27,12 +26,12 @@ class _FeatureStream:
         # The state has a slot per category and level, so the job keeps to the catalogue that it started with.
         courses = job.stored("courses")
         courses.create_if_missing(job.tables.courses)
-        self._catalogue = Catalogue.of(courses.read(), max_counted_values=MAX_MODEL_ROWS)
-        self.totals = running_buyer_totals(job.stream(ENROLLMENTS), self._catalogue)
+        self._courses = courses.read()
+        self.totals = running_buyer_totals(job.stream(ENROLLMENTS), self._courses)
 
     def features(self, batch: DataFrame) -> DataFrame:
         """Age, gender, features and ``rows_seen`` of the registered learners in a batch."""
-        buyers = batch.select("user_id", *feature_columns(self._catalogue), "rows_seen")
+        buyers = batch.select("user_id", *feature_columns(self._courses), "rows_seen")
         return self._learners.select("user_id", "age", "gender").join(as_lookup(buyers), "user_id")
 
 

@@ -6,12 +6,13 @@ Python state would send every row of a hot key to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import purchases
-from segmentry.operators.features import total_columns
-from segmentry.operators.preferences import Catalogue
+from segmentry.operators.common.sizing import collect_bounded
+from segmentry.operators.features import simple_totals
+from segmentry.operators.preferences import standing
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -24,12 +25,11 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def running_buyer_totals(enrollments: DataFrame, catalogue: Catalogue) -> DataFrame:
+def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """The buyer totals of everyone who has rows in a batch, over all their rows so far.
 
     A buyer's state is a few sums, a count and first day for each category and level of the catalogue, and the set
-    of their course ids. It does not grow with their rows, and a batch touches only its own buyers. The catalogue
-    must count all of its values, since a stream cannot fall back on windows.
+    of their course ids. It does not grow with their rows, and a batch touches only its own buyers.
     """
     single_tallies = purchases.with_purchase_day(enrollments.where(F.col("user_id").isNotNull())).selectExpr(
         "user_id",
@@ -40,8 +40,28 @@ def running_buyer_totals(enrollments: DataFrame, catalogue: Catalogue) -> DataFr
         "enrolled_on AS first_enrolled_on",
         "enrolled_on AS last_enrolled_on",
     )
+    kinds = collect_bounded(courses.select("course_category", "course_level").distinct(), "kinds of course")
+    categories, levels = (_standings(column, {kind[column] for kind in kinds}) for column in ("course_category", "course_level"))
     return (
-        single_tallies.join(catalogue.courses, "course_id", "left")
+        single_tallies.join(courses, "course_id", "left")
         .groupBy("user_id")
-        .agg(F.size(F.collect_set("course_id")).cast("bigint").alias("total_courses"), *total_columns(catalogue))
+        .agg(
+            *(combine(contribution).alias(name) for name, combine, contribution in simple_totals()),
+            F.size(F.collect_set("course_id")).cast("bigint").alias("total_courses"),
+            F.size(categories).cast("bigint").alias("total_categories"),
+            F.array_min(categories).alias("top_category"),
+            F.array_min(levels).alias("top_level"),
+        )
     )
+
+
+def _standings(column: str, values: set[str | None]) -> Column:
+    """Aggregate: the standings of those values of a course attribute that the buyer has any row of."""
+
+    def of(value: str | None) -> Column:
+        text = F.lit(value).cast("string")
+        matches = F.col(column) == text
+        rows = F.count_if(matches)
+        return standing(F.when(rows > 0, text), rows, F.min(F.when(matches, F.col("first_enrolled_on"))))
+
+    return F.array_compact(F.array(*map(of, sorted(values - {None}) or [None])))
