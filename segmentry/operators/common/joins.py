@@ -13,6 +13,8 @@ from segmentry.operators.common import sizing
 HOT_KEY_ROWS = 100_000
 # Hot keys are found in a sample. Missing one costs balance, never rows.
 _SAMPLED_ROWS_PER_TASK = 200
+# This bounds their broadcast. Any further key holds less than a ten-thousandth of the rows and is joined unsalted.
+_MAX_HOT_KEYS = 10_000
 
 
 def lookup_join(
@@ -37,7 +39,8 @@ def lookup_join(
     many, few = (side.withColumn("hot_key", F.struct(*key)) for side in (many, few))
     rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("salts")
-    hot = sizing.as_lookup(many.sample(rate, seed=0).groupBy("hot_key").agg(salts).where("salts > 1"))
+    hottest_first = many.sample(rate, seed=0).groupBy("hot_key").agg(salts).where("salts > 1").orderBy(F.desc("salts"))
+    hot = F.broadcast(sizing.materialize(hottest_first.limit(_MAX_HOT_KEYS)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, "hot_key", "left").fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")

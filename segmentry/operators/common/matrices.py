@@ -22,9 +22,10 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from every row of ``left`` to every row of ``right``."""
-    squared = left @ (-2.0 * right.T)
-    squared += np.square(left).sum(axis=1)[:, None]
-    squared += np.square(right).sum(axis=1)
+    # |a - b|^2 = -2 a.b + |a|^2 + |b|^2, written as a single matrix product.
+    left_terms = np.column_stack([left, np.square(left).sum(axis=1), np.ones(len(left))])
+    right_terms = np.column_stack([-2.0 * right, np.ones(len(right)), np.square(right).sum(axis=1)])
+    squared = left_terms @ right_terms.T
     return np.maximum(squared, 0.0, out=squared)
 
 
