@@ -16,25 +16,31 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def squared_distance(left: Column, right: Column) -> Column:
-    """The squared Euclidean distance."""
-    terms = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+def coordinates(vector: str, dimensions: int) -> dict[str, Column]:
+    """A vector as the plain columns ``x0``, ``x1``, ...; zeros for a null vector.
+
+    Arithmetic on columns that cannot be null compiles to a fraction of the code that array lookups need.
+    """
+    return {f"x{axis}": F.expr(f"coalesce({vector}[{axis}], 0D)") for axis in range(dimensions)}
 
 
-def nearest_centre(vector: Column, centres: Centres) -> Column:
-    """A struct of ``squared_distance`` and ``cluster_id`` for the closest centre, the smallest id on a tie.
+def nearest_centre(vector: str, centres: Centres) -> tuple[Column, Column]:
+    """On :func:`coordinates`: the id of the closest centre, the smallest on a tie, and the distance to it.
 
-    The centres travel as one array literal, so the generated code is the same size for any number of them.
-    The result is null for a null vector and where there is no centre.
+    Both are null for a null vector and where there is no centre. Both name every distance twice, which makes Spark
+    compile each distance into a method of its own. Inlined, they form a method too long for the JIT compiler.
     """
-    entries = ({"cluster_id": cluster_id, "centre": list(centre)} for cluster_id, centre in centres.items())
-    candidates = F.zip_with(
-        constant_array(entries, "struct<cluster_id:bigint,centre:array<double>>"),
-        F.array_repeat(vector, len(centres)),
-        lambda entry, point: F.struct(
-            squared_distance(point, entry["centre"]).alias("squared_distance"),
-            entry["cluster_id"].alias("cluster_id"),
-        ),
+    cluster_ids = sorted(centres)
+    squares = ", ".join(
+        " + ".join(f"pow(x{axis} - {float(value)!r}D, 2)" for axis, value in enumerate(centres[cluster_id]))
+        for cluster_id in cluster_ids
     )
-    return F.when(vector.isNotNull(), F.array_min(candidates))
+    each, least = (F.expr(f"{pick}({squares or 'NULL'}, double(NULL))") for pick in ("array", "least"))
+    index = F.array_position(each, least).cast("int") - F.when(F.col(vector).isNotNull(), 1)
+    return F.get(constant_array(cluster_ids, "bigint"), index), F.sqrt(F.get(each, index))
+
+
+def squared_distance_to_box(dimensions: int) -> Column:
+    """On :func:`coordinates`: how far the point lies outside the box from ``low0``, ... to ``high0``, ..."""
+    gaps = (f"greatest(low{axis} - x{axis}, x{axis} - high{axis}, 0D)" for axis in range(dimensions))
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))

@@ -7,16 +7,16 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import Centres, nearest_centre
+from segmentry.functions.vectors import Centres, coordinates, nearest_centre
 from segmentry.operators.clustering.scaling import MODEL_FEATURES, FeatureScaler
 from segmentry.operators.common.sizing import collect_bounded, small_frame
 
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add the ``cluster_id`` of the centre nearest to each ``vector``, and the ``distance`` to it."""
-    nearest = points.withColumn("nearest", nearest_centre(F.col("vector"), centres))
-    labels = {"cluster_id": F.col("nearest.cluster_id"), "distance": F.sqrt("nearest.squared_distance")}
-    return nearest.withColumns(labels).drop("nearest")
+    """Add the ``cluster_id`` of the centre nearest to each ``vector``, and the ``distance`` to it; or nulls."""
+    axes = coordinates("vector", max(map(len, centres.values()), default=0))
+    labels = dict(zip(("cluster_id", "distance"), nearest_centre("vector", centres), strict=True))
+    return points.withColumns(axes).withColumns(labels).drop(*axes)
 
 
 def cluster_means(points: DataFrame) -> Centres:

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.numbers import round_half_even
 from segmentry.operators.common.sizing import collect_bounded, small_frame
 from segmentry.operators.features import FEATURES, LEARNER_DETAILS, NUMERIC_FEATURES
 
@@ -93,5 +92,6 @@ def segment_table(members: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def profile_summary(profiles: DataFrame) -> DataFrame:
     """The published profile: each segment's mean features to two decimals, and its size."""
-    means = (round_half_even(F.col(name), 2).alias(name) for name in NUMERIC_FEATURES)
+    # Going through millionths removes the noise of summation order, so a mean exactly halfway always goes to even.
+    means = ((F.rint(F.rint(F.col(name) * 1e6) / 1e4) / 100).alias(name) for name in NUMERIC_FEATURES)
     return profiles.select("segment_name", *means, "learner_count")

@@ -175,7 +175,7 @@ class HybridRecommender:
         ranking of all courses without the match bonus, under a null category, and one per category with it.
         The bonus never lowers a score, so the head of a cohort's true ranking lies within the heads of these two.
         """
-        scales = spread(cohorts.groupBy("scale").agg(F.max("tier").alias("deepest_tier")), "scale")
+        scales = spread(cohorts, "scale").groupBy("scale").agg(F.max("tier").alias("deepest_tier"))
         candidates = (
             scales.select("*", "scale.*")
             .join(self._shelves, "cluster_id")

@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their plans, and one job alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which is far slower than not fusing a stage's operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Checkpoint files go away with the DataFrames that read them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the wide feature queries.

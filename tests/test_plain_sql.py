@@ -6,16 +6,12 @@ from segmentry.jobs import all_jobs, jobs_with_sql
 from tests import made_up
 from tests.comparing import assert_same_table, stated_result
 
-# Its means are rounded, and on the odd platform one lies exactly halfway, where either direction is right.
-# It has a test of its own for that.
-ROUNDED = "segment_profile_summary"
-
 
 def assert_as_stated(spark, data_dir, name):
     assert_same_table(all_jobs()[name](spark, data_dir), stated_result(data_dir, name))
 
 
-@pytest.mark.parametrize("name", [name for name in jobs_with_sql() if name != ROUNDED])
+@pytest.mark.parametrize("name", jobs_with_sql())
 def test_on_odd_rows(spark, odd_dir, name):
     assert_as_stated(spark, odd_dir, name)
 
@@ -23,7 +19,7 @@ def test_on_odd_rows(spark, odd_dir, name):
 def test_profile_means_are_rounded_to_a_nearest_hundredth(spark, odd_dir):
     names = stated_result(odd_dir, "segment_names").to_pandas()[["cluster_id", "segment_name"]]
     exact = stated_result(odd_dir, "cluster_means").to_pandas().merge(names).set_index("segment_name")
-    summary = all_jobs()[ROUNDED](spark, odd_dir).toPandas().set_index("segment_name")
+    summary = all_jobs()["segment_profile_summary"](spark, odd_dir).toPandas().set_index("segment_name")
     assert sorted(summary.index) == sorted(exact.index)
     assert summary.equals(summary.round(2))
     assert summary.to_numpy() == pytest.approx(exact.loc[summary.index, summary.columns].to_numpy(), abs=0.005001, nan_ok=True)
@@ -38,7 +34,7 @@ def test_profile_means_are_rounded_to_a_nearest_hundredth(spark, odd_dir):
         "learner_search",
         "ingest_learner_files",
         "merge_new_enrollments",
-        ROUNDED,
+        "segment_profile_summary",
     ],
 )
 def test_on_sample_tables(spark, small_dir, name):
