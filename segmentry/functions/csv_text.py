@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _LINE_END = r"\r?\n"
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def split_lines(text: Column) -> Column:

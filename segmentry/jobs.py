@@ -26,7 +26,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                leading_parameters = list(inspect.signature(function).parameters)[:2]
+                if leading_parameters == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
 

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentry.operators.clustering import kmeans
-from segmentry.operators.clustering.model import assign
-from segmentry.operators.common.matrices import squared_distances
+from segmentry.operators.common.matrices import squared_distances, to_matrix
 from segmentry.operators.common.sizing import cached, small_frame
 
 _SMALL_CLUSTERS = 64
@@ -32,8 +33,14 @@ def nested_groupings(points: DataFrame, ks: Sequence[int]) -> DataFrame:
     labels = ward_labels(condensed.means, condensed.sizes)
     rows = [(leaf, k, cluster_id) for k in ks for leaf, cluster_id in enumerate(labels[k])]
     tree = small_frame(points.sparkSession, rows, "leaf bigint, k int, cluster_id bigint")
-    leaves = assign(points, condensed.centres_by_id).selectExpr("user_id", "cluster_id AS leaf")
-    return leaves.join(tree, "leaf", "left").select("user_id", "k", "cluster_id")
+
+    # For this many centres, one matrix product per batch beats a column expression per centre.
+    @F.arrow_udf("bigint")
+    def leaf_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(squared_distances(to_matrix(vectors), condensed.centres).argmin(axis=1))
+
+    leaves = points.select("user_id", leaf_of("vector").alias("leaf"))
+    return leaves.join(F.broadcast(tree), "leaf", "left").select("user_id", "k", "cluster_id")
 
 
 def ward_labels(means: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:

@@ -40,7 +40,9 @@ def _same_mean(left: float, right: float) -> bool:
     return math.isclose(left, right, rel_tol=1e-12)
 
 
-def choose_names(means: Mapping[int, Mapping[str, float]], rules: Sequence[NamingRule] = NAMING_RULES) -> dict[int, str]:
+def choose_names(
+    means: Mapping[int, Mapping[str, float]], rules: Sequence[NamingRule] = NAMING_RULES
+) -> dict[int, str]:
     """A distinct name for every cluster id, from its feature means. Ties go to the smallest id."""
     unnamed = sorted(means)
     names = {}
@@ -80,9 +82,9 @@ def _z_scores(values: Sequence[float]) -> list[float]:
 def with_segment_name(
     rows: DataFrame, profiles: DataFrame, cluster: str = "cluster_id", name: str = "segment_name"
 ) -> DataFrame:
-    """Add the name of each row's cluster, null if it has none."""
+    """Add the name of each row's cluster, null if it has none. Profiles are bounded when they are made."""
     names = profiles.select(F.col("cluster_id").alias(cluster), F.col("segment_name").alias(name))
-    return rows.join(names, cluster, "left")
+    return rows.join(F.broadcast(names), cluster, "left")
 
 
 def segment_table(members: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from segmentry.operators.common.sizing import collect_bounded
 EARLY_COURSES = 3
 
 
-def early_courses(learners: DataFrame, courses: DataFrame, enrollments: DataFrame, count: int = EARLY_COURSES) -> DataFrame:
+def early_courses(learners: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Per registered learner, the day of their first dated catalogue course and ``early``: their first courses."""
     course = F.struct("first_enrolled_on", "course_id", *purchases.COURSE_ATTRIBUTES)
     return (
@@ -27,7 +27,7 @@ def early_courses(learners: DataFrame, courses: DataFrame, enrollments: DataFram
         .groupBy("user_id")
         .agg(
             F.min("first_enrolled_on").alias("joined_on"),
-            F.slice(F.sort_array(F.collect_list(course)), 1, count).alias("early"),
+            F.slice(F.sort_array(F.collect_list(course)), 1, EARLY_COURSES).alias("early"),
         )
         .join(learners, "user_id", "left_semi")
     )
@@ -40,8 +40,9 @@ def _traits() -> Column:
         return F.concat_ws("|", F.lit(name), *parts)
 
     early = F.col("early")
-    variety = F.array(F.size(early), F.size(F.array_distinct(early["course_category"]))).cast("array<string>")
-    stays = F.zip_with(F.slice(early, 2, EARLY_COURSES), early, lambda b, a: a["course_category"] == b["course_category"])
+    categories = early["course_category"]
+    variety = F.array(F.size(early), F.size(F.array_distinct(categories))).cast("array<string>")
+    stays = F.zip_with(F.slice(categories, 2, EARLY_COURSES), categories, lambda later, earlier: later == earlier)
     return F.concat(
         F.array(
             word("variety", variety),

@@ -15,6 +15,10 @@ from segmentry.operators.clustering.scaling import FeatureScaler, observed_class
 from segmentry.operators.common.sizing import cached, collect_bounded, small_frame
 from segmentry.operators.features import NO_PREFERENCE
 
+_HISTORY_SCHEMA = (
+    "batch_id bigint, cluster_id bigint, weight double, centre array<double>, centre_original array<double>"
+)
+
 
 def starting_model(features: DataFrame, learners: DataFrame, courses: DataFrame, k: int) -> SegmentModel | None:
     """Fit on the first buyers, with codes for every class that a later buyer could have; None if they are too few."""
@@ -62,5 +66,4 @@ class OnlineCentres:
             (batch_id, cluster_id, self.weights[cluster_id], centre, self.model.scaler.unscale(centre))
             for cluster_id, centre in self.model.centres.items()
         ]
-        schema = "batch_id bigint, cluster_id bigint, weight double, centre array<double>, centre_original array<double>"
-        return small_frame(spark, rows, schema)
+        return small_frame(spark, rows, _HISTORY_SCHEMA)

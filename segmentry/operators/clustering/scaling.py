@@ -43,7 +43,7 @@ def code_table(features: DataFrame) -> DataFrame:
 def observed_classes(rows: DataFrame) -> dict[str, list[str]]:
     """The classes of each categorical feature that occur in the rows, in code order."""
     seen = collect_bounded(_class_counts(rows), "classes of categorical features")
-    return {name: sorted(row.feature_value for row in seen if row.feature_name == name) for name in CATEGORICAL_FEATURES}
+    return {name: sorted(value for feature, value, _ in seen if feature == name) for name in CATEGORICAL_FEATURES}
 
 
 def _model_inputs(classes: dict[str, list[str]]) -> list[Column]:

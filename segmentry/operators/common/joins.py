@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.common import sizing
+from segmentry.operators.common.sizing import materialize, materialize_measured
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 100_000
@@ -18,21 +18,15 @@ _MAX_HOT_KEYS = 10_000
 
 
 def lookup_join(
-    many: DataFrame,
-    few: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    *,
-    entries_per_row: Column | None = None,
-    rows_per_task: int = HOT_KEY_ROWS,
+    many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner", *, rows_per_task: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Inner or left equi-join where ``many`` may have hot keys and ``few`` has a bounded number of rows per key.
 
     If ``few`` measures small enough, it is broadcast. Otherwise the hot keys of ``many`` are counted, their rows
     are dealt out over as many salts as they need, and only those keys' rows of ``few`` are copied to each salt.
     """
-    few, entries = sizing.materialize_counted(few, entries_per_row)
-    if entries <= sizing.broadcast_limit(few):
+    few, is_small = materialize_measured(few)
+    if is_small:
         return many.join(F.broadcast(few), list(key), how)
 
     # The key travels as a struct, so that a hot null key is found and spread too.
@@ -40,7 +34,7 @@ def lookup_join(
     rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("salts")
     hottest_first = many.sample(rate, seed=0).groupBy("hot_key").agg(salts).where("salts > 1").orderBy(F.desc("salts"))
-    hot = F.broadcast(sizing.materialize(hottest_first.limit(_MAX_HOT_KEYS)))
+    hot = F.broadcast(materialize(hottest_first.limit(_MAX_HOT_KEYS)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, "hot_key", "left").fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 512
 
 
+def blocks(batches: Iterator[pa.RecordBatch], rows: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut into non-empty blocks of at most so many rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
@@ -42,9 +49,8 @@ def sum_over_blocks(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                total += summand(batch.slice(start, block_rows))
+        for block in blocks(batches, block_rows):
+            total += summand(block)
         slots = np.flatnonzero(total)
         yield pa.record_batch({"slot": slots, "value": total.ravel()[slots]})
 

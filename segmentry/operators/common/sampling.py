@@ -15,19 +15,24 @@ def _ticket(key: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
 
 
+def _stands_a_chance(ticket: Column, size: int, population: Column) -> Column:
+    """The lowest tickets win, so only low ones need to be sorted: about ``size`` of them, from any population.
+
+    The cut-off lies more than ten deviations above what the draw is expected to need.
+    """
+    return ticket * population < size + 12 * math.sqrt(size) + 100
+
+
 def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """``size`` rows without replacement, or all if there are no more, in the order of the draw."""
-    return rows.orderBy(_ticket(key, seed), key).limit(size)
+    ticket = _ticket(key, seed)
+    return rows.where(_stands_a_chance(ticket, size, F.lit(rows.count()))).orderBy(ticket, key).limit(size)
 
 
 def draw_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int) -> DataFrame:
-    """``size`` rows from each non-null group, or all of a smaller one, with the group's size as ``group_rows``.
-
-    The lowest tickets win. Only tickets low enough to stand a chance are shuffled: the cut-off lies more than
-    ten deviations above the expected need, so a group of any size sends about ``size`` rows to its task.
-    """
+    """``size`` rows from each non-null group, or all of a smaller one, with the group's size as ``group_rows``."""
+    ticket = _ticket(key, seed)
     sizes = as_lookup(rows.groupBy(group).agg(F.count("*").alias("group_rows")))
-    expected_contenders = size + 12 * math.sqrt(size) + 100
-    contenders = rows.join(sizes, group).where(_ticket(key, seed) * F.col("group_rows") < expected_contenders)
-    place = F.row_number().over(Window.partitionBy(group).orderBy(_ticket(key, seed), key))
+    contenders = rows.join(sizes, group).where(_stands_a_chance(ticket, size, F.col("group_rows")))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(ticket, key))
     return contenders.withColumn("place", place).where(F.col("place") <= size).drop("place")

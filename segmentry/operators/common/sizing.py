@@ -9,21 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from segmentry.errors import TooLargeError
 from segmentry.sources.folders import shared_folder
 
-BROADCAST_LIMIT_SETTING = "spark.segmentry.maxBroadcastEntries"
-_DEFAULT_BROADCAST_LIMIT = 1_000_000
+BROADCAST_LIMIT_SETTING = "spark.segmentry.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 MAX_MODEL_ROWS = 50_000
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """How many narrow rows or array entries this session allows a broadcast to hold."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared checkpoint folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -38,25 +33,39 @@ def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[
     return kept, observation.get["total"] or 0
 
 
-def as_lookup(rows: DataFrame, entries_per_row: Column | None = None) -> DataFrame:
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Like :func:`materialize`; the same pass also finds out whether the rows are small enough to broadcast."""
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    kept, size = materialize_counted(rows, F.expr(row_bytes))
+    return kept, size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """SQL for about the bytes that a value takes in a Spark row."""
+    if isinstance(data_type, StringType):
+        return f"coalesce(12L + octet_length({value}), 8L)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType):
+        entry_bytes = _bytes_sql("entry", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, entry) -> total + {entry_bytes}), 8L)"
+    return "8L"
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join and mark it for broadcast if its measured size allows that.
 
     A larger side stays unmarked and is joined by a shuffle, whose hot keys adaptive execution splits.
-    Rows that carry arrays state their size through ``entries_per_row``.
     """
-    kept, entries = materialize_counted(rows, entries_per_row)
-    return F.broadcast(kept) if entries <= broadcast_limit(kept) else kept
-
-
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks to use every core and to respect the session's shuffle width."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    kept, is_small = materialize_measured(rows)
+    return F.broadcast(kept) if is_small else kept
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` for work that is heavy per row. Left alone, Spark would pack tasks by their bytes."""
-    return rows.repartition(task_count(rows), *key)
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *key)
 
 
 @contextmanager

@@ -19,7 +19,9 @@ CONVERSION_WINDOW = timedelta(hours=168)
 _START, _END, _PURCHASE = 0, 1, 2
 
 
-def following_purchases(requests: DataFrame, enrollments: DataFrame, window: timedelta = CONVERSION_WINDOW) -> DataFrame:
+def following_purchases(
+    requests: DataFrame, enrollments: DataFrame, window: timedelta = CONVERSION_WINDOW
+) -> DataFrame:
     """For each distinct request that any purchase of its user follows: their number, revenue and first arrival.
 
     An interval join is quadratic for an account with many requests and many purchases. Instead, window edges
@@ -67,13 +69,15 @@ def affected_by(
     literals, so stored files that lie outside them are skipped by their statistics.
     """
     moment = epoch_micros(F.coalesce("requested_at", "received_at"))
-    earliest, latest = (from_epoch_micros(micros or 0) for micros in new_events.agg(F.min(moment), F.max(moment)).first())
+    span = new_events.agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
+    earliest, latest = map(from_epoch_micros, span)
     earliest -= F.lit(window)
 
     def of_users_in(rows: DataFrame, others: DataFrame) -> DataFrame:
         return lookup_join(rows, others.select("user_id").distinct(), ["user_id"])
 
     open_requests = all_events.where(F.col("requested_at").between(earliest, latest))
-    requests = materialize(of_users_in(open_requests, new_events).select("request_id", "user_id", "requested_at").distinct())
+    affected = of_users_in(open_requests, new_events)
+    requests = materialize(affected.select("request_id", "user_id", "requested_at").distinct())
     nearby_purchases = all_events.where(F.col("received_at").between(earliest, latest + F.lit(window)))
     return requests, of_users_in(nearby_purchases, requests)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from segmentry.operators import purchases
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.ordering import sort_evenly, with_position
-from segmentry.operators.common.sizing import collect_bounded, materialize
+from segmentry.operators.common.sizing import collect_bounded, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,16 @@ UNKNOWN_EMAIL = "N/A"
 
 # Ignore case in all scripts, give \w and \d their Unicode meaning, and let only LF end a line.
 _SEARCH_FLAGS = "(?iuUd)"
+_HISTORY_COLUMNS = (
+    "row_no",
+    "user_id",
+    "enrolled_on",
+    "course_id",
+    "course_category",
+    "course_level",
+    "course_type",
+    "amount",
+)
 _HISTORY_PAGE_ROWS = 1000
 _PAGES_PER_TASK = 5000
 
@@ -99,11 +109,13 @@ def purchase_history(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
         positioned.join(starts, ["user_id", "block"])
         .join(courses, "course_id", "left")
         .withColumn("row_no", (F.col("position") - F.col("start") + 1).cast("int"))
-        .select("row_no", "user_id", "enrolled_on", "course_id", "course_category", "course_level", "course_type", "amount")
+        .select(*_HISTORY_COLUMNS)
     )
 
 
-def requested_histories(requests: DataFrame, enrollments: DataFrame, courses: DataFrame, clusters: DataFrame) -> DataFrame:
+def requested_histories(
+    requests: DataFrame, enrollments: DataFrame, courses: DataFrame, clusters: DataFrame
+) -> DataFrame:
     """The history of the clustered learner that each request asks about.
 
     Histories are cut into pages and a learner's requests are salted, so a task handles only a bounded part of
@@ -119,7 +131,6 @@ def requested_histories(requests: DataFrame, enrollments: DataFrame, courses: Da
     )
     paged = lookup_join(asked, pages.groupBy("user_id").agg(F.max("page").alias("last_page")), ["user_id"])
     paged = paged.withColumn("page", F.explode(F.sequence(F.lit(0), "last_page")))
-    answered = lookup_join(
-        paged, pages, ["user_id", "page"], entries_per_row=F.size("entries"), rows_per_task=_PAGES_PER_TASK
-    )
+    dealt = spread(paged, "request_id", "page")
+    answered = lookup_join(dealt, pages, ["user_id", "page"], rows_per_task=_PAGES_PER_TASK)
     return answered.select("request_id", F.inline("entries"))

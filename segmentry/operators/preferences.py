@@ -14,7 +14,8 @@ def gather_buyers(tallies: DataFrame, courses: DataFrame, how: str = "left") ->
 
     A buyer has about one tally per course, so there is nothing left to combine before this shuffle.
     """
-    return tallies.repartition("user_id").join(courses, "course_id", how).withColumn("buyer_hash", F.xxhash64("user_id"))
+    gathered = tallies.repartition("user_id").withColumn("buyer_hash", F.xxhash64("user_id"))
+    return gathered.join(courses, "course_id", how)
 
 
 def standing(value: Column, rows: Column, first_day: Column) -> Column:

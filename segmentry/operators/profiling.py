@@ -128,7 +128,8 @@ def histogram(rows: DataFrame, column: str, bins: int, count_name: str, by: Sequ
         filled.unionByName(empty)
         .groupBy(*by, "bin_no")
         .agg(F.sum("count").alias(count_name))
-        .select(*by, "bin_no", edge(F.col("bin_no")).alias("bin_low"), edge(F.col("bin_no") + 1).alias("bin_high"), count_name)
+        .withColumns({"bin_low": edge(F.col("bin_no")), "bin_high": edge(F.col("bin_no") + 1)})
+        .select(*by, "bin_no", "bin_low", "bin_high", count_name)
     )
 
 

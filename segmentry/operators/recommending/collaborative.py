@@ -1,36 +1,40 @@
-"""Personal recommendations from who bought what, by implicit-feedback ALS (Hu, Koren and Volinsky, 2008).
+"""Personal recommendations from who bought what, by a truncated SVD of the learner-by-course matrix.
 
-MLlib learns the course factors. A learner's own factor is then solved from their courses while their list is
-made. That needs no dense numbering of learners, serves newcomers too, and lets owned courses be removed before
-the best are picked, which ``recommendForAllUsers`` cannot do.
+The matrix is normalised by each learner's and each course's number of purchases, so that neither team accounts
+nor blockbusters take over the leading directions (Shen et al., 2021). A learner's scores are their own row,
+projected onto these directions of taste.
+
+The directions are found by subspace iteration (Halko et al., 2011): a few passes over the learners' baskets, each
+of which sums a catalogue-sized matrix. Nothing is ever grouped by course. MLlib's ALS would gather all buyers of
+the most popular course in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.common.matrices import BLOCK_ROWS
-from segmentry.operators.common.sizing import collect_bounded, materialize, small_frame, spread, task_count
+from segmentry.operators.common.matrices import blocks, sum_over_blocks
+from segmentry.operators.common.sizing import collect_bounded, materialize, small_frame, spread
 
 _LIST_SCHEMA = "user_id string, list_rank int, course_id string, score double"
+_SPARE_DIRECTIONS = 8
+_PASS_BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
 class TasteSettings:
-    """``confidence`` is how much more a purchase weighs than its absence."""
+    """More ``directions`` make the lists more personal; more ``passes`` find the directions more exactly."""
 
-    rank: int = 16
-    iterations: int = 8
-    confidence: float = 10.0
-    regularisation: float = 0.3
+    directions: int = 24
+    passes: int = 5
     seed: int = 42
 
 
@@ -40,54 +44,57 @@ DEFAULT_SETTINGS = TasteSettings()
 def recommend(pairs: DataFrame, top_n: int, settings: TasteSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Learn from distinct (``user_id``, ``course_id``) pairs and list each user's best courses outside their pairs."""
     spark = pairs.sparkSession
-    course_ids = sorted(row[0] for row in collect_bounded(pairs.select("course_id").distinct(), "sold courses"))
-    if not course_ids:
+    buyers = dict(sorted(collect_bounded(pairs.groupBy("course_id").count(), "sold courses")))
+    if not buyers:
         return small_frame(spark, [], _LIST_SCHEMA)
-    numbers = small_frame(spark, enumerate(course_ids), "item int, course_id string")
-    numbered = spread(pairs.join(numbers, "course_id"), "user_id")
+    numbers = small_frame(spark, enumerate(buyers), "item int, course_id string")
+    numbered = spread(pairs.join(F.broadcast(numbers), "course_id"), "user_id")
     baskets = materialize(numbered.groupBy("user_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
-    model = spark.sparkContext.broadcast((course_ids, _learn_course_factors(baskets, settings)))
+
+    damping = np.array(list(buyers.values()), dtype=float) ** -0.5
+    directions = _taste_directions(baskets, damping, settings)
+    model = spark.sparkContext.broadcast((list(buyers), directions * damping, directions / damping))
 
     def list_courses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue, factors = pa.array(model.value[0]), model.value[1]
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                block = batch.slice(start, BLOCK_ROWS)
-                yield from _best_courses(block["user_id"], _scores(block["items"], factors, settings), catalogue, top_n)
+        course_ids, to_tastes, to_scores = model.value
+        catalogue = pa.array(course_ids)
+        for block in blocks(batches):
+            owners, items = _entries(block)
+            scores = (_sum_by(owners, to_tastes, items, block.num_rows).T @ to_scores).round(6)
+            scores[owners, items] = -np.inf
+            yield from _best_courses(block["user_id"], scores, catalogue, top_n)
 
     return baskets.mapInArrow(list_courses, _LIST_SCHEMA)
 
 
-def _learn_course_factors(baskets: DataFrame, settings: TasteSettings) -> np.ndarray:
-    # ALS wants 32-bit ids. Learners whose hashes collide act as one buyer here, but still get their own lists.
-    ratings = baskets.select(F.hash("user_id").alias("user"), F.explode("items").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = task_count(baskets)
-    trainer = ALS(
-        implicitPrefs=True,
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        alpha=settings.confidence,
-        regParam=settings.regularisation,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    return np.array([row.features for row in sorted(trainer.fit(ratings).itemFactors.collect())])
-
-
-def _scores(baskets: pa.ListArray, factors: np.ndarray, settings: TasteSettings) -> np.ndarray:
-    """Each learner's predicted preference for every course; minus infinity for those that they own."""
-    items, lengths = pc.list_flatten(baskets).to_numpy(), pc.list_value_length(baskets).to_numpy()
-    starts, owned = lengths.cumsum() - lengths, factors[items]
-    normal = (
-        factors.T @ factors
-        + settings.confidence * np.add.reduceat(owned[:, :, None] * owned[:, None, :], starts)
-        + settings.regularisation * lengths[:, None, None] * np.eye(settings.rank)
-    )
-    tastes = np.linalg.solve(normal, (1.0 + settings.confidence) * np.add.reduceat(owned, starts)[:, :, None])
-    scores = (tastes[:, :, 0] @ factors.T).round(6)
-    scores[np.repeat(np.arange(len(lengths)), lengths), items] = -np.inf
-    return scores
+def _taste_directions(baskets: DataFrame, damping: np.ndarray, settings: TasteSettings) -> np.ndarray:
+    """The leading right singular vectors of the normalised matrix, one per row."""
+    image = np.random.default_rng(settings.seed).normal(size=(settings.directions + _SPARE_DIRECTIONS, len(damping)))
+    for _ in range(settings.passes):
+        basis = np.linalg.qr(image.T)[0].T
+        there_and_back = partial(_through_learners, basis=basis * damping)
+        image = sum_over_blocks(baskets.select("items"), there_and_back, basis.shape, _PASS_BLOCK_ROWS) * damping
+    strengths, rotation = np.linalg.eigh(image @ basis.T)
+    # With few learners some directions hold nothing but rounding noise.
+    return (rotation.T @ basis)[strengths > 1e-9][-settings.directions :]
+
+
+def _through_learners(block: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:
+    """Average each basis vector over every learner's courses, and hand the averages back to these courses."""
+    owners, items = _entries(block)
+    averages = _sum_by(owners, basis, items, block.num_rows) / np.bincount(owners)
+    return _sum_by(items, averages, owners, basis.shape[1])
+
+
+def _entries(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the course number of every purchase in a block of baskets."""
+    lengths = pc.list_value_length(block["items"]).to_numpy()
+    return np.repeat(np.arange(block.num_rows), lengths), pc.list_flatten(block["items"]).to_numpy()
+
+
+def _sum_by(targets: np.ndarray, matrix: np.ndarray, sources: np.ndarray, width: int) -> np.ndarray:
+    """A product with a sparse matrix of ones: add each source column of ``matrix`` to its target column."""
+    return np.stack([np.bincount(targets, row[sources], width) for row in matrix])
 
 
 def _best_courses(user_ids: pa.Array, scores: np.ndarray, catalogue: pa.Array, top_n: int) -> Iterator[pa.RecordBatch]:

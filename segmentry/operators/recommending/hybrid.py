@@ -47,10 +47,10 @@ def with_tastes(people: DataFrame, enrollments: DataFrame, courses: DataFrame) -
     A list of holdings cannot outgrow the catalogue, however many rows the account has. ``preferred_owned`` counts
     those in the preferred category.
     """
-    per_category = {"standing": standing_of("course_category"), "owned": F.count("*").over(same_value("course_category"))}
+    owned = F.count("*").over(same_value("course_category"))
     tastes = (
         gather_buyers(purchases.ownership(enrollments), courses, "inner")
-        .withColumns(per_category)
+        .withColumns({"standing": standing_of("course_category"), "owned": owned})
         .groupBy(*BUYER)
         .agg(
             F.min("standing")["value"].alias("preferred_category"),
@@ -79,7 +79,7 @@ class HybridRecommender:
         self._courses = courses
         self.learners = materialize(with_tastes(people, enrollments, courses))
         self._shelves = as_lookup(self._stock_shelves())
-        self._extremes = as_lookup(self._rank_extremes(), len(BOUNDS) * F.size("min_popularity"))
+        self._extremes = as_lookup(self._rank_extremes())
 
     def with_bounds(self, learners: DataFrame) -> DataFrame:
         """Add the least and greatest popularity and rating among each learner's candidates."""
@@ -116,7 +116,8 @@ class HybridRecommender:
             "*", F.posexplode(_picks("shortlist")).alias("position", "course_id")
         )
         listed = picked.withColumn("list_rank", F.col("position") + 1).join(self._shelves, ["cluster_id", "course_id"])
-        return with_score(listed, blend, F.col("preferred_category")).drop("cohort", "shortlist", "position", "holdings")
+        scored = with_score(listed, blend, F.col("preferred_category"))
+        return scored.drop("cohort", "shortlist", "position", "holdings")
 
     def lists_by_blend(self, blends: Mapping[str, Blend], top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """One row per learner, with an array column of recommended course ids for each named blend."""
@@ -193,7 +194,7 @@ class HybridRecommender:
             .groupBy("cohort")
             .agg(_head(F.array_distinct(merged), "cohort.tier").alias("shortlist"))
         )
-        return as_lookup(shortlists, F.size("shortlist"))
+        return as_lookup(shortlists)
 
 
 def _cohorts_of(audience: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def category_bridges(
             F.sort_array(F.collect_list("course_category")).alias("tried"),
         )
     )
-    neighbours = as_lookup(_neighbouring_categories(tastes), F.size("neighbours"))
+    neighbours = as_lookup(_neighbouring_categories(tastes))
     untried = F.filter("neighbours", lambda neighbour: ~F.array_contains("tried", neighbour["bridge_category"]))
     return (
         tastes.join(cluster_users, "user_id", "left_semi")

@@ -28,8 +28,7 @@ def answer_requests(recommender: HybridRecommender, requests: DataFrame) -> Data
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     known = audience.select("user_id", "cluster_id").join(lists, "user_id", "left")
-    entries = F.zeroifnull(F.array_size("entries")) + 1
-    answered = lookup_join(asked, known, ["user_id"], "left", entries_per_row=entries).withColumn(
+    answered = lookup_join(asked, known, ["user_id"], "left").withColumn(
         "entries", F.slice(F.coalesce("entries", F.array()), F.lit(1), F.col("top_n"))
     )
     outcome = (

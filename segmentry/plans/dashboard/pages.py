@@ -46,11 +46,12 @@ def dashboard_analytics(spark: SparkSession, data_dir: str, output_dir: str | No
     profiles = segment_profiles(Tables(spark, data_dir))
     ratings = catalogue.rating_histogram_by_type(spark, data_dir)
     write_parquet(ratings, job_folder(spark, output_dir, "analytics"), "rating_histogram.parquet")
+    categories, levels = catalogue.courses_by_category(spark, data_dir), catalogue.courses_by_level(spark, data_dir)
     panels = [
         metric_rows(profiles, "segment_learners", "segment_name", "learner_count"),
         metric_rows(profiles, "segment_avg_spend", "segment_name", "avg_spend"),
-        metric_rows(catalogue.courses_by_category(spark, data_dir), "category_courses", "course_category", "course_count"),
-        metric_rows(catalogue.courses_by_level(spark, data_dir), "level_courses", "course_level", "course_count"),
+        metric_rows(categories, "category_courses", "course_category", "course_count"),
+        metric_rows(levels, "level_courses", "course_level", "course_count"),
         metric_rows(sales.monthly_revenue(spark, data_dir), "monthly_revenue", "year_month", "revenue"),
     ]
     return union_all(panels).withColumnRenamed("topic", "panel")

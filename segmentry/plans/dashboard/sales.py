@@ -10,7 +10,8 @@ from segmentry.sources.tables import Tables
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue trend by month of purchase. Undated rows form a null month, so the total is complete."""
-    return revenue.monthly_sales(Tables(spark, data_dir).enrollments).select("year_month", "revenue", "enrollment_count")
+    months = revenue.monthly_sales(Tables(spark, data_dir).enrollments)
+    return months.select("year_month", "revenue", "enrollment_count")
 
 
 def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,5 +73,8 @@ def _write_charts(tables: Tables, folder: str) -> None:
 
 
 def _row_as_metrics(row: DataFrame, topic: str, items: Mapping[str, str]) -> DataFrame:
-    entries = (F.struct(F.lit(item).alias("item"), F.col(column).cast("double").alias("value")) for item, column in items.items())
+    entries = (
+        F.struct(F.lit(item).alias("item"), F.col(column).cast("double").alias("value"))
+        for item, column in items.items()
+    )
     return metric_rows(row.select(F.inline(F.array(*entries))), topic, "item", "value")

@@ -36,15 +36,20 @@ def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     points, scaler = scaled_points(Tables(spark, data_dir))
     write_parquet(scaler.statistics(spark), job_folder(spark, output_dir, "scaling"), "scaler.parquet")
-    return points.select("user_id", *(F.col("vector")[axis].alias(f"z_{name}") for axis, name in enumerate(MODEL_FEATURES)))
+    z_columns = (F.col("vector")[axis].alias(f"z_{name}") for axis, name in enumerate(MODEL_FEATURES))
+    return points.select("user_id", *z_columns)
 
 
-def quarterly_feature_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarterly_feature_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_date: str | None = None
+) -> DataFrame:
     """Backfill the features as they stood at each quarter end, going by when rows arrived.
 
-    ``snapshots.parquet`` has one partition per quarter, which can be read or replaced alone.
+    ``snapshots.parquet`` has one partition per quarter. Given a ``snapshot_date``, the job replaces only that
+    partition. It returns the whole table.
     """
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "snapshots")
     snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.enrollments).drop("age", "gender")
-    folder = job_folder(spark, output_dir, "snapshots")
+    if snapshot_date:
+        snapshots = snapshots.where(F.col("snapshot_date") == snapshot_date)
     return write_parquet(snapshots, folder, "snapshots.parquet", partition_by="snapshot_date")

@@ -30,7 +30,8 @@ def export_sorted_enrollments(spark: SparkSession, data_dir: str, output_dir: st
     The returned rows carry their position as ``row_no``.
     """
     log = Tables(spark, data_dir).enrollments.select(*PURCHASE_COLUMNS)
-    ordered = sort_evenly(log, [F.asc_nulls_last(name) for name in ("user_id", "transaction_date", "course_id", "amount")])
+    order = [F.asc_nulls_last(name) for name in ("user_id", "transaction_date", "course_id", "amount")]
+    ordered = sort_evenly(log, order)
     _export(ordered, ENROLLMENTS, job_folder(spark, output_dir, "export"))
     return with_position(ordered, "row_no")
 
@@ -49,4 +50,5 @@ def export_input_tables(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _export(rows: DataFrame, spec: TableSpec, folder: str) -> None:
-    write_csv(rows.select(*(F.col(field.name).alias(field.csv_header) for field in spec.csv_fields)), folder, spec.csv_name)
+    headed = rows.select(*(F.col(field.name).alias(field.csv_header) for field in spec.csv_fields))
+    write_csv(headed, folder, spec.csv_name)

@@ -7,7 +7,8 @@ FROM (
     SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
         SELECT * EXCLUDE (csv_text),
-               string_split(replace(regexp_replace(csv_text, '^\x{FEFF}', ''), chr(13) || chr(10), chr(10)), chr(10)) AS lines
+               string_split(replace(regexp_replace(csv_text, '^\x{FEFF}', ''), chr(13) || chr(10), chr(10)), chr(10))
+                   AS lines
         FROM csv_uploads
     )
 )

@@ -38,4 +38,5 @@ def candidate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recommendation with the three signals that make up its score."""
     lists = recommender_in_force(Tables(spark, data_dir)).recommend()
-    return lists.select("user_id", "list_rank", "course_id", "popularity_norm", "rating_norm", "category_match", "score")
+    signals = ("popularity_norm", "rating_norm", "category_match")
+    return lists.select("user_id", "list_rank", "course_id", *signals, "score")

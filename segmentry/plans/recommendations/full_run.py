@@ -38,7 +38,8 @@ def train_and_recommend(
     segments = read_csv(spark, f"{folder}/{LEARNER_CLUSTERS.csv_name}", types)
     lists = HybridRecommender(tables.courses, tables.enrollments, segments).recommend(top_n)
     published = publish_lists(
-        lists.select("user_id", "list_rank", "cluster_id", "segment_name", "course_id", "peer_popularity", "score"), folder
+        lists.select("user_id", "list_rank", "cluster_id", "segment_name", "course_id", "peer_popularity", "score"),
+        folder,
     )
     folders.mark_finished(spark, run)
     return published
@@ -46,5 +47,7 @@ def train_and_recommend(
 
 def _open_run(spark: SparkSession, runs_folder: str) -> str:
     """The marker folder of the last run if that is unfinished, else that of a new run."""
-    last = max(map(int, folders.list_names(spark, runs_folder)), default=1)
-    return f"{runs_folder}/{last + 1 if folders.is_finished(spark, f'{runs_folder}/{last}') else last}"
+    number = max((int(name) for name in folders.list_names(spark, runs_folder) if name.isdigit()), default=1)
+    if folders.is_finished(spark, f"{runs_folder}/{number}"):
+        number += 1
+    return f"{runs_folder}/{number}"

@@ -93,7 +93,8 @@ def recommendation_refresh(
     stored = StoredTable(spark, f"{job_folder(spark, output_dir, 'refresh')}/lists")
     if stored.version is None:
         earlier_log = purchases.received_before(tables.enrollments, first_lists_before)
-        stored.replace(HybridRecommender(tables.courses, earlier_log, tables.clusters).recommend().select(*LIST_COLUMNS))
+        earlier = HybridRecommender(tables.courses, earlier_log, tables.clusters)
+        stored.replace(earlier.recommend().select(*LIST_COLUMNS))
     old_lists = stored.read()
     stored.replace(recommender_in_force(tables).recommend().select(*LIST_COLUMNS))
     return list_changes(old_lists, stored.read())

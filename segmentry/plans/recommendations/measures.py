@@ -36,7 +36,9 @@ def recommendation_course_exposure(spark: SparkSession, data_dir: str) -> DataFr
     return evaluation.course_exposure(recommender_in_force(tables).recommend(), tables.courses)
 
 
-def recommendation_holdout_evaluation(spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
+def recommendation_holdout_evaluation(
+    spark: SparkSession, data_dir: str, holdout_from: str = HOLDOUT_FROM
+) -> DataFrame:
     """Per cluster, how well lists made from earlier purchases predict the new courses bought later."""
     tables = Tables(spark, data_dir)
     earlier = purchases.dated(tables.enrollments).where(is_before(F.col("enrolled_on"), holdout_from))

@@ -43,7 +43,7 @@ def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """How well the stored clusters are separated: their Euclidean silhouette, per cluster and under a null id in total."""
+    """How well the stored clusters are separated: their Euclidean silhouette, and the total under a null id."""
     population = Population(Tables(spark, data_dir))
     return cluster_silhouettes(population.scaler.transform(population.members), seed)
 

@@ -16,7 +16,7 @@ WITH one AS (
      ORDER BY total_courses, cluster_id LIMIT 1)
 )
 SELECT cluster_id,
-       coalesce(name, format('Balanced Learners (Segment {})', row_number() OVER (PARTITION BY name ORDER BY cluster_id)))
+       coalesce(name, format('Balanced Learners (Segment {})', rank() OVER (PARTITION BY name ORDER BY cluster_id)))
            AS segment_name,
        learner_count,
        coalesce((avg_spend - avg(avg_spend) OVER ()) / nullif(stddev_pop(avg_spend) OVER (), 0), 0) AS z_avg_spend,

@@ -6,6 +6,7 @@ rewritten or removed, so a job may stop at any moment. A table has one writer at
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from segmentry.errors import MissingInputError
 from segmentry.sources import folders
 
 _FULL, _DELTA = "full", "delta"
+_CHANGE_FOLDER = re.compile(r"v(?P<version>-?\d+)_(?P<kind>full|delta)_\w+")
 _VERSION_COLUMN = "table_version"
 
 
@@ -79,10 +81,8 @@ class StoredTable:
 
     def _live_changes(self, newest_only: bool = False) -> list[_Change]:
         """The finished changes back to the last replacement, newest first."""
-        attempts = []
-        for name in folders.list_names(self.spark, self.path):
-            version, kind, _ = name.removeprefix("v").split("_")
-            attempts.append(_Change(int(version), kind, f"{self.path}/{name}"))
+        names = filter(None, map(_CHANGE_FOLDER.fullmatch, folders.list_names(self.spark, self.path)))
+        attempts = [_Change(int(name["version"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
         live = []
         for change in sorted(attempts, reverse=True):
             if folders.is_finished(self.spark, change.folder):

@@ -29,7 +29,8 @@ def stream_enrollment_ingest(
         with cached(batch):
             quarantine.append(batch.where(~has_keys), batch_id)
             enriched = purchases.enrich(batch.where(has_keys), courses)
-            facts.append(enriched.select(*purchases.PURCHASE_COLUMNS, "enrolled_on", *purchases.COURSE_ATTRIBUTES), batch_id)
+            columns = [*purchases.PURCHASE_COLUMNS, "enrolled_on", *purchases.COURSE_ATTRIBUTES]
+            facts.append(enriched.select(columns), batch_id)
 
     arrivals = job.stream(ENROLLMENTS)
     new_purchases = first_sightings(arrivals.where(has_keys).select(*purchases.PURCHASE_COLUMNS))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,14 @@ from segmentry.sources.schemas import TableSpec
 from segmentry.sources.stored import KeyedTable, StoredTable
 from segmentry.sources.tables import Tables
 
+# State per buyer or per purchase outgrows any heap. RocksDB keeps it on disk and uploads only what changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,15 +75,25 @@ class StreamJob:
 
         poll_seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-        query = (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(deliver)
-            .start()
-        )
+        writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
+        # In complete mode the whole state is rewritten with every batch, so it is small by design.
+        with _defaults(self.tables.spark, _LARGE_STATE if output_mode == "update" else {}):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return result.read()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

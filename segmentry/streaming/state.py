@@ -41,7 +41,8 @@ def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFram
         "enrolled_on AS last_enrolled_on",
     )
     kinds = collect_bounded(courses.select("course_category", "course_level").distinct(), "kinds of course")
-    categories, levels = (_standings(column, {kind[column] for kind in kinds}) for column in ("course_category", "course_level"))
+    categories = _standings("course_category", {kind.course_category for kind in kinds})
+    levels = _standings("course_level", {kind.course_level for kind in kinds})
     return (
         single_tallies.join(courses, "course_id", "left")
         .groupBy("user_id")

@@ -1,6 +1,7 @@
 -- uses: recommend_on_request
 SELECT request_id, user_id,
-       CASE WHEN cluster_id IS NULL THEN 'unknown_user' WHEN course_ids IS NULL THEN 'empty' ELSE 'served' END AS outcome,
+       CASE WHEN cluster_id IS NULL THEN 'unknown_user' WHEN course_ids IS NULL THEN 'empty' ELSE 'served' END
+           AS outcome,
        coalesce(course_ids, []) AS course_ids, coalesce(scores, []) AS scores
 FROM (SELECT DISTINCT request_id, user_id FROM dashboard_requests WHERE page_name = 'recommendations')
 LEFT JOIN learner_clusters USING (user_id)

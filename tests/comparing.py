@@ -36,11 +36,14 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
+    def type_name(data_type: pa.DataType) -> str:
+        return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+
+    return [(field.name, type_name(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [name for name, type_name in _layout(table) if not type_name.startswith(("double", "list"))]
     ordered = table.sort_by([(name, "ascending") for name in exact])
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 

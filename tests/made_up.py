@@ -30,8 +30,8 @@ _ARROW_TYPES = {
 
 ODD_NAMES = [
     *(None, "", " ", "None", "null", "  Padded  ", "Comma, Name", 'Say "hi"', '"', '""', "#first", "back\\slash\\"),
-    *("two\nlines", "two\r\nlines", "lone\rreturn", "ends in a break\n", "tab\t", "Zoë Quéñ", "Zoë", "Морана"),
-    *("﻿marked", "𝒜stral", "long " * 1500),
+    *("two\nlines", "two\r\nlines", "lone\rreturn", "ends in a break\n", "tab\t", "Zoë Quéñ", "Zoe\u0308", "Морана"),
+    *("\ufeffmarked", "𝒜stral", "long " * 1500),
 ]
 BAD_DAYS = [
     *(None, "", "soon", "2023-02-29", "2024-13-01", "0000-01-01", "01/02/2024", "2024-05", "2024-5-01"),
@@ -57,10 +57,10 @@ def purchase(user_id: str | None, course_id: str | None, day: str, amount: int |
 
 def worked_example() -> Platform:
     """Six learners and five courses, few enough to work every result out by hand. U9 and I9 are unknown."""
-    people = [(20, "Female", 0), (30, "Male", 0), (25, "Other", 1), (40, "Female", 1), (35, "Male", 0), (44, "Female", 2)]
+    ages, genders = (20, 30, 25, 40, 35, 44), ("Female", "Male", "Other", "Female", "Male", "Female")
     return {
-        "learners": [(f"U{n}", f"Name {n}", age, gender, f"u{n}@x.example") for n, (age, gender, _) in enumerate(people, 1)],
-        "learner_clusters": [(f"U{n}", cluster_id) for n, (*_, cluster_id) in enumerate(people, 1)],
+        "learners": [(f"U{n}", f"Name {n}", ages[n - 1], genders[n - 1], f"u{n}@x.example") for n in range(1, 7)],
+        "learner_clusters": [(f"U{n}", cluster_id) for n, cluster_id in enumerate((0, 0, 1, 1, 0, 2), 1)],
         "courses": [
             ("I1", "Data", "Free", "Beginner", 4.0),
             ("I2", "Data", "Paid", "Advanced", 5.0),
@@ -180,14 +180,19 @@ def _odd_searches() -> list[tuple]:
     return [(search_id, *search) for search_id, search in enumerate(searches)]
 
 
-def _odd_uploads(rng: random.Random, learners: list[tuple], courses: list[tuple], enrollments: list[tuple]) -> list[tuple]:
-    odd_values = ["", "twenty", "4,5", "1,249.00", "4", "-3.5", "1.234", "1e3", " 7", "007", "1234", "٣", "9" * 17, "U777"]
+def _odd_uploads(
+    rng: random.Random, learners: list[tuple], courses: list[tuple], enrollments: list[tuple]
+) -> list[tuple]:
+    # Deliberately broken values and lines, made up for the tests.
+    odd_values = ["", "twenty", "4,5", "1,249.00", "4", "-3.5", "1.234", "1e3", " 7", "007", "1234", "٣", "9" * 17]
+    odd_values.append("U777")
     broken_lines = ["", " ", "short", ",,,,,,,,", '"unclosed,1,2,3', 'a"b,1,2,3', '"a"b,1,2,3,4', '"",,"",']
     files = [("users.csv", ""), ("users.csv", '"UserID,UserName'), ("USERS.CSV", "UserID\nU1"), ("courses.csv", "\n")]
     for _ in range(45):
         spec, rows = rng.choice(list(zip(schemas.UPLOADABLE, (learners, courses, enrollments), strict=True)))
         names = [field.csv_header for field in spec.csv_fields]
-        header = rng.choice([names, names, names[1:], [*names, "Notes"], [*names, names[0]], [" " + names[0], *names[1:]]])
+        misspelt = [" " + names[0], *names[1:]]
+        header = rng.choice([names, names, names[1:], [*names, "Notes"], [*names, names[0]], misspelt])
         header = rng.sample(header, len(header))
         line_end, text = rng.choice(["\n", "\r\n"]), io.StringIO()
         writer = csv.writer(text, lineterminator=line_end, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -197,7 +202,8 @@ def _odd_uploads(rng: random.Random, learners: list[tuple], courses: list[tuple]
             writer.writerow(rng.choice(odd_values) if rng.random() < 0.12 else values.get(name) for name in header)
             if rng.random() < 0.2:
                 text.write(rng.choice(broken_lines) + line_end)
-        files.append((spec.csv_name, rng.choice(["", "﻿"]) + text.getvalue().removesuffix(rng.choice(["", line_end]))))
+        mark = rng.choice(["", "\ufeff"])
+        files.append((spec.csv_name, mark + text.getvalue().removesuffix(rng.choice(["", line_end]))))
     files += files[-4:]
     upload_ids = rng.sample(range(1000), len(files))
     return [

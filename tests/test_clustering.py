@@ -182,7 +182,8 @@ def test_look_alikes_run_out_among_few_learners(spark):
 
 
 def test_density_segments_are_exact_for_the_radius_that_they_choose(spark, data_dir):
-    noise = assert_exact_density_clusters(brute_force.vectors_of(data_dir), alternatives.density_segments(spark, data_dir), 24)
+    segments = alternatives.density_segments(spark, data_dir)
+    noise = assert_exact_density_clusters(brute_force.vectors_of(data_dir), segments, 24)
     assert 0.01 <= noise <= 0.30
 
 
@@ -217,6 +218,7 @@ def test_early_guesses_cover_the_newcomers_and_ignore_their_labels_and_later_cou
     assert dict(guesses.select("user_id", "early_courses").collect()) == newcomers
 
     platform["learner_clusters"] = [row for row in platform["learner_clusters"] if row[0] not in newcomers]
-    platform["enrollments"] += [made_up.purchase(user, "C69", "2026-05-01") for user in newcomers if newcomers[user] == 3]
+    with_three = [user_id for user_id, courses in newcomers.items() if courses == 3]
+    platform["enrollments"] += [made_up.purchase(user_id, "C69", "2026-05-01") for user_id in with_three]
     changed = alternatives.early_segment_classifier(spark, made_up.write_tables(tmp_path, platform))
     assert_same_table(changed.drop("stored_cluster_id"), guesses)

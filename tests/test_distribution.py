@@ -15,7 +15,7 @@ from segmentry.operators import profiling
 from segmentry.operators.common import ordering
 from segmentry.operators.common.components import connected_components
 from segmentry.operators.common.joins import lookup_join
-from segmentry.operators.common.sizing import as_lookup, collect_bounded, small_frame
+from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING, as_lookup, collect_bounded, small_frame
 from segmentry.sources.folders import shared_folder
 from tests.comparing import assert_same_table
 
@@ -81,11 +81,12 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, local_edges):
     assert len({row.root for row in roots}) == 3 and all(row.node[0] == row.root[0] for row in roots)
 
 
-def test_only_a_lookup_of_checked_size_is_broadcast(spark, plan_of):
-    side, big = spark.range(100).selectExpr("id", "array_repeat(id, 20000) AS entries"), spark.range(10**12)
-    assert "strategy=broadcast" in as_lookup(side)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in as_lookup(side, F.size("entries"))._jdf.queryExecution().analyzed().toString()
-    assert "BroadcastHashJoin" in plan_of(big.join(as_lookup(side), "id"))
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("entries", "is_broadcast"), [(5, True), (500, False)])
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, plan_of, entries, is_broadcast):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "1000000")
+    side = spark.range(100).selectExpr("id", f"array_repeat(struct(repeat('x', 100), id), {entries}) AS entries")
+    assert ("BroadcastHashJoin" in plan_of(spark.range(10**12).join(as_lookup(side), "id"))) == is_broadcast
 
 
 def test_collecting_too_much_fails_instead_of_cutting(spark):
@@ -105,7 +106,9 @@ def test_features_read_the_log_once_and_shuffle_it_twice(spark, small_dir, plan_
     assert len(re.findall(r"hashpartitioning\(user_id", plan)) == 3, "two for the log and one for the learners"
 
 
-@pytest.mark.parametrize("name", ["learner_features", "recommend_all_learners", "learner_search", "upload_schema_check"])
+@pytest.mark.parametrize(
+    "name", ["learner_features", "recommend_all_learners", "learner_search", "upload_schema_check"]
+)
 def test_no_products_and_no_python(spark, small_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(all_jobs()[name](spark, small_dir)))
 

@@ -22,7 +22,7 @@ from tests.stopping import stopped_while_writing
 
 def test_csv_input_is_read_by_column_name(spark, tmp_path):
     (tmp_path / "courses.csv").write_bytes(
-        "﻿CourseRating,Notes,CourseID,CourseLevel,CourseType,CourseCategory\r\n"
+        "\ufeffCourseRating,Notes,CourseID,CourseLevel,CourseType,CourseCategory\r\n"
         '4.5,x,C1,Beginner,Free,"Art, ""Craft"""\r\n'
         "NaN,,C2,,Paid,None\r\n".encode()
     )

@@ -22,7 +22,8 @@ def test_profile_means_are_rounded_to_a_nearest_hundredth(spark, odd_dir):
     summary = all_jobs()["segment_profile_summary"](spark, odd_dir).toPandas().set_index("segment_name")
     assert sorted(summary.index) == sorted(exact.index)
     assert summary.equals(summary.round(2))
-    assert summary.to_numpy() == pytest.approx(exact.loc[summary.index, summary.columns].to_numpy(), abs=0.005001, nan_ok=True)
+    unrounded = exact.loc[summary.index, summary.columns].to_numpy()
+    assert summary.to_numpy() == pytest.approx(unrounded, abs=0.005001, nan_ok=True)
 
 
 @pytest.mark.parametrize(

@@ -71,7 +71,8 @@ def test_a_stopped_refresh_keeps_the_old_lists_and_a_second_one_changes_nothing(
     with stopped_while_writing("lists/v1_"):
         lists.recommendation_refresh(spark, odd_dir, out)
     assert stored.version == 0
-    assert_same_table(lists.recommendation_refresh(spark, odd_dir, out), stated_result(odd_dir, "recommendation_refresh"))
+    changes = lists.recommendation_refresh(spark, odd_dir, out)
+    assert_same_table(changes, stated_result(odd_dir, "recommendation_refresh"))
     assert lists.recommendation_refresh(spark, odd_dir, out).isEmpty()
     assert_same_table(stored.read(), stated_result(odd_dir, "recommend_all_learners"))
 
@@ -89,7 +90,8 @@ def test_learnt_tastes_predict_later_purchases_and_are_personal(spark, medium_di
     rows = measures.collaborative_recommendations(spark, medium_dir, str(tmp_path)).toArrow().to_pandas()
     listed = rows.groupby("user_id")["course_id"].agg(set)
     earlier, later = earlier_and_later_courses(medium_dir)
-    by_popularity = [course for course, _ in Counter(course for own in earlier.values() for course in own).most_common()]
+    buyers = Counter(course for own in earlier.values() for course in own)
+    by_popularity = [course for course, _ in buyers.most_common()]
     evaluated = [user for user in later if user in earlier]
 
     hit_rate = sum(bool(listed[user] & later[user]) for user in evaluated) / len(evaluated)

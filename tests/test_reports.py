@@ -45,7 +45,8 @@ def test_previews_show_the_first_rows_whole(spark, odd_dir):
     for table in ("learners", "courses", "enrollments"):
         first_rows = query(odd_dir, f"FROM {table} ORDER BY ALL LIMIT 5").to_pylist()
         shown = [row for row in previews if row.table_name == table]
-        assert [row[1:4] for row in shown] == [(n, row.get("user_id"), row.get("course_id")) for n, row in enumerate(first_rows, 1)]
+        keys = [(row_no, row.get("user_id"), row.get("course_id")) for row_no, row in enumerate(first_rows, 1)]
+        assert [row[1:4] for row in shown] == keys
         assert [list(json.loads(row.row_text)) for row in shown] == [list(row) for row in first_rows]
 
 
@@ -79,7 +80,15 @@ def test_the_analytics_page_delivers_its_ratings_panel(spark, odd_dir, tmp_path)
     assert_same_table(written, stated_result(odd_dir, "rating_histogram_by_type"))
 
 
-def test_each_quarter_of_the_snapshots_can_be_read_alone(spark, example_dir, tmp_path):
-    quarterly_feature_snapshots(spark, example_dir, str(tmp_path))
-    first_quarter = spark.read.parquet(f"{tmp_path}/snapshots.parquet/snapshot_date=2024-03-31")
-    assert sorted(row.user_id for row in first_quarter.collect()) == ["U1", "U2", "U4", "U6"]
+def test_each_quarter_of_the_snapshots_can_be_read_or_replaced_alone(spark, tmp_path):
+    data_dir, out = made_up.write_tables(tmp_path, made_up.worked_example()), str(tmp_path / "out")
+    quarterly_feature_snapshots(spark, data_dir, out)
+    made_up.write_tables(tmp_path, {"enrollments": [made_up.purchase("U5", "I1", "2024-01-01")]})
+    quarterly_feature_snapshots(spark, data_dir, out, snapshot_date="2024-06-30")
+
+    def learners_at(day):
+        quarter = spark.read.parquet(f"{out}/snapshots.parquet/snapshot_date={day}")
+        return sorted(row.user_id for row in quarter.collect())
+
+    assert learners_at("2024-03-31") == ["U1", "U2", "U4", "U6"]
+    assert learners_at("2024-06-30") == ["U1", "U2", "U3", "U4", "U5", "U6"]

@@ -67,7 +67,8 @@ def test_dashboard_figures(spark, example_dir, tmp_path):
     assert tuple(pages.dashboard_overview(spark, example_dir, str(tmp_path)).first()) == (9450, 630, 6, 6, 5, 15, 3)
     assert column(spark.read.parquet(f"{tmp_path}/segment_sizes.parquet"), "learner_count") == [1, 2, 3]
     assert spark.read.parquet(f"{tmp_path}/recent_enrollments.parquet").where("row_no = 1").first().user_id == "U3"
-    assert sorted(sales.category_demand(spark, example_dir).collect()) == [("Cloud", 3, 1), ("Data", 7, 3), ("Web", 4, 2)]
+    demand = sales.category_demand(spark, example_dir)
+    assert sorted(demand.collect()) == [("Cloud", 3, 1), ("Data", 7, 3), ("Web", 4, 2)]
     months = sales.monthly_revenue(spark, example_dir).select("year_month", "revenue")
     assert dict(months.collect()) == {"2024-01": 3850, "2024-02": 3600, "2024-04": 2000}
 
@@ -93,7 +94,8 @@ def test_the_last_name_goes_by_elimination(spark, example_dir):
 def test_profile_and_history_of_one_learner(spark, example_dir):
     card = explorer.learner_profile(spark, example_dir, "U4").first()
     assert (card.email, card.cluster_id, card.total_courses, card.total_spend) == ("u4@x.example", 1, 4, 3450)
-    history = explorer.learner_history(spark, example_dir, "U4").select("row_no", "course_id", "course_category", "amount")
+    columns = ["row_no", "course_id", "course_category", "amount"]
+    history = explorer.learner_history(spark, example_dir, "U4").select(columns)
     assert history.collect() == [
         (1, "I9", None, Decimal(50)),
         (2, "I4", "Cloud", Decimal(3000)),
