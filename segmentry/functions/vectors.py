@@ -1,19 +1,15 @@
-"""Array literals, and geometry on ``array<double>`` columns."""
+"""Geometry on ``array<double>`` columns."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Centres = Mapping[int, Sequence[float]]
-
+from segmentry.functions.literals import constant_array
 
-def constant_array(values: Iterable, element_type: str) -> Column:
-    """An array literal of any length and element type, sent to Spark in one piece and folded before execution."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+Centres = Mapping[int, Sequence[float]]
 
 
 def coordinates(vector: str, dimensions: int) -> dict[str, Column]:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidDataError
+from segmentry.functions.literals import constant_array
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import collect_bounded
+from segmentry.operators.preferences import BUYER, gather_buyers
 
 EARLY_COURSES = 3
 
@@ -22,13 +24,13 @@ def early_courses(learners: DataFrame, courses: DataFrame, enrollments: DataFram
     """Per registered learner, the day of their first dated catalogue course and ``early``: their first courses."""
     course = F.struct("first_enrolled_on", "course_id", *purchases.COURSE_ATTRIBUTES)
     return (
-        purchases.ownership(purchases.dated(enrollments))
-        .join(courses, "course_id")
-        .groupBy("user_id")
+        gather_buyers(purchases.ownership(purchases.dated(enrollments)), courses, "inner")
+        .groupBy(*BUYER)
         .agg(
             F.min("first_enrolled_on").alias("joined_on"),
             F.slice(F.sort_array(F.collect_list(course)), 1, EARLY_COURSES).alias("early"),
         )
+        .drop("buyer_hash")
         .join(learners, "user_id", "left_semi")
     )
 
@@ -70,7 +72,7 @@ class EarlyClassifier:
         if not sizes:
             raise InvalidDataError("There are no labelled learners to learn from.")
         cluster_ids = sorted(sizes, key=lambda cluster_id: (-sizes[cluster_id], cluster_id))
-        label = F.array_position(F.lit(cluster_ids).cast("array<bigint>"), F.col("cluster_id")) - 1
+        label = F.array_position(constant_array(cluster_ids, "bigint"), F.col("cluster_id")) - 1
         stages = [
             HashingTF(inputCol="traits", outputCol="features", numFeatures=4096),
             # The penalty is that of a fixed prior, so it fades as the examples grow.
@@ -83,7 +85,7 @@ class EarlyClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_cluster_id`` and its probability, ``confidence``, to rows with ``early``."""
-        predicted = F.lit(self.cluster_ids).cast("array<bigint>")[F.col("prediction").cast("int")]
+        predicted = constant_array(self.cluster_ids, "bigint")[F.col("prediction").cast("int")]
         return self.model.transform(rows.withColumn("traits", _traits())).select(
             *rows.columns,
             predicted.alias("predicted_cluster_id"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import constant_array
+from segmentry.functions.literals import constant_array
 from segmentry.operators.common.sizing import collect_bounded, small_frame
 from segmentry.operators.features import NUMERIC_FEATURES
 

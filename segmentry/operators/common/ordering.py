@@ -15,6 +15,8 @@ from segmentry.operators.common.sizing import as_lookup, materialize
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
+# Part files are numbered with five digits, so the names of any more would not sort in the order of their rows.
+_MAX_SORTED_PARTITIONS = 100_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, position: str = "row_no") -> DataFrame:
@@ -28,8 +30,10 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
     The input partition breaks ties, which lets a huge run of equal rows span several output partitions.
     """
-    tagged = rows.withColumn("origin", F.spark_partition_id())
-    return materialize(tagged.orderBy(*order, "origin").drop("origin"))
+    tagged, key = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    is_too_wide = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_PARTITIONS
+    ranged = tagged.repartitionByRange(_MAX_SORTED_PARTITIONS, *key) if is_too_wide else tagged.repartitionByRange(*key)
+    return materialize(ranged.sortWithinPartitions(*order).drop("origin"))
 
 
 def with_position(sorted_rows: DataFrame, position: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.dates import epoch_micros, from_epoch_micros
 from segmentry.functions.numbers import MONEY_TOTAL
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.ordering import with_totals_before
@@ -42,7 +42,7 @@ def following_purchases(
     totals = {"rows_before": "rows", "spend_before": "spend"}
     timeline = materialize(with_totals_before(events, ["user_id", "at", "kind", "request_id"], totals))
 
-    def at_edge(kind: int, column: str):
+    def at_edge(kind: int, column: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(column)))
 
     converted = (
@@ -60,24 +60,29 @@ def following_purchases(
     return lookup_join(converted, arrival_times, ["rows_before"]).drop("rows_before")
 
 
+def as_events(requests: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Requests and purchases of known users as one table, with the ``day`` of each. Both may be streams."""
+    both = requests.select("request_id", "user_id", "requested_at").unionByName(
+        enrollments.select("user_id", "received_at", "amount"), allowMissingColumns=True
+    )
+    day = F.coalesce("requested_at", "received_at").cast("date")
+    return both.where(F.col("user_id").isNotNull()).withColumn("day", day)
+
+
 def affected_by(
     new_events: DataFrame, all_events: DataFrame, window: timedelta = CONVERSION_WINDOW
 ) -> tuple[DataFrame, DataFrame]:
     """The requests whose result the new events can change, and all purchases that may follow these requests.
 
-    An event is a request if it has ``requested_at`` and a purchase if it has ``received_at``. The time limits are
-    literals, so stored files that lie outside them are skipped by their statistics.
+    Time is narrowed by ``day``, because Spark skips Parquet data by dates but not by zoneless timestamps.
     """
-    moment = epoch_micros(F.coalesce("requested_at", "received_at"))
-    span = new_events.agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
-    earliest, latest = map(from_epoch_micros, span)
-    earliest -= F.lit(window)
+    first_day, last_day = (F.lit(day).cast("date") for day in new_events.agg(F.min("day"), F.max("day")).first())
+    reach = math.ceil(window / timedelta(days=1))
 
-    def of_users_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return lookup_join(rows, others.select("user_id").distinct(), ["user_id"])
+    def nearby(kind: str, until: Column, users: DataFrame) -> DataFrame:
+        in_range = all_events.where(F.col(kind).isNotNull() & F.col("day").between(first_day - reach, until))
+        return lookup_join(in_range, users.select("user_id").distinct(), ["user_id"])
 
-    open_requests = all_events.where(F.col("requested_at").between(earliest, latest))
-    affected = of_users_in(open_requests, new_events)
+    affected = nearby("requested_at", last_day, new_events)
     requests = materialize(affected.select("request_id", "user_id", "requested_at").distinct())
-    nearby_purchases = all_events.where(F.col("received_at").between(earliest, latest + F.lit(window)))
-    return requests, of_users_in(nearby_purchases, requests)
+    return requests, nearby("received_at", last_day + reach, requests)

@@ -67,9 +67,9 @@ def tally(enrollments: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame
     )
 
 
-def merge_tallies(tallies: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Combine tallies of separate parts of the log into the tally of the parts together."""
-    return tallies.groupBy(*by, "course_id").agg(
+    return tallies.groupBy("user_id", "course_id").agg(
         F.sum("enrollment_count").alias("enrollment_count"),
         F.sum("priced_count").alias("priced_count"),
         F.sum("spend").alias("spend"),

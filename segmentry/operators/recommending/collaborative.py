@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.common.matrices import blocks, sum_over_blocks
-from segmentry.operators.common.sizing import collect_bounded, materialize, small_frame, spread
+from segmentry.operators.common.sizing import collect_bounded, materialize, small_frame
 
 _LIST_SCHEMA = "user_id string, list_rank int, course_id string, score double"
 _SPARE_DIRECTIONS = 8
@@ -48,7 +48,7 @@ def recommend(pairs: DataFrame, top_n: int, settings: TasteSettings = DEFAULT_SE
     if not buyers:
         return small_frame(spark, [], _LIST_SCHEMA)
     numbers = small_frame(spark, enumerate(buyers), "item int, course_id string")
-    numbered = spread(pairs.join(F.broadcast(numbers), "course_id"), "user_id")
+    numbered = pairs.join(F.broadcast(numbers), "course_id").repartition("user_id")
     baskets = materialize(numbered.groupBy("user_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
 
     damping = np.array(list(buyers.values()), dtype=float) ** -0.5

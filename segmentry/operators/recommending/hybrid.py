@@ -5,8 +5,8 @@ they do not own yet. But those bounds take few distinct values: they change only
 cluster's most extreme courses. So the work is done in three steps.
 
 1. Each learner finds their bounds by skipping their own courses at the ends of their cluster's rankings.
-2. Learners with equal cluster, bounds and preferred category form a *cohort* and score every course alike. The
-   catalogue is ranked once per cohort, only as deep as its learners can need.
+2. A cluster with one set of bounds is a *scale*. Learners with equal scale and preferred category form a *cohort*
+   and score every course alike. The catalogue is ranked once per cohort, only as deep as its learners can need.
 3. Each learner removes their own courses from their cohort's shortlist and keeps the first n.
 
 A learner's work is proportional to n plus the number of courses they own. Learners are never shuffled by
@@ -20,11 +20,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import constant_array
-from segmentry.operators import purchases
+from segmentry.functions.literals import constant_array
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize, spread
-from segmentry.operators.preferences import BUYER, gather_buyers, same_value, standing_of
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
+from segmentry.operators.recommending.tastes import with_tastes
 
 # Shared lists come in lengths 16, 64, 256, ... so that a learner never carries far more than they need.
 _LENGTH_BASE = 4
@@ -41,27 +40,6 @@ def _head(items: Column | str, tier: Column | str) -> Column:
     return F.slice(items, F.lit(1), F.pow(F.lit(_LENGTH_BASE), tier).cast("int"))
 
 
-def with_tastes(people: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    """Add ``preferred_category`` and ``holdings``, each person's catalogue courses with their numbers of rows.
-
-    A list of holdings cannot outgrow the catalogue, however many rows the account has. ``preferred_owned`` counts
-    those in the preferred category.
-    """
-    owned = F.count("*").over(same_value("course_category"))
-    tastes = (
-        gather_buyers(purchases.ownership(enrollments), courses, "inner")
-        .withColumns({"standing": standing_of("course_category"), "owned": owned})
-        .groupBy(*BUYER)
-        .agg(
-            F.min("standing")["value"].alias("preferred_category"),
-            F.min_by("owned", "standing").alias("preferred_owned"),
-            F.collect_list(F.struct("course_id", "enrollment_count")).alias("holdings"),
-        )
-        .drop("buyer_hash")
-    )
-    return people.join(tastes, "user_id", "left").withColumn("holdings", F.coalesce("holdings", F.array()))
-
-
 class HybridRecommender:
     """Ranks unseen courses by popularity within the learner's cluster, rating and category match.
 

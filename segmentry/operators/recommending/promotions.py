@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.numbers import ratio
@@ -25,7 +25,7 @@ def category_affinity(enrollments: DataFrame, courses: DataFrame, clusters: Data
         .agg(F.sum("count").alias("enrollment_count"), F.count("*").alias("buyer_count"))
     )
 
-    def rows_per(*key: str):
+    def rows_per(*key: str) -> Column:
         return F.sum("enrollment_count").over(Window.partitionBy(*key))
 
     cluster_share = F.col("enrollment_count") / rows_per("cluster_id")
@@ -106,7 +106,7 @@ def course_bundles(
     task, cluster and pair of frequent courses, however many learners there are.
     """
 
-    def is_frequent(buyers: str):
+    def is_frequent(buyers: str) -> Column:
         return (F.col(buyers) >= min_buyers) & (F.col(buyers) * one_in >= F.col("cluster_size"))
 
     owned = materialize(

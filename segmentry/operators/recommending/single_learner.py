@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmentry.operators import purchases
 from segmentry.operators.common.ordering import first_rows
 from segmentry.operators.common.sizing import materialize
-from segmentry.operators.recommending.hybrid import with_tastes
+from segmentry.operators.explorer import rows_of
 from segmentry.operators.recommending.scoring import (
     DEFAULT_TOP_N,
     HYBRID,
@@ -21,11 +21,7 @@ from segmentry.operators.recommending.scoring import (
     list_order,
     with_score,
 )
-
-
-def rows_of(rows: DataFrame, user_id: str) -> DataFrame:
-    """One learner's rows of any table, such as their segment or their purchases. The filter reaches the scan."""
-    return rows.where(F.col("user_id") == user_id)
+from segmentry.operators.recommending.tastes import with_tastes
 
 
 def segment_peers(clusters: DataFrame, user_id: str) -> DataFrame:

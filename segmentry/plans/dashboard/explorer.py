@@ -8,7 +8,6 @@ from segmentry.errors import InvalidDataError
 from segmentry.operators import explorer
 from segmentry.operators.clustering.naming import segment_table, with_segment_name
 from segmentry.operators.common.joins import lookup_join
-from segmentry.operators.recommending.single_learner import rows_of
 from segmentry.plans.population import Population
 from segmentry.sources.tables import Tables
 
@@ -42,7 +41,7 @@ def learner_profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_profile(spark: SparkSession, data_dir: str, user_id: str) -> DataFrame:
     """One learner's profile card; no row for a learner without a cluster."""
-    return rows_of(_cards(Tables(spark, data_dir)), user_id)
+    return explorer.rows_of(_cards(Tables(spark, data_dir)), user_id)
 
 
 def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_history(spark: SparkSession, data_dir: str, user_id: str) -> DataFrame:
     """One account's purchases, newest first."""
     tables = Tables(spark, data_dir)
-    return explorer.purchase_history(rows_of(tables.enrollments, user_id), tables.courses).orderBy("row_no")
+    return explorer.purchase_history(explorer.rows_of(tables.enrollments, user_id), tables.courses).orderBy("row_no")
 
 
 def _cards(tables: Tables) -> DataFrame:

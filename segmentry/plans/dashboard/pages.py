@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import revenue
@@ -24,7 +24,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | Non
     write_parquet(profiles.select("segment_name", "learner_count"), folder, "segment_sizes.parquet")
     write_parquet(revenue.recent_purchases(tables.enrollments), folder, "recent_enrollments.parquet")
 
-    def size_of(rows: DataFrame):
+    def size_of(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
     return revenue.platform_totals(tables.enrollments).select(

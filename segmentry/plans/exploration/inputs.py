@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import profiling, purchases, quality
@@ -22,7 +22,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_previews(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first rows of each input table in key order, each shown whole as JSON in ``row_text``."""
 
-    def key(rows: DataFrame, name: str):
+    def key(rows: DataFrame, name: str) -> Column:
         return (F.col(name) if name in rows.columns else F.lit(None).cast("string")).alias(name)
 
     return profiling.union_all(

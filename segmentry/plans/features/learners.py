@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.operators import timelines
+from segmentry.operators import features, timelines
 from segmentry.operators.clustering.scaling import MODEL_FEATURES, code_table
 from segmentry.plans.population import current_features, scaled_points
 from segmentry.sources.files import write_parquet
@@ -15,7 +15,8 @@ from segmentry.sources.tables import Tables
 
 def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement, preference and spending features of every learner, with defaults for those who bought nothing."""
-    return current_features(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return features.learner_features(tables.learners, tables.courses, tables.enrollments)
 
 
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping a stored feature table current without reading the old part of the purchase log again."""
+"""Keeping a stored feature table current by recomputing only the learners who bought something."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.dates import day_start_micros, epoch_micros, from_epoch_micros, month_start, year_month
 from segmentry.operators import purchases
-from segmentry.operators.common.sizing import as_lookup, collect_bounded
+from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize
 from segmentry.operators.features import buyer_totals, feature_columns
 from segmentry.sources.folders import job_folder
 from segmentry.sources.stored import KeyedTable, StoredTable
@@ -25,50 +25,43 @@ class FeatureStore:
     its own version, so a stop between the two writes neither loses nor doubles a row.
     """
 
-    def __init__(self, tables: Tables, folder: str) -> None:
-        self._tables = tables
-        self._tallies = StoredTable(tables.spark, f"{folder}/tallies")
-        self.features = KeyedTable(tables.spark, f"{folder}/features", ["user_id"])
+    def __init__(self, learners: DataFrame, courses: DataFrame, folder: str) -> None:
+        self._learners, self._courses = learners, courses
+        self._tallies = StoredTable(learners.sparkSession, f"{folder}/tallies")
+        self.features = KeyedTable(learners.sparkSession, f"{folder}/features", ["user_id"])
 
-    def build(self, until: int) -> None:
+    def build(self, enrollments: DataFrame, until: int) -> None:
         """Write the first table, with a row for every learner, from the rows received up to ``until``."""
-        everyone = self._tables.learners.select("user_id", F.lit(None).cast("string").alias("last_batch"))
-        self._store(everyone, self._tallies_until(until), until)
-
-    def pending_months(self) -> list[int]:
-        """The last arrival of each calendar month that has rows which the table does not hold yet."""
-        pending = self._received(after=self.features.version)
-        months = pending.groupBy(month_start(F.col("received_at"))).agg(epoch_micros(F.max("received_at")))
-        return sorted(until for _, until in collect_bounded(months, "months"))
-
-    def merge(self, until: int) -> None:
-        """Take in the rows received up to ``until``, rewriting only the learners who have any."""
-        if self.features.holds(until):
-            return
+        everyone = self._learners.select("user_id", F.lit(None).cast("string").alias("last_batch"))
+        self._store(everyone, self._tally(enrollments, until), until)
+
+    def merge(self, enrollments: DataFrame, until: int) -> None:
+        """Take in the rows received up to ``until``, rewriting only their learners. Repeating it changes nothing."""
         changed = as_lookup(
-            self._received(self.features.version, until)
+            _received(enrollments, self.features.version, until)
             .groupBy("user_id")
             .agg(year_month(F.max("received_at")).alias("last_batch"))
-            .join(self._tables.learners, "user_id", "left_semi")
+            .join(self._learners, "user_id", "left_semi")
         )
-        self._store(changed, self._tallies_until(until).join(changed, "user_id", "left_semi"), until)
+        self._store(changed, self._tally(enrollments, until).join(changed, "user_id", "left_semi"), until)
 
-    def _tallies_until(self, until: int) -> DataFrame:
-        self._tallies.append(purchases.tally(self._received(self._tallies.version, until)), until)
+    def _tally(self, enrollments: DataFrame, until: int) -> DataFrame:
+        """Bring the stored tallies up to ``until`` and return all of them."""
+        self._tallies.append(purchases.tally(_received(enrollments, self._tallies.version, until)), until)
         return self._tallies.read()
 
     def _store(self, learners: DataFrame, tallies: DataFrame, version: int) -> None:
-        courses = self._tables.courses
-        totals = learners.join(buyer_totals(purchases.merge_tallies(tallies), courses), "user_id", "left")
-        self.features.upsert(totals.select("user_id", *feature_columns(courses), "last_batch"), version)
+        merged = purchases.merge_tallies(tallies.repartition("user_id"))
+        totals = learners.join(buyer_totals(merged, self._courses), "user_id", "left")
+        self.features.upsert(totals.select("user_id", *feature_columns(self._courses), "last_batch"), version)
+
 
-    def _received(self, after: int | None, until: int | None = None) -> DataFrame:
-        rows = self._tables.enrollments
-        if after is not None:
-            rows = rows.where(F.col("received_at") > from_epoch_micros(after))
-        if until is not None:
-            rows = rows.where(F.col("received_at") <= from_epoch_micros(until))
-        return rows
+def _received(enrollments: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+    if after is not None:
+        enrollments = enrollments.where(F.col("received_at") > from_epoch_micros(after))
+    if until is not None:
+        enrollments = enrollments.where(F.col("received_at") <= from_epoch_micros(until))
+    return enrollments
 
 
 def incremental_feature_refresh(
@@ -79,11 +72,14 @@ def incremental_feature_refresh(
     A rerun with the same ``output_dir`` goes on where the table stands. ``last_batch`` is the last merged month
     that changed a learner.
     """
-    store = FeatureStore(Tables(spark, data_dir), job_folder(spark, output_dir, "feature-store"))
+    tables = Tables(spark, data_dir)
+    store = FeatureStore(tables.learners, tables.courses, job_folder(spark, output_dir, "feature-store"))
     if store.features.version is None:
-        store.build(until=day_start_micros(first_build_before) - 1)
-    months = store.pending_months()
-    for until in months:
-        store.merge(until)
-    log.info("Merged %d months into the feature table.", len(months))
+        store.build(tables.enrollments, until=day_start_micros(first_build_before) - 1)
+
+    pending = materialize(_received(tables.enrollments, after=store.features.version))
+    last_arrivals = pending.groupBy(month_start(F.col("received_at"))).agg(epoch_micros(F.max("received_at")))
+    for month, last_arrival in sorted(collect_bounded(last_arrivals, "months")):
+        store.merge(pending, until=last_arrival)
+        log.info("Merged the arrivals of %s.", f"{month:%Y-%m}")
     return store.features.read()

@@ -11,12 +11,20 @@ from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import profile_segments
 from segmentry.operators.clustering.scaling import FeatureScaler
 from segmentry.operators.common.sizing import materialize
-from segmentry.operators.features import learner_features
+from segmentry.operators.features import FEATURES, LEARNER_DETAILS, learner_features
+from segmentry.sources.files import require_columns
 from segmentry.sources.tables import Tables
 
+# Names a saved result of the learner_features job, so that a series of jobs goes through the log only once.
+FEATURE_TABLE_SETTING = "spark.segmentry.featureTable"
+
 
 def current_features(tables: Tables) -> DataFrame:
-    """Every registered learner's features over the whole log."""
+    """Every registered learner's features: from the table that the session names, or else from the whole log."""
+    if stored := tables.spark.conf.get(FEATURE_TABLE_SETTING, None):
+        features = tables.spark.read.parquet(stored)
+        require_columns(features.columns, (*LEARNER_DETAILS, *FEATURES), stored)
+        return features.select(*LEARNER_DETAILS, *FEATURES)
     return learner_features(tables.learners, tables.courses, tables.enrollments)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError, SchemaError, UnsafeOutputError
@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     text = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     require_columns(text.columns, types, path)
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         value = F.nullif(text[name], F.lit("")).try_cast(types[name])
         return (F.nanvl(value, F.lit(None)) if types[name] == "double" else value).alias(name)
 

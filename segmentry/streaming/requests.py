@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators.common.sizing import cached, materialize
-from segmentry.operators.conversions import affected_by, following_purchases
+from segmentry.operators.conversions import affected_by, as_events, following_purchases
 from segmentry.operators.explorer import RECOMMENDATIONS_PAGE
 from segmentry.operators.recommending.serving import answer_requests
 from segmentry.plans.recommendations.lists import recommender_in_force
@@ -47,10 +47,7 @@ def stream_request_conversions(
             events.append(batch, batch_id)
             conversions.upsert(following_purchases(*affected_by(batch, events.read())), batch_id)
 
-    requests = _requests(job).select("request_id", "user_id", "requested_at")
-    sales = job.stream(ENROLLMENTS).select("user_id", "received_at", "amount")
-    both = requests.unionByName(sales, allowMissingColumns=True).where(F.col("user_id").isNotNull())
-    return job.run(both, write_batch, conversions)
+    return job.run(as_events(_requests(job), job.stream(ENROLLMENTS)), write_batch, conversions)
 
 
 def _requests(job: StreamJob) -> DataFrame:

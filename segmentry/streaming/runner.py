@@ -20,6 +20,8 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# In complete mode the whole state is emitted with every batch, so it is small by design.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,7 @@ class StreamJob:
         poll_seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
-        # In complete mode the whole state is rewritten with every batch, so it is small by design.
-        with _defaults(self.tables.spark, _LARGE_STATE if output_mode == "update" else {}):
+        with _defaults(self.tables.spark, _LARGE_STATE if output_mode == "update" else _SMALL_STATE):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()

@@ -16,8 +16,12 @@ from segmentry.operators.common import ordering
 from segmentry.operators.common.components import connected_components
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING, as_lookup, collect_bounded, small_frame
+from segmentry.operators.features import learner_features
+from segmentry.plans.population import FEATURE_TABLE_SETTING
 from segmentry.sources.folders import shared_folder
-from tests.comparing import assert_same_table
+from segmentry.sources.tables import Tables
+from tests import made_up
+from tests.comparing import assert_same_table, stated_result
 
 
 @pytest.fixture
@@ -106,6 +110,22 @@ def test_features_read_the_log_once_and_shuffle_it_twice(spark, small_dir, plan_
     assert len(re.findall(r"hashpartitioning\(user_id", plan)) == 3, "two for the log and one for the learners"
 
 
+def test_features_of_bucketed_tables_need_no_shuffle(spark, small_dir, tmp_path, plan_of):
+    tables = Tables(spark, small_dir)
+    for name in ("learners", "enrollments"):
+        tables.inputs[name].write.bucketBy(8, "user_id").saveAsTable(name, path=str(tmp_path / name))
+    features = learner_features(spark.table("learners"), tables.courses, spark.table("enrollments"))
+    assert "hashpartitioning" not in plan_of(features)
+
+
+def test_jobs_can_share_a_saved_feature_table_instead_of_the_log(spark, example_dir, tmp_path, request):
+    all_jobs()["learner_features"](spark, example_dir).write.parquet(str(tmp_path / "features"))
+    without_log = made_up.write_tables(tmp_path, {**made_up.worked_example(), "enrollments": []})
+    spark.conf.set(FEATURE_TABLE_SETTING, str(tmp_path / "features"))
+    request.addfinalizer(lambda: spark.conf.unset(FEATURE_TABLE_SETTING))
+    assert_same_table(all_jobs()["segment_names"](spark, without_log), stated_result(example_dir, "segment_names"))
+
+
 @pytest.mark.parametrize(
     "name", ["learner_features", "recommend_all_learners", "learner_search", "upload_schema_check"]
 )

@@ -42,7 +42,7 @@ def test_batch_lists_equal_single_lists_under_other_weights(spark, odd_dir):
     everyone = HybridRecommender(tables.courses, tables.enrollments, tables.clusters).recommend(17, blend)
     for user_id in ("U000", "U002", "U030", "closed"):
         single = single_learner.recommend(tables.courses, tables.enrollments, tables.clusters, user_id, 17, blend)
-        assert_same_table(single_learner.rows_of(everyone, user_id).select(*LIST_COLUMNS), single)
+        assert_same_table(everyone.where(everyone.user_id == user_id).select(*LIST_COLUMNS), single)
 
 
 def test_a_negative_weight_is_refused():
