@@ -17,6 +17,10 @@ class InvalidDataError(SegmentryError, ValueError):
     """The rows of an input do not allow the requested result."""
 
 
+class InvalidOptionError(SegmentryError, ValueError):
+    """A job was given a parameter that it cannot work with."""
+
+
 class TooLargeError(SegmentryError, ValueError):
     """Something that has to be model-sized, such as the set of cluster ids, is not."""
 

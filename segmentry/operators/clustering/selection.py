@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.errors import InvalidOptionError
 from segmentry.operators.clustering import kmeans
 from segmentry.operators.clustering.silhouette import model_silhouettes
 from segmentry.operators.common.sizing import cached, small_frame
@@ -49,7 +50,7 @@ def sweep_k(
 ) -> Sweep:
     """Fit and score every K. The winner's model is kept, so it need not be fitted again."""
     if min(ks) < 2:
-        raise ValueError("K must be at least 2.")
+        raise InvalidOptionError("K must be at least 2.")
     # With as many clusters as distinct vectors the silhouette is perfect, which would decide any comparison.
     min_distinct = max(ks) + 1 if len(ks) > 1 else max(ks)
     with cached(points.select("user_id", "vector")) as vectors:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.errors import InvalidOptionError
 from segmentry.functions.numbers import rescale, round_half_even
 from segmentry.operators.purchases import COURSE_ATTRIBUTES
 
@@ -27,7 +28,7 @@ class Blend:
 
     def __post_init__(self) -> None:
         if min(self.popularity, self.rating, self.match) < 0:
-            raise ValueError(f"Weights must not be negative: {self}")
+            raise InvalidOptionError(f"Weights must not be negative: {self}")
 
 
 HYBRID = Blend()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.errors import InvalidDataError
+from segmentry.errors import InvalidOptionError
 from segmentry.operators import explorer
 from segmentry.operators.clustering.naming import segment_table, with_segment_name
 from segmentry.operators.common.joins import lookup_join
@@ -22,9 +22,9 @@ def learner_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_learners(spark: SparkSession, data_dir: str, search_by: str, text: str, literal: bool = False) -> DataFrame:
     """One search by 'UserID', 'Name' or 'Email', returning the matching rows of the segment table with their email."""
     if search_by not in explorer.SEARCH_FIELDS:
-        raise InvalidDataError(f"Search by one of {', '.join(explorer.SEARCH_FIELDS)}, not by {search_by!r}.")
+        raise InvalidOptionError(f"Search by one of {', '.join(explorer.SEARCH_FIELDS)}, not by {search_by!r}.")
     if not literal and not explorer.is_valid_pattern(spark, text):
-        raise InvalidDataError(f"{text!r} is not a regular expression. Use a literal search for plain text.")
+        raise InvalidOptionError(f"{text!r} is not a regular expression. Use a literal search for plain text.")
     tables = Tables(spark, data_dir)
     population = Population(tables)
     found = tables.learners.where(explorer.matches(search_by, text, literal=literal)).select("user_id", "email")

@@ -50,7 +50,7 @@ def quarterly_feature_snapshots(
     partition. It returns the whole table.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "snapshots")
-    snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.enrollments).drop("age", "gender")
+    snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.arrivals).drop("age", "gender")
     if snapshot_date:
         snapshots = snapshots.where(F.col("snapshot_date") == snapshot_date)
     return write_parquet(snapshots, folder, "snapshots.parquet", partition_by="snapshot_date")

@@ -75,9 +75,9 @@ def incremental_feature_refresh(
     tables = Tables(spark, data_dir)
     store = FeatureStore(tables.learners, tables.courses, job_folder(spark, output_dir, "feature-store"))
     if store.features.version is None:
-        store.build(tables.enrollments, until=day_start_micros(first_build_before) - 1)
+        store.build(tables.arrivals, until=day_start_micros(first_build_before) - 1)
 
-    pending = materialize(_received(tables.enrollments, after=store.features.version))
+    pending = materialize(_received(tables.arrivals, after=store.features.version))
     last_arrivals = pending.groupBy(month_start(F.col("received_at"))).agg(epoch_micros(F.max("received_at")))
     for month, last_arrival in sorted(collect_bounded(last_arrivals, "months")):
         store.merge(pending, until=last_arrival)

@@ -92,7 +92,7 @@ def recommendation_refresh(
     tables = Tables(spark, data_dir)
     stored = StoredTable(spark, f"{job_folder(spark, output_dir, 'refresh')}/lists")
     if stored.version is None:
-        earlier_log = purchases.received_before(tables.enrollments, first_lists_before)
+        earlier_log = purchases.received_before(tables.arrivals, first_lists_before)
         earlier = HybridRecommender(tables.courses, earlier_log, tables.clusters)
         stored.replace(earlier.recommend().select(*LIST_COLUMNS))
     old_lists = stored.read()

@@ -68,5 +68,5 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's population from quarter to quarter, with all quarters labelled by today's model."""
     tables = Tables(spark, data_dir)
-    snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.enrollments)
+    snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.arrivals)
     return timelines.population_drift(Population(tables).model.label(snapshots))

@@ -39,12 +39,15 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     multiline = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
     text = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     require_columns(text.columns, types, path)
+    return text.select(*(_typed(text[name], data_type).alias(name) for name, data_type in types.items()))
 
-    def typed(name: str) -> Column:
-        value = F.nullif(text[name], F.lit("")).try_cast(types[name])
-        return (F.nanvl(value, F.lit(None)) if types[name] == "double" else value).alias(name)
 
-    return text.select(*map(typed, types))
+def _typed(text: Column, data_type: str) -> Column:
+    if data_type in ("int", "bigint"):
+        # Spreadsheets and pandas write the whole numbers of a column with gaps as '25.0'.
+        text = F.regexp_replace(text, r"\.0+$", "")
+    value = F.nullif(text, F.lit("")).try_cast(data_type)
+    return F.nanvl(value, F.lit(None)) if data_type == "double" else value
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,11 @@ class Tables:
     def enrollments(self) -> DataFrame:
         return self.read(schemas.ENROLLMENTS)
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """The enrollments for jobs that go by ``received_at``, which only the Parquet form records."""
+        return self.read(replace(schemas.ENROLLMENTS, csv_name=None, advice_if_missing="This job needs arrival times."))
+
     @cached_property
     def clusters(self) -> DataFrame:
         return self.read(schemas.LEARNER_CLUSTERS)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from segmentry.errors import InvalidDataError, MissingInputError, SchemaError, UnsafeOutputError
+from segmentry.jobs import all_jobs
 from segmentry.operators.common.sizing import small_frame
 from segmentry.plans.dashboard import pages
 from segmentry.plans.exploration.inputs import data_quality_audit
@@ -32,6 +33,19 @@ def test_csv_input_is_read_by_column_name(spark, tmp_path):
     ]
 
 
+def test_csv_ages_may_be_written_as_decimals(spark, tmp_path):
+    (tmp_path / "users.csv").write_text("UserID,UserName,Age,Gender,Email\nU1,,25.0,,\nU2,,30,,\nU3,,old,,\n")
+    ages = Tables(spark, str(tmp_path)).learners.select("user_id", "age")
+    assert dict(ages.collect()) == {"U1": 25, "U2": 30, "U3": None}
+
+
+def test_jobs_that_go_by_arrival_time_refuse_a_csv_log(spark, example_dir, tmp_path):
+    exports.export_input_tables(spark, example_dir, str(tmp_path))
+    for name in ("quarterly_feature_snapshots", "incremental_feature_refresh", "saved_model_scoring"):
+        with pytest.raises(MissingInputError, match="needs arrival times"):
+            all_jobs()[name](spark, str(tmp_path))
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="learners.parquet or users.csv"):
         train_segments(spark, str(tmp_path))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from segmentry.errors import InvalidDataError
+from segmentry.errors import InvalidOptionError
 from segmentry.operators.recommending import single_learner
 from segmentry.plans.dashboard import explorer, pages, sales
 from segmentry.plans.exploration.learners import age_summary
@@ -120,5 +120,5 @@ def test_single_search(spark, example_dir, search_by, text, literal, found):
 
 @pytest.mark.parametrize(("search_by", "text"), [("Name", "(open"), ("Phone", "1")])
 def test_a_single_search_that_cannot_run_is_an_error(spark, example_dir, search_by, text):
-    with pytest.raises(InvalidDataError):
+    with pytest.raises(InvalidOptionError):
         explorer.find_learners(spark, example_dir, search_by, text)
