@@ -1,23 +1,17 @@
-"""Finding the jobs by name, and the plain SQL that states what they return."""
+"""Finding the jobs by name."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-import re
 from collections.abc import Callable
 from functools import cache
-from graphlib import TopologicalSorter
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from segmentry import plans, streaming
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_EMBEDS = re.compile(r"\{\{(\w+)\}\}")
-
 
 @cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -30,28 +24,3 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if leading_parameters == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
-
-
-@cache
-def _sql_files() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def jobs_with_sql() -> list[str]:
-    """The jobs whose result can be stated exactly, and is."""
-    return [name for name in all_jobs() if name in _sql_files()]
-
-
-def plain_sql(name: str) -> str:
-    """One DuckDB statement for the ``.sql`` file of that name, over views that are named like the input tables.
-
-    The files that it names in a ``-- uses:`` line come first, as common table expressions. ``{{name}}`` stands
-    for another file's whole statement, which then reads the tables that are in scope at that place.
-    """
-    files, needs, pending = _sql_files(), {}, [name]
-    while pending:
-        part = pending.pop()
-        needs[part] = [used for line in _USES.findall(files[part]) for used in line.split(", ")]
-        pending.extend(used for used in needs[part] if used not in needs)
-    parts = ",\n".join(f"{part} AS (\n{files[part]})" for part in TopologicalSorter(needs).static_order())
-    return _EMBEDS.sub(lambda embed: plain_sql(embed[1]), f"WITH {parts}\nSELECT * FROM {name}")

@@ -1,5 +1,6 @@
 -- Every clustered learner with every course that they do not own. This brute force is for checking small data
 -- only; the Spark jobs never form these pairs.
+-- streamed
 -- uses: owned_courses, peer_popularity, buyer_preferences
 SELECT user_id, cluster_id, course_id, course_rating,
        coalesce(p.peer_popularity, 0) AS peer_popularity,

@@ -1,4 +1,5 @@
 -- Every candidate with its three signals and its score.
+-- streamed
 -- uses: all_candidates, candidate_bounds
 SELECT c.*,
        (peer_popularity - min_popularity) / greatest(max_popularity - min_popularity, 1) AS popularity_norm,

@@ -9,12 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from segmentry.jobs import plain_sql
+from segmentry.plain_sql import plain_sql
+
+_DUCKDB_SETTINGS = {"memory_limit": "4GB", "temp_directory": ""}
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with every Parquet table of the folder as a view."""
-    with duckdb.connect(config={"memory_limit": "12GB", "temp_directory": ""}) as connection:
+    with duckdb.connect(config=_DUCKDB_SETTINGS) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

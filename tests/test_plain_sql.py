@@ -2,7 +2,8 @@
 
 import pytest
 
-from segmentry.jobs import all_jobs, jobs_with_sql
+from segmentry.jobs import all_jobs
+from segmentry.plain_sql import jobs_with_sql
 from tests import made_up
 from tests.comparing import assert_same_table, stated_result
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from segmentry.jobs import plain_sql
+from segmentry.plain_sql import plain_sql
 from segmentry.plans.dashboard import pages, sales
 from segmentry.plans.exploration import inputs, learners, report
 from segmentry.plans.features.learners import quarterly_feature_snapshots, scaled_features
