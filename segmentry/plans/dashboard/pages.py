@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators import revenue
 from segmentry.operators.profiling import metric_rows, union_all
+from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.dashboard import catalogue, sales
 from segmentry.plans.population import segment_profiles
 from segmentry.sources.files import write_parquet
@@ -20,9 +21,12 @@ def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | Non
     Its two other panels are written to ``segment_sizes.parquet`` and ``recent_enrollments.parquet``.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "overview")
-    profiles = segment_profiles(tables)
+    profiles, _ = side_by_side(
+        spark,
+        lambda: segment_profiles(tables),
+        lambda: write_parquet(sales.recent_enrollments(spark, data_dir), folder, "recent_enrollments.parquet"),
+    )
     write_parquet(profiles.select("segment_name", "learner_count"), folder, "segment_sizes.parquet")
-    write_parquet(revenue.recent_purchases(tables.enrollments), folder, "recent_enrollments.parquet")
 
     def size_of(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
@@ -43,9 +47,12 @@ def dashboard_analytics(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The ratings panel is written to ``rating_histogram.parquet``.
     """
-    profiles = segment_profiles(Tables(spark, data_dir))
-    ratings = catalogue.rating_histogram_by_type(spark, data_dir)
-    write_parquet(ratings, job_folder(spark, output_dir, "analytics"), "rating_histogram.parquet")
+    folder = job_folder(spark, output_dir, "analytics")
+    profiles, _ = side_by_side(
+        spark,
+        lambda: segment_profiles(Tables(spark, data_dir)),
+        lambda: write_parquet(catalogue.rating_histogram_by_type(spark, data_dir), folder, "rating_histogram.parquet"),
+    )
     categories, levels = catalogue.courses_by_category(spark, data_dir), catalogue.courses_by_level(spark, data_dir)
     panels = [
         metric_rows(profiles, "segment_learners", "segment_name", "learner_count"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from segmentry.operators import profiling
 from segmentry.operators.clustering.naming import profile_summary
 from segmentry.operators.features import NUMERIC_FEATURES
 from segmentry.operators.profiling import metric_rows
+from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.dashboard import sales
 from segmentry.plans.exploration import learners
 from segmentry.plans.population import Population
@@ -20,6 +22,7 @@ from segmentry.sources.files import write_csv, write_parquet
 from segmentry.sources.folders import job_folder
 from segmentry.sources.tables import Tables
 
+_TABLE_CHARTS = (learners.age_histogram, learners.gender_share, sales.category_demand, sales.monthly_revenue)
 _AGE_ITEMS = {
     "count": "value_count",
     "mean": "mean_value",
@@ -37,8 +40,17 @@ def exploratory_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The data behind every chart is written as Parquet, and the segment profiles as CSV.
     """
-    tables = Tables(spark, data_dir)
-    _write_charts(tables, job_folder(spark, output_dir, "exploration"))
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "exploration")
+
+    def write_chart(chart: Callable[[SparkSession, str], DataFrame]) -> None:
+        write_parquet(chart(spark, data_dir), folder, f"{chart.__name__}.parquet")
+
+    ages, *_ = side_by_side(
+        spark,
+        partial(learners.age_summary, spark, data_dir),
+        partial(_write_feature_charts, tables, folder),
+        *(partial(write_chart, chart) for chart in _TABLE_CHARTS),
+    )
 
     shapes = profiling.table_shapes(tables.inputs)
     nulls = profiling.null_counts({"learners": tables.learners, "enrollments": tables.enrollments})
@@ -48,28 +60,27 @@ def exploratory_report(spark: SparkSession, data_dir: str, output_dir: str | Non
             metric_rows(shapes, "rows", "table_name", "row_count"),
             metric_rows(shapes, "columns", "table_name", "column_count"),
             metric_rows(nulls, "nulls", F.concat_ws(".", "table_name", "column_name"), "null_count"),
-            _row_as_metrics(learners.age_summary(spark, data_dir), "age", _AGE_ITEMS),
+            _row_as_metrics(ages, "age", _AGE_ITEMS),
             metric_rows(profiling.value_counts(tables.learners, "gender", "count"), "gender", "gender", "count"),
             _row_as_metrics(revenue, "revenue", {"total": "total", "mean": "mean"}),
         ]
     )
 
 
-def _write_charts(tables: Tables, folder: str) -> None:
-    spark, population = tables.spark, Population(tables)
-    positions, projection = segment_map(population)
-    charts = {
-        "age_histogram": learners.age_histogram(spark, tables.data_dir),
-        "gender_share": learners.gender_share(spark, tables.data_dir),
-        "category_demand": sales.category_demand(spark, tables.data_dir),
-        "monthly_revenue": sales.monthly_revenue(spark, tables.data_dir),
-        "feature_correlations": profiling.correlations(population.features, NUMERIC_FEATURES, "learner_count"),
-        "pca_projection": positions,
-        "pca_explained_variance": projection.table(spark),
-    }
-    for name, rows in charts.items():
-        write_parquet(rows, folder, f"{name}.parquet")
-    write_csv(profile_summary(population.profiles), folder, "segment_profiles.csv")
+def _write_feature_charts(tables: Tables, folder: str) -> None:
+    population = Population(tables)
+
+    def write_correlations() -> None:
+        correlations = profiling.correlations(population.features, NUMERIC_FEATURES, "learner_count")
+        write_parquet(correlations, folder, "feature_correlations.parquet")
+
+    def write_segments() -> None:
+        positions, projection = segment_map(population)
+        write_parquet(positions, folder, "pca_projection.parquet")
+        write_parquet(projection.table(tables.spark), folder, "pca_explained_variance.parquet")
+        write_csv(profile_summary(population.profiles), folder, "segment_profiles.csv")
+
+    side_by_side(tables.spark, write_correlations, write_segments)
 
 
 def _row_as_metrics(row: DataFrame, topic: str, items: Mapping[str, str]) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.errors import UnsafeOutputError
 from segmentry.operators import profiling
 from segmentry.operators.clustering.naming import segment_table
 from segmentry.operators.common.ordering import sort_evenly, with_position
 from segmentry.operators.purchases import PURCHASE_COLUMNS
 from segmentry.plans.population import Population
 from segmentry.sources.files import read_csv, write_csv
-from segmentry.sources.folders import job_folder
+from segmentry.sources.folders import full_path, job_folder
 from segmentry.sources.schemas import ENROLLMENTS, LEARNER_CLUSTERS, UPLOADABLE, TableSpec
 from segmentry.sources.tables import Tables
 
@@ -42,6 +43,8 @@ def export_input_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns a receipt from reading the files back: the rows and the nulls of every exported column.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "export")
+    if full_path(spark, folder) == full_path(spark, data_dir):
+        raise UnsafeOutputError("Exporting a data folder into itself would replace the files that are being read.")
     for spec in UPLOADABLE:
         _export(tables.read(spec), spec, folder)
     exported = {spec.name: Tables(spark, folder).read_csv(spec).drop("received_at") for spec in UPLOADABLE}

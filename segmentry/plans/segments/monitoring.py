@@ -10,6 +10,7 @@ from segmentry.operators import timelines
 from segmentry.operators.clustering.naming import with_segment_name
 from segmentry.operators.clustering.silhouette import cluster_silhouettes
 from segmentry.operators.common.sizing import materialize
+from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.population import Population
 from segmentry.sources.tables import Tables
 
@@ -68,5 +69,9 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's population from quarter to quarter, with all quarters labelled by today's model."""
     tables = Tables(spark, data_dir)
-    snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.arrivals)
-    return timelines.population_drift(Population(tables).model.label(snapshots))
+    model, snapshots = side_by_side(
+        spark,
+        lambda: Population(tables).model,
+        lambda: materialize(timelines.quarterly_features(tables.learners, tables.courses, tables.arrivals)),
+    )
+    return timelines.population_drift(model.label(snapshots))

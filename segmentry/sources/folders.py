@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, and with its file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = _locate(spark, path)
@@ -53,12 +59,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if not (in_use and in_use.startswith(full_path(spark, configured) + "/")):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise UnsafeOutputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="segmentry-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="segmentry-"))
     return context.getCheckpointDir()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.literals import constant_array
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import collect_bounded
 from segmentry.operators.features import simple_totals
@@ -40,9 +41,8 @@ def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFram
         "enrolled_on AS first_enrolled_on",
         "enrolled_on AS last_enrolled_on",
     )
-    kinds = collect_bounded(courses.select("course_category", "course_level").distinct(), "kinds of course")
-    categories = _standings("course_category", {kind.course_category for kind in kinds})
-    levels = _standings("course_level", {kind.course_level for kind in kinds})
+    courses, categories = _tracked(courses, "course_category")
+    courses, levels = _tracked(courses, "course_level")
     return (
         single_tallies.join(courses, "course_id", "left")
         .groupBy("user_id")
@@ -56,13 +56,21 @@ def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFram
     )
 
 
-def _standings(column: str, values: set[str | None]) -> Column:
-    """Aggregate: the standings of those values of a course attribute that the buyer has any row of."""
+def _tracked(courses: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """The courses with a slot for each value of ``column``, and an aggregate: the standings of the values bought."""
+    distinct_values = collect_bounded(courses.select(column).dropna().distinct(), f"values of {column}")
+    values = sorted(row[0] for row in distinct_values) or [None]
+    value_array, slot = constant_array(values, "string"), f"{column}_slot"
 
-    def of(value: str | None) -> Column:
-        text = F.lit(value).cast("string")
-        matches = F.col(column) == text
-        rows = F.count_if(matches)
-        return standing(F.when(rows > 0, text), rows, F.min(F.when(matches, F.col("first_enrolled_on"))))
+    def per_slot(aggregate: str) -> Column:
+        aggregates = (aggregate.format(in_slot=f"{slot} = {number}") for number in range(1, len(values) + 1))
+        return F.expr(f"array({', '.join(aggregates)})")
 
-    return F.array_compact(F.array(*map(of, sorted(values - {None}) or [None])))
+    slots = F.arrays_zip(
+        value_array.alias("value"),
+        per_slot("count_if({in_slot})").alias("rows"),
+        per_slot("min(if({in_slot}, first_enrolled_on, NULL))").alias("first_day"),
+    )
+    bought = F.filter(slots, lambda entry: entry["rows"] > 0)
+    standings = F.transform(bought, lambda entry: standing(entry["value"], entry["rows"], entry["first_day"]))
+    return courses.withColumn(slot, F.array_position(value_array, F.col(column))), standings

@@ -77,6 +77,11 @@ def test_output_never_replaces_files_that_no_job_wrote(spark, tmp_path):
     assert (tmp_path / "mine.csv").read_text() == "precious"
 
 
+def test_a_data_folder_cannot_be_exported_into_itself(spark, example_dir):
+    with pytest.raises(UnsafeOutputError):
+        exports.export_input_tables(spark, example_dir, f"file:{example_dir}/")
+
+
 def test_loading_accounts_for_every_line(spark, tmp_path):
     text = (
         'Amount,"UserID",CourseID,TransactionDate,UserID\r\n'
