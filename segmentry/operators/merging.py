@@ -7,29 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.operators.common.joins import lookup_join
+from segmentry.operators.common.sizing import materialize
 from segmentry.operators.uploads import PROVENANCE
 
 
-def latest_versions(stored: DataFrame, uploaded: DataFrame, key: str) -> DataFrame:
-    """Each key's newest row. Rows keep their provenance, and one that has none is older than any upload.
+def without_provenance(rows: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Rows in the layout of uploaded ones, with a null provenance, which is older than that of any upload."""
+    return rows.withColumns({name: F.lit(None).cast(uploaded.schema[name].dataType) for name in PROVENANCE})
 
-    This is an aggregation, not a window, so a key with very many versions is reduced before the shuffle.
+
+def winning_versions(stored: DataFrame, uploaded: DataFrame, key: str) -> DataFrame:
+    """Each key's newest uploaded row, where that is newer than its stored one.
+
+    An aggregation picks it, not a window, so a key with very many versions is reduced before the shuffle.
     """
-    versions = stored.unionByName(uploaded.where(F.col(key).isNotNull()), allowMissingColumns=True)
-    row = F.struct(*versions.drop(key).columns)
-    return versions.groupBy(key).agg(F.max_by(row, F.struct(*PROVENANCE)).alias("row")).select(key, "row.*")
+    version, row = F.struct(*PROVENANCE), F.struct(*stored.drop(key).columns)
+    keyed = uploaded.where(F.col(key).isNotNull())
+    newest = materialize(keyed.groupBy(key).agg(F.max_by(row, version).alias("row")).select(key, "row.*"))
+    rivals = lookup_join(stored.select(key, version.alias("stored_version")), newest.select(key), [key])
+    is_newer = F.isnull("stored_version") | (version > F.col("stored_version"))
+    return newest.join(rivals, key, "left").where(is_newer).drop("stored_version")
 
 
 def unseen_rows(stored: DataFrame, uploaded: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The distinct uploaded rows that are not stored yet, with their first occurrence and ``times_seen``.
 
-    Rows are compared as structs, in which nulls equal each other. Copies are merged before either shuffle.
+    Rows are compared as structs, in which nulls equal each other. For uploads small enough to broadcast, the
+    stored rows are only scanned, not shuffled.
     """
     row = F.struct(*identity).alias("row")
-    return (
-        uploaded.groupBy(row)
-        .agg(F.min(F.struct(*PROVENANCE)).alias("first"), F.count("*").alias("times_seen"))
-        .join(stored.select(row).groupBy("row").agg(F.count("*").alias("times_stored")), "row", "left")
-        .where(F.isnull("times_stored"))
-        .select("first.*", "row.*", "times_seen")
+    offered = materialize(
+        uploaded.groupBy(row).agg(F.min(F.struct(*PROVENANCE)).alias("first"), F.count("*").alias("times_seen"))
     )
+    already_stored = lookup_join(stored.select(row), offered.select("row"), ["row"]).distinct()
+    return offered.join(already_stored, "row", "left_anti").select("first.*", "row.*", "times_seen")

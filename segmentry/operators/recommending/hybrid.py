@@ -9,8 +9,8 @@ cluster's most extreme courses. So the work is done in three steps.
    and score every course alike. The catalogue is ranked once per cohort, only as deep as its learners can need.
 3. Each learner removes their own courses from their cohort's shortlist and keeps the first n.
 
-A learner's work is proportional to n plus the number of courses they own. Learners are never shuffled by
-cluster or cohort; the tables keyed by these are the small sides of size-checked joins.
+A learner's work is proportional to n plus the number of courses they own. The tables keyed by cluster or cohort
+are broadcast after a check of their size, so these steps do not shuffle the learners.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.literals import constant_array
+from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize, spread
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
 from segmentry.operators.recommending.tastes import with_tastes
@@ -90,7 +91,7 @@ class HybridRecommender:
         ``learners`` narrows the job to some rows of :attr:`learners`; ``top_n`` may be one of their columns.
         """
         audience = self._with_cohort(self.learners if learners is None else learners, top_n)
-        picked = audience.join(self._shortlists(_cohorts_of(audience), blend), "cohort").select(
+        picked = lookup_join(audience, self._shortlists(_cohorts_of(audience), blend), ["cohort"]).select(
             "*", F.posexplode(_picks("shortlist")).alias("position", "course_id")
         )
         listed = picked.withColumn("list_rank", F.col("position") + 1).join(self._shelves, ["cluster_id", "course_id"])
@@ -102,8 +103,8 @@ class HybridRecommender:
         audience = self._with_cohort(self.learners, top_n)
         cohorts = _cohorts_of(audience)
         for name, blend in blends.items():
-            shortlists = self._shortlists(cohorts, blend)
-            audience = audience.join(shortlists, "cohort").withColumn(name, _picks("shortlist")).drop("shortlist")
+            shortlisted = lookup_join(audience, self._shortlists(cohorts, blend), ["cohort"])
+            audience = shortlisted.withColumn(name, _picks("shortlist")).drop("shortlist")
         return audience.select("user_id", "cluster_id", "preferred_category", *blends)
 
     def _stock_shelves(self) -> DataFrame:
@@ -166,13 +167,12 @@ class HybridRecommender:
             .agg(_head(F.sort_array(F.collect_list(list_order())), "deepest_tier").alias("ranking"))
         )
         merged = F.sort_array(F.flatten(F.collect_list(_head("ranking", "tier"))))["course_id"]
-        shortlists = (
+        return (
             cohorts.withColumn("favoured", _none_and(F.col("preferred_category")))
             .join(rankings, ["scale", "favoured"])
             .groupBy("cohort")
             .agg(_head(F.array_distinct(merged), "cohort.tier").alias("shortlist"))
         )
-        return as_lookup(shortlists)
 
 
 def _cohorts_of(audience: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from segmentry.operators.common.sizing import materialize
 from segmentry.plans.files.ingest import checked_files
 from segmentry.sources.folders import job_folder
 from segmentry.sources.schemas import COURSES, ENROLLMENTS, LEARNERS, TableSpec
-from segmentry.sources.stored import StoredTable
+from segmentry.sources.stored import KeyedTable, StoredTable
 from segmentry.sources.tables import Tables
 
 
@@ -46,7 +46,7 @@ def upsert_courses(spark: SparkSession, data_dir: str, output_dir: str | None =
 def merge_new_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append to the stored log the uploaded purchases that it does not hold yet, and return these."""
     tables = Tables(spark, data_dir)
-    stored = _stored_table(tables, ENROLLMENTS, output_dir)
+    stored = StoredTable(spark, _stored_path(tables, ENROLLMENTS, output_dir))
     stored.create_if_missing(tables.enrollments)
     identity = ["user_id", "course_id", "enrolled_on", "amount"]
     logged = purchases.with_purchase_day(stored.read())
@@ -60,12 +60,13 @@ def _uploaded(tables: Tables, spec: TableSpec) -> DataFrame:
     return uploads.typed_rows(uploads.data_lines(checked_files(tables, spec)), spec)
 
 
-def _stored_table(tables: Tables, spec: TableSpec, output_dir: str | None) -> StoredTable:
-    return StoredTable(tables.spark, f"{job_folder(tables.spark, output_dir, 'merge')}/stored_{spec.name}")
+def _stored_path(tables: Tables, spec: TableSpec, output_dir: str | None) -> str:
+    return f"{job_folder(tables.spark, output_dir, 'merge')}/stored_{spec.name}"
 
 
 def _upsert(tables: Tables, spec: TableSpec, uploaded: DataFrame, key: str, output_dir: str | None) -> DataFrame:
-    stored = _stored_table(tables, spec, output_dir)
-    stored.create_if_missing(tables.read(spec))
-    stored.replace(merging.latest_versions(stored.read(), uploaded, key))
+    """Write only the rows that win over their stored version, and return the whole table."""
+    stored = KeyedTable(tables.spark, _stored_path(tables, spec, output_dir), [key])
+    stored.upsert(merging.without_provenance(tables.read(spec), uploaded), version=0)
+    stored.upsert(merging.winning_versions(stored.read(), uploaded, key), stored.version + 1)
     return stored.read()

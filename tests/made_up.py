@@ -44,8 +44,11 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     for name, rows in tables.items():
         schema = pa.schema([(field.name, _ARROW_TYPES[field.data_type]) for field in SPECS[name].fields])
         table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores a hidden file, so a running stream never sees half of one.
+        hidden = folder / f"{name}.parquet" / ".arriving"
+        hidden.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, hidden)
+        hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 
 

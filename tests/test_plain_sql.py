@@ -54,6 +54,9 @@ def test_on_sample_tables(spark, small_dir, name):
         "export_sorted_enrollments",
         "segment_feature_summary",
         "peer_groups",
+        "blend_weight_comparison",
+        "merge_new_enrollments",
+        "upsert_learners",
         "cross_category_bundles",
         "stream_request_conversions",
     ],
