@@ -1,26 +1,18 @@
-"""Finding learners and showing their profile and history, for any number of logged requests at once."""
+"""Showing learners' profiles and purchase histories, for any number of logged requests at once."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import purchases
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.ordering import sort_evenly, with_position
-from segmentry.operators.common.sizing import collect_bounded, materialize, spread
-
-log = logging.getLogger(__name__)
+from segmentry.operators.common.sizing import materialize, spread
 
 EXPLORER_PAGE, RECOMMENDATIONS_PAGE = "explorer", "recommendations"
-SEARCH_FIELDS = {"UserID": "user_id", "Name": "user_name", "Email": "email"}
 UNKNOWN_EMAIL = "N/A"
 
-# Ignore case in all scripts, give \w and \d their Unicode meaning, and let only LF end a line.
-_SEARCH_FLAGS = "(?iuUd)"
 _HISTORY_COLUMNS = (
     "row_no",
     "user_id",
@@ -45,40 +37,6 @@ def page_requests(requests: DataFrame, page_name: str) -> DataFrame:
     return requests.where(F.col("page_name") == page_name).drop("page_name").distinct()
 
 
-def matches(search_by: str, text: str, *, literal: bool = False) -> Column:
-    """Whether the field holds the regular expression, or the ``literal`` text, anywhere and in any case.
-
-    Empty text matches nobody.
-    """
-    pattern = "".join(rf"\x{{{ord(character):x}}}" for character in text) if literal else text
-    return F.col(SEARCH_FIELDS[search_by]).rlike(_SEARCH_FLAGS + pattern) if text else F.lit(False)
-
-
-def is_valid_pattern(spark: SparkSession, text: str) -> bool:
-    """Whether the engine that will run the regular expression accepts it."""
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(text)
-    except IllegalArgumentException:
-        return False
-    return True
-
-
-def run_searches(searches: DataFrame, learners: DataFrame) -> DataFrame:
-    """One row per ``search_id`` and matching learner. Searches that cannot run are logged and find nothing.
-
-    The searches become constants of a single scan, so each pattern is compiled once and no pairs are formed.
-    """
-    hits = []
-    for search in collect_bounded(searches, "saved searches"):
-        text = search.search_text
-        if search.search_by in SEARCH_FIELDS and text and is_valid_pattern(searches.sparkSession, text):
-            hits.append(F.when(matches(search.search_by, text), search.search_id))
-        else:
-            log.warning("Saved search %d cannot be run: %r by %s.", search.search_id, text, search.search_by)
-    matched = F.array_compact(F.array(*hits).cast("array<bigint>"))
-    return learners.select(F.explode(matched).alias("search_id"), "*")
-
-
 def profile_cards(segments: DataFrame, features: DataFrame, learners: DataFrame) -> DataFrame:
     """The card of every user in ``segments``. A closed account keeps its segment and has no other details."""
     contact = learners.select("user_id", "email", F.lit(True).alias("is_registered"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.errors import InvalidOptionError
-from segmentry.operators import explorer
+from segmentry.operators import explorer, search
 from segmentry.operators.clustering.naming import segment_table, with_segment_name
 from segmentry.operators.common.joins import lookup_join
 from segmentry.plans.population import Population
@@ -15,19 +14,15 @@ from segmentry.sources.tables import Tables
 def learner_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every saved search, a regular expression on id, name or email, over the clustered learners."""
     tables = Tables(spark, data_dir)
-    found = explorer.run_searches(tables.searches, tables.learners)
+    found = search.run_searches(tables.searches, tables.learners)
     return found.join(tables.clusters, "user_id").select("search_id", "user_id", "user_name", "email", "cluster_id")
 
 
 def find_learners(spark: SparkSession, data_dir: str, search_by: str, text: str, literal: bool = False) -> DataFrame:
     """One search by 'UserID', 'Name' or 'Email', returning the matching rows of the segment table with their email."""
-    if search_by not in explorer.SEARCH_FIELDS:
-        raise InvalidOptionError(f"Search by one of {', '.join(explorer.SEARCH_FIELDS)}, not by {search_by!r}.")
-    if not literal and not explorer.is_valid_pattern(spark, text):
-        raise InvalidOptionError(f"{text!r} is not a regular expression. Use a literal search for plain text.")
     tables = Tables(spark, data_dir)
+    found = tables.learners.where(search.matches(spark, search_by, text, literal=literal)).select("user_id", "email")
     population = Population(tables)
-    found = tables.learners.where(explorer.matches(search_by, text, literal=literal)).select("user_id", "email")
     return segment_table(population.members, population.profiles).join(found, "user_id")
 
 
