@@ -69,7 +69,8 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     """Per group and numeric column: count, mean, sample deviation, extremes and exact, interpolated quartiles.
 
     Spark's ``percentile`` gathers all distinct values of a group in one task. Here the distinct values are
-    range-partitioned and counted off, and only the few that stand at a quartile's position are kept.
+    range-partitioned and counted off, and only the few that stand at a quartile's position are kept. The groups
+    themselves must be few, as clusters are.
     """
     key = [*by, "feature_name"]
     numbers = rows.select(*by, *(F.col(column).cast("double") for column in columns))

@@ -40,6 +40,7 @@ def course_exposure(lists: DataFrame, courses: DataFrame) -> DataFrame:
             ratio(F.sum("score_sum"), F.sum("scored")).alias("mean_score"),
         )
     )
+    # The window sees one row per catalogue course.
     all_shown = F.sum("times_recommended").over(Window.partitionBy())
     return per_course.withColumn("exposure_share", ratio(F.col("times_recommended"), all_shown))
 

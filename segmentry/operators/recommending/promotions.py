@@ -26,6 +26,7 @@ def category_affinity(enrollments: DataFrame, courses: DataFrame, clusters: Data
     )
 
     def rows_per(*key: str) -> Column:
+        """A total over the counts, of which there is one per cluster and category."""
         return F.sum("enrollment_count").over(Window.partitionBy(*key))
 
     cluster_share = F.col("enrollment_count") / rows_per("cluster_id")

@@ -64,6 +64,7 @@ def monthly_sales(enrollments: DataFrame) -> DataFrame:
 
 def category_demand(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Purchases per category that sold anything, numbered from the smallest."""
+    # The window sees one row per category.
     smallest_first = Window.orderBy("enrollment_count", "course_category")
     return (
         enrollments.groupBy("course_id")

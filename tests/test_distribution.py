@@ -104,6 +104,27 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["warm_start_kmeans", "export_sorted_enrollments", "recommend_all_learners"])
+def test_losing_all_caches_and_shuffle_files_between_steps_changes_nothing(spark, odd_dir, monkeypatch, name):
+    undisturbed = all_jobs()[name](spark, odd_dir).toArrow()
+    environment, frame_type = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
+
+    def then_lose_executor_data(action):
+        def disturbed(rows):
+            result = action(rows)
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            return result
+
+        return disturbed
+
+    for action in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(frame_type, action, then_lose_executor_data(getattr(frame_type, action)))
+    assert_same_table(all_jobs()[name](spark, odd_dir), undisturbed)
+
+
 def test_features_read_the_log_once_and_shuffle_it_twice(spark, small_dir, plan_of):
     plan = plan_of(all_jobs()["learner_features"](spark, small_dir))
     assert plan.count("enrollments.parquet") == 1 and "received_at" not in plan
