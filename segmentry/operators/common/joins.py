@@ -22,13 +22,22 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left equi-join where ``many`` may have hot keys and ``few`` has a bounded number of rows per key.
 
-    If ``few`` measures small enough, it is broadcast. Otherwise the hot keys of ``many`` are counted, their rows
-    are dealt out over as many salts as they need, and only those keys' rows of ``few`` are copied to each salt.
+    If ``few`` measures small enough, it is broadcast. Otherwise this is a :func:`salted_join`.
     """
     few, is_small = materialize_measured(few)
     if is_small:
         return many.join(F.broadcast(few), list(key), how)
+    return salted_join(many, few, key, how, rows_per_task=rows_per_task)
 
+
+def salted_join(
+    many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner", *, rows_per_task: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """A shuffled inner or left equi-join that splits the hot keys of ``many``, which it reads twice.
+
+    The hot keys are counted, their rows are dealt out over as many salts as they need, and only those keys' rows of
+    ``few`` are copied to each salt.
+    """
     # The key travels as a struct, so that a hot null key is found and spread too.
     many, few = (side.withColumn("hot_key", F.struct(*key)) for side in (many, few))
     rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)

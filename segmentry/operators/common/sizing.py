@@ -37,7 +37,12 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Like :func:`materialize`; the same pass also finds out whether the rows are small enough to broadcast."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
     kept, size = materialize_counted(rows, F.expr(row_bytes))
-    return kept, size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return kept, fits_broadcast(rows.sparkSession, size)
+
+
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +76,15 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, output_dir: str | None, job_name: str) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder inside the shared one."""
     return output_dir or f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder that all executors can reach, for the length of a ``with`` block."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, own_path = _locate(spark, folder)
+    file_system.mkdirs(own_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_path, True)
