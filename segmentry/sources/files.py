@@ -69,7 +69,8 @@ def write_parquet(rows: DataFrame, folder: str, name: str, *, partition_by: str
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
