@@ -1,65 +1,64 @@
 """Nested groupings of the learners by Ward's method (Ward, 1963).
 
-Agglomerating single learners needs all pairs of them. As in BIRCH (Zhang et al., 1996), the learners are first
-condensed into a fixed number of small clusters, here by distributed K-Means, and these are agglomerated. Ward's
-criterion needs only sizes and means, so it is exact on them.
+Agglomerating single learners needs all pairs of them. As in BIRCH (Zhang et al., 1996), all learners are first
+condensed into small groups, here around landmarks drawn by distance, and these are agglomerated. Ward's criterion
+needs only sizes and means, so it is exact on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.clustering import kmeans
-from segmentry.operators.common.matrices import squared_distances, to_matrix
+from segmentry.operators.clustering.seeding import find_landmarks
+from segmentry.operators.common.matrices import BLOCK_ROWS, squared_distances, to_matrix
 from segmentry.operators.common.sizing import cached, small_frame
 
-_SMALL_CLUSTERS = 64
-# The small clusters only have to be compact, not optimal.
-_CONDENSING = replace(kmeans.DEFAULT_SETTINGS, starts=1, max_iterations=8)
 
-
-def nested_groupings(points: DataFrame, ks: Sequence[int]) -> DataFrame:
+def nested_groupings(points: DataFrame, ks: Sequence[int], seed: int = 42) -> DataFrame:
     """One row per point and K. Going from K to K + 1 splits one cluster; all others keep their points and ids."""
     with cached(points.select("user_id", "vector")) as vectors:
-        sample = kmeans.draw_seeding_sample(vectors, max(ks), _CONDENSING)
-        count = min(max(_SMALL_CLUSTERS, *ks), len(sample.vectors))
-        condensed = kmeans.fit_kmeans(vectors, [count], _CONDENSING, sample)[count]
-    labels = ward_labels(condensed.means, condensed.sizes)
+        landmarks, sizes, means = find_landmarks(vectors, max(ks), seed)
+    labels = ward_labels(means, sizes, max(ks))
     rows = [(leaf, k, cluster_id) for k in ks for leaf, cluster_id in enumerate(labels[k])]
     tree = small_frame(points.sparkSession, rows, "leaf bigint, k int, cluster_id bigint")
 
-    # For this many centres, one matrix product per batch beats a column expression per centre.
+    # For this many landmarks, a matrix product per block beats a column expression per landmark.
     @F.arrow_udf("bigint")
     def leaf_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(squared_distances(to_matrix(vectors), condensed.centres).argmin(axis=1))
+        parts = np.split(to_matrix(vectors), range(BLOCK_ROWS, len(vectors), BLOCK_ROWS))
+        return pa.array(np.concatenate([squared_distances(part, landmarks).argmin(axis=1) for part in parts]))
 
     leaves = points.select("user_id", leaf_of("vector").alias("leaf"))
     return leaves.join(F.broadcast(tree), "leaf", "left").select("user_id", "k", "cluster_id")
 
 
-def ward_labels(means: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
-    """For every number of clusters, the cluster of each given group, merging at the least added squared error."""
+def ward_labels(means: np.ndarray, sizes: np.ndarray, most_clusters: int) -> dict[int, np.ndarray]:
+    """For up to so many clusters, the cluster of each given group, merging at the least added squared error."""
     means, sizes = means.copy(), sizes.astype(float)
-    members = [[leaf] for leaf in range(len(sizes))]
-    absorbed = []
-    while len(members) > 1:
-        cost = squared_distances(means, means) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        cost[np.tril_indices(len(sizes))] = np.inf
-        keep, drop = np.unravel_index(cost.argmin(), cost.shape)
+    members, absorbed, is_gone = [[leaf] for leaf in range(len(sizes))], [], np.zeros(len(sizes), bool)
+
+    def costs_of_joining(group: int) -> np.ndarray:
+        added = np.square(means - means[group]).sum(axis=1) * sizes * sizes[group] / (sizes + sizes[group])
+        # Means carry the noise of summation order, which must not decide between equal costs.
+        return np.where(is_gone | (np.arange(len(sizes)) == group), np.inf, added).astype(np.float32)
+
+    costs = np.stack([costs_of_joining(group) for group in range(len(sizes))])
+    for _ in range(len(sizes) - 1):
+        keep, drop = sorted(np.unravel_index(costs.argmin(), costs.shape))
         means[keep] = np.average(means[[keep, drop]], axis=0, weights=sizes[[keep, drop]])
-        sizes[keep] += sizes[drop]
-        absorbed.append(members.pop(drop))
-        members[keep] = members[keep] + absorbed[-1]
-        means, sizes = np.delete(means, drop, axis=0), np.delete(sizes, drop)
+        sizes[keep], is_gone[drop] = sizes[keep] + sizes[drop], True
+        members[keep] = members[keep] + members[drop]
+        absorbed.append(members[drop])
+        costs[drop] = costs[:, drop] = np.inf
+        costs[keep] = costs[:, keep] = costs_of_joining(keep)
 
-    labels = {1: np.zeros(len(members[0]), dtype=int)}
-    for new_id, leaves in enumerate(reversed(absorbed), 1):
+    labels = {1: np.zeros(len(sizes), dtype=int)}
+    for new_id in range(1, most_clusters):
         labels[new_id + 1] = labels[new_id].copy()
-        labels[new_id + 1][leaves] = new_id
+        labels[new_id + 1][absorbed[-new_id]] = new_id
     return labels

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.functions.literals import constant_array
-from segmentry.operators.common.sizing import collect_bounded, small_frame
+from segmentry.operators.clustering.codes import CATEGORICAL_FEATURES, CODE_COLUMNS, Codes
+from segmentry.operators.common.sizing import small_frame
 from segmentry.operators.features import NUMERIC_FEATURES
 
-CATEGORICAL_FEATURES = ("gender", "preferred_category", "preferred_level")
 MODEL_FEATURES = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-
-# The class under which a missing categorical value enters the model.
-MISSING_VALUE = "nan"
+# The twelve unscaled inputs, on rows with their codes.
+_INPUTS = tuple(f"double({CODE_COLUMNS.get(name, name)})" for name in MODEL_FEATURES)
 
 
 def modelled(features: DataFrame) -> DataFrame:
@@ -23,70 +21,45 @@ def modelled(features: DataFrame) -> DataFrame:
     return features.where(F.col("age").isNotNull())
 
 
-def _class_of(feature: str) -> Column:
-    return F.coalesce(feature, F.lit(MISSING_VALUE)).alias(feature)
-
-
-def _class_counts(features: DataFrame) -> DataFrame:
-    classes = features.select(*map(_class_of, CATEGORICAL_FEATURES))
-    values = classes.unpivot([], list(CATEGORICAL_FEATURES), "feature_name", "feature_value")
-    return values.groupBy("feature_name", "feature_value").agg(F.count("*").alias("learner_count"))
-
-
-def code_table(features: DataFrame) -> DataFrame:
-    """Every class of the categorical features with its frequency and its code, its place in text order."""
-    code = F.row_number().over(Window.partitionBy("feature_name").orderBy("feature_value")) - 1
-    counts = _class_counts(modelled(features))
-    return counts.select("feature_name", "feature_value", code.alias("code"), "learner_count")
-
-
-def observed_classes(rows: DataFrame) -> dict[str, list[str]]:
-    """The classes of each categorical feature that occur in the rows, in code order."""
-    seen = collect_bounded(_class_counts(rows), "classes of categorical features")
-    return {name: sorted(value for feature, value, _ in seen if feature == name) for name in CATEGORICAL_FEATURES}
-
-
-def _model_inputs(classes: dict[str, list[str]]) -> list[Column]:
-    """The twelve unscaled inputs. A class that has no code gives null."""
+def unscaled_vectors(features: DataFrame, codes: Codes) -> DataFrame:
+    """Like :meth:`FeatureScaler.transform`, but with the inputs in their own units."""
+    return _with_vector(features, codes, ", ".join(_INPUTS))
 
-    def code(feature: str) -> Column:
-        position = F.array_position(constant_array(classes[feature], "string"), _class_of(feature))
-        return F.nullifzero(position) - 1
 
-    return [(code(name) if name in classes else F.col(name)).cast("double").alias(name) for name in MODEL_FEATURES]
+def _with_vector(features: DataFrame, codes: Codes, coordinates: str) -> DataFrame:
+    vector = F.expr(f"if({' + '.join(CODE_COLUMNS.values())} IS NULL, NULL, array({coordinates}))")
+    return codes.attach(modelled(features)).withColumn("vector", vector).drop(*CODE_COLUMNS.values())
 
 
 @dataclass(frozen=True)
 class FeatureScaler:
-    """The classes of each categorical feature in code order, and each input's mean and population deviation."""
+    """The codes of the categorical features, and each input's mean and population deviation."""
 
-    classes: dict[str, list[str]]
+    codes: Codes
     means: list[float]
     deviations: list[float]
 
     @classmethod
-    def fit(cls, features: DataFrame, classes: dict[str, list[str]] | None = None) -> FeatureScaler:
-        """Learn from the learners with an age: one pass for the classes, unless given, and one for the moments."""
-        classes = classes or observed_classes(modelled(features))
+    def fit(cls, features: DataFrame, codes: Codes | None = None) -> FeatureScaler:
+        """Learn from the learners with an age: one pass for the codes, unless given, and one for the moments."""
+        codes = codes or Codes.of(modelled(features))
         # Rounding noise gives a constant column a tiny deviation, so constancy is read off its range.
-        means = ", ".join(f"zeroifnull(avg({name}))" for name in MODEL_FEATURES)
-        deviations = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in MODEL_FEATURES)
-        inputs = modelled(features).select(*_model_inputs(classes))
-        return cls(classes, *inputs.selectExpr(f"array({means})", f"array({deviations})").first())
+        means = ", ".join(f"zeroifnull(avg({value}))" for value in _INPUTS)
+        deviations = ", ".join(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)" for value in _INPUTS)
+        moments = codes.attach(modelled(features)).selectExpr(f"array({means})", f"array({deviations})")
+        return cls(codes, *moments.first())
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add ``vector`` to the learners with an age. It is null if one of their classes has no code."""
-        inputs = _model_inputs(self.classes)
-        scaled = [
-            (value - mean) / deviation if deviation else F.lit(0.0)
-            for value, mean, deviation in zip(inputs, self.means, self.deviations, strict=True)
-        ]
-        all_coded = sum(inputs[len(NUMERIC_FEATURES) :]).isNotNull()
-        return modelled(features).withColumn("vector", F.when(all_coded, F.array(*scaled)))
+        scaled = ", ".join(
+            f"({value} - {float(mean)!r}D) / {float(deviation)!r}D" if deviation else "0D"
+            for value, mean, deviation in zip(_INPUTS, self.means, self.deviations, strict=True)
+        )
+        return _with_vector(features, self.codes, scaled)
 
     def encode(self, features: DataFrame) -> DataFrame:
         """The twelve inputs of the learners with an age, with classes replaced by codes but nothing scaled."""
-        return modelled(features).select("user_id", *_model_inputs(self.classes))
+        return self.codes.attach(modelled(features)).selectExpr("user_id", *_INPUTS).toDF("user_id", *MODEL_FEATURES)
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """Each input's mean and deviation as a table."""

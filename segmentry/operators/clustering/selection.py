@@ -54,8 +54,7 @@ def sweep_k(
     # With as many clusters as distinct vectors the silhouette is perfect, which would decide any comparison.
     min_distinct = max(ks) + 1 if len(ks) > 1 else max(ks)
     with cached(points.select("user_id", "vector")) as vectors:
-        sample = kmeans.draw_seeding_sample(vectors, min_distinct, settings)
-        clusterings = kmeans.fit_kmeans(vectors, ks, settings, sample)
+        clusterings = kmeans.fit_kmeans(vectors, ks, settings, min_distinct)
         scores = model_silhouettes(vectors, [clusterings[k].centres for k in ks], settings.seed)
     silhouettes = dict(zip(ks, scores, strict=True))
     return Sweep(clusterings, silhouettes, select_k(silhouettes, eligible))

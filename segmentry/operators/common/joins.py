@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,35 @@ _SAMPLED_ROWS_PER_TASK = 200
 _MAX_HOT_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Stored rows with a bounded number per key, measured once to be joined any number of times."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        """Compute and measure the rows."""
+        return cls(*materialize_measured(rows))
+
+    def joined_to(
+        self, many: DataFrame, key: Sequence[str], how: str = "inner", rows_per_task: int = HOT_KEY_ROWS
+    ) -> DataFrame:
+        """``many`` joined with these rows: by broadcast if they are small, and else by a :func:`salted_join`."""
+        if self.is_small:
+            return many.join(F.broadcast(self.rows), list(key), how)
+        return salted_join(many, self.rows, key, how, rows_per_task=rows_per_task)
+
+
+def hot_keys(rows: DataFrame, key: str, rows_per_task: int = HOT_KEY_ROWS) -> DataFrame:
+    """The boundedly many values of ``key`` with too many rows for one task, and the ``salts`` that each needs."""
+    rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("salts")
+    hot = rows.sample(rate, seed=0).groupBy(key).agg(salts).where("salts > 1")
+    return hot.orderBy(F.desc("salts")).limit(_MAX_HOT_KEYS)
+
+
 def lookup_join(
     many: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner", *, rows_per_task: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -24,10 +54,7 @@ def lookup_join(
 
     If ``few`` measures small enough, it is broadcast. Otherwise this is a :func:`salted_join`.
     """
-    few, is_small = materialize_measured(few)
-    if is_small:
-        return many.join(F.broadcast(few), list(key), how)
-    return salted_join(many, few, key, how, rows_per_task=rows_per_task)
+    return Lookup.of(few).joined_to(many, key, how, rows_per_task)
 
 
 def salted_join(
@@ -40,10 +67,7 @@ def salted_join(
     """
     # The key travels as a struct, so that a hot null key is found and spread too.
     many, few = (side.withColumn("hot_key", F.struct(*key)) for side in (many, few))
-    rate = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    salts = F.ceil(F.count("*") / (rate * rows_per_task)).alias("salts")
-    hottest_first = many.sample(rate, seed=0).groupBy("hot_key").agg(salts).where("salts > 1").orderBy(F.desc("salts"))
-    hot = F.broadcast(materialize(hottest_first.limit(_MAX_HOT_KEYS)))
+    hot = F.broadcast(materialize(hot_keys(many, "hot_key", rows_per_task)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, "hot_key", "left").fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")

@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentry.operators.common.sizing import as_lookup
+from segmentry.operators.common.joins import lookup_join
 
 
-def _ticket(key: str, seed: int) -> Column:
+def ticket(key: str, seed: int) -> Column:
     """A uniform number in [0, 1) for each key."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
 
 
-def _stands_a_chance(ticket: Column, size: int, population: Column) -> Column:
+def _stands_a_chance(number: Column, size: int | Column, population: Column) -> Column:
     """The lowest tickets win, so only low ones need to be sorted: about ``size`` of them, from any population.
 
     The cut-off lies more than ten deviations above what the draw is expected to need.
     """
-    return ticket * population < size + 12 * math.sqrt(size) + 100
+    return number * population < F.lit(size) + 12 * F.sqrt(F.lit(size)) + 100
 
 
 def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """``size`` rows without replacement, or all if there are no more, in the order of the draw."""
-    ticket = _ticket(key, seed)
-    return rows.where(_stands_a_chance(ticket, size, F.lit(rows.count()))).orderBy(ticket, key).limit(size)
+    number = ticket(key, seed)
+    return rows.where(_stands_a_chance(number, size, F.lit(rows.count()))).orderBy(number, key).limit(size)
+
 
+def draw_per_group(rows: DataFrame, group: str, key: str, size: int | Column, seed: int) -> DataFrame:
+    """``size`` rows from each non-null group, or all of a smaller one, with the group's size as ``group_rows``.
 
-def draw_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int) -> DataFrame:
-    """``size`` rows from each non-null group, or all of a smaller one, with the group's size as ``group_rows``."""
-    ticket = _ticket(key, seed)
-    sizes = as_lookup(rows.groupBy(group).agg(F.count("*").alias("group_rows")))
-    contenders = rows.join(sizes, group).where(_stands_a_chance(ticket, size, F.col("group_rows")))
-    place = F.row_number().over(Window.partitionBy(group).orderBy(ticket, key))
+    ``size`` may be an expression of ``group_rows``.
+    """
+    number, sizes = ticket(key, seed), rows.groupBy(group).agg(F.count("*").alias("group_rows"))
+    contenders = lookup_join(rows, sizes, [group]).where(_stands_a_chance(number, size, F.col("group_rows")))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(number, key))
     return contenders.withColumn("place", place).where(F.col("place") <= size).drop("place")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.operators import features, timelines
-from segmentry.operators.clustering.scaling import MODEL_FEATURES, code_table
+from segmentry.operators import timelines
+from segmentry.operators.clustering.codes import code_table
+from segmentry.operators.clustering.scaling import MODEL_FEATURES, modelled
 from segmentry.plans.population import current_features, scaled_points
 from segmentry.sources.files import write_parquet
 from segmentry.sources.folders import job_folder
@@ -15,13 +16,12 @@ from segmentry.sources.tables import Tables
 
 def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement, preference and spending features of every learner, with defaults for those who bought nothing."""
-    tables = Tables(spark, data_dir)
-    return features.learner_features(tables.learners, tables.courses, tables.enrollments)
+    return current_features(Tables(spark, data_dir))
 
 
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers under which each gender, preferred category and preferred level enters the model."""
-    return code_table(current_features(Tables(spark, data_dir)))
+    return code_table(modelled(current_features(Tables(spark, data_dir))))
 
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +53,6 @@ def quarterly_feature_snapshots(
     snapshots = timelines.quarterly_features(tables.learners, tables.courses, tables.arrivals).drop("age", "gender")
     if snapshot_date:
         snapshots = snapshots.where(F.col("snapshot_date") == snapshot_date)
-    return write_parquet(snapshots, folder, "snapshots.parquet", partition_by="snapshot_date")
+    return write_parquet(
+        snapshots, folder, "snapshots.parquet", partition_by="snapshot_date", keep_other_partitions=True
+    )

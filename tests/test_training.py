@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from segmentry.errors import InvalidDataError, MissingInputError
+from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import NAMING_RULES, choose_names
 from segmentry.operators.clustering.scaling import MODEL_FEATURES
 from segmentry.operators.clustering.selection import select_k
 from segmentry.plans.files.exports import export_input_tables
+from segmentry.plans.population import scaled_points
 from segmentry.plans.recommendations import full_run
 from segmentry.plans.recommendations.lists import recommend_all_learners
 from segmentry.plans.segments import training
@@ -167,6 +169,16 @@ def test_a_model_survives_saving_bit_for_bit(spark, odd_dir, tmp_path):
     assert store.load() == model
 
 
+def test_any_number_of_gender_spellings_is_coded_and_saved(spark, tmp_path):
+    genders = ["Other" if n % 3 == 0 else f"spelling {n}" for n in range(80_000)] + [None]
+    learners = [(f"U{n}", None, 20 + n % 9, gender, None) for n, gender in enumerate(genders)]
+    data_dir = made_up.write_tables(tmp_path, {**made_up.worked_example(), "learners": learners})
+    points, scaler = scaled_points(Tables(spark, data_dir))
+    store = ModelStore(spark, str(tmp_path / "model"))
+    store.save(SegmentModel(scaler, {}))
+    assert_same_table(store.load().scaler.encode(points), stated_result(data_dir, "encoded_features"))
+
+
 def test_the_full_run_resumes_only_from_a_finished_training(spark, odd_dir, tmp_path, monkeypatch):
     out, trainings, run = str(tmp_path / "out"), [], training.Training.run
     monkeypatch.setattr(training.Training, "run", lambda tables: trainings.append(1) or run(tables))
