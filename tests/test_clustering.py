@@ -1,7 +1,5 @@
 """Silhouettes, projections, hierarchies, neighbours and density clusters, held against brute force."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,8 +9,8 @@ from segmentry.operators.clustering import kmeans
 from segmentry.operators.clustering.density import DensitySettings, density_clusters
 from segmentry.operators.clustering.hierarchy import nested_groupings
 from segmentry.operators.clustering.neighbours import nearest_peers
-from segmentry.operators.clustering.silhouette import cluster_silhouettes
-from segmentry.operators.clustering.spatial import Cells
+from segmentry.operators.clustering.silhouette import anchors_needed, cluster_silhouettes, model_silhouettes
+from segmentry.operators.clustering.spatial import Cells, leaf_meetings
 from segmentry.operators.common.sizing import small_frame
 from segmentry.operators.features import NUMERIC_FEATURES
 from segmentry.plans.segments import alternatives, maps, monitoring
@@ -71,17 +69,29 @@ def test_kmeans_and_silhouette_on_four_points(spark):
     assert overall.silhouette == pytest.approx(0.653734, abs=1e-6)
 
 
-def test_kmeans_settles_on_all_points_however_small_its_seeding_sample(spark, awkward):
-    settings = replace(kmeans.DEFAULT_SETTINGS, seeding_sample=200)
-    clustering = kmeans.fit_kmeans(as_points(spark, awkward), [3], settings)[3]
-    assert clustering.sizes.sum() == len(awkward) and clustering.squared_moves.sum() <= settings.tolerance
+def test_kmeans_settles_on_all_points(spark, awkward):
+    clustering = kmeans.fit_kmeans(as_points(spark, awkward), [3])[3]
+    assert clustering.sizes.sum() == len(awkward) and clustering.squared_moves.sum() <= 1e-4
     assert clustering.inertia <= 1.05 * brute_force.best_inertia(awkward.to_numpy(), 3)
 
 
-def test_kmeans_finds_rare_vectors_that_its_sample_misses(spark):
+def test_kmeans_finds_rare_vectors(spark):
     points = as_points(spark, as_table([[0]] * 3000 + [[10], [20]]))
-    clustering = kmeans.fit_kmeans(points, [3], replace(kmeans.DEFAULT_SETTINGS, seeding_sample=10))[3]
-    assert list(clustering.sizes) == [3000, 1, 1]
+    assert list(kmeans.fit_kmeans(points, [3])[3].sizes) == [3000, 1, 1]
+
+
+def test_a_few_extreme_accounts_among_very_many_learners_get_their_own_clusters(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(60_000, 4)) + 4 * random.normal(size=(7, 4))[random.integers(7, size=60_000)]
+    vectors[[11_111, 33_333, 55_555]] += np.diag([1500, 1000, 700, 0])[:3]
+    points = as_points(spark, as_table(vectors)).cache()
+    fits = kmeans.fit_kmeans(points, range(2, 10))
+    labels = nested_groupings(points, range(2, 7)).toPandas().pivot(index="user_id", columns="k", values="cluster_id")
+    points.unpersist()
+    for k, fit in fits.items():
+        best = brute_force.best_inertia(vectors, k)
+        assert fit.inertia <= 1.1 * best
+        assert k not in labels or brute_force.inertia_of(vectors, labels[k].to_numpy()) <= 1.3 * best
 
 
 def test_a_centre_without_points_stays_where_it_is(spark):
@@ -103,11 +113,33 @@ def test_silhouettes_of_the_stored_clusters(spark, data_dir):
 
 def test_few_anchors_estimate_the_silhouette(spark, awkward):
     labels = (awkward[0] > 0.6).astype(int).tolist()
-    estimate = cluster_silhouettes(as_points(spark, awkward, labels), seed=1, anchors_per_cluster=500)
+    estimate = cluster_silhouettes(as_points(spark, awkward, labels), seed=1, cluster_error=0.2, total_error=0.2)
     exact = brute_force.silhouettes(awkward.to_numpy(), np.array(labels)).mean()
     assert estimate.where("cluster_id IS NULL").first().silhouette == pytest.approx(exact, abs=0.02)
 
 
+@pytest.mark.parametrize(("clusters", "size"), [(80, 150), (300, 12)])
+def test_silhouettes_of_many_noisy_clusters(spark, clusters, size):
+    random = np.random.default_rng(clusters)
+    labels = np.repeat(np.arange(clusters), size)
+    homes = np.where(random.random(len(labels)) < 0.5, labels, random.permutation(labels))
+    vectors = 20 * random.normal(size=(clusters, 3))[homes] + random.normal(size=(len(labels), 3))
+    exact = brute_force.silhouettes(vectors, labels)
+    found = cluster_silhouettes(as_points(spark, as_table(vectors), labels.tolist()), seed=1)
+    expected = {None: exact.mean(), **dict(enumerate(exact.reshape(clusters, size).mean(axis=1)))}
+    assert dict(found.select("cluster_id", "silhouette").collect()) == pytest.approx(expected, abs=0.02)
+
+
+def test_widely_spread_silhouettes_get_more_anchors(spark):
+    assert anchors_needed(0.02, spread=0.2) < anchors_needed(0.02, spread=0.5) < anchors_needed(0.02)
+    random = np.random.default_rng(1)
+    vectors = np.concatenate([np.zeros((2500, 8)), 3 + 30 * random.normal(size=(2500, 8))])
+    centres = np.array([[0.0] * 8, [1.0] * 8])
+    exact = brute_force.silhouettes(vectors, brute_force.distances(vectors, centres).argmin(axis=1))
+    assert anchors_needed(0.02, exact.std()) > len(vectors) > anchors_needed(0.02, spread=0.25)
+    assert model_silhouettes(as_points(spark, as_table(vectors)), [centres], seed=1) == pytest.approx([exact.mean()])
+
+
 def test_silhouettes_of_lone_and_indistinguishable_points_are_zero(spark):
     points = as_points(spark, as_table([[0.1, 7.3]] * 4 + [[5, 5]]), [1, 1, 2, 2, 3])
     assert {row.silhouette for row in cluster_silhouettes(points, seed=1).collect()} == {0.0}
@@ -172,6 +204,22 @@ def test_look_alikes_are_within_their_slack(spark, data_dir):
     assert_near_peers(brute_force.vectors_of(data_dir), alternatives.similar_learners(spark, data_dir), 5, 1.09)
 
 
+def test_a_probe_meets_hardly_more_points_among_ten_times_as_many():
+    def met_per_probe(count):
+        vectors = np.random.default_rng(0).normal(size=(count, 4))
+        radii = np.partition(brute_force.distances(vectors, vectors[:100]), 5, axis=0)[5]
+        return sum(len(near) * len(leaf) for near, leaf in leaf_meetings(vectors[:100], radii, vectors)) / 100
+
+    assert met_per_probe(120_000) < 1.5 * met_per_probe(12_000) < 1000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_look_alikes_and_density_clusters_without_any_broadcast(spark, awkward):
+    points, settings = as_points(spark, awkward), DensitySettings(min_neighbours=7, cell_size=300)
+    assert_near_peers(awkward, nearest_peers(points, 3, count=5, cell_size=300), 5, 1.0)
+    assert_exact_density_clusters(awkward, density_clusters(points, 3, 0.37, settings), 7)
+
+
 def test_look_alikes_are_exact_without_slack_across_many_tiny_cells(spark, awkward):
     assert_near_peers(awkward, nearest_peers(as_points(spark, awkward), 3, count=5, cell_size=12), 5, 1.0)
 
