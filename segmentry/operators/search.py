@@ -1,13 +1,19 @@
-"""Finding learners by id, name or email, with regular expressions that ignore case."""
+"""Finding learners by id, name or email, with regular expressions that ignore case.
+
+There is one dialect: Perl-style with Unicode classes, as the ``regex`` package reads it. A pattern runs inside the JVM
+if it is made only of parts that mean the same there and that the JVM matches without deep recursion. All other
+patterns of a scan share one Python call.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
+from collections.abc import Mapping
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
@@ -17,30 +23,51 @@ log = logging.getLogger(__name__)
 
 SEARCH_FIELDS = {"UserID": "user_id", "Name": "user_name", "Email": "email"}
 
-# Ignore case in all scripts, give \d and \s their Unicode meaning, and let only LF end a line.
+# Ignore case in all scripts, give \w, \b, \d and \s their Unicode meaning, and let only LF end a line.
 _JVM_FLAGS = "(?iuUd)"
-# The JVM's engine recurses once per repetition of a group, which overflows its stack on a very long name. It also
-# has its own idea of a word character.
-_NEEDS_PYTHON = re.compile(r"\)[*+{]|\\[wWbB]")
+# The JVM recurses once per part of a pattern, and once per repetition of a group. So groups are at most optional.
+_LONGEST_JVM_PATTERN = 300
+_JVM_PATTERN = regex.compile(
+    r"""
+    (?(DEFINE)
+        (?<escape> \\[ -/:-@\[-`{-~] | \\[dDsSwWtnr] | \\[pP]\{[LMNPSZ]\} )
+        (?<member> [^\\\[\]&-] )
+        (?<character> [^\\\[\](){}*+?^$|] | (?&escape) | \[\^?+ (?: (?&member)(?:-(?&member))? | (?&escape) )++ -?\] )
+    )
+    (?: (?&character) (?: (?: [*+?] | \{[0-9]{1,2}(?:,[0-9]{1,2})?\} ) [?+]? )?
+      | [\^$|] | \\[bBA] | \((?:\?[:=!])? | \)\??
+    )*+
+    """,
+    regex.VERBOSE,
+)
+
+
+class _Search(NamedTuple):
+    field: str
+    pattern: str
+
+    @classmethod
+    def checked(cls, search_by: str, text: str | None, literal: bool = False) -> _Search:
+        """The search, if its field exists and its text is well-formed."""
+        if search_by not in SEARCH_FIELDS:
+            raise InvalidOptionError(f"Search by one of {', '.join(SEARCH_FIELDS)}, not by {search_by!r}.")
+        pattern = regex.escape(text or "") if literal else text or ""
+        try:
+            regex.compile(pattern, regex.IGNORECASE)
+        except (regex.error, OverflowError, RecursionError, ValueError) as problem:
+            advice = "Use a literal search for plain text."
+            raise InvalidOptionError(f"{text!r} is not a regular expression. {advice}") from problem
+        return cls(SEARCH_FIELDS[search_by], pattern)
 
+    @property
+    def suits_jvm(self) -> bool:
+        """Whether the JVM's engine is sure to give the same answer."""
+        return len(self.pattern) <= _LONGEST_JVM_PATTERN and bool(_JVM_PATTERN.fullmatch(self.pattern))
 
-def matches(spark: SparkSession, search_by: str, text: str | None, *, literal: bool = False) -> Column:
-    """Whether the field holds the regular expression, or the ``literal`` text, anywhere. Empty text matches nobody.
 
-    Patterns mean what they do in Python's ``re``. They run inside the JVM unless its engine would reject them,
-    read them differently or choke on them.
-    """
-    if search_by not in SEARCH_FIELDS:
-        raise InvalidOptionError(f"Search by one of {', '.join(SEARCH_FIELDS)}, not by {search_by!r}.")
-    if not text:
-        return F.lit(False)
-    field, pattern = F.col(SEARCH_FIELDS[search_by]), re.escape(text) if literal else text
-    suits_jvm, suits_python = _jvm_accepts(spark, pattern), _python_accepts(pattern)
-    if suits_python and (not suits_jvm or _NEEDS_PYTHON.search(pattern)):
-        return _matches_in_python(field, pattern)
-    if suits_jvm:
-        return field.rlike(_JVM_FLAGS + pattern)
-    raise InvalidOptionError(f"{text!r} is not a regular expression. Use a literal search for plain text.")
+def matches(search_by: str, text: str | None, *, literal: bool = False) -> Column:
+    """Whether the field holds the regular expression, or the ``literal`` text, anywhere. Empty text matches nobody."""
+    return F.size(_matching_ids({0: _Search.checked(search_by, text, literal)})) > 0
 
 
 def run_searches(searches: DataFrame, learners: DataFrame) -> DataFrame:
@@ -48,37 +75,35 @@ def run_searches(searches: DataFrame, learners: DataFrame) -> DataFrame:
 
     The searches become constants of a single scan, so each pattern is compiled once and no pairs are formed.
     """
-    hits = []
+    checked = {}
     for search in collect_bounded(searches, "saved searches"):
         try:
-            hits.append(F.when(matches(searches.sparkSession, search.search_by, search.search_text), search.search_id))
+            checked[search.search_id] = _Search.checked(search.search_by, search.search_text)
         except InvalidOptionError as problem:
             log.warning("Saved search %d finds nothing: %s", search.search_id, problem)
-    matched = F.array_compact(F.array(*hits).cast("array<bigint>"))
-    return learners.select(F.explode(matched).alias("search_id"), "*")
-
+    return learners.select(F.explode(_matching_ids(checked)).alias("search_id"), "*")
 
-def _jvm_accepts(spark: SparkSession, pattern: str) -> bool:
-    try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True
 
+def _matching_ids(searches: Mapping[int, _Search]) -> Column:
+    """The ids of the searches that a row matches."""
+    in_jvm, in_python = [], {}
+    for search_id, search in searches.items():
+        if not search.suits_jvm:
+            in_python[search_id] = search
+        elif search.pattern:
+            in_jvm.append(F.when(F.col(search.field).rlike(_JVM_FLAGS + search.pattern), search_id))
+    found = F.array_compact(F.array(*in_jvm).cast("array<bigint>"))
+    return F.concat(found, _matching_ids_in_python(in_python)) if in_python else found
 
-def _python_accepts(pattern: str) -> bool:
-    try:
-        re.compile(pattern)
-    except (re.error, OverflowError):
-        return False
-    return True
 
+def _matching_ids_in_python(searches: Mapping[int, _Search]) -> Column:
+    compiled = [(key, field, regex.compile(pattern, regex.IGNORECASE)) for key, (field, pattern) in searches.items()]
 
-def _matches_in_python(field: Column, pattern: str) -> Column:
-    search = re.compile(pattern, re.IGNORECASE).search
+    def ids_of(row: dict) -> list[int]:
+        return [key for key, field, pattern in compiled if row[field] is not None and pattern.search(row[field])]
 
-    @F.pandas_udf("boolean")
-    def holds_pattern(values: pd.Series) -> pd.Series:
-        return values.map(search, na_action="ignore").notna()
+    @F.arrow_udf("array<bigint>")
+    def matching_ids(rows: pa.Array) -> pa.Array:
+        return pa.array(map(ids_of, rows.to_pylist()), pa.list_(pa.int64()))
 
-    return holds_pattern(field)
+    return matching_ids(F.struct(*sorted({search.field for search in searches.values()})))

@@ -1,28 +1,42 @@
-"""Searches mean the same whichever engine runs them."""
+"""Searches mean the same whichever engine runs them, and none overflows a stack."""
 
-import re
+import pytest
+import regex
 
 from segmentry.operators.common.sizing import small_frame
 from segmentry.operators.search import matches, run_searches
 from tests.made_up import ODD_NAMES
 
-PATTERNS = [r"^(\w|\s)+$", r"(?P<word>long) (?P=word)", "{|#", r"^\w+$", "break$", "lone.return", "QUÉÑ", r"\bzoë\b"]
+NAMES = [*ODD_NAMES, "a" * 20_000, "a" * 20_000 + "1", "a𝒜" * 10_000, "R2-D2", ":]", "a&b"]
+PLAIN = [r"^\w+$", "break$", "lone.return", "QUÉÑ", r"\bzoë\b", r"^[a-z\d-]{2,5}$"]
+PLAIN += [r"^\p{L}*\d", r"^(two|one)?\s", "^.*$"]
+INTRICATE = [r"^(\w|\s)+$", r"^(\p{L}|\s)+$", r"(?P<word>long) (?P=word)", "{|#", "^[[:alpha:]]", "[a&&b]", r"^\w{3,}$"]
 
 
-def test_saved_searches_agree_with_python_even_on_very_long_names(spark):
-    learners = small_frame(spark, zip(ODD_NAMES), "user_name string")
-    rows = [(search_id, "Name", text) for search_id, text in enumerate([*PATTERNS, "(", "*a", "a{99999999999}"])]
+def test_saved_searches_have_one_meaning_even_on_very_long_names(spark):
+    learners, patterns = small_frame(spark, zip(NAMES), "user_name string"), PLAIN + INTRICATE
+    malformed = ["(", "*a", "a{99999999999}", "[z-a]", r"\p{Nothing}"]
+    rows = [(search_id, "Name", text) for search_id, text in enumerate(patterns + malformed)]
     searches = small_frame(spark, rows, "search_id bigint, search_by string, search_text string")
-    expected = [
+    found = sorted(run_searches(searches, learners).collect())
+    assert found == [
         (search_id, name)
-        for search_id, pattern in enumerate(PATTERNS)
-        for name in ODD_NAMES
-        if name is not None and re.search(pattern, name, re.IGNORECASE)
+        for search_id, pattern in enumerate(patterns)
+        for name in sorted(name for name in NAMES if name is not None)
+        if regex.search(pattern, name, regex.IGNORECASE)
     ]
-    assert sorted(run_searches(searches, learners).collect()) == sorted(expected)
+    only_letters, starts_with_letter = (patterns.index(pattern) for pattern in (r"^(\p{L}|\s)+$", "^[[:alpha:]]"))
+    assert {(only_letters, "a" * 20_000), (starts_with_letter, "Морана")} <= set(found)
+    assert not {(only_letters, "a" * 20_000 + "1"), (starts_with_letter, ":]")} & set(found)
+
+
+@pytest.mark.parametrize("pattern", PLAIN + INTRICATE)
+def test_only_intricate_patterns_leave_the_jvm(spark, capsys, pattern):
+    spark.range(1).selectExpr("string(id) AS user_name").where(matches("Name", pattern)).explain()
+    assert ("Python" in capsys.readouterr().out) == (pattern in INTRICATE)
 
 
 def test_every_name_finds_itself_as_literal_text(spark):
     for name in filter(None, ODD_NAMES):
         learner = small_frame(spark, [(name,)], "user_name string")
-        assert not learner.where(matches(spark, "Name", name, literal=True)).isEmpty(), name
+        assert not learner.where(matches("Name", name, literal=True)).isEmpty(), name
