@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError, SchemaError, UnsafeOutputError
 from segmentry.sources import folders
+from segmentry.sources.csv_records import has_unpaired_quote, read_records
 
 # RFC 4180: quotes are doubled, not backslash-escaped, and padding belongs to the value.
 _CSV_DIALECT = {
@@ -31,13 +32,15 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     """Read the columns that ``types`` names, wherever they stand in the header.
 
     Empty fields, NaN and values that do not fit their type become null. Files of one folder must share their
-    header. Large files are split over tasks unless a quoted value spans lines, which a quick scan finds out.
+    header. Spark's own reader is used unless a quoted value spans lines, which a quick scan finds out. Either way
+    large files are split over tasks, and lines may end in LF or CRLF.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"{path} does not exist.")
-    ends_inside_quotes = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    multiline = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
-    text = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    if spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty():
+        text = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
+    else:
+        text = read_records(spark, path)
     require_columns(text.columns, types, path)
     return text.select(*(_typed(text[name], data_type).alias(name) for name, data_type in types.items()))
 
@@ -59,15 +62,18 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     return written.get["rows"]
 
 
-def write_parquet(rows: DataFrame, folder: str, name: str, *, partition_by: str | None = None) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, folder: str, name: str, *, partition_by: str | None = None, keep_other_partitions: bool = False
+) -> DataFrame:
     """Write ``folder/name`` as Parquet, replacing earlier output, and return the written table.
 
-    A partitioned write replaces only the partitions that ``rows`` holds.
+    With ``keep_other_partitions``, it replaces only the partitions that ``rows`` holds.
     """
     path = f"{folder}/{name}"
     writer = _replacing_writer(rows, path)
     if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        mode = "dynamic" if keep_other_partitions else "static"
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", mode)
     writer.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written

@@ -33,6 +33,22 @@ def test_csv_input_is_read_by_column_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("block_bytes", ["7", "1m"])
+def test_quoted_line_breaks_survive_mixed_line_ends_and_split_files(spark, tmp_path, request, block_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    (tmp_path / "users.csv").write_bytes(b'UserID,UserName\r\nU1,"a\nb"\r\nU2,x\nU3,y\n\n"U\n4","1\r\n\n""2"",\n3"')
+    rows = read_csv(spark, f"{tmp_path}/users.csv", {"UserID": "string", "UserName": "string"})
+    assert sorted(rows.collect()) == [("U\n4", '1\r\n\n"2",\n3'), ("U1", "a\nb"), ("U2", "x"), ("U3", "y")]
+
+
+@pytest.mark.parametrize("lines", ['U1,"a\nU2,b', 'U1,5" disk\nU2,3" disk', 'U1,"a\nb"\nU2,x,y'])
+def test_csv_rows_are_never_merged_silently(spark, tmp_path, lines):
+    (tmp_path / "users.csv").write_text(f"UserID,UserName\n{lines}\n")
+    with pytest.raises(InvalidDataError, match="users.csv"):
+        read_csv(spark, f"{tmp_path}/users.csv", {"UserID": "string"})
+
+
 def test_csv_ages_may_be_written_as_decimals(spark, tmp_path):
     (tmp_path / "users.csv").write_text("UserID,UserName,Age,Gender,Email\nU1,,25.0,,\nU2,,30,,\nU3,,old,,\n")
     ages = Tables(spark, str(tmp_path)).learners.select("user_id", "age")
