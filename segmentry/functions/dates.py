@@ -24,6 +24,11 @@ def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def month_number(moment: Column) -> Column:
+    """The months since the start of year 0."""
+    return F.year(moment) * 12 + F.month(moment) - 1
+
+
 def year_month(moment: Column) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring(moment.cast("date").cast("string"), 1, 7)

@@ -1,8 +1,9 @@
-"""Mini-batch K-Means with forgetting: centres that adapt batch by batch (Sculley, 2010)."""
+"""Mini-batch K-Means with forgetting (Sculley, 2010), in a scaling that adapts along with the centres."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,60 +11,115 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidDataError
 from segmentry.operators.clustering import kmeans
+from segmentry.operators.clustering.codes import Codes
 from segmentry.operators.clustering.model import SegmentModel
-from segmentry.operators.clustering.scaling import FeatureScaler, observed_classes
+from segmentry.operators.clustering.scaling import MODEL_FEATURES, FeatureScaler, unscaled_vectors
 from segmentry.operators.common.sizing import cached, collect_bounded, small_frame
 from segmentry.operators.features import NO_PREFERENCE
 
 _HISTORY_SCHEMA = (
-    "batch_id bigint, cluster_id bigint, weight double, centre array<double>, centre_original array<double>"
+    "step bigint, period bigint, weights array<double>, centres array<array<double>>, means array<double>, "
+    "variances array<double>"
 )
+# A smaller variance, relative to the squared mean, is the rounding noise of a constant.
+_CONSTANT = 1e-18
 
 
-def starting_model(features: DataFrame, learners: DataFrame, courses: DataFrame, k: int) -> SegmentModel | None:
-    """Fit on the first buyers, with codes for every class that a later buyer could have; None if they are too few."""
+def possible_codes(learners: DataFrame, courses: DataFrame) -> Codes:
+    """Codes for every class that any of these learners could come to have."""
     preferences = courses.selectExpr("course_category AS preferred_category", "course_level AS preferred_level")
     possible = learners.select("gender").unionByName(preferences, allowMissingColumns=True)
-    possible = possible.fillna(NO_PREFERENCE, preferences.columns)
-    scaler = FeatureScaler.fit(features, observed_classes(possible))
-    with cached(scaler.transform(features).select("user_id", "vector")) as points:
-        try:
-            return SegmentModel(scaler, kmeans.fit_kmeans(points, [k])[k].centres_by_id)
-        except InvalidDataError:
-            return None
+    return Codes.of(possible.fillna(NO_PREFERENCE, preferences.columns))
 
 
 @dataclass(frozen=True)
 class OnlineCentres:
-    """A model, and how many learners' worth of evidence each of its centres rests on."""
+    """The state after one step. Centres are in the features' own units, so they stay put when the scaling changes.
 
-    model: SegmentModel
+    ``weights`` say how many learners' worth of evidence each centre rests on. ``means`` and ``variances`` describe the
+    same fading evidence and define the scaling.
+    """
+
+    step: int
+    period: int
     weights: np.ndarray
+    centres: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
 
     @classmethod
-    def before(cls, batch_id: int, first_model: SegmentModel, history: DataFrame | None) -> OnlineCentres:
-        """The state that the preceding batch recorded in ``history``, or the first model if there is none."""
-        rows = [] if history is None else collect_bounded(history.where(F.col("batch_id") == batch_id - 1), "centres")
-        if not rows:
-            return cls(first_model, np.zeros(len(first_model.centres)))
-        rows.sort(key=lambda row: row.cluster_id)
-        model = replace(first_model, centres={row.cluster_id: row.centre for row in rows})
-        return cls(model, np.array([row.weight for row in rows]))
-
-    def adapted(self, features: DataFrame, memory: float) -> OnlineCentres:
-        """Move each centre to the weighted mean of itself, discounted by ``memory``, and its nearest learners."""
-        centres = np.array([centre for _, centre in sorted(self.model.centres.items())])
-        points = self.model.scaler.transform(features).where(F.col("vector").isNotNull())
-        (batch,) = kmeans.measure(points, [centres])
-        weights = memory * self.weights + batch.sizes
-        pull = np.divide(batch.sizes, weights, out=np.zeros_like(weights), where=weights > 0)
-        moved = centres + pull[:, None] * (batch.means - centres)
-        return OnlineCentres(replace(self.model, centres=dict(enumerate(moved.tolist()))), weights)
-
-    def table(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """This state as rows of the history, with each centre in scaled and in original units."""
-        rows = [
-            (batch_id, cluster_id, self.weights[cluster_id], centre, self.model.scaler.unscale(centre))
-            for cluster_id, centre in self.model.centres.items()
-        ]
-        return small_frame(spark, rows, _HISTORY_SCHEMA)
+    def latest(cls, history: DataFrame) -> OnlineCentres | None:
+        """The last state of a :func:`history_table`, if it has any."""
+        row = history.orderBy(F.desc("step")).first()
+        return row and cls(row.step, row.period, *map(np.array, (row.weights, row.centres, row.means, row.variances)))
+
+    @property
+    def deviations(self) -> np.ndarray:
+        """Each feature's deviation; exactly 0 for a constant."""
+        return np.sqrt(self.variances) * (self.variances > _CONSTANT * np.square(self.means))
+
+    @property
+    def factors(self) -> np.ndarray:
+        """What the present scaling multiplies each centred feature by."""
+        return np.divide(1, self.deviations, out=np.zeros(len(self.means)), where=self.deviations > 0)
+
+    @property
+    def scaled_centres(self) -> np.ndarray:
+        """The centres in the present scaling."""
+        return (self.centres - self.means) * self.factors
+
+    def model(self, codes: Codes) -> SegmentModel:
+        """The model that labels learners by these centres."""
+        scaler = FeatureScaler(codes, self.means.tolist(), self.deviations.tolist())
+        return SegmentModel(scaler, dict(enumerate(self.scaled_centres.tolist())))
+
+
+def follow(
+    state: OnlineCentres | None, features: DataFrame, codes: Codes, k: int, memory: float
+) -> list[OnlineCentres]:
+    """The states after each ``period`` of the feature rows, in turn. There are none until ``k`` clusters can be formed.
+
+    The past fades by ``memory`` per period that has gone by, not per call, so it matters little how rows are batched.
+    """
+    axes = [F.col("vector")[axis] for axis in range(len(MODEL_FEATURES))]
+    moments, states = [F.array(*map(pick, axes)) for pick in (F.avg, F.var_pop)], []
+    points = unscaled_vectors(features, codes).select("period", "user_id", "vector").dropna()
+    # Sorted, the cached blocks of other periods are skipped by their statistics.
+    with cached(points.sortWithinPartitions("period")) as points:
+        periods = collect_bounded(points.groupBy("period").agg(F.count("*"), *moments), "periods")
+        for period, count, means, variances in sorted(periods):
+            buyers = points.where(F.col("period") == period)
+            arrived = OnlineCentres(0, period, *map(np.array, ([count], [means], means, variances)))
+            state = _adapted(state, arrived, buyers, memory) if state else _started(arrived, buyers, k)
+            states += [state] if state else []
+    return states
+
+
+def history_table(spark: SparkSession, states: Sequence[OnlineCentres]) -> DataFrame:
+    """A row per state."""
+    rows = [[np.asarray(part).tolist() for part in astuple(state)] for state in states]
+    return small_frame(spark, rows, _HISTORY_SCHEMA)
+
+
+def _started(arrived: OnlineCentres, buyers: DataFrame, k: int) -> OnlineCentres | None:
+    scaled = [(F.col("vector")[axis] - arrived.means[axis]) * factor for axis, factor in enumerate(arrived.factors)]
+    try:
+        fitted = kmeans.fit_kmeans(buyers.withColumn("vector", F.array(*scaled)), [k])[k]
+    except InvalidDataError:
+        return None
+    return replace(arrived, weights=fitted.sizes, centres=arrived.means + fitted.means * arrived.deviations)
+
+
+def _adapted(state: OnlineCentres, arrived: OnlineCentres, buyers: DataFrame, memory: float) -> OnlineCentres:
+    """Blend the scaling with that of the buyers, and move each centre towards the mean of those nearest to it."""
+    past = state.weights * memory ** max(arrived.period - state.period, 0)
+    share, shift = arrived.weights.sum() / (arrived.weights.sum() + past.sum()), arrived.means - state.means
+    variances = (1 - share) * state.variances + share * arrived.variances + share * (1 - share) * np.square(shift)
+    state = replace(state, means=state.means + share * shift, variances=variances)
+
+    means, factors = state.means, state.factors
+    (nearest,) = kmeans.measure(buyers, [state.scaled_centres], lambda vectors: (vectors - means) * factors)
+    weights = past + nearest.sizes
+    pull = np.divide(nearest.sizes, weights, out=np.zeros_like(weights), where=weights > 0)
+    centres = state.centres + pull[:, None] * (nearest.means - nearest.centres) * state.deviations
+    return OnlineCentres(state.step + 1, max(state.period, arrived.period), weights, centres, means, variances)

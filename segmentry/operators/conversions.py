@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -70,19 +71,21 @@ def as_events(requests: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def affected_by(
-    new_events: DataFrame, all_events: DataFrame, window: timedelta = CONVERSION_WINDOW
+    new_events: DataFrame, events_near: Callable[[DataFrame], DataFrame], window: timedelta = CONVERSION_WINDOW
 ) -> tuple[DataFrame, DataFrame]:
     """The requests whose result the new events can change, and all purchases that may follow these requests.
 
-    Time is narrowed by ``day``, because Spark skips Parquet data by dates but not by zoneless timestamps.
+    ``events_near`` gets a table of days and gives at least all events of those days, the new ones included.
     """
-    first_day, last_day = (F.lit(day).cast("date") for day in new_events.agg(F.min("day"), F.max("day")).first())
     reach = math.ceil(window / timedelta(days=1))
 
-    def nearby(kind: str, until: Column, users: DataFrame) -> DataFrame:
-        in_range = all_events.where(F.col(kind).isNotNull() & F.col("day").between(first_day - reach, until))
-        return lookup_join(in_range, users.select("user_id").distinct(), ["user_id"])
+    def nearby(kind: str, origins: DataFrame, days: int) -> DataFrame:
+        stretches = origins.select("day").distinct().select(F.explode(F.sequence("day", F.col("day") + days)))
+        candidates = events_near(stretches.toDF("day")).where(F.col(kind).isNotNull())
+        earliest, latest = F.min("day") + min(days, 0), F.max("day") + max(days, 0)
+        users = origins.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+        return lookup_join(candidates, users, ["user_id"]).where("day BETWEEN earliest AND latest")
 
-    affected = nearby("requested_at", last_day, new_events)
-    requests = materialize(affected.select("request_id", "user_id", "requested_at").distinct())
-    return requests, nearby("received_at", last_day + reach, requests)
+    affected = nearby("requested_at", new_events, -reach)
+    requests = materialize(affected.select("request_id", "user_id", "requested_at", "day").distinct())
+    return requests, nearby("received_at", requests, reach)

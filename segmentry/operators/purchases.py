@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidDataError
 from segmentry.functions.dates import is_before, parse_day
+from segmentry.operators.common.joins import HOT_KEY_ROWS, hot_keys
 
 COURSE_ATTRIBUTES = ("course_category", "course_type", "course_level", "course_rating")
 
@@ -51,8 +52,8 @@ def enrich(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 def tally(enrollments: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """One row per buyer and course id (null included), with everything that features are made of.
 
-    This is the first step of all per-buyer work. It is combined before the shuffle and spreads over course ids,
-    so an account with a third of the log leaves it with no more rows than there are courses.
+    It is combined before the shuffle and spreads over course ids, so an account with a third of the log leaves it
+    with no more rows than there are courses.
     """
     return (
         with_purchase_day(enrollments.where(F.col("user_id").isNotNull()))
@@ -67,6 +68,33 @@ def tally(enrollments: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame
     )
 
 
+def single_tallies(enrollments: DataFrame) -> DataFrame:
+    """Every row that has a buyer as a tally of its own. ``enrollments`` may be a stream."""
+    return with_purchase_day(enrollments.where(F.col("user_id").isNotNull())).selectExpr(
+        "user_id",
+        "course_id",
+        "1L AS enrollment_count",
+        "int(amount IS NOT NULL) AS priced_count",
+        "amount AS spend",
+        "enrolled_on AS first_enrolled_on",
+        "enrolled_on AS last_enrolled_on",
+    )
+
+
+def tally_by_buyer(enrollments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The rows of :func:`tally`, partitioned by buyer after a single shuffle of the log.
+
+    Few purchases repeat a buyer and a course, so tallying before that shuffle pays only for huge accounts. Those are
+    found in a sample of the ids and tallied first.
+    """
+    hot = [row.user_id for row in hot_keys(enrollments.select("user_id").dropna(), "user_id", hot_rows).collect()]
+    is_hot = F.col("user_id").isin(hot)
+    rows = single_tallies(enrollments.where(~is_hot))
+    if hot:
+        rows = rows.unionByName(tally(enrollments.where(is_hot)))
+    return merge_tallies(rows.repartition("user_id"))
+
+
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Combine tallies of separate parts of the log into the tally of the parts together."""
     return tallies.groupBy("user_id", "course_id").agg(

@@ -1,59 +1,82 @@
-"""Keeping a stored feature table current by recomputing only the learners who bought something."""
+"""Keeping a stored feature table current by recomputing only the learners who bought something or are new."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import day_start_micros, epoch_micros, from_epoch_micros, month_start, year_month
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize
 from segmentry.operators.features import buyer_totals, feature_columns
-from segmentry.sources.folders import job_folder
-from segmentry.sources.stored import KeyedTable, StoredTable
+from segmentry.sources import folders
+from segmentry.sources.partitioned import PartitionedTable
+from segmentry.sources.stored import KeyedTable
 from segmentry.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
 class FeatureStore:
-    """A feature table, and the additive tallies that it is computed from.
+    """A feature table, and the additive tallies that it is computed from, in buckets by learner.
 
-    The version of either is the arrival time, in microseconds, up to which it holds the log. Each moves on from
-    its own version, so a stop between the two writes neither loses nor doubles a row.
+    The tallies' version is the arrival time, in microseconds, up to which they hold the log. A marker says up to which
+    time the features have caught up. Features are always recomputed from the tallies, so a stop between the writes
+    neither loses nor doubles a row. A store keeps the number of buckets that it was started with.
     """
 
-    def __init__(self, learners: DataFrame, courses: DataFrame, folder: str) -> None:
-        self._learners, self._courses = learners, courses
-        self._tallies = StoredTable(learners.sparkSession, f"{folder}/tallies")
-        self.features = KeyedTable(learners.sparkSession, f"{folder}/features", ["user_id"])
+    def __init__(self, tables: Tables, folder: str, buckets: int) -> None:
+        self._spark, self._learners, self._courses = tables.spark, tables.learners.select("user_id"), tables.courses
+        self._markers = f"{folder}/merged_until"
+        buckets = int(next(iter(folders.list_names(self._spark, f"{folder}/tallies")), buckets))
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+        self._tallies = PartitionedTable(f"{folder}/tallies/{buckets}", _tally(tables.arrivals, F.lit(None)), bucket)
+        self._features = KeyedTable(self._spark, f"{folder}/features", ["user_id"])
+
+    @property
+    def merged_until(self) -> int | None:
+        """The arrival time up to which the features hold the log; None before the first build."""
+        return max(map(int, folders.list_names(self._spark, self._markers)), default=None)
+
+    def read(self) -> DataFrame:
+        """The stored features of the learners who are still registered."""
+        return self._features.read().join(self._learners, "user_id", "left_semi")
 
     def build(self, enrollments: DataFrame, until: int) -> None:
         """Write the first table, with a row for every learner, from the rows received up to ``until``."""
-        everyone = self._learners.select("user_id", F.lit(None).cast("string").alias("last_batch"))
-        self._store(everyone, self._tally(enrollments, until), until)
+        self._take_in(enrollments, until, F.lit(None), self._learners)
 
     def merge(self, enrollments: DataFrame, until: int) -> None:
-        """Take in the rows received up to ``until``, rewriting only their learners. Repeating it changes nothing."""
-        changed = as_lookup(
-            _received(enrollments, self.features.version, until)
-            .groupBy("user_id")
-            .agg(year_month(F.max("received_at")).alias("last_batch"))
-            .join(self._learners, "user_id", "left_semi")
-        )
-        self._store(changed, self._tally(enrollments, until).join(changed, "user_id", "left_semi"), until)
-
-    def _tally(self, enrollments: DataFrame, until: int) -> DataFrame:
-        """Bring the stored tallies up to ``until`` and return all of them."""
-        self._tallies.append(purchases.tally(_received(enrollments, self._tallies.version, until)), until)
-        return self._tallies.read()
-
-    def _store(self, learners: DataFrame, tallies: DataFrame, version: int) -> None:
-        merged = purchases.merge_tallies(tallies.repartition("user_id"))
-        totals = learners.join(buyer_totals(merged, self._courses), "user_id", "left")
-        self.features.upsert(totals.select("user_id", *feature_columns(self._courses), "last_batch"), version)
+        """Take in one month's rows up to ``until``, rewriting only their learners. Repeating it changes nothing."""
+        buyers = _received(enrollments, self.merged_until, until).select("user_id").distinct()
+        changed = as_lookup(self._learners.join(as_lookup(buyers), "user_id", "left_semi"))
+        self._take_in(enrollments, until, year_month(from_epoch_micros(until)), changed)
+
+    def add_new_learners(self) -> None:
+        """Give a row to the learners who have registered since, whether or not they have bought anything."""
+        missing = as_lookup(self._learners.join(self._features.read(), "user_id", "left_anti"))
+        if not missing.isEmpty():
+            self._recompute(missing)
+
+    def _take_in(self, enrollments: DataFrame, until: int, batch: Column, learners: DataFrame) -> None:
+        self._tallies.append(_tally(_received(enrollments, self._tallies.version, until), batch), until)
+        self._recompute(learners)
+        folders.mark_finished(self._spark, f"{self._markers}/{until}")
+
+    def _recompute(self, learners: DataFrame) -> None:
+        tallies = self._tallies.read_near(learners).join(learners, "user_id", "left_semi")
+        totals = buyer_totals(purchases.merge_tallies(tallies.repartition("user_id")), self._courses)
+        last_batches = tallies.where("batch IS NOT NULL").groupBy("user_id").agg(F.max("batch").alias("last_batch"))
+        rows = learners.join(totals, "user_id", "left").join(last_batches, "user_id", "left")
+        version = self._features.version
+        features = rows.select("user_id", *feature_columns(self._courses), "last_batch")
+        self._features.upsert(features, 0 if version is None else version + 1)
+
+
+def _tally(enrollments: DataFrame, batch: Column) -> DataFrame:
+    return purchases.tally(enrollments).withColumn("batch", batch.cast("string"))
 
 
 def _received(enrollments: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
@@ -65,21 +88,28 @@ def _received(enrollments: DataFrame, after: int | None, until: int | None = Non
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_build_before: str = "2025-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_build_before: str = "2025-10-01",
+    buckets: int = 16,
 ) -> DataFrame:
     """Build a stored feature table once, then merge in each later month of arrivals, late purchases included.
 
-    A rerun with the same ``output_dir`` goes on where the table stands. ``last_batch`` is the last merged month
-    that changed a learner.
+    A rerun with the same ``output_dir`` goes on where the table stands, and adds the learners who have registered
+    since. ``last_batch`` is the last merged month that changed a learner. A step reads only those of the ``buckets``
+    of earlier purchases that hold a changed learner, so choose more of them than learners change in a step.
     """
     tables = Tables(spark, data_dir)
-    store = FeatureStore(tables.learners, tables.courses, job_folder(spark, output_dir, "feature-store"))
-    if store.features.version is None:
+    store = FeatureStore(tables, folders.job_folder(spark, output_dir, "feature-store"), buckets)
+    if store.merged_until is None:
         store.build(tables.arrivals, until=day_start_micros(first_build_before) - 1)
+    else:
+        store.add_new_learners()
 
-    pending = materialize(_received(tables.arrivals, after=store.features.version))
+    pending = materialize(_received(tables.arrivals, after=store.merged_until))
     last_arrivals = pending.groupBy(month_start(F.col("received_at"))).agg(epoch_micros(F.max("received_at")))
     for month, last_arrival in sorted(collect_bounded(last_arrivals, "months")):
         store.merge(pending, until=last_arrival)
         log.info("Merged the arrivals of %s.", f"{month:%Y-%m}")
-    return store.features.read()
+    return store.read()

@@ -1,0 +1,75 @@
+"""A growing Parquet table of which each step of a job reads only a few partitions."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+
+from segmentry.sources import folders
+
+_RUN_FOLDER = re.compile(r"v(?P<version>-?\d+)_appends(?P<first>\d+)-(?P<last>\d+)_\w+")
+_MERGED_AT_ONCE = 4
+
+
+class _Run(NamedTuple):
+    last: int
+    first: int
+    version: int
+    folder: str
+
+
+class PartitionedTable:
+    """Appended rows in the layout of ``like``, in one subfolder per value of the integer expression ``partition``.
+
+    Every fourth append is written together with the three before it, every sixteenth with the fifteen before it, and
+    so on. A reader therefore opens at most three folders per power of four, and a row is rewritten once per power.
+    A write is visible only when it is complete, and superseded folders are left in place.
+    """
+
+    def __init__(self, path: str, like: DataFrame, partition: Column) -> None:
+        self._spark, self._path, self._schema, self._partition = like.sparkSession, path, like.schema, partition
+
+    @property
+    def version(self) -> int | None:
+        """The version of the newest finished append; None before the first."""
+        return next((run.version for run in self._live_runs()), None)
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add rows. A ``version`` that the table has reached is skipped, which makes retries harmless."""
+        live = self._live_runs()
+        if live and live[0].version >= version:
+            return
+        number, span = live[0].last + 1 if live else 1, 1
+        while number % (span * _MERGED_AT_ONCE) == 0:
+            span *= _MERGED_AT_ONCE
+        merged = rows.unionByName(self._read([run for run in live if run.last > number - span]))
+        folder = f"{self._path}/v{version}_appends{number - span + 1}-{number}_{uuid.uuid4().hex[:12]}"
+        merged.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        folders.mark_finished(self._spark, folder)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those partitions that the given rows fall into."""
+        return self._read(self._live_runs(), {row[0] for row in rows.select(self._partition).distinct().collect()})
+
+    def _read(self, runs: Sequence[_Run], partitions: Collection[int] | None = None) -> DataFrame:
+        paths = [
+            f"{run.folder}/{name}"
+            for run in runs
+            for name in folders.list_names(self._spark, run.folder)
+            if name.startswith("part=") and (partitions is None or int(name.removeprefix("part=")) in partitions)
+        ]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _live_runs(self) -> list[_Run]:
+        """The finished folders that together hold every append once, newest first."""
+        names = filter(None, map(_RUN_FOLDER.fullmatch, folders.list_names(self._spark, self._path)))
+        runs = [_Run(*map(int, name.group("last", "first", "version")), f"{self._path}/{name[0]}") for name in names]
+        live = []
+        for run in sorted(runs, reverse=True):
+            if (not live or run.last < live[-1].first) and folders.is_finished(self._spark, run.folder):
+                live.append(run)
+        return live

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentry.functions.dates import month_number
+from segmentry.operators import purchases
 from segmentry.operators.clustering import online
+from segmentry.operators.clustering.codes import Codes
 from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import with_segment_name
 from segmentry.operators.clustering.scaling import FeatureScaler
 from segmentry.operators.common.sizing import as_lookup, materialize
-from segmentry.operators.features import feature_columns
+from segmentry.operators.features import cumulative_buyer_totals, feature_columns
 from segmentry.plans.population import Population
 from segmentry.sources.models import ModelStore
+from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.schemas import ENROLLMENTS
 from segmentry.streaming.runner import CATCH_UP, Pace, StreamJob
 from segmentry.streaming.state import running_buyer_totals
 
+_TALLY_BUCKETS = 16
+
 
 class _FeatureStream:
     """The running totals of the buyers in each batch, and how to turn a batch of them into learner features."""
@@ -76,30 +82,46 @@ def stream_online_segments(
     pace: Pace = CATCH_UP,
     k: int = 3,
     memory: float = 0.5,
+    months_per_step: int = 3,
 ) -> DataFrame:
     """Let ``k`` cluster centres follow the learners as purchases arrive, without ever retraining.
 
-    The first batch with enough buyers fixes the scaling and the starting centres; until then labels are null.
-    After that, the buyers of each batch pull their nearest centres toward themselves, while the weight of the
-    past shrinks by the factor ``memory``. The table ``centres`` records every step. The returned table,
-    ``labels``, holds each buyer's cluster as of the batch in which they last bought.
+    The centres take a step for every ``months_per_step`` months of arrivals, however these are cut into files and
+    batches. The buyers of a period, with their features as they then stood, pull the scaling and their nearest centres
+    toward themselves, while the weight of the past shrinks by the factor ``memory``. The table ``centres`` records
+    every step, in the features' own units.
+
+    Returns every registered buyer with an age, labelled by their present features under the final centres. Labels are
+    null until there have been ``k`` different buyers in a period, and for a class that was unknown at the start.
     """
     job = StreamJob(spark, data_dir, output_dir, "online_segments", pace)
-    tables, first_model = job.tables, ModelStore(spark, f"{job.folder}/first_model")
-    stream, centres, labels = _FeatureStream(job), job.stored("centres"), job.keyed("labels", ["user_id"])
+    learners, courses = job.tables.learners.select("user_id", "age", "gender"), job.tables.courses
+    stored_codes, centres, features = job.stored("codes"), job.stored("centres"), job.keyed("features", ["user_id"])
+    if stored_codes.version is None:
+        stored_codes.replace(online.possible_codes(learners, courses).table)
+    codes = Codes.from_table(stored_codes.read())
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        features = materialize(stream.features(batch))
-        if first_model.is_empty and (fitted := online.starting_model(features, tables.learners, tables.courses, k)):
-            first_model.save(fitted)
-        if first_model.is_empty:
-            model = SegmentModel(FeatureScaler.fit(features), centres={})
-        else:
-            history = None if centres.version is None else centres.read()
-            state = online.OnlineCentres.before(batch_id, first_model.load(), history).adapted(features, memory)
-            centres.append(state.table(spark, batch_id), batch_id)
-            model = state.model
-        labelled = model.label(features).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        labels.upsert(labelled.select("user_id", "cluster_id", "distance", "batch_id"), batch_id)
+    def tally(rows: DataFrame) -> DataFrame:
+        period = F.floor(month_number(F.col("received_at")) / months_per_step)
+        return purchases.tally(rows.withColumn("period", period), by=["user_id", "period"])
 
-    return job.run(stream.totals, write_batch, labels)
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(_TALLY_BUCKETS))
+    tallies = PartitionedTable(f"{job.folder}/tallies", tally(job.tables.arrivals), bucket)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(tally(batch))
+        tallies.append(arrived, batch_id)
+        buyers = as_lookup(learners.join(arrived.groupBy("user_id").agg(F.min("period").alias("since")), "user_id"))
+        history = tallies.read_near(buyers).join(buyers, "user_id", "left_semi")
+        changed = cumulative_buyer_totals(history, courses, "period").join(buyers, "user_id").where("period >= since")
+        snapshots = materialize(changed.select(*learners.columns, "period", *feature_columns(courses)))
+        if not centres.holds(batch_id):
+            state = None if centres.version is None else online.OnlineCentres.latest(centres.read())
+            centres.append(online.history_table(spark, online.follow(state, snapshots, codes, k, memory)), batch_id)
+        newest = F.col("period") == F.max("period").over(Window.partitionBy("user_id"))
+        features.upsert(snapshots.withColumn("is_newest", newest).where("is_newest").drop("is_newest"), batch_id)
+
+    present = job.run(job.stream(ENROLLMENTS), write_batch, features)
+    state = online.OnlineCentres.latest(centres.read())
+    model = state.model(codes) if state else SegmentModel(FeatureScaler.fit(present, codes), centres={})
+    return model.label(present).select("user_id", "cluster_id", "distance")

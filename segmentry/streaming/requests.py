@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.functions.dates import month_number
 from segmentry.operators.common.sizing import cached, materialize
 from segmentry.operators.conversions import affected_by, as_events, following_purchases
 from segmentry.operators.explorer import RECOMMENDATIONS_PAGE
 from segmentry.operators.recommending.serving import answer_requests
 from segmentry.plans.recommendations.lists import recommender_in_force
+from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.schemas import DASHBOARD_REQUESTS, ENROLLMENTS
 from segmentry.streaming.runner import CATCH_UP, Pace, StreamJob
 from segmentry.streaming.state import first_sightings
@@ -36,18 +38,19 @@ def stream_request_conversions(
 ) -> DataFrame:
     """Keep the table ``conversions`` current: the requests that a purchase by the same learner follows within a week.
 
-    Either side may arrive first and arbitrarily late, so both streams are kept in the table ``events``. Each
-    batch recomputes only the requests that it can affect, from the stretch of time around them.
+    Either side may arrive first and arbitrarily late, so both streams are kept in the table ``events``, by
+    month. Each batch recomputes only the requests that it can affect, and reads only the months around them.
     """
     job = StreamJob(spark, data_dir, output_dir, "request_conversions", pace)
-    events, conversions = job.stored("events"), job.keyed("conversions", ["request_id"])
+    arriving, conversions = as_events(_requests(job), job.stream(ENROLLMENTS)), job.keyed("conversions", ["request_id"])
+    events = PartitionedTable(f"{job.folder}/events", arriving, month_number(F.col("day")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             events.append(batch, batch_id)
-            conversions.upsert(following_purchases(*affected_by(batch, events.read())), batch_id)
+            conversions.upsert(following_purchases(*affected_by(batch, events.read_near)), batch_id)
 
-    return job.run(as_events(_requests(job), job.stream(ENROLLMENTS)), write_batch, conversions)
+    return job.run(arriving, write_batch, conversions)
 
 
 def _requests(job: StreamJob) -> DataFrame:

@@ -32,19 +32,11 @@ def running_buyer_totals(enrollments: DataFrame, courses: DataFrame) -> DataFram
     A buyer's state is a few sums, a count and first day for each category and level of the catalogue, and the set
     of their course ids. It does not grow with their rows, and a batch touches only its own buyers.
     """
-    single_tallies = purchases.with_purchase_day(enrollments.where(F.col("user_id").isNotNull())).selectExpr(
-        "user_id",
-        "course_id",
-        "1L AS enrollment_count",
-        "int(amount IS NOT NULL) AS priced_count",
-        "amount AS spend",
-        "enrolled_on AS first_enrolled_on",
-        "enrolled_on AS last_enrolled_on",
-    )
     courses, categories = _tracked(courses, "course_category")
     courses, levels = _tracked(courses, "course_level")
     return (
-        single_tallies.join(courses, "course_id", "left")
+        purchases.single_tallies(enrollments)
+        .join(courses, "course_id", "left")
         .groupBy("user_id")
         .agg(
             *(combine(contribution).alias(name) for name, combine, contribution in simple_totals()),
