@@ -27,7 +27,7 @@ _PIECES = (
     "step_id bigint, rank bigint, ids binary"
 )
 # A task remembers the chunks that it has encoded, which pays off over several pools.
-_POOLS_PER_TASK = 16
+_POOLS_PER_TASK = 6
 # Even an empty document takes up room in a pool.
 _BYTES_PER_ROW = 64
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 import string
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -16,6 +19,8 @@ from segmentry.llm.common.words import is_space, text_bytes
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 1_000_000
 _TEXTS_PER_CALL = 4096
+# Latin letters after an optional space, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]*(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][A-Za-z]*)*")
 
 
 class Encoder:
@@ -39,7 +44,7 @@ class Encoder:
         """The ids of all texts, end to end, and their bounds. A null text has none."""
         data, text_bounds = text_bytes(texts)
         if not self._cuts_at_words:
-            return self._encode_each(as_binary(data, text_bounds))
+            return _end_to_end(self._encode_texts(as_binary(data, text_bounds).to_pylist()))
         if len(self._chunks) > _REMEMBERED_CHUNKS:
             self._forget()
 
@@ -59,18 +64,41 @@ class Encoder:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unseen = chunks.filter(entries < 0)
         entries[entries < 0] = len(self._chunks) + np.arange(len(unseen))
-        ids, bounds = self._encode_each(unseen)
+        ids, bounds = _end_to_end(self._encode_chunks(unseen.to_numpy(zero_copy_only=False)))
         self._chunks = pa.concat_arrays([self._chunks, unseen])
         self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, encoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)], []
-        for start in range(0, len(strings), _TEXTS_PER_CALL):
-            some = self._tokenizer.encode_batch_fast(strings[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            encoded.extend(encoding.ids for encoding in some)
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(np.fromiter(map(len, encoded), np.int64))
+    def _encode_chunks(self, chunks: Sequence[bytes]) -> list[list[int]]:
+        """Plain words skip the tokenizer's splitting and offset tracking, which cost more than its model."""
+        tokenize, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        encoded = [
+            [token.id for token in tokenize(codecs.charmap_decode(chunk, "strict", alphabet)[0])]
+            if _PLAIN_WORD.fullmatch(chunk)
+            else None
+            for chunk in chunks
+        ]
+        others = iter(self._encode_texts([chunk for chunk, ids in zip(chunks, encoded, strict=True) if ids is None]))
+        return [next(others) if ids is None else ids for ids in encoded]
+
+    def _encode_texts(self, texts: Sequence[bytes]) -> list[list[int]]:
+        encoded = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
+            encoded += [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return encoded
+
+
+def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(np.fromiter(map(len, encoded), np.int64))
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself where it is visible, and else the next one from U+0100 on."""
+    characters = sorted(pre_tokenizers.ByteLevel.alphabet())
+    stand_ins = (character for character in characters if ord(character) > 0xFF)
+    return "".join(chr(byte) if chr(byte) in characters else next(stand_ins) for byte in range(256))
 
 
 def _cuts_at_words(tokenizer: Tokenizer) -> bool:
@@ -80,7 +108,8 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or [token.content] != token.content.split() for token in added)
+        and not any(token.lstrip or token.rstrip or token.content.isalpha() for token in added)
+        and all([token.content] == token.content.split() for token in added)
     )
 
 
