@@ -71,11 +71,15 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _evidence(rows: np.ndarray, features: np.ndarray, values: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """By how many standard errors beyond three each feature is correlated with the level."""
+    """By how many standard errors beyond three each feature goes with one side of some threshold.
+
+    All thresholds share the error of the most even one, since a rare grade's own error would let chance through.
+    """
     totals, squares = np.bincount(features, values), np.bincount(features, np.square(values, dtype=float))
-    covariance = np.bincount(features, values * (levels - levels.mean())[rows])
-    error = np.sqrt(np.maximum(squares - totals**2 / len(levels), 0) * levels.var())
-    return np.maximum(np.abs(covariance) / np.maximum(error, 1e-9) - 3, 0)
+    sides = [levels > level for level in range(max(levels.max(), 1))]
+    covariance = np.max([np.abs(np.bincount(features, values * (side - side.mean())[rows])) for side in sides], axis=0)
+    error = np.sqrt(np.maximum(squares - totals**2 / len(levels), 0) * max(side.var() for side in sides))
+    return np.maximum(covariance / np.maximum(error, 1e-9) - 3, 0)
 
 
 def _minimize(function: Callable, point: np.ndarray, steps: int = 300, memory: int = 10) -> np.ndarray:
