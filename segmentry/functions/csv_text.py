@@ -7,6 +7,8 @@ All quantifiers are possessive, which keeps matching linear in the length of the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
+def join_fields(values: Iterable[Column]) -> Column:
+    """The values as one line, quoted where they need it. Nulls are empty fields."""
+
+    def as_field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat_ws(",", *(as_field(value.cast("string")) for value in values))
+
+
 def cast_if_matches(text: Column, pattern: str, data_type: str) -> Column:
     """The text as ``data_type`` if all of it matches ``pattern``, else null."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))

@@ -32,7 +32,7 @@ NAMING_RULES = (
     NamingRule("Casual / Low-Engagement Learners", "total_courses", lowest=True),
 )
 FALLBACK_NAME = "Balanced Learners (Segment {})"
-SPECIALISTS = NAMING_RULES[2].segment_name
+PREMIUM, EXPLORERS, SPECIALISTS = (rule.segment_name for rule in NAMING_RULES[:3])
 
 
 def _same_mean(left: float, right: float) -> bool:
@@ -97,3 +97,9 @@ def profile_summary(profiles: DataFrame) -> DataFrame:
     # Going through millionths removes the noise of summation order, so a mean exactly halfway always goes to even.
     means = ((F.rint(F.rint(F.col(name) * 1e6) / 1e4) / 100).alias(name) for name in NUMERIC_FEATURES)
     return profiles.select("segment_name", *means, "learner_count")
+
+
+def segment_overview(segments: DataFrame) -> DataFrame:
+    """Each segment's size and mean spend per purchase, from a published segment table."""
+    figures = F.count("*").alias("learner_count"), F.avg("avg_spend").alias("avg_spend")
+    return segments.groupBy("segment_name").agg(*figures)

@@ -37,12 +37,11 @@ def page_requests(requests: DataFrame, page_name: str) -> DataFrame:
     return requests.where(F.col("page_name") == page_name).drop("page_name").distinct()
 
 
-def profile_cards(segments: DataFrame, features: DataFrame, learners: DataFrame) -> DataFrame:
+def profile_cards(segments: DataFrame, learners: DataFrame) -> DataFrame:
     """The card of every user in ``segments``. A closed account keeps its segment and has no other details."""
     contact = learners.select("user_id", "email", F.lit(True).alias("is_registered"))
     return (
-        segments.join(features, "user_id", "left")
-        .join(contact, "user_id", "left")
+        segments.join(contact, "user_id", "left")
         .withColumn("email", F.when(F.col("is_registered"), F.col("email")).otherwise(UNKNOWN_EMAIL))
         .select(
             *("user_id", "user_name", "age", "gender", "email", "cluster_id", "segment_name"),

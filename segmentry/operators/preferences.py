@@ -12,7 +12,8 @@ BUYER = ("buyer_hash", "user_id")
 def gather_buyers(tallies: DataFrame, courses: DataFrame, how: str = "left") -> DataFrame:
     """Bring each buyer's tallies together with their courses. Windows and groupings by ``BUYER`` need no shuffle.
 
-    A buyer has about one tally per course, so there is nothing left to combine before this shuffle.
+    A buyer has about one tally per course, so there is nothing left to combine before this shuffle. Spark drops
+    it where the tallies are partitioned by buyer already.
     """
     gathered = tallies.repartition("user_id").withColumn("buyer_hash", F.xxhash64("user_id"))
     return gathered.join(courses, "course_id", how)

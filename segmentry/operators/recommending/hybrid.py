@@ -10,7 +10,8 @@ cluster's most extreme courses. So the work is done in three steps.
 3. Each learner removes their own courses from their cohort's shortlist and keeps the first n.
 
 A learner's work is proportional to n plus the number of courses they own. The tables keyed by cluster or cohort
-are broadcast after a check of their size, so these steps do not shuffle the learners.
+are broadcast after a check of their size, so these steps do not shuffle the learners. Beyond that size, large
+clusters and cohorts are salted.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.literals import constant_array
-from segmentry.operators.common.joins import lookup_join
-from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize, spread
+from segmentry.operators.common.joins import Lookup, lookup_join
+from segmentry.operators.common.sizing import collect_bounded, materialize, spread
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
 from segmentry.operators.recommending.tastes import with_tastes
 
 # Shared lists come in lengths 16, 64, 256, ... so that a learner never carries far more than they need.
 _LENGTH_BASE = 4
 _SHORTEST_TIER, _LONGEST_TIER = 2, 15
+# Each scale is joined with a whole catalogue.
+_SCALES_PER_TASK = 500
 
 
 def _tier(needed: Column) -> Column:
@@ -41,24 +44,17 @@ def _head(items: Column | str, tier: Column | str) -> Column:
     return F.slice(items, F.lit(1), F.pow(F.lit(_LENGTH_BASE), tier).cast("int"))
 
 
-class HybridRecommender:
+class Recommender:
     """Ranks unseen courses by popularity within the learner's cluster, rating and category match.
 
-    ``clusters`` holds ``user_id`` and ``cluster_id`` of the learners who count as each other's peers.
-    ``newcomers``, in the same form, can be served but add nothing to popularity. Building the recommender reads
-    the purchase log once; all lists are then made from its checkpointed result.
+    ``learners`` have a ``cluster_id`` and the columns of :func:`with_tastes`. ``shelves`` is the catalogue once per
+    cluster, with each course's ``peer_popularity`` there. The two are all that lists need, so they can be stored.
     """
 
-    def __init__(
-        self, courses: DataFrame, enrollments: DataFrame, clusters: DataFrame, newcomers: DataFrame | None = None
-    ) -> None:
-        people = clusters.withColumn("is_peer", F.lit(True))
-        if newcomers is not None:
-            people = people.unionByName(newcomers.withColumn("is_peer", F.lit(False)))
-        self._courses = courses
-        self.learners = materialize(with_tastes(people, enrollments, courses))
-        self._shelves = as_lookup(self._stock_shelves())
-        self._extremes = as_lookup(self._rank_extremes())
+    def __init__(self, learners: DataFrame, shelves: DataFrame) -> None:
+        self.learners = learners
+        self.shelves = Lookup.of(shelves)
+        self._extremes = Lookup.of(self._rank_extremes())
 
     def with_bounds(self, learners: DataFrame) -> DataFrame:
         """Add the least and greatest popularity and rating among each learner's candidates."""
@@ -69,34 +65,30 @@ class HybridRecommender:
             position = F.array_position(course_ids, F.get(F.array_except(course_ids, owned), 0))
             return F.get(ranking, position.cast("int") - 1)["value"]
 
-        ranked = learners.withColumn("tier", _tier(F.size(owned) + 1)).join(
-            self._extremes, ["cluster_id", "tier"], "left"
-        )
+        tiered = learners.withColumn("tier", _tier(F.size(owned) + 1))
+        ranked = self._extremes.joined_to(tiered, ["cluster_id", "tier"], "left")
         return ranked.withColumns({bound: first_unowned(F.col(bound)) for bound in BOUNDS}).drop("tier")
 
-    def with_candidate_counts(self, learners: DataFrame) -> DataFrame:
-        """Add how many courses each learner does not own, in all and in their preferred category."""
-        category_sizes = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
-        counts = {
-            "candidate_count": self._courses.agg(F.count("*")).scalar() - F.size("holdings"),
-            "matching_count": F.zeroifnull(F.col("count") - F.col("preferred_owned")),
-        }
-        return learners.join(as_lookup(category_sizes), "preferred_category", "left").withColumns(counts).drop("count")
-
     def recommend(
-        self, top_n: int | Column = DEFAULT_TOP_N, blend: Blend = HYBRID, learners: DataFrame | None = None
+        self,
+        top_n: int | Column = DEFAULT_TOP_N,
+        blend: Blend = HYBRID,
+        learners: DataFrame | None = None,
+        among: Column | None = None,
     ) -> DataFrame:
         """One row per learner and ``list_rank``, with the course, its three signals and its score.
 
         ``learners`` narrows the job to some rows of :attr:`learners`; ``top_n`` may be one of their columns.
+        ``among`` lists only the courses that meet a condition, with the scores that they have among all.
         """
         audience = self._with_cohort(self.learners if learners is None else learners, top_n)
-        picked = lookup_join(audience, self._shortlists(_cohorts_of(audience), blend), ["cohort"]).select(
+        picked = lookup_join(audience, self._shortlists(_cohorts_of(audience), blend, among), ["cohort"]).select(
             "*", F.posexplode(_picks("shortlist")).alias("position", "course_id")
         )
-        listed = picked.withColumn("list_rank", F.col("position") + 1).join(self._shelves, ["cluster_id", "course_id"])
-        scored = with_score(listed, blend, F.col("preferred_category"))
-        return scored.drop("cohort", "shortlist", "position", "holdings")
+        ranked = picked.withColumn("list_rank", F.col("position") + 1)
+        ranked = ranked.drop("cohort", "shortlist", "position", "holdings")
+        listed = self.shelves.joined_to(ranked, ["cluster_id", "course_id"])
+        return with_score(listed, blend, F.col("preferred_category"))
 
     def lists_by_blend(self, blends: Mapping[str, Blend], top_n: int = DEFAULT_TOP_N) -> DataFrame:
         """One row per learner, with an array column of recommended course ids for each named blend."""
@@ -107,18 +99,6 @@ class HybridRecommender:
             audience = shortlisted.withColumn(name, _picks("shortlist")).drop("shortlist")
         return audience.select("user_id", "cluster_id", "preferred_category", *blends)
 
-    def _stock_shelves(self) -> DataFrame:
-        """The catalogue once per cluster, with each course's popularity there."""
-        cluster_ids = [row[0] for row in collect_bounded(self.learners.select("cluster_id").distinct(), "clusters")]
-        sold = (
-            self.learners.where("is_peer")
-            .select("cluster_id", F.inline("holdings"))
-            .groupBy("cluster_id", "course_id")
-            .agg(F.sum("enrollment_count").alias("peer_popularity"))
-        )
-        offered = self._courses.withColumn("cluster_id", F.explode(constant_array(cluster_ids, "bigint")))
-        return offered.join(sold, ["cluster_id", "course_id"], "left").fillna({"peer_popularity": 0})
-
     def _rank_extremes(self) -> DataFrame:
         """Per cluster and tier, the courses that can set each bound, most extreme first."""
 
@@ -126,7 +106,7 @@ class HybridRecommender:
             entry = F.struct(F.col(column).alias("value"), "course_id")
             return F.sort_array(F.collect_list(F.when(F.col(column).isNotNull(), entry)))
 
-        rankings = self._shelves.groupBy("cluster_id").agg(
+        rankings = self.shelves.rows.groupBy("cluster_id").agg(
             ascending("peer_popularity").alias("by_popularity"), ascending("course_rating").alias("by_rating")
         )
         tiers = F.sequence(F.lit(_SHORTEST_TIER), _tier(F.size("by_popularity") + 1))
@@ -148,7 +128,7 @@ class HybridRecommender:
         )
         return self.with_bounds(wanting).withColumn("cohort", cohort)
 
-    def _shortlists(self, cohorts: DataFrame, blend: Blend) -> DataFrame:
+    def _shortlists(self, cohorts: DataFrame, blend: Blend, among: Column | None = None) -> DataFrame:
         """Each cohort's best course ids in order, enough to leave n after any of its learners' own are removed.
 
         Cohorts that differ only in their preferred category share the ranking work. Per scale there is one
@@ -157,8 +137,8 @@ class HybridRecommender:
         """
         scales = spread(cohorts, "scale").groupBy("scale").agg(F.max("tier").alias("deepest_tier"))
         candidates = (
-            scales.select("*", "scale.*")
-            .join(self._shelves, "cluster_id")
+            self.shelves.joined_to(scales.select("*", "scale.*"), ["cluster_id"], rows_per_task=_SCALES_PER_TASK)
+            .where(F.lit(True) if among is None else among)
             .withColumn("favoured", _none_and(F.col("course_category")))
         )
         rankings = (
@@ -175,6 +155,45 @@ class HybridRecommender:
         )
 
 
+class HybridRecommender(Recommender):
+    """The recommender that is built from the purchase log, which it reads once.
+
+    ``clusters`` holds ``user_id`` and ``cluster_id`` of the learners who count as each other's peers.
+    ``newcomers``, in the same form, can be served but add nothing to popularity.
+    """
+
+    def __init__(
+        self, courses: DataFrame, enrollments: DataFrame, clusters: DataFrame, newcomers: DataFrame | None = None
+    ) -> None:
+        people = clusters.withColumn("is_peer", F.lit(True))
+        if newcomers is not None:
+            people = people.unionByName(newcomers.withColumn("is_peer", F.lit(False)))
+        learners = materialize(with_tastes(people, enrollments, courses))
+        super().__init__(learners, _stock_shelves(learners, courses))
+        self._courses = courses
+
+    def with_candidate_counts(self, learners: DataFrame) -> DataFrame:
+        """Add how many courses each learner does not own, in all and in their preferred category."""
+        category_sizes = self._courses.groupBy(F.col("course_category").alias("preferred_category")).count()
+        counts = {
+            "candidate_count": self._courses.agg(F.count("*")).scalar() - F.size("holdings"),
+            "matching_count": F.zeroifnull(F.col("count") - F.col("preferred_owned")),
+        }
+        return lookup_join(learners, category_sizes, ["preferred_category"], "left").withColumns(counts).drop("count")
+
+
+def _stock_shelves(learners: DataFrame, courses: DataFrame) -> DataFrame:
+    cluster_ids = [row[0] for row in collect_bounded(learners.select("cluster_id").distinct(), "clusters")]
+    sold = (
+        learners.where("is_peer")
+        .select("cluster_id", F.inline("holdings"))
+        .groupBy("cluster_id", "course_id")
+        .agg(F.sum("enrollment_count").alias("peer_popularity"))
+    )
+    offered = courses.withColumn("cluster_id", F.explode(constant_array(cluster_ids, "bigint")))
+    return offered.join(sold, ["cluster_id", "course_id"], "left").fillna({"peer_popularity": 0})
+
+
 def _cohorts_of(audience: DataFrame) -> DataFrame:
     return materialize(audience.select("cohort").distinct()).select("cohort", "cohort.*")
 

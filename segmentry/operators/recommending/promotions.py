@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.numbers import ratio
 from segmentry.operators import purchases
-from segmentry.operators.common.sizing import as_lookup, materialize
+from segmentry.operators.common.ordering import sort_evenly, with_position
+from segmentry.operators.common.sizing import as_lookup, materialize, materialize_counted
 from segmentry.operators.preferences import standing
 
 # Baskets up to this length are expanded where they lie; longer ones are first dealt out over the cluster.
 _SHORT_BASKET = 64
+_FIRST_PAGE, _LONGEST_PAGE = 64, 32_768
 
 
 def category_affinity(enrollments: DataFrame, courses: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -146,19 +150,39 @@ def course_bundles(
     )
 
 
-def _count_cross_category_pairs(baskets: DataFrame) -> DataFrame:
-    """Count each course with those after it in its basket. The stripes of a long basket go to many tasks."""
+def first_open_bundles(learners: DataFrame, bundles: DataFrame) -> DataFrame:
+    """For learners with ``holdings``: the most shared of the bundles of which they own neither course, if any.
 
-    def stripes(rows: DataFrame) -> DataFrame:
-        later = F.slice("basket", F.col("position") + 2, F.size("basket"))
-        positions = rows.select("*", F.posexplode("basket").alias("position", "a"))
-        return positions.select("cluster_id", "user_id", "a", later.alias("later"))
+    Bundles are tried in pages of growing length, and a learner leaves with the first page that serves them. So their
+    work follows the rank of their own bundle, not the number of bundles.
+    """
+    best_first = [F.desc("shared_buyers"), F.col("course_a"), F.col("course_b")]
+    ranked, bundle_count = materialize_counted(with_position(sort_evenly(bundles, best_first), "place"))
+    entries = F.sort_array(F.collect_list(F.struct("place", F.array("course_a", "course_b").alias("pair"))))
+    first_open = F.get(F.filter("page", lambda pair: ~F.arrays_overlap(pair, "owned")), 0)
+
+    waiting, served = learners.select("user_id", F.col("holdings.course_id").alias("owned")), []
+    tried, length, unserved = 0, _FIRST_PAGE, True
+    while not served or (unserved and tried < bundle_count):
+        page = ranked.where(F.col("place").between(tried + 1, tried + length)).agg(entries["pair"]).scalar()
+        offered = waiting.withColumn("page", page).select(*waiting.columns, first_open.alias("course_ids"))
+        offered, unserved = materialize_counted(offered, F.isnull("course_ids").cast("int"))
+        served.append(offered.where("course_ids IS NOT NULL").select("user_id", "course_ids"))
+        waiting = offered.where("course_ids IS NULL").drop("course_ids")
+        tried, length = tried + length, min(8 * length, _LONGEST_PAGE)
+    return reduce(DataFrame.union, served)
 
+
+def _count_cross_category_pairs(baskets: DataFrame) -> DataFrame:
+    """Count each course with those after it in its basket. A long basket goes to one task per stripe of courses."""
+    stripes = baskets.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(_SHORT_BASKET))))
     is_short = F.size("basket") <= _SHORT_BASKET
+    later = F.slice("basket", F.col("first") + F.col("position") + 1, F.size("basket"))
     return (
-        stripes(baskets.where(is_short))
-        .unionByName(stripes(baskets.where(~is_short)).repartition("user_id", "a"))
-        .select("cluster_id", "a", F.explode("later").alias("b"))
+        stripes.where(is_short)
+        .unionByName(stripes.where(~is_short).repartition("user_id", "first"))
+        .select("*", F.posexplode(F.slice("basket", F.col("first"), _SHORT_BASKET)).alias("position", "a"))
+        .select("cluster_id", "a", F.explode(later).alias("b"))
         .where(F.col("a.course_category") != F.col("b.course_category"))
         .groupBy("cluster_id", F.col("a.course_id").alias("course_a"), F.col("b.course_id").alias("course_b"))
         .agg(F.count("*").alias("shared_buyers"))

@@ -2,16 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.csv_text import join_fields
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import materialize
-from segmentry.operators.recommending.hybrid import HybridRecommender
+from segmentry.operators.recommending.hybrid import Recommender
 from segmentry.operators.recommending.scoring import DEFAULT_TOP_N, LIST_COLUMNS
 
+# The headers under which a download shows the entries of a list, after the learner's id.
+_DOWNLOAD_HEADERS = {
+    "course_id": "CourseID",
+    "course_category": "CourseCategory",
+    "course_type": "CourseType",
+    "course_level": "CourseLevel",
+    "course_rating": "CourseRating",
+    "peer_popularity": "PeerPopularity",
+    "score": "RecommendationScore",
+}
 
-def answer_requests(recommender: HybridRecommender, requests: DataFrame) -> DataFrame:
+
+def entries_in_order() -> Column:
+    """Aggregate: the rows of one list as the array ``entries``, best first."""
+    entry = F.struct(*(name for name in LIST_COLUMNS if name != "user_id"))
+    return F.sort_array(F.collect_list(entry)).alias("entries")
+
+
+def page_columns() -> list[Column]:
+    """On ``user_id`` and ``entries``: the courses, their number, mean rating and top score, and the download.
+
+    The figures skip unrated courses. An empty list has no download.
+    """
+    ratings, has_entries = F.array_compact("entries.course_rating"), F.size("entries") > 0
+    header = F.lit(",".join(["UserID", *_DOWNLOAD_HEADERS.values()]))
+    lines = F.transform("entries", lambda row: join_fields([F.col("user_id"), *map(row.getField, _DOWNLOAD_HEADERS)]))
+    return [
+        F.col("entries.course_id").alias("course_ids"),
+        F.size("entries").cast("bigint").alias("recommendation_count"),
+        F.try_divide(F.aggregate(ratings, F.lit(0.0), lambda total, x: total + x), F.size(ratings)).alias("avg_rating"),
+        F.array_max("entries.score").alias("top_score"),
+        F.when(has_entries, F.format_string("recommendations_%s.csv", "user_id")).alias("download_name"),
+        F.when(has_entries, F.concat_ws("\r\n", header, lines, F.lit(""))).alias("download_csv"),
+    ]
+
+
+def answer_requests(recommender: Recommender, requests: DataFrame) -> DataFrame:
     """One row per request, with its ``outcome`` and its list as the array ``entries``.
 
     The outcome is 'unknown_user' for a user without a cluster, 'empty' for an empty list and else 'served'.
@@ -21,12 +57,7 @@ def answer_requests(recommender: HybridRecommender, requests: DataFrame) -> Data
     )
     longest = asked.groupBy("user_id").agg(F.max("top_n").alias("longest"))
     audience = materialize(recommender.learners.join(longest, "user_id"))
-    entry = F.struct(*(name for name in LIST_COLUMNS if name != "user_id"))
-    lists = (
-        recommender.recommend(F.col("longest"), learners=audience)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
+    lists = recommender.recommend(F.col("longest"), learners=audience).groupBy("user_id").agg(entries_in_order())
     known = audience.select("user_id", "cluster_id").join(lists, "user_id", "left")
     answered = lookup_join(asked, known, ["user_id"], "left").withColumn(
         "entries", F.slice(F.coalesce("entries", F.array()), F.lit(1), F.col("top_n"))

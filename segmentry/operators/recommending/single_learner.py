@@ -6,14 +6,14 @@ also useful alone, to explain where a list came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.operators import purchases
 from segmentry.operators.common.ordering import first_rows
-from segmentry.operators.common.sizing import materialize
 from segmentry.operators.explorer import rows_of
 from segmentry.operators.recommending.scoring import (
+    BOUNDS,
     DEFAULT_TOP_N,
     HYBRID,
     LIST_COLUMNS,
@@ -56,14 +56,22 @@ def recommend(
     blend: Blend = HYBRID,
 ) -> DataFrame:
     """The learner's best unseen courses. The list is empty if they have no cluster or own everything."""
-    unseen = candidate_courses(courses, enrollments, user_id).withColumn("user_id", F.lit(user_id))
-    candidates = materialize(with_peer_popularity(unseen, enrollments, clusters, user_id))
-    bounds = candidates.groupBy("user_id").agg(
-        F.min("peer_popularity").alias("min_popularity"),
-        F.max("peer_popularity").alias("max_popularity"),
-        F.min("course_rating").alias("min_rating"),
-        F.max("course_rating").alias("max_rating"),
-    )
-    learner = with_tastes(rows_of(clusters, user_id), rows_of(enrollments, user_id), courses).join(bounds, "user_id")
-    scored = with_score(candidates.join(learner, "user_id"), blend, F.col("preferred_category"))
+    candidates = with_peer_popularity(candidate_courses(courses, enrollments, user_id), enrollments, clusters, user_id)
+    learner = with_tastes(rows_of(clusters, user_id), rows_of(enrollments, user_id), courses)
+    return _best_of(candidates.withColumn("user_id", F.lit(user_id)).join(learner, "user_id"), top_n, blend)
+
+
+def recommend_from_shelves(
+    learners: DataFrame, shelves: DataFrame, user_id: str, top_n: int = DEFAULT_TOP_N, blend: Blend = HYBRID
+) -> DataFrame:
+    """The same list without the purchase log, from the two tables of a recommender."""
+    # An id has one row.
+    offered = shelves.join(F.broadcast(rows_of(learners, user_id)), "cluster_id")
+    return _best_of(offered.where("NOT array_contains(holdings.course_id, course_id)"), top_n, blend)
+
+
+def _best_of(candidates: DataFrame, top_n: int, blend: Blend) -> DataFrame:
+    extremes = (pick(column) for column in ("peer_popularity", "course_rating") for pick in (F.min, F.max))
+    bounds = {name: extreme.over(Window.partitionBy("user_id")) for name, extreme in zip(BOUNDS, extremes, strict=True)}
+    scored = with_score(candidates.withColumns(bounds), blend, F.col("preferred_category"))
     return first_rows(scored, [list_order()], max(top_n, 0), "list_rank").select(*LIST_COLUMNS)

@@ -17,7 +17,7 @@ def with_tastes(people: DataFrame, enrollments: DataFrame, courses: DataFrame) -
     """
     owned = F.count("*").over(same_value("course_category"))
     tastes = (
-        gather_buyers(purchases.ownership(enrollments), courses, "inner")
+        gather_buyers(purchases.tally_by_buyer(enrollments), courses, "inner")
         .withColumns({"standing": standing_of("course_category"), "owned": owned})
         .groupBy(*BUYER)
         .agg(

@@ -43,7 +43,7 @@ def platform_totals(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(enrollments: DataFrame) -> DataFrame:
+def monthly_sales(enrollments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Purchases and revenue per month of purchase, and the part of each that arrived in a later month.
 
     Undated rows form a null month. ``enrollments`` may be a stream.
@@ -51,7 +51,7 @@ def monthly_sales(enrollments: DataFrame) -> DataFrame:
     is_late = month_start(F.col("received_at")) > month_start(F.col("enrolled_on"))
     return (
         purchases.with_purchase_day(enrollments)
-        .groupBy(month_start(F.col("enrolled_on")).alias("year_month"))
+        .groupBy(month_start(F.col("enrolled_on")).alias("year_month"), *by)
         .agg(
             F.count("*").alias("enrollment_count"),
             total_money("amount").alias("revenue"),
@@ -64,14 +64,17 @@ def monthly_sales(enrollments: DataFrame) -> DataFrame:
 
 def category_demand(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Purchases per category that sold anything, numbered from the smallest."""
+    return demand_of_sales(enrollments.groupBy("course_id").agg(F.count("*").alias("enrollment_count")), courses)
+
+
+def demand_of_sales(sales: DataFrame, courses: DataFrame) -> DataFrame:
+    """:func:`category_demand` from rows that already hold an ``enrollment_count`` for a course."""
     # The window sees one row per category.
     smallest_first = Window.orderBy("enrollment_count", "course_category")
     return (
-        enrollments.groupBy("course_id")
-        .count()
-        .join(courses.where(F.col("course_category").isNotNull()), "course_id")
+        sales.join(courses.where(F.col("course_category").isNotNull()), "course_id")
         .groupBy("course_category")
-        .agg(F.sum("count").alias("enrollment_count"))
+        .agg(F.sum("enrollment_count").alias("enrollment_count"))
         .withColumn("sort_position", F.row_number().over(smallest_first))
     )
 

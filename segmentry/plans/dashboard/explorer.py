@@ -1,4 +1,8 @@
-"""The explorer page: find learners, then show their profile card and purchase history."""
+"""The explorer page: find learners, then show their profile card and purchase history.
+
+Searches and cards are served from a published segment table where there is one, without reading the purchase log;
+see :func:`stored_segments`. Otherwise the features are first built for the labels in force.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.operators import explorer, search
 from segmentry.operators.clustering.naming import segment_table, with_segment_name
 from segmentry.operators.common.joins import lookup_join
-from segmentry.plans.population import Population
+from segmentry.plans.population import Population, stored_segments
 from segmentry.sources.tables import Tables
 
 
@@ -18,25 +22,35 @@ def learner_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(tables.clusters, "user_id").select("search_id", "user_id", "user_name", "email", "cluster_id")
 
 
-def find_learners(spark: SparkSession, data_dir: str, search_by: str, text: str, literal: bool = False) -> DataFrame:
+def find_learners(
+    spark: SparkSession,
+    data_dir: str,
+    search_by: str,
+    text: str,
+    literal: bool = False,
+    segments_dir: str | None = None,
+) -> DataFrame:
     """One search by 'UserID', 'Name' or 'Email', returning the matching rows of the segment table with their email."""
-    tables = Tables(spark, data_dir)
-    found = tables.learners.where(search.matches(spark, search_by, text, literal=literal)).select("user_id", "email")
-    population = Population(tables)
-    return segment_table(population.members, population.profiles).join(found, "user_id")
+    tables, is_match = Tables(spark, data_dir), search.matches(search_by, text, literal=literal)
+    segments = stored_segments(tables, segments_dir)
+    if segments is None:
+        population = Population(tables)
+        segments = segment_table(population.members, population.profiles)
+    return segments.join(tables.learners.select("user_id", "email"), "user_id", "left").where(is_match)
 
 
-def learner_profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_profile_cards(spark: SparkSession, data_dir: str, segments_dir: str | None = None) -> DataFrame:
     """The profile card, with segment and behaviour figures, for every logged request about a clustered learner."""
     tables = Tables(spark, data_dir)
     requests = explorer.page_requests(tables.requests, explorer.EXPLORER_PAGE)
-    cards = _cards(tables)
-    return lookup_join(requests, cards, ["user_id"]).select("request_id", *cards.columns)
+    cards = _cards(tables, segments_dir)
+    wanted = cards.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    return lookup_join(requests, wanted, ["user_id"]).select("request_id", *cards.columns)
 
 
-def learner_profile(spark: SparkSession, data_dir: str, user_id: str) -> DataFrame:
+def learner_profile(spark: SparkSession, data_dir: str, user_id: str, segments_dir: str | None = None) -> DataFrame:
     """One learner's profile card; no row for a learner without a cluster."""
-    return explorer.rows_of(_cards(Tables(spark, data_dir)), user_id)
+    return explorer.rows_of(_cards(Tables(spark, data_dir), segments_dir), user_id)
 
 
 def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +66,10 @@ def learner_history(spark: SparkSession, data_dir: str, user_id: str) -> DataFra
     return explorer.purchase_history(explorer.rows_of(tables.enrollments, user_id), tables.courses).orderBy("row_no")
 
 
-def _cards(tables: Tables) -> DataFrame:
+def _cards(tables: Tables, segments_dir: str | None) -> DataFrame:
+    if (stored := stored_segments(tables, segments_dir)) is not None:
+        return explorer.profile_cards(stored, tables.learners)
     population = Population(tables)
     segments = with_segment_name(tables.clusters, population.profiles)
-    return explorer.profile_cards(segments, population.members.drop("cluster_id"), tables.learners)
+    described = segments.join(population.members.drop("cluster_id"), "user_id", "left")
+    return explorer.profile_cards(described, tables.learners)

@@ -1,4 +1,7 @@
-"""The dashboard's front page and analytics page."""
+"""The dashboard's front page and analytics page.
+
+Their segment panels come from a published segment table where there is one; see :func:`stored_segments`.
+"""
 
 from __future__ import annotations
 
@@ -6,59 +9,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import revenue
+from segmentry.operators.clustering.naming import segment_overview
+from segmentry.operators.common.sizing import materialize
 from segmentry.operators.profiling import metric_rows, union_all
 from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.dashboard import catalogue, sales
-from segmentry.plans.population import segment_profiles
+from segmentry.plans.population import segment_profiles, stored_segments
 from segmentry.sources.files import write_parquet
 from segmentry.sources.folders import job_folder
 from segmentry.sources.tables import Tables
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments_dir: str | None = None
+) -> DataFrame:
     """The front page's headline figures in one row.
 
     Its two other panels are written to ``segment_sizes.parquet`` and ``recent_enrollments.parquet``.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "overview")
-    profiles, _ = side_by_side(
-        spark,
-        lambda: segment_profiles(tables),
-        lambda: write_parquet(sales.recent_enrollments(spark, data_dir), folder, "recent_enrollments.parquet"),
-    )
-    write_parquet(profiles.select("segment_name", "learner_count"), folder, "segment_sizes.parquet")
 
     def size_of(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
-    return revenue.platform_totals(tables.enrollments).select(
+    def write_segment_sizes() -> int:
+        sizes = _segment_figures(tables, segments_dir).select("segment_name", "learner_count")
+        return write_parquet(sizes, folder, "segment_sizes.parquet").count()
+
+    headline = revenue.platform_totals(tables.enrollments).select(
         "total_revenue",
         "avg_amount",
         "active_learners",
         size_of(tables.learners).alias("registered_learners"),
         size_of(tables.courses).alias("course_count"),
         "enrollment_count",
-        size_of(profiles).alias("segment_count"),
     )
+    segment_count, headline, _ = side_by_side(
+        spark,
+        write_segment_sizes,
+        lambda: materialize(headline),
+        lambda: write_parquet(revenue.recent_purchases(tables.enrollments), folder, "recent_enrollments.parquet"),
+    )
+    return headline.withColumn("segment_count", F.lit(segment_count).cast("bigint"))
 
 
-def dashboard_analytics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_analytics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, segments_dir: str | None = None
+) -> DataFrame:
     """The analytics page as one row per panel and item: segments, catalogue make-up and the revenue trend.
 
     The ratings panel is written to ``rating_histogram.parquet``.
     """
     folder = job_folder(spark, output_dir, "analytics")
-    profiles, _ = side_by_side(
+
+    def other_panels() -> DataFrame:
+        categories, levels = catalogue.courses_by_category(spark, data_dir), catalogue.courses_by_level(spark, data_dir)
+        panels = [
+            metric_rows(categories, "category_courses", "course_category", "course_count"),
+            metric_rows(levels, "level_courses", "course_level", "course_count"),
+            metric_rows(sales.monthly_revenue(spark, data_dir), "monthly_revenue", "year_month", "revenue"),
+        ]
+        return materialize(union_all(panels))
+
+    segments, others, _ = side_by_side(
         spark,
-        lambda: segment_profiles(Tables(spark, data_dir)),
+        lambda: _segment_figures(Tables(spark, data_dir), segments_dir),
+        other_panels,
         lambda: write_parquet(catalogue.rating_histogram_by_type(spark, data_dir), folder, "rating_histogram.parquet"),
     )
-    categories, levels = catalogue.courses_by_category(spark, data_dir), catalogue.courses_by_level(spark, data_dir)
     panels = [
-        metric_rows(profiles, "segment_learners", "segment_name", "learner_count"),
-        metric_rows(profiles, "segment_avg_spend", "segment_name", "avg_spend"),
-        metric_rows(categories, "category_courses", "course_category", "course_count"),
-        metric_rows(levels, "level_courses", "course_level", "course_count"),
-        metric_rows(sales.monthly_revenue(spark, data_dir), "monthly_revenue", "year_month", "revenue"),
+        metric_rows(segments, "segment_learners", "segment_name", "learner_count"),
+        metric_rows(segments, "segment_avg_spend", "segment_name", "avg_spend"),
+        others,
     ]
     return union_all(panels).withColumnRenamed("topic", "panel")
+
+
+def _segment_figures(tables: Tables, segments_dir: str | None) -> DataFrame:
+    stored = stored_segments(tables, segments_dir)
+    return segment_profiles(tables) if stored is None else segment_overview(stored)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.numbers import mean_money, total_money
-from segmentry.operators import profiling
+from segmentry.operators import profiling, revenue
 from segmentry.operators.clustering.naming import profile_summary
+from segmentry.operators.common.sizing import materialize
 from segmentry.operators.features import NUMERIC_FEATURES
 from segmentry.operators.profiling import metric_rows
 from segmentry.plans.concurrency import side_by_side
-from segmentry.plans.dashboard import sales
 from segmentry.plans.exploration import learners
 from segmentry.plans.population import Population
 from segmentry.plans.segments.maps import segment_map
@@ -22,7 +22,6 @@ from segmentry.sources.files import write_csv, write_parquet
 from segmentry.sources.folders import job_folder
 from segmentry.sources.tables import Tables
 
-_TABLE_CHARTS = (learners.age_histogram, learners.gender_share, sales.category_demand, sales.monthly_revenue)
 _AGE_ITEMS = {
     "count": "value_count",
     "mean": "mean_value",
@@ -45,26 +44,44 @@ def exploratory_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     def write_chart(chart: Callable[[SparkSession, str], DataFrame]) -> None:
         write_parquet(chart(spark, data_dir), folder, f"{chart.__name__}.parquet")
 
-    ages, *_ = side_by_side(
+    money = {("revenue", "total"): total_money("amount"), ("revenue", "mean"): mean_money("amount")}
+    figures = [
+        _table_figures("learners", tables.learners, _null_counts("learners", tables.learners)),
+        _table_figures("courses", tables.courses, {}),
+        _table_figures("enrollments", tables.enrollments, _null_counts("enrollments", tables.enrollments) | money),
+        metric_rows(profiling.value_counts(tables.learners, "gender", "count"), "gender", "gender", "count"),
+    ]
+    _, figures, ages, *_ = side_by_side(
         spark,
-        partial(learners.age_summary, spark, data_dir),
         partial(_write_feature_charts, tables, folder),
-        *(partial(write_chart, chart) for chart in _TABLE_CHARTS),
+        partial(materialize, profiling.union_all(figures)),
+        lambda: materialize(_row_as_metrics(learners.age_summary(spark, data_dir), "age", _AGE_ITEMS)),
+        partial(_write_sales_charts, tables, folder),
+        partial(write_chart, learners.age_histogram),
+        partial(write_chart, learners.gender_share),
     )
+    return figures.union(ages)
 
-    shapes = profiling.table_shapes(tables.inputs)
-    nulls = profiling.null_counts({"learners": tables.learners, "enrollments": tables.enrollments})
-    revenue = tables.enrollments.agg(total_money("amount").alias("total"), mean_money("amount").alias("mean"))
-    return profiling.union_all(
-        [
-            metric_rows(shapes, "rows", "table_name", "row_count"),
-            metric_rows(shapes, "columns", "table_name", "column_count"),
-            metric_rows(nulls, "nulls", F.concat_ws(".", "table_name", "column_name"), "null_count"),
-            _row_as_metrics(ages, "age", _AGE_ITEMS),
-            metric_rows(profiling.value_counts(tables.learners, "gender", "count"), "gender", "gender", "count"),
-            _row_as_metrics(revenue, "revenue", {"total": "total", "mean": "mean"}),
-        ]
+
+def _null_counts(name: str, rows: DataFrame) -> dict[tuple[str, str], Column]:
+    return {("nulls", f"{name}.{column}"): F.count_if(F.isnull(column)) for column in rows.columns}
+
+
+def _table_figures(name: str, rows: DataFrame, more: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """A table's shape and further aggregates by topic and item, from a single pass."""
+    figures = {("rows", name): F.count("*"), ("columns", name): F.lit(len(rows.columns)), **more}
+    entries = (F.struct(F.lit(topic), F.lit(item), value.cast("double")) for (topic, item), value in figures.items())
+    return rows.agg(F.array(*entries).alias("all")).select(F.inline("all")).toDF("topic", "item", "metric_value")
+
+
+def _write_sales_charts(tables: Tables, folder: str) -> None:
+    sales = revenue.monthly_sales(tables.enrollments, by=["course_id"])
+    sales = materialize(sales.select("year_month", "course_id", "enrollment_count", "revenue"))
+    months = sales.groupBy("year_month").agg(
+        F.sum("enrollment_count").alias("enrollment_count"), total_money("revenue").alias("revenue")
     )
+    write_parquet(months, folder, "monthly_revenue.parquet")
+    write_parquet(revenue.demand_of_sales(sales, tables.courses), folder, "category_demand.parquet")
 
 
 def _write_feature_charts(tables: Tables, folder: str) -> None:

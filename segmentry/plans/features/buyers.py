@@ -59,4 +59,4 @@ def enrollment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _buyer_totals(tables: Tables) -> DataFrame:
-    return features.buyer_totals(purchases.tally(tables.enrollments), tables.courses)
+    return features.buyer_totals(purchases.tally_by_buyer(tables.enrollments), tables.courses)

@@ -11,18 +11,18 @@ from segmentry.operators.clustering.naming import segment_table
 from segmentry.operators.common.ordering import sort_evenly, with_position
 from segmentry.operators.purchases import PURCHASE_COLUMNS
 from segmentry.plans.population import Population
-from segmentry.sources.files import read_csv, write_csv
+from segmentry.sources.files import write_csv
 from segmentry.sources.folders import full_path, job_folder
-from segmentry.sources.schemas import ENROLLMENTS, LEARNER_CLUSTERS, UPLOADABLE, TableSpec
+from segmentry.sources.schemas import ENROLLMENTS, SEGMENTS, UPLOADABLE, TableSpec
+from segmentry.sources.segments import write_segments
 from segmentry.sources.tables import Tables
 
 
 def export_segment_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the segment table for the labels in force to ``segments.csv`` and return it as read back from there."""
     population, folder = Population(Tables(spark, data_dir)), job_folder(spark, output_dir, "export")
-    segments = segment_table(population.members, population.profiles)
-    write_csv(segments, folder, LEARNER_CLUSTERS.csv_name)
-    return read_csv(spark, f"{folder}/{LEARNER_CLUSTERS.csv_name}", dict(segments.dtypes))
+    write_segments(segment_table(population.members, population.profiles), folder)
+    return Tables(spark, folder).read_csv(SEGMENTS)
 
 
 def export_sorted_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

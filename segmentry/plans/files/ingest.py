@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentry.operators import uploads
 from segmentry.operators.common.sizing import cached
+from segmentry.plans.concurrency import side_by_side
 from segmentry.sources.files import write_parquet
 from segmentry.sources.folders import job_folder
 from segmentry.sources.schemas import COURSES, ENROLLMENTS, LEARNERS, TableSpec
@@ -45,13 +46,20 @@ def ingest_course_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return _ingest(Tables(spark, data_dir), COURSES, output_dir)
 
 
-def _ingest(tables: Tables, spec: TableSpec, output_dir: str | None) -> DataFrame:
+def load_uploads(tables: Tables, spec: TableSpec, output_dir: str | None) -> DataFrame:
     """Write a dataset's rows, its quarantined lines and its rejected files, and return the rows."""
     folder = f"{job_folder(tables.spark, output_dir, 'ingest')}/uploaded_{spec.name}"
     files = checked_files(tables, spec)
-    rejected = write_parquet(uploads.rejected_files(files), folder, "rejected_files.parquet")
     with cached(uploads.data_lines(files)) as lines:
-        quarantined = write_parquet(uploads.malformed_lines(lines), folder, "quarantine.parquet")
-        rows = write_parquet(uploads.typed_rows(lines, spec).drop("uploaded_at"), folder, "rows.parquet")
-    log.info("%s: rejected %d files and quarantined %d lines.", spec.csv_name, rejected.count(), quarantined.count())
+        rows, rejected, quarantined = side_by_side(
+            tables.spark,
+            lambda: write_parquet(uploads.typed_rows(lines, spec), folder, "rows.parquet"),
+            lambda: write_parquet(uploads.rejected_files(files), folder, "rejected_files.parquet").count(),
+            lambda: write_parquet(uploads.malformed_lines(lines), folder, "quarantine.parquet").count(),
+        )
+    log.info("%s: rejected %d files and quarantined %d lines.", spec.csv_name, rejected, quarantined)
     return rows
+
+
+def _ingest(tables: Tables, spec: TableSpec, output_dir: str | None) -> DataFrame:
+    return load_uploads(tables, spec, output_dir).drop("uploaded_at")

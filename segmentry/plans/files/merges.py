@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.operators import merging, purchases, uploads
-from segmentry.operators.common.sizing import materialize
-from segmentry.plans.files.ingest import checked_files
+from segmentry.operators.common.sizing import as_lookup, materialize
+from segmentry.plans.concurrency import side_by_side
+from segmentry.plans.files.ingest import checked_files, load_uploads
 from segmentry.sources.folders import job_folder
 from segmentry.sources.schemas import COURSES, ENROLLMENTS, LEARNERS, TableSpec
 from segmentry.sources.stored import KeyedTable, StoredTable
@@ -46,14 +47,35 @@ def upsert_courses(spark: SparkSession, data_dir: str, output_dir: str | None =
 def merge_new_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append to the stored log the uploaded purchases that it does not hold yet, and return these."""
     tables = Tables(spark, data_dir)
-    stored = StoredTable(spark, _stored_path(tables, ENROLLMENTS, output_dir))
+    new, _ = _append_unseen(tables, _uploaded(tables, ENROLLMENTS), output_dir)
+    return new
+
+
+def merge_all_uploads(tables: Tables, folder: str) -> Tables:
+    """Load the uploads of all three inputs, reporting bad files and lines, and return the merged, stored tables."""
+
+    def upserted(spec: TableSpec, key: str) -> DataFrame:
+        merged = _upsert(tables, spec, load_uploads(tables, spec, folder), key, folder)
+        return merged.select(*(field.name for field in spec.fields))
+
+    learners, courses, (_, log) = side_by_side(
+        tables.spark,
+        lambda: upserted(LEARNERS, "user_id"),
+        lambda: as_lookup(upserted(COURSES, "course_id")),
+        lambda: _append_unseen(tables, load_uploads(tables, ENROLLMENTS, folder), folder),
+    )
+    return tables.replacing(learners=learners, courses=courses, enrollments=log)
+
+
+def _append_unseen(tables: Tables, uploaded: DataFrame, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The purchases that were appended, and the whole stored log."""
+    stored = StoredTable(tables.spark, _stored_path(tables, ENROLLMENTS, output_dir))
     stored.create_if_missing(tables.enrollments)
     identity = ["user_id", "course_id", "enrolled_on", "amount"]
-    logged = purchases.with_purchase_day(stored.read())
-    new = materialize(merging.unseen_rows(logged, _uploaded(tables, ENROLLMENTS), identity))
+    new = materialize(merging.unseen_rows(purchases.with_purchase_day(stored.read()), uploaded, identity))
     as_logged = {"transaction_date": F.col("enrolled_on").cast("string"), "received_at": F.col("uploaded_at")}
     stored.append(new.withColumns(as_logged).select(*tables.enrollments.columns))
-    return new.select("upload_id", "line_no", *identity, "times_seen")
+    return new.select("upload_id", "line_no", *identity, "times_seen"), stored.read()
 
 
 def _uploaded(tables: Tables, spec: TableSpec) -> DataFrame:

@@ -11,23 +11,24 @@ from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import profile_segments
 from segmentry.operators.clustering.scaling import FeatureScaler
 from segmentry.operators.common.sizing import materialize
-from segmentry.operators.features import FEATURES, LEARNER_DETAILS, learner_features
-from segmentry.sources.files import require_columns
+from segmentry.operators.features import learner_features
+from segmentry.sources.schemas import LEARNER_CLUSTERS
+from segmentry.sources.segments import read_segments
 from segmentry.sources.tables import Tables
 
-# Names a saved result of the learner_features job, so that a series of jobs goes through the log only once.
-FEATURE_TABLE_SETTING = "spark.segmentry.featureTable"
-
 
 def current_features(tables: Tables) -> DataFrame:
-    """Every registered learner's features: from the table that the session names, or else from the whole log."""
-    if stored := tables.spark.conf.get(FEATURE_TABLE_SETTING, None):
-        features = tables.spark.read.parquet(stored)
-        require_columns(features.columns, (*LEARNER_DETAILS, *FEATURES), stored)
-        return features.select(*LEARNER_DETAILS, *FEATURES)
+    """Every registered learner's features, from the whole log."""
     return learner_features(tables.learners, tables.courses, tables.enrollments)
 
 
+def stored_segments(tables: Tables, segments_dir: str | None) -> DataFrame | None:
+    """The segment table in ``segments_dir``, or else the data folder's own if the labels in force come from it."""
+    if segments_dir or not tables.holds_parquet(LEARNER_CLUSTERS):
+        return read_segments(tables.spark, segments_dir or tables.data_dir)
+    return None
+
+
 def scaled_points(tables: Tables) -> tuple[DataFrame, FeatureScaler]:
     """The features and ``vector`` of every learner with an age, cheap to read again, and the scaler behind them."""
     features = materialize(current_features(tables).drop("user_name"))

@@ -11,8 +11,7 @@ from segmentry.operators.recommending.scoring import DEFAULT_TOP_N
 from segmentry.plans.recommendations.lists import publish_lists
 from segmentry.plans.segments.training import Training
 from segmentry.sources import folders
-from segmentry.sources.files import read_csv
-from segmentry.sources.schemas import LEARNER_CLUSTERS
+from segmentry.sources.segments import read_segments
 from segmentry.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -34,8 +33,7 @@ def train_and_recommend(
         Training.run(tables).save(folder)
         folders.mark_finished(spark, f"{run}/training")
 
-    types = {"user_id": "string", "cluster_id": "bigint", "segment_name": "string"}
-    segments = read_csv(spark, f"{folder}/{LEARNER_CLUSTERS.csv_name}", types)
+    segments = read_segments(spark, folder).select("user_id", "cluster_id", "segment_name")
     lists = HybridRecommender(tables.courses, tables.enrollments, segments).recommend(top_n)
     published = publish_lists(
         lists.select("user_id", "list_rank", "cluster_id", "segment_name", "course_id", "peer_popularity", "score"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from segmentry.operators.recommending.evaluation import list_changes
 from segmentry.operators.recommending.hybrid import HybridRecommender
 from segmentry.operators.recommending.scoring import DEFAULT_TOP_N, LIST_COLUMNS
 from segmentry.operators.recommending.serving import answer_requests
+from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.population import Population
 from segmentry.sources.files import write_csv
 from segmentry.sources.folders import job_folder
@@ -29,12 +31,19 @@ def recommender_in_force(tables: Tables) -> HybridRecommender:
     return HybridRecommender(tables.courses, tables.enrollments, tables.clusters)
 
 
-def publish_lists(lists: DataFrame, folder: str) -> DataFrame:
-    """Write the lists to ``recommendations.csv``, report their size and hand them back."""
-    log.info("Wrote %d recommendation rows to %s.", write_csv(lists, folder, "recommendations.csv"), folder)
+def publish_lists(lists: DataFrame, folder: str, name: str = "recommendations.csv") -> DataFrame:
+    """Compute the lists once, write them as CSV, report their size and hand them back."""
+    lists = materialize(lists)
+    log.info("Wrote %d recommendation rows to %s.", write_csv(lists, folder, name), folder)
     return lists
 
 
+def report_unknown_users(answers: DataFrame, folder: str) -> None:
+    """Write the answered requests that name no clustered learner to ``unknown_users.csv``."""
+    unknown = answers.where("outcome = 'unknown_user'").select("request_id", "user_id")
+    log.info("%d requests name an unknown user.", write_csv(unknown, folder, "unknown_users.csv"))
+
+
 def recommend_all_learners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
@@ -50,25 +59,31 @@ def recommend_all_learners(
 def recommend_for_learner(
     spark: SparkSession, data_dir: str, user_id: str, output_dir: str | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
-    """One learner's list, also written to ``recommendations.csv``. It is empty for an unknown learner."""
+    """One learner's list, straight from the log. It is empty for an unknown learner.
+
+    It is also written to ``learner_lists/``, under the learner's id. ``learner_page`` serves it without the log.
+    """
     tables = Tables(spark, data_dir)
     if single_learner.rows_of(tables.clusters, user_id).isEmpty():
         log.warning("Learner %r has no cluster, so there is nothing to recommend.", user_id)
     courses = single_learner.recommend(tables.courses, tables.enrollments, tables.clusters, user_id, top_n)
-    return publish_lists(materialize(courses), job_folder(spark, output_dir, "recommendations"))
+    name = f"learner_lists/recommendations_{quote(user_id, safe='')}.csv"
+    return publish_lists(courses, job_folder(spark, output_dir, "recommendations"), name)
 
 
 def recommend_on_request(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A list for every logged recommendation request, at the length that it asked for.
 
-    Writes ``recommendations.csv``, and ``unknown_users.csv`` for the requests that name no clustered learner.
+    Writes ``requested_lists.csv``, and ``unknown_users.csv`` for the requests that name no clustered learner.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "requests")
     requests = page_requests(tables.requests, RECOMMENDATIONS_PAGE)
     answers = materialize(answer_requests(recommender_in_force(tables), requests))
-    unknown = answers.where("outcome = 'unknown_user'").select("request_id", "user_id")
-    log.info("%d requests name an unknown user.", write_csv(unknown, folder, "unknown_users.csv"))
-    return publish_lists(answers.select("request_id", "user_id", F.inline("entries")), folder)
+    lists = answers.select("request_id", "user_id", F.inline("entries"))
+    side_by_side(
+        spark, lambda: report_unknown_users(answers, folder), lambda: write_csv(lists, folder, "requested_lists.csv")
+    )
+    return lists
 
 
 def new_learner_recommendations(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -24,10 +24,10 @@ HOLDOUT_FROM = "2025-10-01"
 BLENDS = {"hybrid": HYBRID, "collaborative": Blend(1.0, 0.0, 0.0), "content": Blend(0.0, 0.6, 0.4)}
 
 
-def recommendation_list_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_list_kpis(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The length, mean rating and top score of every clustered learner's list."""
     tables = Tables(spark, data_dir)
-    return evaluation.list_kpis(recommender_in_force(tables).recommend(), tables.clusters)
+    return evaluation.list_kpis(recommender_in_force(tables).recommend(top_n), tables.clusters)
 
 
 def recommendation_course_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.operators.clustering.naming import SPECIALISTS
+from segmentry.operators.clustering.naming import EXPLORERS, PREMIUM, SPECIALISTS, with_segment_name
+from segmentry.operators.profiling import union_all
 from segmentry.operators.recommending import promotions
+from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.population import segment_profiles
+from segmentry.plans.recommendations.lists import recommender_in_force
+from segmentry.sources.files import write_parquet
+from segmentry.sources.folders import job_folder
 from segmentry.sources.tables import Tables
 
 
@@ -29,3 +34,50 @@ def cross_category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of courses from different categories that a cluster often takes together, for bundle offers."""
     tables = Tables(spark, data_dir)
     return promotions.course_bundles(tables.enrollments, tables.courses, tables.clusters)
+
+
+def segment_campaign_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One offer for every registered, clustered learner, of the kind that suits their segment.
+
+    Explorers get their cluster's most shared bundle, premium learners their best-scored certification, and specialists
+    a bridge into a neighbouring category. Everyone else, and anyone for whom that finds nothing, gets their top course.
+    Nobody is offered a course that they own. ``offers.parquet`` is replaced and has one partition per segment.
+    """
+    tables = Tables(spark, data_dir)
+    profiles, recommender = side_by_side(spark, lambda: segment_profiles(tables), lambda: recommender_in_force(tables))
+    cluster_ids = dict(profiles.select("segment_name", "cluster_id").collect())
+
+    def of_segment(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("cluster_id") == cluster_ids.get(name))
+
+    def offers_of(courses: DataFrame, kind: str) -> DataFrame:
+        return courses.select("user_id", F.array("course_id").alias("course_ids"), F.lit(kind).alias("offer_kind"))
+
+    def bundles() -> DataFrame:
+        pairs = promotions.course_bundles(tables.enrollments, tables.courses, of_segment(tables.clusters, EXPLORERS))
+        chosen = promotions.first_open_bundles(of_segment(recommender.learners, EXPLORERS), pairs)
+        return chosen.withColumn("offer_kind", F.lit("bundle"))
+
+    def certifications() -> DataFrame:
+        premium, is_certification = of_segment(recommender.learners, PREMIUM), F.col("course_type") == "Certification"
+        return offers_of(recommender.recommend(1, learners=premium, among=is_certification), "certification")
+
+    def bridges() -> DataFrame:
+        specialists = of_segment(tables.clusters, SPECIALISTS)
+        found = promotions.category_bridges(tables.learners, tables.courses, tables.enrollments, specialists)
+        return offers_of(found, "bridge")
+
+    def top_courses() -> DataFrame:
+        return offers_of(recommender.recommend(1), "general")
+
+    candidates = union_all(side_by_side(spark, bundles, certifications, bridges, top_courses))
+    best = F.min_by(F.struct("offer_kind", "course_ids"), F.col("offer_kind") == "general")
+    audience = with_segment_name(tables.learners.join(tables.clusters, "user_id"), profiles)
+    offers = audience.join(candidates.groupBy("user_id").agg(best.alias("offer")), "user_id", "left").select(
+        "user_id",
+        "email",
+        "segment_name",
+        F.coalesce("offer.offer_kind", F.lit("none")).alias("offer_kind"),
+        F.coalesce("offer.course_ids", F.array()).alias("course_ids"),
+    )
+    return write_parquet(offers, job_folder(spark, output_dir, "offers"), "offers.parquet", partition_by="segment_name")

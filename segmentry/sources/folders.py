@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +56,13 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

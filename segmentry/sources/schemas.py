@@ -73,6 +73,33 @@ LEARNER_CLUSTERS = TableSpec(
     advice_if_missing="Run the train_segments job first to produce the cluster labels.",
 )
 
+SEGMENTS = TableSpec(
+    "segments",
+    tuple(
+        Field(name, data_type, name)
+        for name, data_type in {
+            "user_id": "string",
+            "user_name": "string",
+            "age": "int",
+            "gender": "string",
+            "cluster_id": "bigint",
+            "segment_name": "string",
+            "total_courses": "bigint",
+            "total_categories": "bigint",
+            "avg_spend": "double",
+            "total_spend": "double",
+            "avg_rating": "double",
+            "diversity_score": "double",
+            "depth_index": "double",
+            "preferred_category": "string",
+            "preferred_level": "string",
+            "cadence_days": "double",
+        }.items()
+    ),
+    csv_name=LEARNER_CLUSTERS.csv_name,
+    advice_if_missing="Run the train_segments job first to produce the segment table.",
+)
+
 CSV_UPLOADS = TableSpec(
     "csv_uploads",
     (

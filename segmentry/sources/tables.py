@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -64,10 +65,20 @@ class Tables:
         """The three tables that everything else is derived from, by name."""
         return {"learners": self.learners, "courses": self.courses, "enrollments": self.enrollments}
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same folder, but with the given rows in place of the tables of those names."""
+        changed = copy(self)
+        vars(changed).update(tables)
+        return changed
+
+    def holds_parquet(self, spec: TableSpec) -> bool:
+        """Whether the folder has the table's Parquet form."""
+        return folders.exists(self.spark, self._parquet_path(spec))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """One table with exactly the columns and types of its specification."""
         parquet_path = self._parquet_path(spec)
-        if folders.exists(self.spark, parquet_path):
+        if self.holds_parquet(spec):
             return _conform(self.spark.read.parquet(parquet_path), spec, parquet_path)
         if spec.csv_name and folders.exists(self.spark, f"{self.data_dir}/{spec.csv_name}"):
             return self.read_csv(spec)

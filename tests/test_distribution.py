@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import TooLargeError, UnsafeOutputError
 from segmentry.jobs import all_jobs
-from segmentry.operators import profiling
+from segmentry.operators import profiling, purchases
 from segmentry.operators.common import ordering
 from segmentry.operators.common.components import connected_components
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING, as_lookup, collect_bounded, small_frame
 from segmentry.operators.features import learner_features
-from segmentry.plans.population import FEATURE_TABLE_SETTING
+from segmentry.plans.recommendations.lists import recommender_in_force
 from segmentry.sources.folders import shared_folder
 from segmentry.sources.tables import Tables
-from tests import made_up
-from tests.comparing import assert_same_table, stated_result
+from tests.comparing import assert_same_table
 
 
 @pytest.fixture
@@ -125,10 +124,18 @@ def test_losing_all_caches_and_shuffle_files_between_steps_changes_nothing(spark
     assert_same_table(all_jobs()[name](spark, odd_dir), undisturbed)
 
 
-def test_features_read_the_log_once_and_shuffle_it_twice(spark, small_dir, plan_of):
+def test_features_read_the_log_once_and_shuffle_it_once(spark, small_dir, plan_of):
     plan = plan_of(all_jobs()["learner_features"](spark, small_dir))
     assert plan.count("enrollments.parquet") == 1 and "received_at" not in plan
-    assert len(re.findall(r"hashpartitioning\(user_id", plan)) == 3, "two for the log and one for the learners"
+    assert len(re.findall(r"hashpartitioning\(user_id", plan)) == 2, "one for the log and one for the learners"
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_account_is_tallied_before_it_is_gathered(spark, odd_dir, plan_of):
+    log = Tables(spark, odd_dir).enrollments
+    tallies = purchases.tally_by_buyer(log, hot_rows=200)
+    assert "= U000" in plan_of(tallies)
+    assert set(tallies.collect()) == set(purchases.tally(log).collect())
 
 
 def test_features_of_bucketed_tables_need_no_shuffle(spark, small_dir, tmp_path, plan_of):
@@ -139,23 +146,19 @@ def test_features_of_bucketed_tables_need_no_shuffle(spark, small_dir, tmp_path,
     assert "hashpartitioning" not in plan_of(features)
 
 
-def test_jobs_can_share_a_saved_feature_table_instead_of_the_log(spark, example_dir, tmp_path, request):
-    all_jobs()["learner_features"](spark, example_dir).write.parquet(str(tmp_path / "features"))
-    without_log = made_up.write_tables(tmp_path, {**made_up.worked_example(), "enrollments": []})
-    spark.conf.set(FEATURE_TABLE_SETTING, str(tmp_path / "features"))
-    request.addfinalizer(lambda: spark.conf.unset(FEATURE_TABLE_SETTING))
-    assert_same_table(all_jobs()["segment_names"](spark, without_log), stated_result(example_dir, "segment_names"))
-
-
 @pytest.mark.parametrize(
     "name", ["learner_features", "recommend_all_learners", "learner_search", "upload_schema_check"]
 )
-def test_no_products_and_no_python(spark, small_dir, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(all_jobs()[name](spark, small_dir)))
+def test_no_products_and_no_python_before_or_after_checkpoints(spark, small_dir, plan_of, monkeypatch, name):
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(all_jobs()[name](spark, small_dir)))
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow", "".join(plans))
 
 
 def test_making_lists_from_the_shortlists_needs_no_shuffle(spark, small_dir, plan_of):
-    assert "hashpartitioning" not in plan_of(all_jobs()["recommend_all_learners"](spark, small_dir))
+    assert "hashpartitioning" not in plan_of(recommender_in_force(Tables(spark, small_dir)).recommend())
 
 
 def test_scans_read_only_what_they_need(spark, small_dir, plan_of):

@@ -37,6 +37,7 @@ def test_profile_means_are_rounded_to_a_nearest_hundredth(spark, odd_dir):
         "ingest_learner_files",
         "merge_new_enrollments",
         "segment_profile_summary",
+        "segment_campaign_offers",
     ],
 )
 def test_on_sample_tables(spark, small_dir, name):
