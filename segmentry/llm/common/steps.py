@@ -6,13 +6,14 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.operators.common.sizing import materialize_counted
+from segmentry.operators.common.sizing import materialize
 from segmentry.sources.files import require_columns
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_TASK = 200_000
 
 
 def typed_columns(rows: DataFrame, what: str, **types: str) -> DataFrame:
@@ -40,10 +41,19 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def finish_step(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint the rows, count them or sum ``weight`` over them, and free the shuffles that led to them."""
+def finish_step(
+    rows: DataFrame, weight: Column | None = None, rows_per_task: int = _NARROW_ROWS_PER_TASK
+) -> tuple[DataFrame, int]:
+    """Checkpoint the rows, count them or sum ``weight`` over them, and free the shuffles that led to them.
+
+    Iterative steps leave ever fewer rows in as many files, so later steps read several of these per task.
+    """
+    observation, count = Observation(), F.count("*")
     with short_lived_shuffles(rows.sparkSession):
-        return materialize_counted(rows, weight)
+        total = count if weight is None else F.sum(weight)
+        stored = materialize(rows.observe(observation, count.alias("rows"), total.alias("total")))
+    tasks = task_count(rows.sparkSession, observation.get["rows"], rows_per_task)
+    return stored.coalesce(tasks), observation.get["total"] or 0
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:

@@ -26,7 +26,7 @@ from segmentry.llm.near_duplicates.comparing import best_partners, confirmed_lin
 from segmentry.llm.near_duplicates.shingles import TOKENS, describe
 from segmentry.llm.near_duplicates.trees import Forest
 from segmentry.operators.common.joins import lookup_join
-from segmentry.operators.common.sizing import as_lookup, materialize, spread
+from segmentry.operators.common.sizing import as_lookup, spread
 
 # Sketches rule a pair out only if they fall this many standard deviations short of the threshold.
 _SKETCH_DEVIATIONS = 4
@@ -60,13 +60,13 @@ def near_duplicate_groups(
     sketch_of = text_function(
         lambda texts: describe(texts, shingle_words), "n_shingles bigint, fingerprint binary, sketch binary"
     )
+    described, _ = finish_step(rows.select("doc_id", sketch_of("text").alias("set")).select("doc_id", "set.*"))
+    usable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     with short_lived_shuffles(docs.sparkSession):
-        described = materialize(rows.select("doc_id", sketch_of("text").alias("set")).select("doc_id", "set.*"))
-        usable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
-        repeated_sets = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-        placed = lookup_join(usable, repeated_sets.where("a < last").drop("last"), ["fingerprint"], "left")
-        copies = materialize(placed.where("a < doc_id").selectExpr("a", "doc_id AS b"))
-        sketches = materialize(placed.where("a IS NULL OR a = doc_id").select("doc_id", "sketch").distinct())
+        holders = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
+        placed, _ = finish_step(lookup_join(usable, holders.where("a < last").drop("last"), ["fingerprint"], "left"))
+        copies = placed.where("a < doc_id").selectExpr("a", "doc_id AS b")
+        sketches, _ = finish_step(placed.where("a IS NULL OR a = doc_id").select("doc_id", "sketch").distinct())
 
         search = _Search(rows, sketches, Forest(threshold, recall, seed), shingle_words, leaf_size)
         components = search.run(Components.unlinked(docs.sparkSession).linked(copies))
@@ -97,17 +97,15 @@ class _Search:
         for round_number in range(1, _LAST_ROUND + 1):
             reached = self.forest.descend(frontier)
             shared = reached.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-            members = materialize(lookup_join(reached, shared, ["node"]))
+            members, _ = finish_step(lookup_join(reached, shared, ["node"]))
             components = self._confirm(self._promising_pairs(members, components), components)
 
-            unsettled, count = finish_step(self._unsettled(members, components))
             is_small = (F.col("outsiders") <= self.leaf_size) | F.lit(round_number == _LAST_ROUND)
-            if count:
-                components = self._confirm(self._suspects(unsettled.where(is_small)), components)
-            large, count = finish_step(unsettled.where(~is_small).select("node", "doc_id"))
-            if not count:
+            unsettled, in_large_nodes = finish_step(self._unsettled(members, components), (~is_small).cast("int"))
+            components = self._confirm(self._suspects(unsettled.where(is_small)), components)
+            if not in_large_nodes:
                 break
-            frontier = large.join(self.sketches, "doc_id")
+            frontier = unsettled.where(~is_small).select("node", "doc_id").join(self.sketches, "doc_id")
         return components
 
     def _agreement(self, deviations: float) -> int:
@@ -130,9 +128,8 @@ class _Search:
         partners = self._as_tiles(components.with_root(members, "doc_id", "component"), tile).mapInArrow(
             lambda batches: best_partners(batches, least, ample), "doc_id bigint, partner bigint, agreement bigint"
         )
-        nearest = partners.groupBy("doc_id", "agreement").agg(F.min("partner").alias("partner"))
-        best = nearest.groupBy("doc_id").agg(F.max_by("partner", "agreement").alias("partner"))
-        return best.select(F.array("partner", "doc_id").alias("members"))
+        best = F.min_by("partner", F.struct(-F.col("agreement"), "partner"))
+        return partners.groupBy("doc_id").agg(F.array(best, "doc_id").alias("members")).select("members")
 
     def _unsettled(self, members: DataFrame, components: Components) -> DataFrame:
         """The members of nodes with several components, with the largest one and the number of members outside it."""

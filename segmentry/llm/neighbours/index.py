@@ -20,6 +20,7 @@ from segmentry.operators.common.sampling import draw
 _CELLS = "cell bigint, ids array<bigint>, original binary, blocks array<binary>"
 _SAMPLED_ROWS_PER_LIST = 16
 _LLOYD_STEPS = 10
+_CELLS_PER_TASK = 32
 
 
 class Layout(NamedTuple):
@@ -83,7 +84,7 @@ def build_index(
         return pa.Table.from_pylist([{"cell": rows["cell"][0].as_py(), **stored}])
 
     placed = usable.withColumn("cell", cell_of("vec_id", "embedding"))
-    cells, _ = finish_step(placed.groupBy("cell").applyInArrow(store, _CELLS))
+    cells, _ = finish_step(placed.groupBy("cell").applyInArrow(store, _CELLS), rows_per_task=_CELLS_PER_TASK)
     return VectorIndex(cells, Layout(rotation, centroids, cell_bounds))
 
 
