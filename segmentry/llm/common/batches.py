@@ -15,14 +15,20 @@ from pyspark.sql.types import StructType
 from segmentry.llm.common.arrays import bounds_of, run_bounds
 
 # Array code needs some twenty times the bytes of the text that it works on.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of whole texts, each of at most ``block_bytes`` plus its last text."""
     offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = run_bounds(offsets[:-1] // block_bytes).tolist()
-    return map(slice, cuts[:-1], cuts[1:])
+    yield from map(slice, cuts[:-1], cuts[1:])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks, and an executor may keep several idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[..., Mapping[str, object]], fields: str) -> Callable[..., Column]:

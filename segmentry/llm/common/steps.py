@@ -9,10 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.llm.common.batches import BLOCK_BYTES
 from segmentry.operators.common.sizing import materialize
 from segmentry.sources.files import require_columns
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NARROW_ROWS_PER_TASK = 200_000
 
 
@@ -23,7 +25,14 @@ def typed_columns(rows: DataFrame, what: str, **types: str) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of a table of documents."""
+    """``doc_id`` and ``text`` of a table of documents.
+
+    Spark sends up to 64 MiB of text to Python at a time, and both sides hold several copies outside any heap. Unless
+    the session has chosen its own limit, it is given a smaller one here.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
     return typed_columns(docs, "The table of documents", doc_id="bigint", text="string")
 
 

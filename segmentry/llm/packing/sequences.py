@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError, MissingInputError
-from segmentry.llm.common.arrays import as_binary, bounds_of, ranges, run_bounds
+from segmentry.llm.common.arrays import as_binary, bounds_of, run_bounds
+from segmentry.llm.common.batches import release_memory
 from segmentry.llm.common.steps import ids_and_texts, task_count
 from segmentry.llm.packing.tiers import balance_steps, fill_windows
 from segmentry.llm.packing.tokens import ID_TYPE, Encoder
@@ -61,11 +62,11 @@ def pack_documents(
         encoder, next_ids = None, {}
         for pool, rows in _pools(batches, 2 * pool_bytes):
             encoder = encoder or Encoder(definition)
-            ids, bounds = encoder.encode(rows["text"])
-            ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            pieces = _lay_out(rows["doc_id"], *ended, tiers, ranks, next_ids.get(pool, pool << 32))
+            first_id = next_ids.get(pool, pool << 32)
+            pieces = _lay_out(rows["doc_id"], *_ended(*encoder.encode(rows["text"]), end_id), tiers, ranks, first_id)
             next_ids[pool] = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            release_memory()
 
     rows = ids_and_texts(docs).withColumn("bytes", F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)
     pools = math.ceil((rows.agg(F.sum("bytes")).first()[0] or 1) / pool_bytes)
@@ -104,6 +105,10 @@ def _pools(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple
         yield key[0], pa.concat_batches(pending)
 
 
+def _ended(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
 def _lay_out(
     doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, tiers: Sequence[int], ranks: int, first_id: int
 ) -> pa.RecordBatch:
@@ -115,6 +120,8 @@ def _lay_out(
             records.append((document, start, length, first_id + number, offset, window.tier, first_id + step, rank))
             offset += length
     documents, starts, lengths, *placement = np.array(records, np.int64).T
-    piece_ids = as_binary(ids[ranges(bounds[documents] + starts, lengths)], bounds_of(lengths))
+    firsts = bounds[documents] + starts
+    stretches = [ids[stretch] for stretch in map(slice, firsts, firsts + lengths)]
+    piece_ids = as_binary(np.concatenate(stretches), bounds_of(lengths))
     columns = [doc_ids.take(documents), starts, lengths, doc_tokens[documents], *placement, piece_ids]
     return pa.record_batch(columns, [field.split()[0] for field in _PIECES.split(", ")])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import array
 import codecs
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from segmentry.llm.common.arrays import as_binary, bounds_of, ranges
+from segmentry.llm.common.arrays import as_binary, as_lists, bounds_of
 from segmentry.llm.common.words import is_space, text_bytes
 
 ID_TYPE = np.dtype("<u4")
@@ -44,15 +45,15 @@ class Encoder:
         """The ids of all texts, end to end, and their bounds. A null text has none."""
         data, text_bounds = text_bytes(texts)
         if not self._cuts_at_words:
-            return _end_to_end(self._encode_texts(as_binary(data, text_bounds).to_pylist()))
+            return _in_portions(self._encode_texts, as_binary(data, text_bounds))
         if len(self._chunks) > _REMEMBERED_CHUNKS:
             self._forget()
 
         cuts = _word_ends(data, text_bounds, self._is_mark)
         chunks = as_binary(data, cuts).dictionary_encode()
-        entries = self._entries(chunks.dictionary)[chunks.indices.to_numpy()]
-        counts = np.diff(self._bounds)[entries]
-        return self._ids[ranges(self._bounds[entries], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        entries = self._entries(chunks.dictionary)
+        ids = as_lists(self._ids, self._bounds).take(entries).take(chunks.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _forget(self) -> None:
         self._chunks, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int64)
@@ -64,7 +65,7 @@ class Encoder:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unseen = chunks.filter(entries < 0)
         entries[entries < 0] = len(self._chunks) + np.arange(len(unseen))
-        ids, bounds = _end_to_end(self._encode_chunks(unseen.to_numpy(zero_copy_only=False)))
+        ids, bounds = _in_portions(self._encode_chunks, unseen)
         self._chunks = pa.concat_arrays([self._chunks, unseen])
         self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
@@ -83,15 +84,18 @@ class Encoder:
         return [next(others) if ids is None else ids for ids in encoded]
 
     def _encode_texts(self, texts: Sequence[bytes]) -> list[list[int]]:
-        encoded = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
-            encoded += [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return encoded
-
-
-def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(np.fromiter(map(len, encoded), np.int64))
+        strings = [text.decode(errors="replace") for text in texts]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+
+def _in_portions(encode: Callable[..., list[list[int]]], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids end to end and their bounds, with only a few texts at a time as Python objects."""
+    ids, counts = array.array("I"), array.array("q")
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        encoded = encode(texts.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False))
+        ids.extend(chain.from_iterable(encoded))
+        counts.extend(map(len, encoded))
+    return np.array(ids, ID_TYPE), bounds_of(np.array(counts, np.int64))
 
 
 def _byte_alphabet() -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
-from segmentry.llm.common.batches import text_blocks, text_function
+from segmentry.llm.common.batches import release_memory, text_blocks, text_function
 from segmentry.llm.common.steps import finish_step, ids_and_texts, short_lived_shuffles, task_count
 from segmentry.llm.common.words import Words
 from segmentry.llm.substrings import windows as steps
@@ -136,6 +136,7 @@ def _level(candidates: DataFrame, buckets: int, length: int, step: int | None) -
         windows = steps.unpack(batches)
         steps.compare(windows)
         yield steps.by_document(windows.compress(windows["state"] != steps.ALONE), buckets)
+        release_memory()
 
     def report_and_extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, places = steps.in_text_order(steps.unpack(batches))
@@ -146,6 +147,7 @@ def _level(candidates: DataFrame, buckets: int, length: int, step: int | None) -
             pa.record_batch({"windows": [len(longer)]}),
         ]
         yield from pa.concat_tables(map(pa.table, parts), promote_options="default").to_batches()
+        release_memory()
 
     repeated = _per_bucket(candidates, buckets, keep_repeated, _PARCELS)
     return _per_bucket(repeated, buckets, report_and_extend, f"{_SPANS}, {_PARCELS}, windows bigint")
