@@ -117,7 +117,8 @@ def _seed(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
         (F.min(text_hash) < F.max(text_hash)).alias("ambiguous"), F.sum(F.octet_length("text")).alias("bytes")
     )
     per_id, total_bytes = finish_step(per_id, F.col("bytes"))
-    buckets = task_count(rows.sparkSession, total_bytes / _BYTES_PER_WORD, _WINDOWS_PER_BUCKET)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(configured, task_count(rows.sparkSession, total_bytes / _BYTES_PER_WORD, _WINDOWS_PER_BUCKET))
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
