@@ -78,7 +78,7 @@ def _write_sales_charts(tables: Tables, folder: str) -> None:
     sales = revenue.monthly_sales(tables.enrollments, by=["course_id"])
     sales = materialize(sales.select("year_month", "course_id", "enrollment_count", "revenue"))
     months = sales.groupBy("year_month").agg(
-        F.sum("enrollment_count").alias("enrollment_count"), total_money("revenue").alias("revenue")
+        total_money("revenue").alias("revenue"), F.sum("enrollment_count").alias("enrollment_count")
     )
     write_parquet(months, folder, "monthly_revenue.parquet")
     write_parquet(revenue.demand_of_sales(sales, tables.courses), folder, "category_demand.parquet")
