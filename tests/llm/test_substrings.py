@@ -79,10 +79,12 @@ def test_empty_tables_and_bad_options(spark):
         find_copied_passages(documents(spark, []), window=13, longest=12)
 
 
-def test_digests_of_the_sample_corpus(spark, small_dir):
+def test_digests_of_the_sample_corpus_and_of_odd_texts(spark, small_dir, tmp_path):
     texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts |= dict(enumerate(ODD_TEXTS, -len(ODD_TEXTS)))
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
     expected = Counter(
         (doc_id, len(removed), hashlib.sha256(" ".join(kept_words(texts[doc_id], removed)).encode()).hexdigest())
         for doc_id, removed in copied_places(texts, 13).items()
     )
-    assert bag(queries.copied_passages(spark, small_dir), "doc_id", "n_removed", "kept_sha256") == expected
+    assert bag(queries.copied_passages(spark, str(tmp_path)), "doc_id", "n_removed", "kept_sha256") == expected
