@@ -42,21 +42,23 @@ class Components:
 
         Each root hooks onto its smallest neighbouring root. Two such rounds at least halve the number of roots.
         """
-        merged = self
-        while True:
+        merged, is_open = self, True
+        while is_open:
             between_roots = merged.with_root(merged.with_root(links, "a", "a"), "b", "b").where("a <> b")
-            links, count = finish_step(between_roots.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            smaller = F.least("a", "b")
+            hooks, count = finish_step(
+                between_roots.groupBy(F.greatest("a", "b").alias("member")).agg(
+                    F.min(smaller).alias("root"), (F.min(smaller) < F.max(smaller)).alias("has_other_links")
+                )
+            )
             if not count:
-                return merged
-            hooks = links.groupBy(F.col("b").alias("member")).agg(F.min("a").alias("root"))
-            moved = Components(*finish_step(hooks))._flattened()
+                break
+            moved = Components(hooks.select("member", "root"), count)._flattened()
             if merged.size:
                 followed = moved.with_root(merged.labels, "root", "root")
-                merged = Components(*finish_step(followed.unionByName(moved.labels)))
-            else:
-                merged = moved
-            if moved.size == count:
-                return merged
+                moved = Components(*finish_step(followed.unionByName(moved.labels)))
+            merged, is_open = moved, not hooks.where("has_other_links").isEmpty()
+        return merged
 
     def _flattened(self) -> Components:
         """Replace every pointer by its target's pointer until all point to roots."""

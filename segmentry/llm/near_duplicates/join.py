@@ -25,7 +25,7 @@ from segmentry.llm.common.steps import finish_step, ids_and_texts, short_lived_s
 from segmentry.llm.near_duplicates.comparing import best_partners, confirmed_links, suspect_groups
 from segmentry.llm.near_duplicates.shingles import TOKENS, describe
 from segmentry.llm.near_duplicates.trees import Forest
-from segmentry.operators.common.joins import lookup_join
+from segmentry.operators.common.joins import Lookup, lookup_join
 from segmentry.operators.common.sizing import as_lookup, spread
 
 # Sketches rule a pair out only if they fall this many standard deviations short of the threshold.
@@ -62,12 +62,12 @@ def near_duplicate_groups(
     )
     described, _ = finish_step(rows.select("doc_id", sketch_of("text").alias("set")).select("doc_id", "set.*"))
     usable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
+    holders = F.min("doc_id").alias("a"), F.max("doc_id").alias("last")
+    sets, _ = finish_step(usable.groupBy("fingerprint", "sketch").agg(*holders))
     with short_lived_shuffles(docs.sparkSession):
-        holders = usable.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-        placed, _ = finish_step(lookup_join(usable, holders.where("a < last").drop("last"), ["fingerprint"], "left"))
-        copies = placed.where("a < doc_id").selectExpr("a", "doc_id AS b")
-        sketches, _ = finish_step(placed.where("a IS NULL OR a = doc_id").select("doc_id", "sketch").distinct())
-
+        shared = sets.where("a < last").select("fingerprint", "a")
+        copies = lookup_join(usable.selectExpr("fingerprint", "doc_id AS b"), shared, ["fingerprint"])
+        sketches = Lookup.of(sets.selectExpr("a AS doc_id", "sketch"))
         search = _Search(rows, sketches, Forest(threshold, recall, seed), shingle_words, leaf_size)
         components = search.run(Components.unlinked(docs.sparkSession).linked(copies))
     grouped = components.with_root(described.select("doc_id", "n_shingles"), "doc_id", "component_id")
@@ -86,14 +86,14 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class _Search:
     texts: DataFrame
-    sketches: DataFrame
+    sketches: Lookup
     forest: Forest
     shingle_words: int
     leaf_size: int
 
     def run(self, components: Components) -> Components:
         """Add the links between different sets."""
-        frontier = self.forest.roots(self.sketches)
+        frontier = self.forest.roots(self.sketches.rows)
         for round_number in range(1, _LAST_ROUND + 1):
             reached = self.forest.descend(frontier)
             shared = reached.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -105,7 +105,7 @@ class _Search:
             components = self._confirm(self._suspects(unsettled.where(is_small)), components)
             if not in_large_nodes:
                 break
-            frontier = unsettled.where(~is_small).select("node", "doc_id").join(self.sketches, "doc_id")
+            frontier = self.sketches.joined_to(unsettled.where(~is_small).select("node", "doc_id"), ["doc_id"])
         return components
 
     def _agreement(self, deviations: float) -> int:
@@ -118,7 +118,7 @@ class _Search:
         return F.ceil(members / math.ceil(self.leaf_size / 4))
 
     def _as_tiles(self, members: DataFrame, tile: Column) -> DataFrame:
-        tiled = members.select(tile.alias("tile"), "doc_id", "component").join(self.sketches, "doc_id")
+        tiled = self.sketches.joined_to(members.select(tile.alias("tile"), "doc_id", "component"), ["doc_id"])
         return spread(tiled, "tile").sortWithinPartitions("tile", "doc_id")
 
     def _promising_pairs(self, members: DataFrame, components: Components) -> DataFrame:

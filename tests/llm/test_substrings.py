@@ -44,6 +44,7 @@ def test_spans_texts_and_levels_equal_brute_force(spark, any_size):
     texts += [" ".join(draw.choices("ab", k=90)) for _ in range(15)]
     by_id = dict(zip(draw.sample(range(-(2**61), 2**61), len(texts)), texts, strict=True))
 
+    before = set(folders.list_names(spark, folders.shared_folder(spark)))
     rows = remove_copied_passages(documents(spark, by_id.items())).collect()
     levels = {length: copied_places(by_id, length) for length in (13, 26, 52, 104)}
     assert len(rows) == len(texts) and any(levels[52].values())
@@ -56,7 +57,8 @@ def test_spans_texts_and_levels_equal_brute_force(spark, any_size):
         assert removed or row.document.text == by_id[doc_id]
         assert row.longest_repeat == max([0, *(length for length in levels if levels[length][doc_id])])
         assert row.document.spans == "mine"
-    assert not [name for name in folders.list_names(spark, folders.shared_folder(spark)) if "scratch" in name]
+    left_behind = set(folders.list_names(spark, folders.shared_folder(spark))) - before
+    assert not any("scratch" in name for name in left_behind)
 
 
 def test_white_space_survives_and_unclear_ids_take_no_part(spark):
