@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from segmentry.errors import TooLargeError
 from segmentry.sources.folders import shared_folder
@@ -47,7 +47,7 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for about the bytes that a value takes in a Spark row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"coalesce(12L + octet_length({value}), 8L)"
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])

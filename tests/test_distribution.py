@@ -85,10 +85,11 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, local_edges):
 
 
 @pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind", ["string", "binary"])
 @pytest.mark.parametrize(("entries", "is_broadcast"), [(5, True), (500, False)])
-def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, plan_of, entries, is_broadcast):
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, plan_of, kind, entries, is_broadcast):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "1000000")
-    side = spark.range(100).selectExpr("id", f"array_repeat(struct(repeat('x', 100), id), {entries}) AS entries")
+    side = spark.range(100).selectExpr("id", f"array_repeat(struct({kind}(repeat('x', 100)), id), {entries}) AS more")
     assert ("BroadcastHashJoin" in plan_of(spark.range(10**12).join(as_lookup(side), "id"))) == is_broadcast
 
 
