@@ -98,7 +98,7 @@ def incremental_feature_refresh(
 
     A rerun with the same ``output_dir`` goes on where the table stands, and adds the learners who have registered
     since. ``last_batch`` is the last merged month that changed a learner. A step reads only those of the ``buckets``
-    of earlier purchases that hold a changed learner, so choose more of them than learners change in a step.
+    of earlier purchases that hold a changed learner, so more of them help where few learners change.
     """
     tables = Tables(spark, data_dir)
     store = FeatureStore(tables, folders.job_folder(spark, output_dir, "feature-store"), buckets)

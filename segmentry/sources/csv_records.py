@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidDataError, SchemaError
 from segmentry.functions.csv_text import field_value, split_fields
-from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.ordering import with_totals_before
 from segmentry.operators.common.sizing import materialize, materialize_counted
 
@@ -41,26 +40,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` with the ``file``, ``block`` and ``number`` of its first line.
 
-    A line lies within quotes if an odd number of lines before it have an unpaired quote. Each block of a file lists
-    where it has such lines, and learns how many the blocks before it have, so other lines need not be shuffled.
+    A line lies within quotes if an odd number of lines before it have an unpaired quote.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"),
-        has_unpaired_quote(F.col("value")).alias("is_turn"),
+        has_unpaired_quote(F.col("value")).cast("int").alias("turns"),
         F.col("value").alias("record"),
     )
-    lines, turn_count = materialize_counted(lines, F.col("is_turn").cast("int"))
+    lines, turn_count = materialize_counted(lines, F.col("turns"))
     if turn_count % 2:
         raise InvalidDataError(f"{path} has a quote that is never closed.")
-    turns = lines.groupBy("file", "block").agg(F.collect_list(F.when(F.col("is_turn"), F.col("number"))).alias("turns"))
-    blocks = with_totals_before(turns.withColumn("count", F.size("turns")), ["file", "block"], {"earlier": "count"})
-
-    before = F.col("earlier") + _count_below(F.col("turns"), F.col("number"))
-    blocks = blocks.withColumn("turns", F.sort_array("turns"))
-    placed = lookup_join(lines, blocks, ["file", "block"]).select(*lines.columns, before.alias("before"))
-    is_part = F.expr("is_turn OR before % 2 = 1")
+    placed = with_totals_before(lines, ["file", "block", "number"], {"before": "turns"})
+    is_part = F.expr("turns = 1 OR before % 2 = 1")
     parts = F.sort_array(F.collect_list(F.struct("block", "number", "record")))
     joined = (
         placed.where(is_part)
@@ -70,14 +63,3 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     )
     records = placed.where(~is_part).select("file", "block", "number", "record").union(joined)
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-
-
-def _count_below(ascending: Column, value: Column) -> Column:
-    """How many entries are smaller than the value, by binary search."""
-    steps = F.sequence(F.floor(F.log2(F.size(ascending) + 1)).cast("int"), F.lit(0))
-
-    def advance(count: Column, power: Column) -> Column:
-        further = count + F.pow(2, power).cast("int")
-        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
