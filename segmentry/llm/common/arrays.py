@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
@@ -49,8 +50,8 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, int]:
     """A code from 0 for every value, equal for equal values, and the number of codes."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    codes, distinct = pd.factorize(values)
+    return codes, len(distinct)
 
 
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
