@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,17 @@ from segmentry.llm.common.batches import release_memory, text_blocks, text_funct
 from segmentry.llm.common.steps import finish_step, ids_and_texts, short_lived_shuffles, task_count
 from segmentry.llm.common.words import Words
 from segmentry.llm.substrings import windows as steps
+from segmentry.llm.substrings.parcels import PARCELS, Routing, forward, unpack
 from segmentry.operators.common.sizing import as_lookup, materialize, small_frame
 from segmentry.sources.folders import scratch_folder
 
 _WINDOWS_PER_BUCKET = 1_000_000
+_PARCELS_PER_BLOCK = 4096
+# With more buckets than this, a task takes several of them in turn.
+_MAX_TASKS = 200_000
 _BYTES_PER_WORD = 6
 # Most windows that are shorter than this repeat by chance in a large corpus, so they would prune little.
 _SHORTEST_USEFUL_WINDOW = 6
-_PARCELS = "bucket int, parcel binary"
 _SPANS = "doc_id bigint, spans array<struct<start int, end int>>"
 
 
@@ -52,7 +56,8 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
     Returns a row per such document: ``doc_id``; ``spans``, the maximal runs of words that those windows cover, as
     ``start`` (from 0) and ``end`` (excluded); and ``longest_repeat``, the longest level at which it still repeats an
     earlier document. Its longest copied passage has at least that many words and fewer than twice as many.
-    ``longest`` ends the doubling at that length instead of when nothing survives; the spans are the same.
+    ``longest`` ends the doubling at that length instead of when nothing survives; the spans are the same. ``docs``
+    should be a stored table: it is read more than once, and a retried task must meet its rows in the same order.
 
     Repeats within one document do not count. Null texts have no words. Repeated rows are one document. A row whose id
     is null, or stands for several different texts, has no place in the order and takes no part.
@@ -61,7 +66,7 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
         raise InvalidOptionError("A window has at least two words, and the doubling has to reach it.")
     spark, rows, lengths = docs.sparkSession, ids_and_texts(docs), window_lengths(window)
     length = next(lengths)
-    candidates, buckets = _seed(rows, length)
+    candidates, routing = _seed(rows, length)
     found = [small_frame(spark, [], f"{_SPANS}, length int")]
 
     # A level is read only by the next, so at most two are on disk at a time.
@@ -70,7 +75,7 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
             step = longer - length if longest is None or longer <= longest else None
             with newest.pop_all(), short_lived_shuffles(spark):
                 path = f"{newest.enter_context(scratch_folder(spark))}/level"
-                level = _level(candidates, buckets, length, step)
+                level = _level(candidates, routing, length, step)
                 level.write.parquet(path, compression="uncompressed")
             level = spark.read.schema(level.schema).parquet(path)
             if length >= window:
@@ -80,8 +85,9 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
             survivors = level.agg(F.sum("windows")).first()[0]
             if not survivors:
                 break
-            candidates, length = level.where("bucket IS NOT NULL").select("bucket", "parcel"), longer
-            buckets = min(buckets, task_count(spark, survivors, _WINDOWS_PER_BUCKET))
+            candidates, length = level.where("address IS NOT NULL").select("address", "parcel"), longer
+            buckets = min(routing.buckets, task_count(spark, survivors, _WINDOWS_PER_BUCKET))
+            routing = Routing(buckets, _PARCELS_PER_BLOCK)
 
     levels = reduce(DataFrame.unionByName, found).groupBy("doc_id")
     return levels.agg(F.max("spans").alias("spans"), F.max("length").alias("longest_repeat"))
@@ -110,8 +116,8 @@ def remove_copied_passages(docs: DataFrame, window: int = 13, *, longest: int |
     )
 
 
-def _seed(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
-    """The parcels of all first-level windows, and the number of buckets that they are dealt to."""
+def _seed(rows: DataFrame, length: int) -> tuple[DataFrame, Routing]:
+    """The parcels of all first-level windows, and the way to their buckets."""
     text_hash = F.xxhash64("text")
     per_id = rows.groupBy("doc_id").agg(
         (F.min(text_hash) < F.max(text_hash)).alias("ambiguous"), F.sum(F.octet_length("text")).alias("bytes")
@@ -119,43 +125,58 @@ def _seed(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
     per_id, total_bytes = finish_step(per_id, F.col("bytes"))
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(configured, task_count(rows.sparkSession, total_bytes / _BYTES_PER_WORD, _WINDOWS_PER_BUCKET))
+    routing = Routing(buckets, _PARCELS_PER_BLOCK)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 named = steps.seed_windows(batch["doc_id"][block].to_numpy(), batch["text"][block], length)
-                yield steps.by_name(*named, buckets)
+                yield steps.by_name(*named, routing)
 
     ambiguous = as_lookup(per_id.where("ambiguous").select("doc_id"))
-    return rows.where("doc_id IS NOT NULL").join(ambiguous, "doc_id", "left_anti").mapInArrow(seed, _PARCELS), buckets
+    return rows.where("doc_id IS NOT NULL").join(ambiguous, "doc_id", "left_anti").mapInArrow(seed, PARCELS), routing
 
 
-def _level(candidates: DataFrame, buckets: int, length: int, step: int | None) -> DataFrame:
+def _level(candidates: DataFrame, routing: Routing, length: int, step: int | None) -> DataFrame:
     """Settle the candidates of one length. Rows hold either a document's spans or a parcel of longer candidates."""
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = steps.unpack(batches)
+        windows = unpack(batches)
         steps.compare(windows)
-        yield steps.by_document(windows.compress(windows["state"] != steps.ALONE), buckets)
+        yield steps.by_document(windows.compress(windows["state"] != steps.ALONE), routing)
         release_memory()
 
     def report_and_extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, places = steps.in_text_order(steps.unpack(batches))
+        windows, places = steps.in_text_order(unpack(batches))
         longer, routes = steps.extend(windows, places, step) if step else (windows[:0], np.empty(0, np.uint64))
         parts = [
             steps.copied_spans(windows, places, length),
-            steps.by_name(longer, routes, buckets),
+            steps.by_name(longer, routes, routing),
             pa.record_batch({"windows": [len(longer)]}),
         ]
         yield from pa.concat_tables(map(pa.table, parts), promote_options="default").to_batches()
         release_memory()
 
-    repeated = _per_bucket(candidates, buckets, keep_repeated, _PARCELS)
-    return _per_bucket(repeated, buckets, report_and_extend, f"{_SPANS}, {_PARCELS}, windows bigint")
+    repeated = _per_bucket(candidates, routing, keep_repeated, PARCELS)
+    return _per_bucket(repeated, routing, report_and_extend, f"{_SPANS}, {PARCELS}, windows bigint")
 
 
-def _per_bucket(parcels: DataFrame, tasks: int, work: Callable, schema: str) -> DataFrame:
-    return parcels.repartitionById(tasks, F.col("bucket")).groupBy("bucket").applyInArrow(work, schema)
+def _per_bucket(parcels: DataFrame, routing: Routing, work: Callable, schema: str) -> DataFrame:
+    tasks = min(routing.buckets, _MAX_TASKS)
+    for width, narrower in pairwise(routing.widths):
+        parcels = _relay(parcels, tasks, width, narrower)
+    return parcels.repartitionById(tasks, F.col("address")).groupBy("address").applyInArrow(work, schema)
+
+
+def _relay(parcels: DataFrame, tasks: int, width: int, narrower: int) -> DataFrame:
+    """Repack the parcels for a range of buckets in as many depots. A retried task sends to the same ones again."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield forward(batch, narrower)
+
+    dealt = parcels.withColumn("depot", F.col("address") * width + F.spark_partition_id() % width)
+    return dealt.repartitionById(tasks, F.col("depot")).groupBy("depot").applyInArrow(repack, PARCELS)
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> dict[str, object]:

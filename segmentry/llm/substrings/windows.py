@@ -1,21 +1,17 @@
 """The task-side steps of level-wise doubling: naming, comparing and extending windows of words.
 
-A window is a record of its *name* (a hash of its words), document, start and state. Windows cross a shuffle in
-*parcels*, one compressed row per block and bucket, which takes a third of the bytes of a row per window.
+A window is a record of its *name* (a hash of its words), document, start and state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 from segmentry.llm.common.arrays import GOLDEN, as_lists, factorize, mix, ranges, run_bounds
 from segmentry.llm.common.words import Words, window_hashes
+from segmentry.llm.substrings.parcels import WINDOW, Routing
 
-WINDOW = np.dtype([("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")])
 # No other document is known to hold the window; only later ones are; an earlier one does.
 ALONE, ORIGINAL, COPIED = 0, 1, 2
 # First-level names only nominate candidates, and two of them make up each name of the next level.
@@ -46,7 +42,7 @@ def compare(windows: np.ndarray) -> None:
     windows["state"] = np.maximum(windows["state"], has_copies[codes] + is_copy)
 
 
-def by_name(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def by_name(windows: np.ndarray, routes: np.ndarray, routing: Routing) -> pa.RecordBatch:
     """Parcels that bring equal windows together.
 
     The block is compared with itself first. Its known copies have nothing left to learn or to tell, and are dealt
@@ -56,12 +52,12 @@ def by_name(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordB
     copies = np.flatnonzero(windows["state"] == COPIED)
     dealt = routes.copy()
     dealt[copies] = _document_hashes(windows.take(copies)) + (windows["start"][copies] >> 8).astype(np.uint64)
-    return _pack(windows, dealt, buckets)
+    return routing.send(windows, dealt)
 
 
-def by_document(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+def by_document(windows: np.ndarray, routing: Routing) -> pa.RecordBatch:
     """Parcels that bring each document's windows together."""
-    return _pack(windows, _document_hashes(windows), buckets)
+    return routing.send(windows, _document_hashes(windows))
 
 
 def in_text_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,32 +91,5 @@ def copied_spans(windows: np.ndarray, places: np.ndarray, length: int) -> pa.Rec
     return pa.record_batch({"doc_id": doc_ids[first][documents[:-1]], "spans": as_lists(spans, documents)})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """The windows in all parcels of a bucket."""
-    decompress, parts = zstandard.ZstdDecompressor().decompress, []
-    for batch in batches:
-        for parcel in batch["parcel"].to_pylist():
-            planes = np.frombuffer(decompress(parcel), np.uint8).reshape(WINDOW.itemsize, -1)
-            parts.append(planes.T.flatten())
-            doc_ids = parts[-1].view(WINDOW)["doc_id"]
-            doc_ids[:] = np.bitwise_xor.accumulate(doc_ids)
-    return np.concatenate(parts).view(WINDOW)
-
-
-def _pack(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Ids are stored as their changed bits, and the records byte by byte across all, so that runs of zeros form."""
-    targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    windows, targets = windows.take(order), targets[order]
-    bounds = run_bounds(targets)
-    previous_ids = np.roll(windows["doc_id"], 1)
-    previous_ids[bounds[:-1]] = 0
-    windows["doc_id"] ^= previous_ids
-    records = windows.view(np.uint8).reshape(-1, WINDOW.itemsize)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(records[start:end].T.tobytes()) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
-    return pa.record_batch({"bucket": targets[bounds[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
-
-
 def _document_hashes(windows: np.ndarray) -> np.ndarray:
     return mix(windows["doc_id"].astype(np.uint64))

@@ -11,8 +11,9 @@ import pytest
 
 from segmentry.errors import InvalidOptionError
 from segmentry.llm import queries
-from segmentry.llm.substrings import windows
+from segmentry.llm.substrings import doubling, windows
 from segmentry.llm.substrings.doubling import find_copied_passages, remove_copied_passages, window_lengths
+from segmentry.llm.substrings.parcels import Routing, forward, unpack
 from segmentry.sources import folders
 from tests.llm.made_up import ODD_TEXTS, bag, documents, edited, prose, words_of
 
@@ -70,11 +71,38 @@ def test_white_space_survives_and_unclear_ids_take_no_part(spark):
 
 def test_a_passage_that_every_document_holds_is_spread_over_the_buckets():
     named = windows.seed_windows(np.arange(3000), pa.array([prose("hot", 7)] * 3000), 7)
-    parcels = windows.by_name(*named, buckets=10)
-    sizes = [len(windows.unpack([parcels.slice(row, 1)])) for row in range(len(parcels))]
+    parcels = windows.by_name(*named, Routing(buckets=10, fan_out=10))
+    sizes = [len(unpack([parcels.slice(row, 1)])) for row in range(len(parcels))]
     assert sum(sizes) == 3000 and max(sizes) < 400
 
 
+@pytest.mark.parametrize(("buckets", "fan_out", "hops"), [(1, 2, 1), (255, 255, 1), (100, 9, 3), (16_000_000, 4096, 2)])
+def test_every_window_reaches_its_bucket_in_boundedly_many_parcels(buckets, fan_out, hops):
+    sent, hashes = windows.seed_windows(np.arange(-20, 20), pa.array([prose(n, 200) for n in range(40)]), 7)
+    routing = Routing(buckets, fan_out)
+    blocks = [routing.send(sent, hashes)]
+    assert len(routing.widths) == hops and len(blocks[0]) <= fan_out
+    for width in routing.widths[1:]:
+        blocks = [forward(block.slice(row, 1), width) for block in blocks for row in range(len(block))]
+        assert max(map(len, blocks)) <= fan_out
+    arrived = Counter(
+        (bucket, window)
+        for block in blocks
+        for row, bucket in enumerate(block["address"].to_pylist())
+        for window in unpack([block.slice(row, 1)]).tolist()
+    )
+    assert arrived == Counter(zip((hashes % np.uint64(buckets)).tolist(), sent.tolist(), strict=True))
+
+
+def test_relayed_parcels_and_shared_tasks_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr(doubling, "_PARCELS_PER_BLOCK", 2)
+    monkeypatch.setattr(doubling, "_MAX_TASKS", 3)
+    texts = {n: f"{prose(n, 30)} {edited(prose(f'shared {n % 4}', 40), n, n % 3)}" for n in range(40)}
+    found = find_copied_passages(documents(spark, texts.items())).collect()
+    covered = {row.doc_id: {place for span in row.spans for place in range(*span)} for row in found}
+    assert covered == {doc_id: places for doc_id, places in copied_places(texts, 13).items() if places} != {}
+
+
 def test_empty_tables_and_bad_options(spark):
     assert remove_copied_passages(documents(spark, [])).count() == 0
     with pytest.raises(InvalidOptionError):
