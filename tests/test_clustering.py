@@ -9,6 +9,7 @@ from segmentry.operators.clustering import kmeans
 from segmentry.operators.clustering.density import DensitySettings, density_clusters
 from segmentry.operators.clustering.hierarchy import nested_groupings
 from segmentry.operators.clustering.neighbours import nearest_peers
+from segmentry.operators.clustering.seeding import Landmarks
 from segmentry.operators.clustering.silhouette import anchors_needed, cluster_silhouettes, model_silhouettes
 from segmentry.operators.clustering.spatial import Cells, leaf_meetings
 from segmentry.operators.common.sizing import small_frame
@@ -75,6 +76,23 @@ def test_kmeans_settles_on_all_points(spark, awkward):
     assert clustering.inertia <= 1.05 * brute_force.best_inertia(awkward.to_numpy(), 3)
 
 
+def test_creeping_centres_settle_in_fewer_passes_than_by_plain_steps_and_no_worse(spark, monkeypatch):
+    points = as_points(spark, as_table(np.linspace(0, 10, 2000)[:, None])).coalesce(1)
+    seeds, measure, passes = np.array([[0.0], [0.1], [0.2], [0.3]]), kmeans.measure, []
+    centres, plain_passes = kmeans.continue_kmeans(points, dict(enumerate(seeds.tolist())))
+    (plain,) = measure(points, [np.array(list(centres.values()))])
+
+    def counted(*arguments):
+        passes.append(measure(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(Landmarks, "seeds", lambda *_: seeds)
+    monkeypatch.setattr(kmeans, "measure", counted)
+    fit = kmeans.fit_kmeans(points, [4])[4]
+    assert len(passes) < 0.7 * plain_passes
+    assert fit.squared_moves.sum() <= 1e-4 and fit.inertia <= 1.002 * plain.inertia
+
+
 def test_kmeans_finds_rare_vectors(spark):
     points = as_points(spark, as_table([[0]] * 3000 + [[10], [20]]))
     assert list(kmeans.fit_kmeans(points, [3])[3].sizes) == [3000, 1, 1]
