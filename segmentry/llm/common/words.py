@@ -12,6 +12,9 @@ from segmentry.llm.common.arrays import GOLDEN, as_binary, bounds_of, mix, range
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Words are hashed eight bytes at a time, all at once. The rare ones with more bytes than this are hashed one by one.
+_LONG_WORD_BYTES = 64
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,15 +74,20 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        codes, vocabulary = self.encode()
-        return hash_strings(vocabulary)[codes]
-
-
-def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    digest = xxhash.xxh3_64_intdigest
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.array([digest(value, seed) for value in values], np.uint64)
+        eight_bytes_from = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+
+        def chunks(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            return eight_bytes_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+        lengths = self.ends - self.starts
+        hashes = mix(lengths.astype(np.uint64) * GOLDEN + chunks(self.starts, lengths))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD_BYTES, 8):
+            hashes[longer] = mix(hashes[longer] + chunks(self.starts[longer] + done, lengths[longer] - done))
+            longer = longer[lengths[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def window_hashes(word_hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,7 @@ def _pack(windows: np.ndarray, buckets: np.ndarray, width: int) -> pa.RecordBatc
     windows["doc_id"] ^= previous_ids
     records = windows.view(np.uint8).reshape(-1, windows.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(records[start:end].T.tobytes()) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
+    parcels = [compress(records[start:end].T.flatten()) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
     return pa.record_batch(
         {"address": addresses[bounds[:-1]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )
