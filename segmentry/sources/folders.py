@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from segmentry.errors import UnsafeOutputError
 
-_SUCCESS_MARKER = "_SUCCESS"
+_SUCCESS_MARKER, _CLAIM_MARKER = "_SUCCESS", "_CLAIMED"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -56,6 +56,19 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
+def claim(spark: SparkSession, folder: str) -> bool:
+    """Take a folder for one writer. False if another has taken it."""
+    file_system, marker = _locate(spark, f"{folder}/{_CLAIM_MARKER}")
+    return file_system.createNewFile(marker)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the job has just written its final name."""
+    file_system, hadoop_path = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(hadoop_path, _locate(spark, new_path)[1]):
+        raise UnsafeOutputError(f"{path} cannot be named {new_path}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, hadoop_path = _locate(spark, path)
