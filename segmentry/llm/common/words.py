@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from segmentry.llm.common.arrays import GOLDEN, as_binary, bounds_of, mix, ranges
 
@@ -17,6 +20,12 @@ _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def words_sha256(text: Column) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces. A null text has none."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " ")
+    return F.sha2(F.trim(spaced), 256)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of the texts, end to end, and their bounds. A null text is empty."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")
@@ -66,6 +75,12 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def without(self, row: int, spans: Sequence[tuple[int, int]]) -> bytes:
+        """A text without some ascending, disjoint spans of its words, each with the white space that follows it."""
+        starts = np.append(self.starts[self.bounds[row] : self.bounds[row + 1]], self.text_bounds[row + 1])
+        kept = np.concatenate([[self.text_bounds[row]], starts[np.ravel(spans)], starts[-1:]]).reshape(-1, 2)
+        return b"".join(self.data[start:end] for start, end in kept)
+
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """Every word's place in the block's vocabulary, and that vocabulary."""
         packed = as_binary(self.data[~is_space(self.data)], bounds_of(self.ends - self.starts))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError
+from segmentry.llm.common.words import words_sha256
 from segmentry.llm.languages import identify_languages, learn_languages
 from segmentry.llm.licenses.scan import scan_licenses
 from segmentry.llm.mixing import plan_mix, prose_quality
@@ -127,8 +128,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to runs of thirteen that an earlier one holds, and a digest of the rest."""
     cut = remove_copied_passages(read_table(spark, data_dir, "documents"), window=13)
-    text = F.coalesce("document.text", F.lit(""))
-    kept_words = F.trim(F.regexp_replace(text, r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
-    return cut.select(
-        "document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "longest_repeat"
-    )
+    kept = words_sha256(F.col("document.text")).alias("kept_sha256")
+    return cut.select("document.doc_id", "n_words", "n_removed", kept, "longest_repeat")

@@ -184,8 +184,5 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> dict[str, object]:
     words, remaining = Words.of(texts), [None] * len(texts)
     for row, cuts in enumerate(spans.to_pylist()):
         if cuts:
-            starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], words.text_bounds[row + 1])
-            edges = starts[[cut[end] for cut in cuts for end in ("start", "end")]]
-            kept = np.concatenate([[words.text_bounds[row]], edges, starts[-1:]]).reshape(-1, 2)
-            remaining[row] = b"".join(words.data[start:end] for start, end in kept)
+            remaining[row] = words.without(row, [(cut["start"], cut["end"]) for cut in cuts])
     return {"text": pa.array(remaining, pa.binary()), "n_words": words.counts}
