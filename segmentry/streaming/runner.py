@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.session import temporary_defaults
 from segmentry.sources.folders import job_folder
 from segmentry.sources.schemas import TableSpec
 from segmentry.sources.stored import KeyedTable, StoredTable
@@ -78,23 +78,10 @@ class StreamJob:
         poll_seconds = self._pace.poll_seconds
         trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(deliver)
-        with _defaults(self.tables.spark, _LARGE_STATE if output_mode == "update" else _SMALL_STATE):
+        with temporary_defaults(self.tables.spark, _LARGE_STATE if output_mode == "update" else _SMALL_STATE):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return result.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
