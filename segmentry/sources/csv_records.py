@@ -1,65 +1,154 @@
-"""CSV files in which quoted values span lines, read by many tasks and with any mix of LF and CRLF.
+"""CSV files as rows of text, read by many tasks and by one set of rules.
 
-Spark's ``multiLine`` mode gives each file to one task and takes its first line end for the only one, which merges the
-rows of a file that has both kinds. Here files are split at LF, and the lines that lie within quotes are joined again.
+A quote opens a quoted value only at the start of a field; anywhere else it is text. Within quotes, a doubled quote is a
+quote, and commas and line breaks are text. Outside them, LF, CRLF and CR end a record, in any mix. These are the rules
+of Python's ``csv`` module. Spark's own reader pads or cuts a ragged row without a word, and reads quoted line breaks
+only by giving each file to one task.
+
+Files are split at LF. Where a value spans lines, a task cannot know whether its split begins within quotes. But every
+line does one of three things to that state: it *sets* it, *flips* it or leaves it. These effects compose, so each split
+works out its own, a scan over one row per split gives the state in which each begins, and the lines follow from that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidDataError, SchemaError
-from segmentry.functions.csv_text import field_value, split_fields
-from segmentry.operators.common.ordering import with_totals_before
-from segmentry.operators.common.sizing import materialize, materialize_counted
-
-
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line opens or closes a quoted value that spans lines."""
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-
+from segmentry.operators.common.sizing import as_lookup, materialize
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The rows as text columns under their header. Broken quoting or a wrong field count is an error."""
-    records = _records(spark, path).withColumn("fields", split_fields(F.col("record")))
-    records = materialize(records.where("record <> ''"))
-    first_records = records.groupBy("file").agg(F.min_by("fields", F.struct("block", "number")).alias("header"))
-    headers = first_records.select(F.transform("header", field_value)).distinct().take(2)
-    if len(headers) > 1 or headers[0][0] is None:
-        raise SchemaError(f"The files of {path} do not share one well-formed header.")
-    names = headers[0][0]
+# All quantifiers are possessive, which keeps matching linear and off the stack.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}\z'
+_QUOTED_AND_REST = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+_SPLIT, _LINE = ("file", "block"), ("block", "number")
 
-    if broken := records.where(~F.array_size("fields").eqNullSafe(len(names))).first():
-        raise InvalidDataError(f"{broken.file} has broken quoting or a wrong field count at {broken.record[:80]!r}.")
-    values = records.select(F.transform("fields", field_value).alias("values"))
-    rows = values.where(F.col("values") != F.lit(names).cast("array<string>"))
-    return rows.select(*(F.col("values")[names.index(name)].alias(name) for name in dict.fromkeys(names) if name))
 
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, Column]]:
+    """The data records of a file or a folder of files, and the text of each column under its name in the header.
 
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` with the ``file``, ``block`` and ``number`` of its first line.
-
-    A line lies within quotes if an odd number of lines before it have an unpaired quote.
+    Blank lines and repetitions of the header are skipped, and of equally named columns the first counts. A quote that
+    is never closed, a record with more or fewer fields than the header, and files with different headers are errors.
+    Unless a value spans lines, the files are scanned once to check this, and nothing is shuffled or stored.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"),
-        has_unpaired_quote(F.col("value")).cast("int").alias("turns"),
-        F.col("value").alias("record"),
+        F.col("value").alias("text"),
     )
-    lines, turn_count = materialize_counted(lines, F.col("turns"))
-    if turn_count % 2:
-        raise InvalidDataError(f"{path} has a quote that is never closed.")
-    placed = with_totals_before(lines, ["file", "block", "number"], {"before": "turns"})
-    is_part = F.expr("turns = 1 OR before % 2 = 1")
-    parts = F.sort_array(F.collect_list(F.struct("block", "number", "record")))
-    joined = (
-        placed.where(is_part)
-        .groupBy("file", F.expr("before div 2"))
-        .agg(parts.alias("parts"))
-        .select("file", F.expr("parts[0].block"), F.expr("parts[0].number"), F.array_join("parts.record", "\n"))
+    records = _records(lines)
+    if (survey := _survey(records)).open_file:
+        records = _records(materialize(_with_quoted_lines_joined(lines)))
+        survey = _survey(records)
+    _require_well_formed(records, survey, path)
+
+    values = [_value(F.get("fields", place)) for place in range(len(survey.names or ()))]
+    if not values:
+        return records, {}
+    is_header = (values[0] == survey.names[0]) & (F.array(*values) == F.lit(survey.names))
+    return records.where(~is_header), dict(reversed(list(zip(survey.names, values, strict=True))))
+
+
+def _ends_in_quotes(text: Column) -> Column:
+    """For text that begins where a record does."""
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
+
+
+def _value(field: Column) -> Column:
+    quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` that is not blank, as ``part`` of its line, with its ``fields`` still quoted."""
+
+    def pieces(text: Column, pattern: str, separator: str) -> Column:
+        return F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(f"({pattern}){separator}"), 1)
+
+    text, record, is_open = F.rtrim("text", F.lit("\r")), F.col("record"), F.col("is_open")
+    parts = F.when(text.contains("\r") & ~is_open, pieces(text, f"{_FIELD}(?:,{_FIELD})*+", "\r"))
+    fields = F.when(record.contains('"') & ~is_open, pieces(record, _FIELD, ",")).otherwise(F.split(record, ","))
+    return (
+        lines.withColumn("is_open", _ends_in_quotes(F.col("text")))
+        .select("file", *_LINE, "is_open", F.posexplode(parts.otherwise(F.array(text))).alias("part", "record"))
+        .where(F.btrim(record, F.lit(" \t")) != "")
+        .withColumn("fields", fields)
     )
-    records = placed.where(~is_part).select("file", "block", "number", "record").union(joined)
-    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _survey(records: DataFrame) -> Row:
+    """The least and the greatest header, a file with an open quote, and a file whose records differ in width."""
+    files = records.groupBy("file").agg(
+        F.transform(F.min_by("fields", F.struct(*_LINE, "part")), _value).alias("names"),
+        F.collect_set(F.size("fields")).alias("widths"),
+        F.bool_or("is_open").alias("is_open"),
+    )
+    return files.agg(
+        F.min("names").alias("names"),
+        F.max("names").alias("other_names"),
+        F.min(F.when(F.col("is_open"), F.col("file"))).alias("open_file"),
+        F.min(F.when(F.size("widths") > 1, F.col("file"))).alias("ragged_file"),
+    ).first()
+
+
+def _require_well_formed(records: DataFrame, survey: Row, path: str) -> None:
+    if survey.open_file:
+        raise InvalidDataError(f"{survey.open_file} has a quote that is never closed.")
+    if survey.names != survey.other_names:
+        raise SchemaError(f"The files of {path} do not share one header: {survey.names} and {survey.other_names}.")
+    if survey.ragged_file:
+        ragged = records.where((F.col("file") == survey.ragged_file) & (F.size("fields") != len(survey.names)))
+        width, text = ragged.orderBy(*_LINE, "part").select(F.size("fields"), F.left("record", F.lit(80))).first()
+        raise InvalidDataError(f"{survey.ragged_file} has {width} fields instead of {len(survey.names)} at {text!r}.")
+
+
+def _with_quoted_lines_joined(lines: DataFrame) -> DataFrame:
+    """Make the lines of one record into one. No window holds more than a split's lines or a file's splits."""
+    placed = _with_quote_states(lines)
+    is_part, ends = F.expr("begins_inside OR ends_inside"), F.expr("int(NOT ends_inside)").alias("ends")
+
+    def joined(parts: DataFrame, *within: str) -> DataFrame:
+        earlier = Window.partitionBy(*within).orderBy(*_LINE).rowsBetween(Window.unboundedPreceding, -1)
+        numbered = parts.withColumn("record_no", F.zeroifnull(F.sum("ends").over(earlier)))
+        in_order = F.sort_array(F.collect_list(F.struct(*_LINE, "begins_inside", "text"))).alias("parts")
+        grouped = numbered.groupBy(*within, "record_no").agg(in_order, F.max("ends").alias("ends"))
+        first = (F.col("parts")[0][name].alias(name) for name in (*_LINE, "begins_inside"))
+        return grouped.select("file", *first, F.array_join("parts.text", "\n").alias("text"), "ends")
+
+    fragments = materialize(joined(placed.where(is_part).select("*", ends), *_SPLIT))
+    crosses_splits = F.expr("begins_inside OR ends = 0")
+    whole = [placed.where(~is_part), fragments.where(~crosses_splits), joined(fragments.where(crosses_splits), "file")]
+    single, within_split, across_splits = (part.select(*lines.columns) for part in whole)
+    return single.union(within_split).union(across_splits)
+
+
+def _with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``begins_inside`` and ``ends_inside`` quotes."""
+    text = F.col("text")
+    if_inside = ~text.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), text))
+    tried = lines.withColumns({"if_outside": _ends_in_quotes(text), "if_inside": if_inside})
+    effects = tried.selectExpr(
+        *lines.columns,
+        "if(if_outside = if_inside, int(if_inside), NULL) AS sets",
+        "int(if_outside AND NOT if_inside) AS flips",
+    )
+    lines = materialize(_with_effect_before(effects, Window.partitionBy(*_SPLIT).orderBy("number")))
+
+    last_set = F.max_by(F.expr("coalesce(sets, sets_before + flips)"), "number")
+    splits = lines.groupBy(*_SPLIT).agg(last_set.alias("sets"), F.sum("flips").alias("flips"))
+    entries = _with_effect_before(splits, Window.partitionBy("file").orderBy("block"))
+    entered = lines.join(as_lookup(entries.selectExpr(*_SPLIT, "nvl(sets_before, flips_before) AS entry")), [*_SPLIT])
+    state = F.expr("coalesce(sets_before, entry + flips_before)")
+    states = {"begins_inside": state, "ends_inside": F.coalesce("sets", state + F.col("flips"))}
+    return entered.withColumns({name: value % 2 == 1 for name, value in states.items()})
+
+
+def _with_effect_before(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add what all earlier rows do together. A state is odd within quotes; a row that ``sets`` it ignores ``flips``."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = rows.withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
+    last_set = F.last(F.expr("sets - flips - flips_before"), ignorenulls=True).over(earlier)
+    return counted.withColumn("sets_before", last_set + F.col("flips_before"))

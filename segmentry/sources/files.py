@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError, SchemaError, UnsafeOutputError
 from segmentry.sources import folders
-from segmentry.sources.csv_records import has_unpaired_quote, read_records
+from segmentry.sources.csv_records import read_records
+from segmentry.sources.publishing import current_path
+from segmentry.sources.skipping import lookup_options, sorted_by
 
 # RFC 4180: quotes are doubled, not backslash-escaped, and padding belongs to the value.
 _CSV_DIALECT = {
@@ -28,21 +30,19 @@ def require_columns(found: Iterable[str], required: Iterable[str], source: str)
         raise SchemaError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read the columns that ``types`` names, wherever they stand in the header.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
+    """Read the columns that ``types`` names, wherever they stand in the header. Absent ``optional`` ones are null.
 
-    Empty fields, NaN and values that do not fit their type become null. Files of one folder must share their
-    header. Spark's own reader is used unless a quoted value spans lines, which a quick scan finds out. Either way
-    large files are split over tasks, and lines may end in LF or CRLF.
+    Empty fields, NaN and values that do not fit their type become null. See :func:`read_records` for the rules of the
+    text. A path that its folder has published is read from the newest run.
     """
+    path = current_path(spark, path)
     if not folders.exists(spark, path):
         raise MissingInputError(f"{path} does not exist.")
-    if spark.read.text(path).where(has_unpaired_quote(F.col("value"))).isEmpty():
-        text = spark.read.options(**_CSV_DIALECT, enforceSchema=False).csv(path)
-    else:
-        text = read_records(spark, path)
-    require_columns(text.columns, types, path)
-    return text.select(*(_typed(text[name], data_type).alias(name) for name, data_type in types.items()))
+    records, texts = read_records(spark, path)
+    texts = dict.fromkeys(optional, F.lit("")) | texts
+    require_columns(texts, types, path)
+    return records.select(*(_typed(texts[name], data_type).alias(name) for name, data_type in types.items()))
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -63,14 +63,25 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> int:
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, name: str, *, partition_by: str | None = None, keep_other_partitions: bool = False
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    *,
+    partition_by: str | None = None,
+    keep_other_partitions: bool = False,
+    lookup_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``folder/name`` as Parquet, replacing earlier output, and return the written table.
 
-    With ``keep_other_partitions``, it replaces only the partitions that ``rows`` holds.
+    With ``keep_other_partitions``, it replaces only the partitions that ``rows`` holds. With ``lookup_by``, the table
+    is sorted by these columns, and a filter on the first of them skips nearly all of it.
     """
     path = f"{folder}/{name}"
-    writer = _replacing_writer(rows, path)
+    if lookup_by:
+        ordered = sorted_by(rows, *filter(None, [partition_by, *lookup_by]))
+        writer = _replacing_writer(ordered, path).options(**lookup_options(lookup_by[0]))
+    else:
+        writer = _replacing_writer(rows, path)
     if partition_by:
         mode = "dynamic" if keep_other_partitions else "static"
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", mode)

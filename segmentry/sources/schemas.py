@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Field:
-    """One required column."""
+    """One column. A CSV file must have its ``csv_header``, and may have its ``optional_header``."""
 
     name: str
     data_type: str
     csv_header: str | None = None
+    optional_header: str | None = None
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ ENROLLMENTS = TableSpec(
         Field("course_id", "string", "CourseID"),
         Field("transaction_date", "string", "TransactionDate"),
         Field("amount", "decimal(18,2)", "Amount"),
-        Field("received_at", "timestamp_ntz"),
+        Field("received_at", "timestamp_ntz", optional_header="ReceivedAt"),
     ),
     csv_name="transactions.csv",
 )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from segmentry.errors import MissingInputError
 from segmentry.sources import folders, schemas
 from segmentry.sources.files import read_csv, require_columns
+from segmentry.sources.publishing import Published
 from segmentry.sources.schemas import TableSpec
 
 
@@ -21,7 +22,8 @@ class Tables:
     """The tables in ``data_dir``. Each is located and checked on first use.
 
     A table is read from ``<name>.parquet`` if that exists and otherwise from its CSV file, by column name.
-    Either may be a single file or a folder of files. Extra columns are left out.
+    Either may be a single file or a folder of files. Extra columns are left out. What jobs have published in the folder
+    comes before its own entries, and is read as it stood at the first use.
     """
 
     spark: SparkSession
@@ -41,7 +43,7 @@ class Tables:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        """The enrollments for jobs that go by ``received_at``, which only the Parquet form records."""
+        """The enrollments for jobs that go by ``received_at``, which only the Parquet form is sure to have."""
         return self.read(replace(schemas.ENROLLMENTS, csv_name=None, advice_if_missing="This job needs arrival times."))
 
     @cached_property
@@ -80,7 +82,7 @@ class Tables:
         parquet_path = self._parquet_path(spec)
         if self.holds_parquet(spec):
             return _conform(self.spark.read.parquet(parquet_path), spec, parquet_path)
-        if spec.csv_name and folders.exists(self.spark, f"{self.data_dir}/{spec.csv_name}"):
+        if spec.csv_name and folders.exists(self.spark, self._published.path(spec.csv_name)):
             return self.read_csv(spec)
         raise self._missing(spec, filter(None, [f"{spec.name}.parquet", spec.csv_name]))
 
@@ -96,17 +98,19 @@ class Tables:
 
     def read_csv(self, spec: TableSpec) -> DataFrame:
         """One table from its CSV form. Columns that this form lacks are null."""
-        types = {field.csv_header: field.data_type for field in spec.csv_fields}
-        rows = read_csv(self.spark, f"{self.data_dir}/{spec.csv_name}", types)
-        return rows.select(
-            *(
-                (rows[field.csv_header] if field.csv_header else F.lit(None).cast(field.data_type)).alias(field.name)
-                for field in spec.fields
-            )
-        )
+        headers = {field: field.csv_header or field.optional_header for field in spec.fields}
+        types = {header: field.data_type for field, header in headers.items() if header}
+        optional = [field.optional_header for field in spec.fields if field.optional_header]
+        rows = read_csv(self.spark, self._published.path(spec.csv_name), types, optional)
+        columns = {field: rows[header] if header else F.lit(None) for field, header in headers.items()}
+        return rows.select(*(column.cast(field.data_type).alias(field.name) for field, column in columns.items()))
+
+    @cached_property
+    def _published(self) -> Published:
+        return Published(self.spark, self.data_dir)
 
     def _parquet_path(self, spec: TableSpec) -> str:
-        return f"{self.data_dir}/{spec.name}.parquet"
+        return self._published.path(f"{spec.name}.parquet")
 
     def _missing(self, spec: TableSpec, file_names: Iterable[str]) -> MissingInputError:
         message = f"Table '{spec.name}' is missing: {self.data_dir} has no {' or '.join(file_names)}."
