@@ -12,7 +12,7 @@ from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize
 from segmentry.operators.features import buyer_totals, feature_columns
 from segmentry.sources import folders
-from segmentry.sources.partitioned import PartitionedTable
+from segmentry.sources.sorted_table import SortedTable
 from segmentry.sources.stored import KeyedTable
 from segmentry.sources.tables import Tables
 
@@ -20,19 +20,17 @@ log = logging.getLogger(__name__)
 
 
 class FeatureStore:
-    """A feature table, and the additive tallies that it is computed from, in buckets by learner.
+    """A feature table, and the additive tallies that it is computed from, sorted by learner.
 
     The tallies' version is the arrival time, in microseconds, up to which they hold the log. A marker says up to which
     time the features have caught up. Features are always recomputed from the tallies, so a stop between the writes
-    neither loses nor doubles a row. A store keeps the number of buckets that it was started with.
+    neither loses nor doubles a row.
     """
 
-    def __init__(self, tables: Tables, folder: str, buckets: int) -> None:
+    def __init__(self, tables: Tables, folder: str) -> None:
         self._spark, self._learners, self._courses = tables.spark, tables.learners.select("user_id"), tables.courses
         self._markers = f"{folder}/merged_until"
-        buckets = int(next(iter(folders.list_names(self._spark, f"{folder}/tallies")), buckets))
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-        self._tallies = PartitionedTable(f"{folder}/tallies/{buckets}", _tally(tables.arrivals, F.lit(None)), bucket)
+        self._tallies = SortedTable(f"{folder}/tallies", _tally(tables.arrivals, F.lit(None)), "user_id")
         self._features = KeyedTable(self._spark, f"{folder}/features", ["user_id"])
 
     @property
@@ -88,20 +86,16 @@ def _received(enrollments: DataFrame, after: int | None, until: int | None = Non
 
 
 def incremental_feature_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_build_before: str = "2025-10-01",
-    buckets: int = 16,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_build_before: str = "2025-10-01"
 ) -> DataFrame:
     """Build a stored feature table once, then merge in each later month of arrivals, late purchases included.
 
     A rerun with the same ``output_dir`` goes on where the table stands, and adds the learners who have registered
-    since. ``last_batch`` is the last merged month that changed a learner. A step reads only those of the ``buckets``
-    of earlier purchases that hold a changed learner, so more of them help where few learners change.
+    since. ``last_batch`` is the last merged month that changed a learner. A step hands the changed ids to the scan of
+    the earlier purchases, which skips those of all other learners as far as :func:`key_filter` allows.
     """
     tables = Tables(spark, data_dir)
-    store = FeatureStore(tables, folders.job_folder(spark, output_dir, "feature-store"), buckets)
+    store = FeatureStore(tables, folders.job_folder(spark, output_dir, "feature-store"))
     if store.merged_until is None:
         store.build(tables.arrivals, until=day_start_micros(first_build_before) - 1)
     else:

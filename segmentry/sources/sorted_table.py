@@ -1,15 +1,16 @@
-"""A growing Parquet table of which each step of a job reads only a few partitions."""
+"""A growing Parquet table of which each step of a job reads only the rows of a few keys."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from segmentry.sources import folders
+from segmentry.sources.skipping import key_filter, lookup_options, sorted_by
 
 _RUN_FOLDER = re.compile(r"v(?P<version>-?\d+)_appends(?P<first>\d+)-(?P<last>\d+)_\w+")
 _MERGED_AT_ONCE = 4
@@ -22,16 +23,16 @@ class _Run(NamedTuple):
     folder: str
 
 
-class PartitionedTable:
-    """Appended rows in the layout of ``like``, in one subfolder per value of the integer expression ``partition``.
+class SortedTable:
+    """Appended rows in the layout of ``like``. Each append is a folder that is sorted by the column ``key``.
 
     Every fourth append is written together with the three before it, every sixteenth with the fifteen before it, and
     so on. A reader therefore opens at most three folders per power of four, and a row is rewritten once per power.
     A write is visible only when it is complete, and superseded folders are left in place.
     """
 
-    def __init__(self, path: str, like: DataFrame, partition: Column) -> None:
-        self._spark, self._path, self._schema, self._partition = like.sparkSession, path, like.schema, partition
+    def __init__(self, path: str, like: DataFrame, key: str) -> None:
+        self._spark, self._path, self._schema, self._key = like.sparkSession, path, like.schema, key
 
     @property
     def version(self) -> int | None:
@@ -48,21 +49,15 @@ class PartitionedTable:
             span *= _MERGED_AT_ONCE
         merged = rows.unionByName(self._read([run for run in live if run.last > number - span]))
         folder = f"{self._path}/v{version}_appends{number - span + 1}-{number}_{uuid.uuid4().hex[:12]}"
-        merged.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        sorted_by(merged, self._key).write.options(**lookup_options(self._key)).parquet(folder)
         folders.mark_finished(self._spark, folder)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions that the given rows fall into."""
-        return self._read(self._live_runs(), {row[0] for row in rows.select(self._partition).distinct().collect()})
-
-    def _read(self, runs: Sequence[_Run], partitions: Collection[int] | None = None) -> DataFrame:
-        paths = [
-            f"{run.folder}/{name}"
-            for run in runs
-            for name in folders.list_names(self._spark, run.folder)
-            if name.startswith("part=") and (partitions is None or int(name.removeprefix("part=")) in partitions)
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        """At least the stored rows that share their key with one of the given rows."""
+        return self._read(self._live_runs()).where(key_filter(rows, self._key))
+
+    def _read(self, runs: Sequence[_Run]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(run.folder for run in runs))
 
     def _live_runs(self) -> list[_Run]:
         """The finished folders that together hold every append once, newest first."""

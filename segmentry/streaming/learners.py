@@ -16,13 +16,11 @@ from segmentry.operators.common.sizing import as_lookup, materialize
 from segmentry.operators.features import cumulative_buyer_totals, feature_columns
 from segmentry.plans.population import Population
 from segmentry.sources.models import ModelStore
-from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.schemas import ENROLLMENTS
+from segmentry.sources.sorted_table import SortedTable
 from segmentry.streaming.runner import CATCH_UP, Pace, StreamJob
 from segmentry.streaming.state import running_buyer_totals
 
-_TALLY_BUCKETS = 16
-
 
 class _FeatureStream:
     """The running totals of the buyers in each batch, and how to turn a batch of them into learner features."""
@@ -105,8 +103,7 @@ def stream_online_segments(
         period = F.floor(month_number(F.col("received_at")) / months_per_step)
         return purchases.tally(rows.withColumn("period", period), by=["user_id", "period"])
 
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(_TALLY_BUCKETS))
-    tallies = PartitionedTable(f"{job.folder}/tallies", tally(job.tables.arrivals), bucket)
+    tallies = SortedTable(f"{job.folder}/tallies", tally(job.tables.arrivals), "user_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(tally(batch))

@@ -11,8 +11,8 @@ from segmentry.operators.conversions import affected_by, as_events, following_pu
 from segmentry.operators.explorer import RECOMMENDATIONS_PAGE
 from segmentry.operators.recommending.serving import answer_requests
 from segmentry.plans.recommendations.lists import recommender_in_force
-from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.schemas import DASHBOARD_REQUESTS, ENROLLMENTS
+from segmentry.sources.sorted_table import SortedTable
 from segmentry.streaming.runner import CATCH_UP, Pace, StreamJob
 from segmentry.streaming.state import first_sightings
 
@@ -43,15 +43,22 @@ def stream_request_conversions(
     """
     job = StreamJob(spark, data_dir, output_dir, "request_conversions", pace)
     arriving, conversions = as_events(_requests(job), job.stream(ENROLLMENTS)), job.keyed("conversions", ["request_id"])
-    events = PartitionedTable(f"{job.folder}/events", arriving, month_number(F.col("day")))
+    events = SortedTable(f"{job.folder}/events", _with_month(arriving), "month")
+
+    def events_near(days: DataFrame) -> DataFrame:
+        return events.read_near(_with_month(days)).drop("month")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            events.append(batch, batch_id)
-            conversions.upsert(following_purchases(*affected_by(batch, events.read_near)), batch_id)
+            events.append(_with_month(batch), batch_id)
+            conversions.upsert(following_purchases(*affected_by(batch, events_near)), batch_id)
 
     return job.run(arriving, write_batch, conversions)
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_number(F.col("day")))
+
+
 def _requests(job: StreamJob) -> DataFrame:
     return job.stream(DASHBOARD_REQUESTS).where(F.col("page_name") == RECOMMENDATIONS_PAGE)
