@@ -1,79 +1,77 @@
 """Finding learners by id, name or email, with regular expressions that ignore case.
 
-There is one dialect: Perl-style with Unicode classes, as the ``regex`` package reads it. A pattern runs inside the JVM
-if it is made only of parts that mean the same there and that the JVM matches without deep recursion. All other
-patterns of a scan share one Python call.
+There is one dialect and one case folding: Perl-style with Unicode classes, as the ``regex`` package reads it. No
+pattern can hang a job. Plain ones run inside the JVM, and other regular ones on Arrow's automaton, both in linear time.
+Only those that need backtracking get it, and then within an allowance of processor time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Callable
+from itertools import starmap
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
-from segmentry.operators.common.sizing import collect_bounded
+from segmentry.operators import patterns
+from segmentry.operators.common.sizing import collect_bounded, materialize
 
 log = logging.getLogger(__name__)
 
 SEARCH_FIELDS = {"UserID": "user_id", "Name": "user_name", "Email": "email"}
 
-# Ignore case in all scripts, give \w, \b, \d and \s their Unicode meaning, and let only LF end a line.
-_JVM_FLAGS = "(?iuUd)"
-# The JVM recurses once per part of a pattern, and once per repetition of a group. So groups are at most optional.
-_LONGEST_JVM_PATTERN = 300
-_JVM_PATTERN = regex.compile(
-    r"""
-    (?(DEFINE)
-        (?<escape> \\[ -/:-@\[-`{-~] | \\[dDsSwWtnr] | \\[pP]\{[LMNPSZ]\} )
-        (?<member> [^\\\[\]&-] )
-        (?<character> [^\\\[\](){}*+?^$|] | (?&escape) | \[\^?+ (?: (?&member)(?:-(?&member))? | (?&escape) )++ -?\] )
-    )
-    (?: (?&character) (?: (?: [*+?] | \{[0-9]{1,2}(?:,[0-9]{1,2})?\} ) [?+]? )?
-      | [\^$|] | \\[bBA] | \((?:\?[:=!])? | \)\??
-    )*+
-    """,
-    regex.VERBOSE,
-)
+# The allowance for backtracking over one batch of values: about a hundred times what an ordinary pattern takes.
+_SECONDS_PER_BATCH, _SECONDS_PER_BYTE = 2.0, 2e-5
+_GIVEN_UP = "It backtracks too much. Write it without references to groups or looking around."
 
 
 class _Search(NamedTuple):
     field: str
     pattern: str
+    jvm_pattern: str | None
+    automaton_pattern: str | None
 
     @classmethod
     def checked(cls, search_by: str, text: str | None, literal: bool = False) -> _Search:
         """The search, if its field exists and its text is well-formed."""
         if search_by not in SEARCH_FIELDS:
             raise InvalidOptionError(f"Search by one of {', '.join(SEARCH_FIELDS)}, not by {search_by!r}.")
-        pattern = regex.escape(text or "") if literal else text or ""
+        pattern = "(?!)" if not text else regex.escape(text) if literal else text
         try:
             regex.compile(pattern, regex.IGNORECASE)
         except (regex.error, OverflowError, RecursionError, ValueError) as problem:
             advice = "Use a literal search for plain text."
             raise InvalidOptionError(f"{text!r} is not a regular expression. {advice}") from problem
-        return cls(SEARCH_FIELDS[search_by], pattern)
+        for_jvm = patterns.for_jvm(pattern)
+        return cls(SEARCH_FIELDS[search_by], pattern, for_jvm, None if for_jvm else patterns.for_automaton(pattern))
 
     @property
-    def suits_jvm(self) -> bool:
-        """Whether the JVM's engine is sure to give the same answer."""
-        return len(self.pattern) <= _LONGEST_JVM_PATTERN and bool(_JVM_PATTERN.fullmatch(self.pattern))
+    def backtracks(self) -> bool:
+        """Whether the search may run out of time."""
+        return not (self.jvm_pattern or self.automaton_pattern)
 
 
 def matches(search_by: str, text: str | None, *, literal: bool = False) -> Column:
-    """Whether the field holds the regular expression, or the ``literal`` text, anywhere. Empty text matches nobody."""
-    return F.size(_matching_ids({0: _Search.checked(search_by, text, literal)})) > 0
+    """Whether the field holds the regular expression, or the ``literal`` text, anywhere. Empty text matches nobody.
+
+    A pattern that uses up its allowance fails the query.
+    """
+    verdict = _verdict(_Search.checked(search_by, text, literal))
+    return F.coalesce(verdict, F.raise_error(F.lit(f"The search for {text!r} was given up. {_GIVEN_UP}")))
 
 
 def run_searches(searches: DataFrame, learners: DataFrame) -> DataFrame:
-    """One row per ``search_id`` and matching learner. Searches that cannot run are logged and find nothing.
+    """One row per ``search_id`` and matching learner.
 
-    The searches become constants of a single scan, so each pattern is compiled once and no pairs are formed.
+    The searches become constants of a single scan, so each pattern is compiled once and no pairs are formed. A search
+    that is malformed, or uses up its allowance anywhere, is logged and finds nothing rather than some of its learners.
     """
     checked = {}
     for search in collect_bounded(searches, "saved searches"):
@@ -81,29 +79,53 @@ def run_searches(searches: DataFrame, learners: DataFrame) -> DataFrame:
             checked[search.search_id] = _Search.checked(search.search_by, search.search_text)
         except InvalidOptionError as problem:
             log.warning("Saved search %d finds nothing: %s", search.search_id, problem)
-    return learners.select(F.explode(_matching_ids(checked)).alias("search_id"), "*")
+
+    def hit(search_id: int, search: _Search) -> Column:
+        verdict = _verdict(search)
+        is_lost = verdict.isNull() if search.backtracks else F.lit(False)
+        return F.when(is_lost | verdict, F.struct(F.lit(search_id).alias("search_id"), is_lost.alias("lost")))
+
+    hits = F.array(*starmap(hit, checked.items()))
+    found = learners.select(F.inline(F.array_compact(hits.cast("array<struct<search_id long, lost boolean>>"))), "*")
+    if any(search.backtracks for search in checked.values()):
+        found = materialize(found)
+        for (search_id,) in found.where("lost").select("search_id").distinct().collect():
+            log.warning("Saved search %d finds nothing: %s", search_id, _GIVEN_UP)
+            found = found.where(F.col("search_id") != search_id)
+    return found.drop("lost")
 
 
-def _matching_ids(searches: Mapping[int, _Search]) -> Column:
-    """The ids of the searches that a row matches."""
-    in_jvm, in_python = [], {}
-    for search_id, search in searches.items():
-        if not search.suits_jvm:
-            in_python[search_id] = search
-        elif search.pattern:
-            in_jvm.append(F.when(F.col(search.field).rlike(_JVM_FLAGS + search.pattern), search_id))
-    found = F.array_compact(F.array(*in_jvm).cast("array<bigint>"))
-    return F.concat(found, _matching_ids_in_python(in_python)) if in_python else found
+def _verdict(search: _Search) -> Column:
+    """Whether a row matches; null in some row if the search was given up. Spark fuses the Python calls of a scan."""
+    if search.jvm_pattern:
+        return F.coalesce(F.col(search.field).rlike(search.jvm_pattern), F.lit(False))
+    matcher = _backtracker(search.pattern) if search.backtracks else _automaton(search.automaton_pattern)
+    return F.arrow_udf(matcher, "boolean")(search.field)
 
 
-def _matching_ids_in_python(searches: Mapping[int, _Search]) -> Column:
-    compiled = [(key, field, regex.compile(pattern, regex.IGNORECASE)) for key, (field, pattern) in searches.items()]
+def _automaton(pattern: str) -> Callable[[pa.Array], pa.Array]:
+    def match_all(values: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(values, pattern).fill_null(False)
 
-    def ids_of(row: dict) -> list[int]:
-        return [key for key, field, pattern in compiled if row[field] is not None and pattern.search(row[field])]
+    return match_all
+
+
+def _backtracker(pattern: str) -> Callable[[pa.Array], pa.Array]:
+    """A matcher that answers null once when its time is up, and tries nothing more in that task."""
+    compiled, is_given_up = regex.compile(pattern, regex.IGNORECASE), False
+
+    def match(value: str | None, deadline: float) -> bool | None:
+        nonlocal is_given_up
+        if is_given_up or value is None:
+            return False
+        try:
+            return bool(compiled.search(value, timeout=max(deadline - time.process_time(), 0)))
+        except (TimeoutError, MemoryError):
+            is_given_up = True
+            return None
 
-    @F.arrow_udf("array<bigint>")
-    def matching_ids(rows: pa.Array) -> pa.Array:
-        return pa.array(map(ids_of, rows.to_pylist()), pa.list_(pa.int64()))
+    def match_all(values: pa.Array) -> pa.Array:
+        deadline = time.process_time() + _SECONDS_PER_BATCH + _SECONDS_PER_BYTE * values.nbytes
+        return pa.array([match(value, deadline) for value in values.to_pylist()], pa.bool_())
 
-    return matching_ids(F.struct(*sorted({search.field for search in searches.values()})))
+    return match_all

@@ -1,24 +1,35 @@
-"""Searches mean the same whichever engine runs them, and none overflows a stack."""
+"""Searches mean the same whichever engine runs them, and none overflows a stack or hangs."""
 
+import sys
+
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from segmentry.operators.common.sizing import small_frame
+from segmentry.operators.patterns import for_automaton, for_jvm
 from segmentry.operators.search import matches, run_searches
 from tests.made_up import ODD_NAMES
 
 NAMES = [*ODD_NAMES, "a" * 20_000, "a" * 20_000 + "1", "a𝒜" * 10_000, "R2-D2", ":]", "a&b"]
 PLAIN = [r"^\w+$", "break$", "lone.return", "QUÉÑ", r"\bzoë\b", r"^[a-z\d-]{2,5}$"]
-PLAIN += [r"^\p{L}*\d", r"^(two|one)?\s", "^.*$"]
-INTRICATE = [r"^(\w|\s)+$", r"^(\p{L}|\s)+$", r"(?P<word>long) (?P=word)", "{|#", "^[[:alpha:]]", "[a&&b]", r"^\w{3,}$"]
+PLAIN += [r"^\p{L}*\d", r"^(two|one)?\s", "^.*$", "^[[:alpha:]]", "[a&&b]", r"^\w{3,}$"]
+INTRICATE = [r"^(\w|\s)+$", r"^(\p{L}|\s)+$", r"(?P<word>long) (?P=word)", "{|#", "o.*e.*s"]
+
+
+def saved_searches(spark, patterns):
+    rows = [(search_id, "Name", text) for search_id, text in enumerate(patterns)]
+    return small_frame(spark, rows, "search_id bigint, search_by string, search_text string")
 
 
 def test_saved_searches_have_one_meaning_even_on_very_long_names(spark):
     learners, patterns = small_frame(spark, zip(NAMES), "user_name string"), PLAIN + INTRICATE
     malformed = ["(", "*a", "a{99999999999}", "[z-a]", r"\p{Nothing}"]
-    rows = [(search_id, "Name", text) for search_id, text in enumerate(patterns + malformed)]
-    searches = small_frame(spark, rows, "search_id bigint, search_by string, search_text string")
-    found = sorted(run_searches(searches, learners).collect())
+    found = sorted(run_searches(saved_searches(spark, patterns + malformed), learners).collect())
     assert found == [
         (search_id, name)
         for search_id, pattern in enumerate(patterns)
@@ -40,3 +51,54 @@ def test_every_name_finds_itself_as_literal_text(spark):
     for name in filter(None, ODD_NAMES):
         learner = small_frame(spark, [(name,)], "user_name string")
         assert not learner.where(matches("Name", name, literal=True)).isEmpty(), name
+
+
+def test_all_engines_agree_on_every_cased_letter(spark):
+    letters = "".join(c for c in map(chr, range(sys.maxunicode)) if len({c, c.lower(), c.upper(), c.casefold()}) > 1)
+    characters = [*letters, "[a-z]", "[^ß-ÿ]", r"\w", r"\p{Lu}", r"[^\Wi]"]
+    unmatched = [regex.sub(character, "", letters, flags=regex.IGNORECASE) for character in characters]
+    in_arrow = (pc.replace_substring_regex(letters, for_automaton(character), "").as_py() for character in characters)
+    assert not [c for c, left, wanted in zip(characters, in_arrow, unmatched, strict=True) if left != wanted]
+
+    spelled = small_frame(spark, [(c, for_jvm(c)) for c in characters], "character string, pattern string")
+    found = spelled.selectExpr("character", f"regexp_extract_all('{letters}', pattern, 0)").collect()
+    assert not [c for c, matched in found if matched != regex.findall(c, letters, regex.IGNORECASE)]
+
+
+def test_a_letter_finds_the_same_names_however_the_pattern_is_dressed(spark):
+    letters, forms = "ßẞiIıİsſkKσς", ["^{}", "^({})+", r"^({})\1?"]
+    patterns = [form.format(letter) for letter in letters for form in forms]
+    learners = small_frame(spark, zip(letters), "user_name string")
+    found = run_searches(saved_searches(spark, patterns), learners).collect()
+    names = [{name for found_id, name in found if found_id == search_id} for search_id in range(len(patterns))]
+    assert names[0::3] == names[1::3] == names[2::3] and names[0] == {"ß", "ẞ"}
+
+
+PARTS = [*"aAß.^$|()?*+ 𝒜", "(?:", "(?=", "(?!", "{2}", "{1,2}", "{1,}", "[^a]", r"\w", r"\S", r"\b", r"\B", r"\n"]
+VALUES = ["", "a", "aA", "a\n", "\n", "a\n\n", "ẞ a", "𝒜", "a𝒜 ", "😀a", "aaa\rb", "ë"]
+
+
+@settings(deadline=None, max_examples=400, derandomize=True)
+@given(parts=st.lists(st.sampled_from(PARTS), min_size=1, max_size=6))
+def test_every_translation_keeps_the_meaning(spark, parts):
+    try:
+        compiled = regex.compile(pattern := "".join(parts), regex.IGNORECASE)
+    except regex.error:
+        return
+    expected = [bool(compiled.search(value)) for value in VALUES]
+    if spelled := for_automaton(pattern):
+        assert pc.match_substring_regex(pa.array(VALUES), spelled).to_pylist() == expected
+    if spelled := for_jvm(pattern):
+        in_jvm = spark._jvm.java.util.regex.Pattern.compile(spelled)
+        assert [in_jvm.matcher(value).find() for value in VALUES] == expected
+
+
+def test_no_pattern_hangs_the_job(spark, caplog):
+    names = ["a" * 60, "a" * 50_000 + "!", "aa"]
+    learners = small_frame(spark, zip(names), "user_name string").coalesce(1)
+    explosive, hopeless = ["^(a|aa)+$", ".*.*.*.*.*.*[bc]", "^" + "a?" * 60 + "a" * 60 + "$"], r"^(a|aa)+\1$"
+    found = run_searches(saved_searches(spark, [*explosive, hopeless]), learners)
+    assert sorted(found.collect()) == [(0, "aa"), (0, "a" * 60), (2, "a" * 60)]
+    assert "Saved search 3 finds nothing: It backtracks too much" in caplog.text
+    with pytest.raises(SparkRuntimeException, match="was given up"):
+        learners.where(matches("Name", hopeless)).collect()
