@@ -102,6 +102,6 @@ def _weigh(points: DataFrame, landmarks: np.ndarray) -> Landmarks:
         np.add.at(sums, squared_distances(vectors, landmarks).argmin(axis=1), np.insert(vectors, 0, 1.0, axis=1))
         return sums
 
-    sums = sum_over_blocks(points.select("vector"), block_sums, shape)
+    sums = sum_over_blocks(points, block_sums, shape, columns=["vector"])
     held = sums[:, 0] > 0
     return Landmarks(landmarks[held], sums[held, 0], sums[held, 1:] / sums[held, :1])

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from segmentry.operators.common.sizing import fits_broadcast
 
 # Rows per matrix product. It keeps a block of distances within a few megabytes.
 BLOCK_ROWS = 512
+_SLOTS, _BYTES_PER_SLOT = StructType().add("slot", "long").add("value", "double"), 16
 
 
 def blocks(batches: Iterator[pa.RecordBatch], rows: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
@@ -41,10 +45,13 @@ def sum_over_blocks(
     summand: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
     block_rows: int = BLOCK_ROWS,
+    columns: Sequence[str] = ("*",),
 ) -> np.ndarray:
-    """Apply ``summand`` to all rows, block by block, and add up the arrays of ``shape`` that it returns.
+    """Apply ``summand`` to these columns of all rows, block by block, and add up the arrays of ``shape`` it returns.
 
-    Tasks add up their own blocks and a shuffle adds up the tasks, so only one array is ever collected.
+    Tasks add up their own blocks and a shuffle adds up the tasks, so only one array is collected. Where cached rows
+    have so few partitions that all their arrays together are small, the shuffle is left out, which halves the jobs of a
+    pass.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +61,9 @@ def sum_over_blocks(
         slots = np.flatnonzero(total)
         yield pa.record_batch({"slot": slots, "value": total.ravel()[slots]})
 
-    partial = rows.mapInArrow(sum_partition, "slot bigint, value double")
-    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(math.prod(shape))
-    total[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    return total.reshape(shape)
+    sums, slot_count = rows.select(*columns).mapInArrow(sum_partition, _SLOTS), math.prod(shape)
+    tasks = rows.rdd.getNumPartitions() if rows.is_cached else math.inf
+    if not fits_broadcast(rows.sparkSession, tasks * slot_count * _BYTES_PER_SLOT):
+        sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
+    slots, values = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(slots, values, slot_count).astype(float).reshape(shape)

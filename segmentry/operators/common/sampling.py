@@ -28,11 +28,11 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
 
 def draw_per_group(rows: DataFrame, group: str, key: str, size: int | Column, seed: int) -> DataFrame:
-    """``size`` rows from each non-null group, or all of a smaller one, with the group's size as ``group_rows``.
+    """``size`` rows from each non-null group, or all of a smaller one, each with its ``place`` in the draw from 1.
 
-    ``size`` may be an expression of ``group_rows``.
+    The group's size is added as ``group_rows``, and ``size`` may be an expression of it.
     """
     number, sizes = ticket(key, seed), rows.groupBy(group).agg(F.count("*").alias("group_rows"))
     contenders = lookup_join(rows, sizes, [group]).where(_stands_a_chance(number, size, F.col("group_rows")))
     place = F.row_number().over(Window.partitionBy(group).orderBy(number, key))
-    return contenders.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    return contenders.withColumn("place", place).where(F.col("place") <= size)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from segmentry.errors import InvalidDataError
-from segmentry.operators.clustering import kmeans
+from segmentry.operators.clustering import kmeans, silhouette
 from segmentry.operators.clustering.density import DensitySettings, density_clusters
 from segmentry.operators.clustering.hierarchy import nested_groupings
 from segmentry.operators.clustering.neighbours import nearest_peers
@@ -148,6 +148,26 @@ def test_silhouettes_of_many_noisy_clusters(spark, clusters, size):
     assert dict(found.select("cluster_id", "silhouette").collect()) == pytest.approx(expected, abs=0.02)
 
 
+def test_each_cluster_gets_the_anchors_that_its_measured_spread_needs(spark, monkeypatch):
+    sites = np.array([[0.0], [1.0], [30.0], [31.0], [90.0], [91.0]])
+    # Per cluster, its points at each site. A fifth of the last cluster lie among the first.
+    counts = np.array([[20_000, 15_000, 0, 0, 0, 0], [0, 0, 3000, 4000, 0, 0], [1500, 0, 0, 0, 3000, 2500]])
+    labels, places = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(sites))
+    sizes, sums = counts.sum(axis=1), counts @ np.abs(sites - sites.T)
+    within = sums[labels, places] / (sizes[labels] - 1)
+    between = np.where(np.arange(3)[:, None] == labels, np.inf, sums[:, places] / sizes[:, None]).min(axis=0)
+    exact = (between - within) / np.maximum(within, between)
+
+    drawn, measure = [], silhouette._anchor_silhouettes
+    monkeypatch.setattr(silhouette, "_anchor_silhouettes", lambda *given: drawn.append(given[1]) or measure(*given))
+    found = cluster_silhouettes(as_points(spark, as_table(sites[places]), labels.tolist()), seed=1)
+    means = dict(found.select("cluster_id", "silhouette").collect())
+    assert means.pop(None) == pytest.approx(exact.mean(), abs=0.02)
+    assert means == pytest.approx(dict(enumerate(np.bincount(labels, exact) / sizes)), abs=0.05)
+    anchors = np.bincount([row.cluster_id for rows in drawn for row in rows.select("cluster_id").collect()])
+    assert anchors[2] > 3 * anchors[1] and anchors.sum() < anchors_needed(0.02) / 2
+
+
 def test_widely_spread_silhouettes_get_more_anchors(spark):
     assert anchors_needed(0.02, spread=0.2) < anchors_needed(0.02, spread=0.5) < anchors_needed(0.02)
     random = np.random.default_rng(1)
