@@ -17,6 +17,13 @@ def without_provenance(rows: DataFrame, uploaded: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(uploaded.schema[name].dataType) for name in PROVENANCE})
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, by the sums of their rows' hashes. Neither is shuffled."""
+    # The hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns)).cast("decimal(28,0)")
+    return not left.select(row_hash.alias("hash")).union(right.select(-row_hash)).agg(F.sum("hash")).first()[0]
+
+
 def winning_versions(stored: DataFrame, uploaded: DataFrame, key: str) -> DataFrame:
     """Each key's newest uploaded row, where that is newer than its stored one.
 

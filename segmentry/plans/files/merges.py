@@ -1,7 +1,8 @@
 """Merging uploaded files into stored copies of the tables.
 
-Each job starts its stored table from the data folder on first use. A merge becomes visible all at once, so a
-stopped job leaves the table whole and can simply be run again.
+A stored table holds the data folder's rows as they are now, and what all uploads so far have changed. If the folder's
+table has changed since the last run, the stored one is first rebuilt on it. Every step becomes visible all at once, so
+a stopped job leaves the table whole and can simply be run again.
 """
 
 from __future__ import annotations
@@ -70,12 +71,21 @@ def merge_all_uploads(tables: Tables, folder: str) -> Tables:
 def _append_unseen(tables: Tables, uploaded: DataFrame, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """The purchases that were appended, and the whole stored log."""
     stored = StoredTable(tables.spark, _stored_path(tables, ENROLLMENTS, output_dir))
-    stored.create_if_missing(tables.enrollments)
-    identity = ["user_id", "course_id", "enrolled_on", "amount"]
-    new = materialize(merging.unseen_rows(purchases.with_purchase_day(stored.read()), uploaded, identity))
-    as_logged = {"transaction_date": F.col("enrolled_on").cast("string"), "received_at": F.col("uploaded_at")}
-    stored.append(new.withColumns(as_logged).select(*tables.enrollments.columns))
-    return new.select("upload_id", "line_no", *identity, "times_seen"), stored.read()
+    given, identity = tables.enrollments, ["user_id", "course_id", "enrolled_on", "amount"]
+    base = merging.without_provenance(given, uploaded)
+
+    def unseen(known: DataFrame, offered: DataFrame) -> DataFrame:
+        new = merging.unseen_rows(purchases.with_purchase_day(known), offered, identity)
+        return new.selectExpr("*", "string(enrolled_on) AS transaction_date", "uploaded_at AS received_at")
+
+    if stored.version is None:
+        stored.replace(base)
+    elif not merging.same_rows(given, stored.read().where("upload_id IS NULL")):
+        appended = purchases.with_purchase_day(stored.read().where("upload_id IS NOT NULL"))
+        stored.replace(base.unionByName(unseen(given, appended).select(*base.columns)))
+    new = materialize(unseen(stored.read(), uploaded))
+    stored.append(new.select(*base.columns))
+    return new.select("upload_id", "line_no", *identity, "times_seen"), stored.read().select(*given.columns)
 
 
 def _uploaded(tables: Tables, spec: TableSpec) -> DataFrame:
@@ -89,6 +99,13 @@ def _stored_path(tables: Tables, spec: TableSpec, output_dir: str | None) -> str
 def _upsert(tables: Tables, spec: TableSpec, uploaded: DataFrame, key: str, output_dir: str | None) -> DataFrame:
     """Write only the rows that win over their stored version, and return the whole table."""
     stored = KeyedTable(tables.spark, _stored_path(tables, spec, output_dir), [key])
-    stored.upsert(merging.without_provenance(tables.read(spec), uploaded), version=0)
+    given = merging.without_provenance(tables.read(spec), uploaded)
+    if stored.version is None:
+        stored.replace(given)
+    else:
+        overriding = stored.read().where("upload_id IS NOT NULL")
+        untouched = given.join(as_lookup(overriding.select(key)), key, "left_anti")
+        if not merging.same_rows(untouched, stored.read().where("upload_id IS NULL")):
+            stored.replace(untouched.unionByName(overriding))
     stored.upsert(merging.winning_versions(stored.read(), uploaded, key), stored.version + 1)
     return stored.read()

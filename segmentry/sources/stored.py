@@ -126,6 +126,11 @@ class KeyedTable:
         else:
             self._changes.replace(self._newest(self._changes.read().unionByName(stamped)), version)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Swap in new contents, one row per key, as the next version."""
+        version = 0 if self.version is None else self.version + 1
+        self._changes.replace(rows.withColumn(_VERSION_COLUMN, F.lit(version).cast("bigint")), version)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_VERSION_COLUMN))
         return rows.withColumn("age_rank", F.row_number().over(newest_first)).where("age_rank = 1").drop("age_rank")

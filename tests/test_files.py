@@ -42,7 +42,7 @@ def test_quoted_line_breaks_survive_mixed_line_ends_and_split_files(spark, tmp_p
     assert sorted(rows.collect()) == [("U\n4", '1\r\n\n"2",\n3'), ("U1", "a\nb"), ("U2", "x"), ("U3", "y")]
 
 
-@pytest.mark.parametrize("lines", ['U1,"a\nU2,b', 'U1,5" disk\nU2,3" disk', 'U1,"a\nb"\nU2,x,y'])
+@pytest.mark.parametrize("lines", ['U1,"a\nU2,b', 'U1,"5 disk\nU2",3 disk', 'U1,"a\nb"\nU2,x,y'])
 def test_csv_rows_are_never_merged_silently(spark, tmp_path, lines):
     (tmp_path / "users.csv").write_text(f"UserID,UserName\n{lines}\n")
     with pytest.raises(InvalidDataError, match="users.csv"):
@@ -164,12 +164,12 @@ def test_new_purchases_are_appended_exactly_once(spark, odd_dir, tmp_path):
     log = Tables(spark, odd_dir).enrollments
     with stopped_while_writing("/v1_"):
         merges.merge_new_enrollments(spark, odd_dir, out)
-    assert_same_table(stored.read(), log)
+    assert_same_table(stored.read().select(log.columns), log)
 
     new = merges.merge_new_enrollments(spark, odd_dir, out)
     assert not new.isEmpty() and merges.merge_new_enrollments(spark, odd_dir, out).isEmpty()
     appended = new.selectExpr("user_id", "course_id", "string(enrolled_on)", "amount")
-    assert_same_table(stored.read().drop("received_at"), log.drop("received_at").union(appended))
+    assert_same_table(stored.read().select(log.columns[:-1]), log.drop("received_at").union(appended))
 
 
 @pytest.mark.usefixtures("as_if_large")
