@@ -2,27 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import purchases
-from segmentry.operators.common.joins import lookup_join
+from segmentry.operators.common.joins import HOT_KEY_ROWS, hot_keys, lookup_join
 from segmentry.operators.common.ordering import sort_evenly, with_position
-from segmentry.operators.common.sizing import materialize, spread
+from segmentry.operators.common.sizing import as_lookup, materialize, spread
 
 EXPLORER_PAGE, RECOMMENDATIONS_PAGE = "explorer", "recommendations"
 UNKNOWN_EMAIL = "N/A"
 
-_HISTORY_COLUMNS = (
-    "row_no",
-    "user_id",
-    "enrolled_on",
-    "course_id",
-    "course_category",
-    "course_level",
-    "course_type",
-    "amount",
-)
+_ENTRY = ("enrolled_on", "course_id", "course_category", "course_level", "course_type", "amount")
+_PAGE_COLUMNS = ("history", "rows_before", "is_whole")
 _HISTORY_PAGE_ROWS = 1000
 _PAGES_PER_TASK = 5000
 
@@ -71,7 +63,7 @@ def purchase_history(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
         positioned.join(starts, ["user_id", "block"])
         .join(courses, "course_id", "left")
         .withColumn("row_no", (F.col("position") - F.col("start") + 1).cast("int"))
-        .select(*_HISTORY_COLUMNS)
+        .select("row_no", "user_id", *_ENTRY)
     )
 
 
@@ -96,3 +88,55 @@ def requested_histories(
     dealt = spread(paged, "request_id", "page")
     answered = lookup_join(dealt, pages, ["user_id", "page"], rows_per_task=_PAGES_PER_TASK)
     return answered.select("request_id", F.inline("entries"))
+
+
+def record_pages(
+    cards: DataFrame, enrollments: DataFrame, courses: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Every card with its ``history``, in the order of :func:`purchase_history`.
+
+    An ordinary account is gathered in one row, which ``is_whole``. The history of a huge one is sorted by many tasks
+    and cut into pages, each of which repeats the card and counts the ``rows_before`` it.
+    """
+    hot = [row.user_id for row in hot_keys(enrollments.select("user_id").dropna(), "user_id", hot_rows).collect()]
+    is_hot = F.col("user_id").isin(hot)
+
+    def history(*order: Column) -> Column:
+        keyed = F.struct(*(part for key in order for part in (key.isNull(), key)), F.struct(*_ENTRY).alias("entry"))
+        return F.sort_array(F.collect_list(keyed))["entry"].alias("history")
+
+    gathered = (
+        purchases.with_purchase_day(enrollments.where(F.col("user_id").isNotNull() & ~is_hot))
+        .repartition("user_id")
+        .join(courses, "course_id", "left")
+        .groupBy("user_id")
+        .agg(history(-F.unix_date("enrolled_on"), F.col("course_id"), F.col("amount")))
+    )
+    whole = {"history": F.coalesce("history", F.array()), "rows_before": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    records = cards.where(~is_hot).join(gathered, "user_id", "left").withColumns(whole)
+    if not hot:
+        return records
+    hot_cards = as_lookup(cards.where(is_hot))
+    numbered = purchase_history(enrollments.where(is_hot).join(hot_cards, "user_id", "left_semi"), courses)
+    rows_before = F.expr(f"(row_no - 1) div {_HISTORY_PAGE_ROWS} * {_HISTORY_PAGE_ROWS}").alias("rows_before")
+    pages = numbered.groupBy("user_id", rows_before).agg(history(F.col("row_no"))).join(hot_cards, "user_id")
+    return records.unionByName(pages.withColumn("is_whole", F.lit(False)))
+
+
+def page_cards(pages: DataFrame) -> DataFrame:
+    """The cards of :func:`record_pages`."""
+    return pages.where("rows_before = 0").drop(*_PAGE_COLUMNS)
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`purchase_history` that :func:`record_pages` hold. No history is put together for this."""
+    entries = pages.select("user_id", "rows_before", F.posexplode("history").alias("place", "entry"))
+    return entries.selectExpr("int(rows_before + place + 1) AS row_no", "user_id", "entry.*")
+
+
+def whole_records(pages: DataFrame) -> DataFrame:
+    """One row per learner of :func:`record_pages`. Only the pages of huge accounts are shuffled, each to one task."""
+    card = pages.drop(*_PAGE_COLUMNS).columns
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("rows_before", "history")))["history"])
+    joined = pages.where("NOT is_whole").groupBy(card).agg(in_order)
+    return pages.where("is_whole").select(*card, "history").union(joined)

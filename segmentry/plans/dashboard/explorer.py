@@ -1,7 +1,8 @@
 """The explorer page: find learners, then show their profile card and purchase history.
 
-Searches and cards are served from a published segment table where there is one, without reading the purchase log;
-see :func:`stored_segments`. Otherwise the features are first built for the labels in force.
+Searches and cards are served from a published segment table where there is one, without reading the purchase log; see
+:func:`stored_segments`. Otherwise the features are first built for the labels in force. Given a ``records_dir``, one
+learner's card or history comes from the records that were published there, without any input table.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import explorer, search
-from segmentry.operators.clustering.naming import segment_table, with_segment_name
+from segmentry.operators.clustering.naming import segment_table
 from segmentry.operators.common.joins import lookup_join
-from segmentry.plans.population import Population, stored_segments
+from segmentry.plans.population import Population, current_cards, stored_segments
+from segmentry.sources.records import Records
+from segmentry.sources.segments import read_segments
 from segmentry.sources.tables import Tables
 
 
@@ -48,8 +51,17 @@ def learner_profile_cards(spark: SparkSession, data_dir: str, segments_dir: str
     return lookup_join(requests, wanted, ["user_id"]).select("request_id", *cards.columns)
 
 
-def learner_profile(spark: SparkSession, data_dir: str, user_id: str, segments_dir: str | None = None) -> DataFrame:
+def learner_segment(spark: SparkSession, data_dir: str, user_id: str) -> DataFrame:
+    """One learner's cluster and segment name, from the segment table that was published in ``data_dir``."""
+    return explorer.rows_of(read_segments(spark, data_dir), user_id).select("user_id", "cluster_id", "segment_name")
+
+
+def learner_profile(
+    spark: SparkSession, data_dir: str, user_id: str, segments_dir: str | None = None, records_dir: str | None = None
+) -> DataFrame:
     """One learner's profile card; no row for a learner without a cluster."""
+    if records_dir:
+        return explorer.page_cards(Records(spark, records_dir).pages_of(user_id))
     return explorer.rows_of(_cards(Tables(spark, data_dir), segments_dir), user_id)
 
 
@@ -60,16 +72,14 @@ def enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.requested_histories(requests, tables.enrollments, tables.courses, tables.clusters)
 
 
-def learner_history(spark: SparkSession, data_dir: str, user_id: str) -> DataFrame:
+def learner_history(spark: SparkSession, data_dir: str, user_id: str, records_dir: str | None = None) -> DataFrame:
     """One account's purchases, newest first."""
+    if records_dir:
+        return explorer.page_entries(Records(spark, records_dir).pages_of(user_id)).orderBy("row_no")
     tables = Tables(spark, data_dir)
     return explorer.purchase_history(explorer.rows_of(tables.enrollments, user_id), tables.courses).orderBy("row_no")
 
 
 def _cards(tables: Tables, segments_dir: str | None) -> DataFrame:
-    if (stored := stored_segments(tables, segments_dir)) is not None:
-        return explorer.profile_cards(stored, tables.learners)
-    population = Population(tables)
-    segments = with_segment_name(tables.clusters, population.profiles)
-    described = segments.join(population.members.drop("cluster_id"), "user_id", "left")
-    return explorer.profile_cards(described, tables.learners)
+    stored = stored_segments(tables, segments_dir)
+    return current_cards(tables) if stored is None else explorer.profile_cards(stored, tables.learners)

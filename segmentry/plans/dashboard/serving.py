@@ -8,7 +8,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.errors import MissingInputError
 from segmentry.operators import explorer, purchases, search
 from segmentry.operators.clustering import naming
 from segmentry.operators.common.joins import lookup_join
@@ -21,8 +20,8 @@ from segmentry.plans.population import Population
 from segmentry.plans.recommendations.lists import recommender_in_force, report_unknown_users
 from segmentry.sources import folders
 from segmentry.sources.files import write_parquet
-from segmentry.sources.segments import read_segments, write_segments
-from segmentry.sources.stored import StoredTable
+from segmentry.sources.publishing import Published, publishing
+from segmentry.sources.segments import publish_segments, read_segments
 from segmentry.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,7 @@ def serve_stored_segments(
     """Publish the segment table from the log as it stood on a day, then answer the explorer's lookups from it."""
     tables, folder = Tables(spark, data_dir), folders.job_folder(spark, output_dir, "serving")
     population = Population(tables.replacing(enrollments=purchases.received_before(tables.arrivals, published_before)))
-    write_segments(naming.segment_table(population.members, population.profiles), folder)
+    publish_segments(naming.segment_table(population.members, population.profiles), folder)
     return explorer_lookups(spark, data_dir, folder, folder)
 
 
@@ -70,15 +69,16 @@ def recommendation_page(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store what lists are made from, then serve the whole recommendation page from that store.
 
     ``tastes`` holds each clustered learner's courses and preferred category, and ``shelves`` each cluster's catalogue
-    with its popularity. Both are small beside the log, which no later step reads.
+    with its popularity. One commit publishes both. They are small beside the log, which no later step reads.
     """
     recommender = recommender_in_force(Tables(spark, data_dir))
     folder = folders.job_folder(spark, output_dir, "serving")
-    side_by_side(
-        spark,
-        lambda: StoredTable(spark, f"{folder}/tastes").replace(recommender.learners.sortWithinPartitions("user_id")),
-        lambda: StoredTable(spark, f"{folder}/shelves").replace(recommender.shelves.rows),
-    )
+    with publishing(spark, folder) as run:
+        side_by_side(
+            spark,
+            lambda: write_parquet(recommender.learners, run, "tastes", lookup_by=["user_id"]),
+            lambda: write_parquet(recommender.shelves.rows, run, "shelves"),
+        )
     return requested_pages(spark, data_dir, folder, folder)
 
 
@@ -89,7 +89,8 @@ def requested_pages(spark: SparkSession, data_dir: str, store_dir: str, output_d
     """
     requests = explorer.page_requests(Tables(spark, data_dir).requests, explorer.RECOMMENDATIONS_PAGE)
     answers = materialize(serving.answer_requests(Recommender(*_read_store(spark, store_dir)), requests))
-    report_unknown_users(answers, folders.job_folder(spark, output_dir, "serving"))
+    with publishing(spark, folders.job_folder(spark, output_dir, "serving")) as run:
+        report_unknown_users(answers, run)
     return answers.select("request_id", "user_id", *serving.page_columns())
 
 
@@ -115,7 +116,5 @@ def learner_page(
 
 
 def _read_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    tastes, shelves = (StoredTable(spark, f"{store_dir}/{name}") for name in ("tastes", "shelves"))
-    if tastes.version is None or shelves.version is None:
-        raise MissingInputError(f"{store_dir} holds no tastes and shelves. Run the recommendation_page job first.")
-    return tastes.read(), shelves.read()
+    store, advice = Published(spark, store_dir), "Run the recommendation_page job first."
+    return spark.read.parquet(store.require("tastes", advice)), spark.read.parquet(store.require("shelves", advice))

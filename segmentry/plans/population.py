@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.clustering.model import SegmentModel
-from segmentry.operators.clustering.naming import profile_segments
+from segmentry.operators.clustering.naming import profile_segments, with_segment_name
 from segmentry.operators.clustering.scaling import FeatureScaler
 from segmentry.operators.common.sizing import materialize
+from segmentry.operators.explorer import profile_cards
 from segmentry.operators.features import learner_features
 from segmentry.sources.schemas import LEARNER_CLUSTERS
 from segmentry.sources.segments import read_segments
@@ -41,11 +42,22 @@ def segment_profiles(tables: Tables) -> DataFrame:
     return profile_segments(tables.clusters.join(current_features(tables), "user_id"))
 
 
+def current_cards(tables: Tables) -> DataFrame:
+    """The profile card of every account that has a cluster, from the whole log."""
+    labels, population = tables.clusters, Population(tables)
+    segments = with_segment_name(labels, population.profiles)
+    return profile_cards(segments.join(population.members.drop("cluster_id"), "user_id", "left"), tables.learners)
+
+
 class Population:
-    """All registered learners under the cluster labels in force. The purchase log is read once for all parts."""
+    """All registered learners, or those of the given ``features``, under the cluster labels in force.
+
+    The purchase log is read once for all parts.
+    """
 
-    def __init__(self, tables: Tables) -> None:
-        self.features = materialize(current_features(tables).join(tables.clusters, "user_id", "left"))
+    def __init__(self, tables: Tables, features: DataFrame | None = None) -> None:
+        features = current_features(tables) if features is None else features
+        self.features = materialize(features.join(tables.clusters, "user_id", "left"))
 
     @property
     def members(self) -> DataFrame:

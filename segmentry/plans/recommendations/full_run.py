@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.recommending.hybrid import HybridRecommender
 from segmentry.operators.recommending.scoring import DEFAULT_TOP_N
-from segmentry.plans.recommendations.lists import publish_lists
+from segmentry.plans.recommendations.lists import write_lists
 from segmentry.plans.segments.training import Training
 from segmentry.sources import folders
+from segmentry.sources.publishing import publishing
 from segmentry.sources.segments import read_segments
 from segmentry.sources.tables import Tables
 
@@ -22,30 +23,18 @@ def train_and_recommend(
 ) -> DataFrame:
     """Retrain, then recommend to every trained learner from the written segment table.
 
-    Each stage is marked finished only after all of its output is written. A run that stopped after training
-    goes on from there when started again with the same ``output_dir``; after a complete run, the next retrains.
+    Segments, model and lists are published in one commit. A run that stopped after training goes on from there when
+    started again with the same ``output_dir``; after a complete run, the next retrains.
     """
-    tables, folder = Tables(spark, data_dir), folders.job_folder(spark, output_dir, "full-run")
-    run = _open_run(spark, f"{folder}/runs")
-    if folders.is_finished(spark, f"{run}/training"):
-        log.info("Going on from the finished training of %s.", run)
-    else:
-        Training.run(tables).save(folder)
-        folders.mark_finished(spark, f"{run}/training")
-
-    segments = read_segments(spark, folder).select("user_id", "cluster_id", "segment_name")
-    lists = HybridRecommender(tables.courses, tables.enrollments, segments).recommend(top_n)
-    published = publish_lists(
-        lists.select("user_id", "list_rank", "cluster_id", "segment_name", "course_id", "peer_popularity", "score"),
-        folder,
-    )
-    folders.mark_finished(spark, run)
-    return published
-
-
-def _open_run(spark: SparkSession, runs_folder: str) -> str:
-    """The marker folder of the last run if that is unfinished, else that of a new run."""
-    number = max((int(name) for name in folders.list_names(spark, runs_folder) if name.isdigit()), default=1)
-    if folders.is_finished(spark, f"{runs_folder}/{number}"):
-        number += 1
-    return f"{runs_folder}/{number}"
+    tables = Tables(spark, data_dir)
+    with publishing(spark, folders.job_folder(spark, output_dir, "full-run"), resume_after="training") as run:
+        if folders.is_finished(spark, f"{run}/training"):
+            log.info("Going on from the finished training of %s.", run)
+        else:
+            Training.run(tables).save(run)
+            folders.mark_finished(spark, f"{run}/training")
+
+        segments = read_segments(spark, run).select("user_id", "cluster_id", "segment_name")
+        lists = HybridRecommender(tables.courses, tables.enrollments, segments).recommend(top_n)
+        columns = "user_id", "list_rank", "cluster_id", "segment_name", "course_id", "peer_popularity", "score"
+        return write_lists(lists.select(*columns), run)

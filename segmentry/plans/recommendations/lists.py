@@ -20,6 +20,7 @@ from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.population import Population
 from segmentry.sources.files import write_csv
 from segmentry.sources.folders import job_folder
+from segmentry.sources.publishing import publishing
 from segmentry.sources.stored import StoredTable
 from segmentry.sources.tables import Tables
 
@@ -31,7 +32,7 @@ def recommender_in_force(tables: Tables) -> HybridRecommender:
     return HybridRecommender(tables.courses, tables.enrollments, tables.clusters)
 
 
-def publish_lists(lists: DataFrame, folder: str, name: str = "recommendations.csv") -> DataFrame:
+def write_lists(lists: DataFrame, folder: str, name: str = "recommendations.csv") -> DataFrame:
     """Compute the lists once, write them as CSV, report their size and hand them back."""
     lists = materialize(lists)
     log.info("Wrote %d recommendation rows to %s.", write_csv(lists, folder, name), folder)
@@ -47,13 +48,14 @@ def report_unknown_users(answers: DataFrame, folder: str) -> None:
 def recommend_all_learners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
-    """The best unseen courses for every clustered learner, also written to ``recommendations.csv``.
+    """The best unseen courses for every clustered learner, also published as ``recommendations.csv``.
 
     A course scores by its popularity in the learner's cluster, its rating and whether it is in their preferred
     category. Learners who bought nothing are served too.
     """
     lists = recommender_in_force(Tables(spark, data_dir)).recommend(top_n).select(*LIST_COLUMNS)
-    return publish_lists(lists, job_folder(spark, output_dir, "recommendations"))
+    with publishing(spark, job_folder(spark, output_dir, "recommendations")) as run:
+        return write_lists(lists, run)
 
 
 def recommend_for_learner(
@@ -68,21 +70,22 @@ def recommend_for_learner(
         log.warning("Learner %r has no cluster, so there is nothing to recommend.", user_id)
     courses = single_learner.recommend(tables.courses, tables.enrollments, tables.clusters, user_id, top_n)
     name = f"learner_lists/recommendations_{quote(user_id, safe='')}.csv"
-    return publish_lists(courses, job_folder(spark, output_dir, "recommendations"), name)
+    return write_lists(courses, job_folder(spark, output_dir, "recommendations"), name)
 
 
 def recommend_on_request(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A list for every logged recommendation request, at the length that it asked for.
 
-    Writes ``requested_lists.csv``, and ``unknown_users.csv`` for the requests that name no clustered learner.
+    Publishes ``requested_lists.csv``, and ``unknown_users.csv`` for the requests that name no clustered learner.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "requests")
     requests = page_requests(tables.requests, RECOMMENDATIONS_PAGE)
     answers = materialize(answer_requests(recommender_in_force(tables), requests))
     lists = answers.select("request_id", "user_id", F.inline("entries"))
-    side_by_side(
-        spark, lambda: report_unknown_users(answers, folder), lambda: write_csv(lists, folder, "requested_lists.csv")
-    )
+    with publishing(spark, folder) as run:
+        side_by_side(
+            spark, lambda: report_unknown_users(answers, run), lambda: write_csv(lists, run, "requested_lists.csv")
+        )
     return lists
 
 

@@ -11,6 +11,7 @@ from segmentry.operators.features import NUMERIC_FEATURES
 from segmentry.plans.population import Population, segment_profiles
 from segmentry.sources.files import write_csv
 from segmentry.sources.folders import job_folder
+from segmentry.sources.publishing import publishing
 from segmentry.sources.tables import Tables
 
 
@@ -39,9 +40,10 @@ def segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each segment's size and mean features, also written to ``segment_profiles.csv``."""
+    """Each segment's size and mean features, also published as ``segment_profiles.csv``."""
     summary = naming.profile_summary(segment_profiles(Tables(spark, data_dir)))
-    write_csv(summary, job_folder(spark, output_dir, "profiles"), "segment_profiles.csv")
+    with publishing(spark, job_folder(spark, output_dir, "profiles")) as run:
+        write_csv(summary, run, "segment_profiles.csv")
     return summary
 
 

@@ -15,10 +15,11 @@ from segmentry.operators.recommending.serving import entries_in_order
 from segmentry.plans.concurrency import side_by_side
 from segmentry.plans.files.merges import merge_all_uploads
 from segmentry.plans.population import Population
-from segmentry.plans.recommendations.lists import publish_lists
+from segmentry.plans.recommendations.lists import write_lists
 from segmentry.plans.segments.training import report_learners_without_age, warm_start
 from segmentry.sources.folders import job_folder
 from segmentry.sources.models import ModelStore
+from segmentry.sources.publishing import publishing
 from segmentry.sources.segments import write_segments
 from segmentry.sources.tables import Tables
 
@@ -27,8 +28,8 @@ def retrain_from_uploads(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge all uploads, retrain from the clusters in force, and publish fresh segments and recommendations.
 
     Cluster ids keep their meaning, and the new labels replace the old ones entirely. Besides the merged tables and the
-    reports on bad files and lines, it writes ``segments.csv``, ``model``, ``learners_without_age.csv`` and
-    ``recommendations.csv``. Merging is repeatable, so after a stop the job is simply run again.
+    reports on bad files and lines, one commit publishes ``segments.csv``, ``model``, ``learners_without_age.csv`` and
+    ``recommendations.csv``. Every run takes in the tables as they are now, and after a stop it is simply run again.
 
     Returns every trained learner with their main features, their old and new cluster, and their list.
     """
@@ -39,17 +40,18 @@ def retrain_from_uploads(spark: SparkSession, data_dir: str, output_dir: str | N
     members = materialize(members.drop("vector"))
     profiles = naming.profile_segments(members)
 
-    def recommend() -> DataFrame:
+    def recommend(run: str) -> DataFrame:
         recommender = HybridRecommender(tables.courses, tables.enrollments, members.select("user_id", "cluster_id"))
-        return publish_lists(recommender.recommend().select(*LIST_COLUMNS), folder)
-
-    lists, *_ = side_by_side(
-        spark,
-        recommend,
-        partial(write_segments, naming.segment_table(members, profiles), folder),
-        partial(ModelStore(spark, f"{folder}/model").save, model.named(profiles)),
-        partial(report_learners_without_age, population.features, folder),
-    )
+        return write_lists(recommender.recommend().select(*LIST_COLUMNS), run)
+
+    with publishing(spark, folder) as run:
+        lists, *_ = side_by_side(
+            spark,
+            partial(recommend, run),
+            partial(write_segments, naming.segment_table(members, profiles), run),
+            partial(ModelStore(spark, f"{run}/model").save, model.named(profiles)),
+            partial(report_learners_without_age, population.features, run),
+        )
     listed = members.join(lists.groupBy("user_id").agg(entries_in_order()), "user_id", "left")
     return naming.with_segment_name(listed, profiles).select(
         *("user_id", "total_courses", "total_spend", "avg_rating", "preferred_category"),

@@ -25,3 +25,24 @@ def stopped_while_writing(path_part: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(folders, "mark_finished", mark_or_die)
         yield
+
+
+@contextmanager
+def losing_executors(spark) -> Iterator[None]:
+    """Drop all caches and shuffle files whenever a job has stored or fetched a result."""
+    environment, frame_type = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
+
+    def then_lose_executor_data(action):
+        def disturbed(rows):
+            result = action(rows)
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            return result
+
+        return disturbed
+
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "toArrow", "collect"):
+            patch.setattr(frame_type, action, then_lose_executor_data(getattr(frame_type, action)))
+        yield

@@ -21,6 +21,7 @@ from segmentry.plans.recommendations.lists import recommender_in_force
 from segmentry.sources.folders import shared_folder
 from segmentry.sources.tables import Tables
 from tests.comparing import assert_same_table
+from tests.stopping import losing_executors
 
 
 @pytest.fixture
@@ -106,23 +107,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["warm_start_kmeans", "export_sorted_enrollments", "recommend_all_learners"])
-def test_losing_all_caches_and_shuffle_files_between_steps_changes_nothing(spark, odd_dir, monkeypatch, name):
+def test_losing_all_caches_and_shuffle_files_between_steps_changes_nothing(spark, odd_dir, name):
     undisturbed = all_jobs()[name](spark, odd_dir).toArrow()
-    environment, frame_type = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
-
-    def then_lose_executor_data(action):
-        def disturbed(rows):
-            result = action(rows)
-            for rdd_id in spark._jsc.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(rdd_id, True)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            return result
-
-        return disturbed
-
-    for action in ("checkpoint", "toArrow"):
-        monkeypatch.setattr(frame_type, action, then_lose_executor_data(getattr(frame_type, action)))
-    assert_same_table(all_jobs()[name](spark, odd_dir), undisturbed)
+    with losing_executors(spark):
+        assert_same_table(all_jobs()[name](spark, odd_dir), undisturbed)
 
 
 def test_features_read_the_log_once_and_shuffle_it_once(spark, small_dir, plan_of):

@@ -43,6 +43,18 @@ def test_lookups_come_from_the_trained_table_without_a_log(spark, example_dir, t
     assert pages.dashboard_overview(spark, example_dir, segments_dir=out).first().segment_count == 2
 
 
+def test_later_purchases_change_nothing_of_a_lookup_but_its_history_rows(spark, tmp_path):
+    platform = made_up.worked_example()
+    platform["enrollments"] += [made_up.purchase("U1", "I4", "2025-12-01", 90_000)] * 2
+    asked = [(1, "explorer", "U1"), (1, "explorer", "U1"), (2, "explorer", "U9"), (3, "recommendations", "U2")]
+    platform["dashboard_requests"] = [(*request, None, platform["enrollments"][0][4]) for request in asked]
+    platform["saved_searches"] = [(7, "Email", "^U5@")]
+    assert sorted(serving.serve_stored_segments(spark, made_up.write_tables(tmp_path, platform)).collect()) == [
+        ("request", 1, "U1", "Name 1", 20, "Female", "u1@x.example", "Deep Specialists", 2, 100, 3.5, 0.667, 4),
+        ("search", 7, "U5", "Name 5", 35, "Male", "u5@x.example", "Deep Specialists", 0, 0, 0, 0, 0),
+    ]
+
+
 def test_the_page_shows_each_list_with_its_figures_and_download(spark, odd_dir, tmp_path):
     page = serving.recommendation_page(spark, odd_dir, str(tmp_path)).collect()
     asked = query(odd_dir, "SELECT DISTINCT request_id, user_id FROM dashboard_requests WHERE page_name ^@ 'recom'")
@@ -116,6 +128,20 @@ def test_a_campaign_replaces_all_earlier_audiences(spark, example_dir, tmp_path)
     assert len(list(out.glob("offers.parquet/segment_name=*"))) == 1
 
 
+def test_an_explorer_is_offered_the_bundle_of_their_peers(spark, tmp_path):
+    platform = made_up.worked_example()
+    platform["learner_clusters"] = [("U1", 0), ("U2", 0), ("U3", 0), ("U4", 0), ("U5", 1)]
+    bought = [(user_id, course_id, 0) for user_id in ("U1", "U2", "U3") for course_id in ("I1", "I5")]
+    bought += [("U4", "I2", 0), ("U5", "I2", 900)]
+    platform["enrollments"] = [made_up.purchase(*ids, "2024-01-01", amount) for *ids, amount in bought]
+    offers = segment_campaign_offers(spark, made_up.write_tables(tmp_path, platform))
+    assert sorted(offers.select("user_id", "offer_kind", "course_ids").collect()) == [
+        *((user_id, "general", ["I2"]) for user_id in ("U1", "U2", "U3")),
+        ("U4", "bundle", ["I1", "I5"]),
+        ("U5", "certification", ["I4"]),
+    ]
+
+
 def test_retraining_after_a_stop_equals_each_step_on_the_merged_tables(spark, odd_dir, tmp_path):
     platform, out = made_up.odd_platform(), str(tmp_path / "out")
     new = rows_of(stated_result(odd_dir, "merge_new_enrollments"), ["user_id", "course_id", "enrolled_on", "amount"])
