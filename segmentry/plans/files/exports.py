@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +12,21 @@ from segmentry.operators import profiling
 from segmentry.operators.clustering.naming import segment_table
 from segmentry.operators.common.ordering import sort_evenly, with_position
 from segmentry.operators.purchases import PURCHASE_COLUMNS
+from segmentry.operators.simulation import simulate_purchases
 from segmentry.plans.population import Population
 from segmentry.sources.files import write_csv
 from segmentry.sources.folders import full_path, job_folder
 from segmentry.sources.schemas import ENROLLMENTS, SEGMENTS, UPLOADABLE, TableSpec
-from segmentry.sources.segments import write_segments
+from segmentry.sources.segments import publish_segments
 from segmentry.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def export_segment_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the segment table for the labels in force to ``segments.csv`` and return it as read back from there."""
+    """Publish the segment table for the labels in force as ``segments.csv`` and return it as read back from there."""
     population, folder = Population(Tables(spark, data_dir)), job_folder(spark, output_dir, "export")
-    write_segments(segment_table(population.members, population.profiles), folder)
+    publish_segments(segment_table(population.members, population.profiles), folder)
     return Tables(spark, folder).read_csv(SEGMENTS)
 
 
@@ -30,9 +35,7 @@ def export_sorted_enrollments(spark: SparkSession, data_dir: str, output_dir: st
 
     The returned rows carry their position as ``row_no``.
     """
-    log = Tables(spark, data_dir).enrollments.select(*PURCHASE_COLUMNS)
-    order = [F.asc_nulls_last(name) for name in ("user_id", "transaction_date", "course_id", "amount")]
-    ordered = sort_evenly(log, order)
+    ordered = _by_user_and_date(Tables(spark, data_dir).enrollments.select(*PURCHASE_COLUMNS))
     _export(ordered, ENROLLMENTS, job_folder(spark, output_dir, "export"))
     return with_position(ordered, "row_no")
 
@@ -43,15 +46,39 @@ def export_input_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns a receipt from reading the files back: the rows and the nulls of every exported column.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output_dir, "export")
-    if full_path(spark, folder) == full_path(spark, data_dir):
-        raise UnsafeOutputError("Exporting a data folder into itself would replace the files that are being read.")
-    for spec in UPLOADABLE:
-        _export(tables.read(spec), spec, folder)
+    _export_inputs(tables, folder)
     exported = {spec.name: Tables(spark, folder).read_csv(spec).drop("received_at") for spec in UPLOADABLE}
     receipt = profiling.null_counts(exported).join(profiling.table_shapes(exported), "table_name")
     return receipt.select("table_name", "column_name", "row_count", "null_count")
 
 
+def simulate_enrollments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Invent a repeatable purchase log for all learners, and write a CSV data folder that training can read.
+
+    Each learner is an explorer, a specialist or career-focused. The returned rows name that ``archetype``, so that a
+    clustering can be held against it; the written log does not.
+    """
+    tables = Tables(spark, data_dir)
+    invented = _by_user_and_date(simulate_purchases(tables.learners, tables.courses, seed))
+    _export_inputs(tables.replacing(enrollments=invented), job_folder(spark, output_dir, "simulation"))
+    return invented
+
+
+def _by_user_and_date(rows: DataFrame) -> DataFrame:
+    order = [F.asc_nulls_last(name) for name in ("user_id", "transaction_date", "course_id", "amount")]
+    return sort_evenly(rows, order)
+
+
+def _export_inputs(tables: Tables, folder: str) -> None:
+    if full_path(tables.spark, folder) == full_path(tables.spark, tables.data_dir):
+        raise UnsafeOutputError("Exporting a data folder into itself would replace the files that are being read.")
+    for spec in UPLOADABLE:
+        _export(tables.inputs[spec.name], spec, folder)
+
+
 def _export(rows: DataFrame, spec: TableSpec, folder: str) -> None:
     headed = rows.select(*(F.col(field.name).alias(field.csv_header) for field in spec.csv_fields))
-    write_csv(headed, folder, spec.csv_name)
+    row_count = write_csv(headed, folder, spec.csv_name)
+    log.info("Wrote %d rows and %d columns to %s/%s.", row_count, len(headed.columns), folder, spec.csv_name)
