@@ -43,6 +43,13 @@ def received_before(enrollments: DataFrame, day: str) -> DataFrame:
     return enrollments.where(is_before(F.col("received_at"), day))
 
 
+def with_arrival(enrollments: DataFrame) -> DataFrame:
+    """Give rows without ``received_at`` their purchase day, or else the log's latest time, if it has any."""
+    arrival = F.coalesce("received_at", parse_day(F.col("transaction_date")).cast("timestamp_ntz"))
+    filled = enrollments.withColumn("received_at", F.coalesce(arrival, enrollments.agg(F.max(arrival)).scalar()))
+    return filled.where(F.col("received_at").isNotNull())
+
+
 def enrich(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """Every purchase with its day, its course's attributes and whether the catalogue knows that course."""
     facts = with_purchase_day(enrollments).join(courses.withColumn("in_catalog", F.lit(True)), "course_id", "left")
