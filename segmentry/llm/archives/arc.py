@@ -6,16 +6,15 @@ the version, which fixes the fields of all later header lines.
 
 from __future__ import annotations
 
-import gzip
 import re
 import string
 import zlib
 from collections.abc import Iterator
+from datetime import datetime
 from typing import BinaryIO
 from urllib.parse import quote_from_bytes
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.llm.archives.files import CONTENT_FIELDS, content_of, read_declared, read_files
 from segmentry.llm.common.batches import BLOCK_BYTES
@@ -25,12 +24,12 @@ TRUNCATED, UNREADABLE, CORRUPT = "truncated", "no header line", "corrupt compres
 
 # The header lines of the two versions. Old crawlers left spaces in URLs and content types, and cut or padded dates.
 _OPENING = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip_address>\S+) (?P<date>[0-9]{8,17}) (?P<content_type>.{0,255}?)"
-_VERSION_2_FIELDS = rb" (?P<status>[0-9]+|-) (?P<checksum>\S+) (?P<location>\S+) (?:[0-9]+|-) \S+"
+_VERSION_2_FIELDS = rb" (?P<status>[0-9]{1,9}|-) (?P<checksum>\S+) (?P<location>\S+) (?:[0-9]+|-) \S+"
 _LENGTH = rb" (?P<length>[0-9]{1,18})\r?\n"
 _HEADER_LINES = {2: re.compile(_OPENING + _VERSION_2_FIELDS + _LENGTH), 1: re.compile(_OPENING + _LENGTH)}
 _FIELDS = (
-    "offset bigint, version int, url string, ip_address string, date string, file_date string, content_type string, "
-    f"status string, checksum string, location string, {CONTENT_FIELDS}, problem string"
+    "offset bigint, version int, url string, ip_address string, fetched_at timestamp_ntz, content_type string, "
+    f"status int, checksum string, location string, {CONTENT_FIELDS}, problem string"
 )
 
 
@@ -46,21 +45,14 @@ def read_arc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFr
     Damage never stops the job: bytes where a header line should be become an ``UNREADABLE`` row up to the next such
     line, a record that the file's end cuts short is ``TRUNCATED``, and a ``CORRUPT`` row marks where unpacking failed.
     """
-    records = read_files(spark, path, _records_or_damage, _FIELDS, payloads)
-    fetched_at = F.coalesce(_moment("date"), _moment("file_date"))
-    typed = records.withColumns({"status": F.col("status").try_cast("int"), "fetched_at": fetched_at})
-    return typed.drop("date", "file_date")
+    return read_files(spark, path, arc_records, _FIELDS, payloads)
 
 
-def _moment(digits: str) -> Column:
-    text = F.regexp_replace(F.rpad(digits, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    return text.try_cast("timestamp_ntz")
-
-
-def _records_or_damage(stream: BinaryIO) -> Iterator[dict]:
+def arc_records(stream: BinaryIO) -> Iterator[dict]:
+    """The rows of :func:`read_arc` for one file, inside a task. Fields that a record lacks are left out."""
     try:
         yield from _records(stream)
-    except (EOFError, zlib.error, gzip.BadGzipFile):
+    except zlib.error:
         yield {"problem": CORRUPT, **content_of(b"", False)}
 
 
@@ -78,9 +70,11 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
             return
         if header:
             fields = {name: _printable(value) for name, value in header.groupdict().items()}
+            fields["status"] = fields.get("status") and int(fields["status"])
+            fields["fetched_at"] = _moment(fields.pop("date")) or archive.get("fetched_at")
             block = read_declared(stream, length := int(fields.pop("length")))
             if describes:
-                archive = {"version": 2 if block.startswith(b"2 ") else 1, "file_date": fields["date"]}
+                archive = {"version": 2 if block.startswith(b"2 ") else 1, "fetched_at": fields["fetched_at"]}
             problem = TRUNCATED if len(block) < length else None
             yield {**archive, **fields, "offset": position, "problem": problem, **content_of(block, not describes)}
             position += len(block)
@@ -89,5 +83,12 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         position += len(line)
 
 
+def _moment(digits: str) -> datetime | None:
+    try:
+        return datetime(int(digits[:4]), *(int(digits[start : start + 2] or 0) for start in range(4, 14, 2)))
+    except ValueError:
+        return None
+
+
 def _printable(field: bytes) -> str | None:
     return None if field in (b"", b"-") else quote_from_bytes(field, string.punctuation + " ")

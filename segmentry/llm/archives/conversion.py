@@ -1,20 +1,24 @@
 """Converting ARC files to WARC 1.1, storing each repeated payload once.
 
-A first pass reads only digests and finds the repeats across all files. The second writes the records, whose headers
-are column expressions. Payloads are shuffled only if the list of repeats is too large to broadcast, and then by a key
-that is unique, so a payload that makes up most of a crawl meets in no task.
+A first pass reads only digests and finds the repeats across all files. They are combined before their shuffle and
+joined with hot digests salted, so a payload that makes up most of a crawl meets in no task. The second pass rewrites
+each file beside the list of its own repeats. Unpacked payloads never leave the task that unpacks them.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Mapping
+import base64
+import hashlib
+import uuid
+from collections.abc import Iterator, Mapping
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm.archives.arc import DESCRIPTION_SCHEME, TRUNCATED, read_arc
-from segmentry.llm.archives.files import write_gzipped
+from segmentry.llm.archives.arc import DESCRIPTION_SCHEME, TRUNCATED, arc_records, read_arc
+from segmentry.llm.archives.files import archive_files, opened, write_gzipped
 from segmentry.llm.common.steps import finish_step
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import as_lookup
@@ -23,9 +27,7 @@ from segmentry.sources.publishing import publishing
 
 # The standard's name for revisits that are recognised by their payload's digest.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# The UUID namespace for names that are URLs (RFC 4122), and the digits of base 32 in Spark and in RFC 4648.
-_URL_NAMESPACE = bytes.fromhex("6ba7b8119dad11d180b400c04fd430c8")
-_SPARK_DIGITS, _BASE32_DIGITS = (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def convert_to_warc(
@@ -41,97 +43,89 @@ def convert_to_warc(
     A file's description becomes ``warcinfo``, an HTTP capture ``response``, any other capture ``resource``, and
     damaged bytes ``metadata``. Of the whole HTTP captures that share a payload of ``min_revisit_bytes`` or more, one
     stays a response and the others become ``revisit`` records, which keep their own HTTP headers. It is the one with
-    the greatest ``precedence``, an expression on those rows, then the earliest, then that with the greatest id.
+    the greatest ``precedence``, an expression on those rows, then the earliest, then the last by file and offset.
 
     Record ids are name-based UUIDs of file and offset, so reruns and retried tasks agree. A record without a usable
     date gets the start of 1970. Empty payloads and equal records are records like any other, and no files give no
-    records. A payload is held in memory a few times over while it is converted.
+    records. A payload of any length is converted whole, and is held in memory a few times over meanwhile.
     """
-    captures = _described(read_arc(spark, arc_path, payloads=False))
-    comparable = captures.where(f"record_type = 'response' AND problem IS NULL AND payload_bytes >= {min_revisit_bytes}")
-    revisits = as_lookup(_revisits(comparable, F.lit(0) if precedence is None else precedence))
-    records = _described(read_arc(spark, arc_path)).join(revisits, "record_id", "left")
+    captures = read_arc(spark, arc_path, payloads=False).where(F.col("payload_bytes") >= min_revisit_bytes)
+    whole_responses = captures.where("http_headers IS NOT NULL AND problem IS NULL")
+    revisits = _revisits(whole_responses, F.lit(0) if precedence is None else precedence)
+    per_file = revisits.groupBy("file").agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
+    files = archive_files(spark, arc_path).join(as_lookup(per_file), "file", "left")
     with publishing(spark, job_folder(spark, output_dir, "archives")) as run:
-        write_gzipped(_serialised(records), f"{run}/warc", ".warc.gz")
+        write_gzipped(files, _converted, f"{run}/warc", ".warc.gz")
     return f"{run}/warc"
 
 
-def _described(captures: DataFrame) -> DataFrame:
-    """Add what ARC leaves unsaid: ``record_id``, ``record_type``, and ``warc_date`` and ``target`` in WARC's forms."""
-    record_type = (
-        F.when(F.isnull("url"), "metadata")
-        .when(F.col("url").startswith(DESCRIPTION_SCHEME), "warcinfo")
-        .when(F.isnull("http_headers"), "resource")
-        .otherwise("response")
-    )
-    moment = F.coalesce(F.col("fetched_at").cast("string"), F.lit("1970-01-01 00:00:00"))
-    return captures.withColumns(
-        {
-            "record_id": _uuid_urn(F.concat_ws("#", "file", "offset")),
-            "record_type": record_type,
-            "warc_date": F.concat(F.replace(moment, F.lit(" "), F.lit("T")), F.lit("Z")),
-            "target": F.when(record_type != "warcinfo", F.replace("url", F.lit(" "), F.lit("%20"))),
+def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
+    """The ``file`` and ``offset`` of every capture that repeats another, and that ``original``."""
+    earliness = F.timestamp_diff("SECOND", "fetched_at", F.lit(str(_EPOCH)).cast("timestamp_ntz"))
+    standing = F.struct(precedence, earliness, F.struct("file", "offset", "url", "fetched_at").alias("capture"))
+    index, _ = finish_step(captures.select("payload_digest", standing.alias("standing")))
+    original = F.max("standing")["capture"].alias("original")
+    repeated = index.groupBy("payload_digest").agg(original, F.count("*").alias("captures")).where("captures > 1")
+    paired = lookup_join(index.select("payload_digest", "standing.capture"), repeated, ["payload_digest"])
+    return paired.where("capture <> original").select("capture.file", "capture.offset", "original")
+
+
+def _converted(files: pa.RecordBatch) -> Iterator[bytes]:
+    for file in files.to_pylist():
+        originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
+        for capture in arc_records(opened(file["content"])):
+            yield _warc_record(capture | {"file": file["file"]}, originals.get(capture.get("offset")))
+
+
+def _warc_record(capture: Mapping, original: Mapping | None) -> bytes:
+    url, http_headers, problem = capture.get("url"), capture["http_headers"], capture["problem"]
+    block, stated_type = (http_headers or b"") + capture["payload"], capture.get("content_type") or ""
+    fields = {
+        "WARC-Type": "warcinfo" if url else "metadata",
+        "WARC-Record-ID": _record_id(capture),
+        "WARC-Date": _date(capture),
+        "WARC-Truncated": "unspecified" if problem == TRUNCATED else None,
+        "Content-Type": stated_type if "/" in stated_type else "application/octet-stream",
+        "ARC-Checksum": capture.get("checksum"),
+        "ARC-Location": capture.get("location"),
+        "ARC-Problem": problem and f"{problem} in {capture['file']}",
+    }
+    if url and not url.startswith(DESCRIPTION_SCHEME):
+        fields |= {
+            "WARC-Type": "resource",
+            "WARC-Target-URI": _target(capture),
+            "WARC-IP-Address": None if capture["ip_address"] == "0.0.0.0" else capture["ip_address"],
+            "WARC-Payload-Digest": _labelled(bytes.fromhex(capture["payload_digest"])),
+        }
+    if http_headers:
+        fields |= {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    if original:
+        block = http_headers
+        fields |= {
+            "WARC-Type": "revisit",
+            "WARC-Truncated": "length",
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": _record_id(original),
+            "WARC-Refers-To-Target-URI": _target(original),
+            "WARC-Refers-To-Date": _date(original),
         }
-    )
+    fields |= {"WARC-Block-Digest": _labelled(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
-def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
-    """The ``record_id`` of every capture that repeats another, with the id, URL and date of that ``original``."""
-    earliness = F.timestamp_diff("SECOND", "fetched_at", F.lit("1970-01-01").cast("timestamp_ntz"))
-    standing = F.struct(precedence.alias("precedence"), earliness.alias("earliness"), "record_id")
-    own = F.struct("record_id", "target", "warc_date")
-    index, _ = finish_step(captures.select("payload_digest", standing.alias("standing"), own.alias("own")))
-    groups = index.groupBy("payload_digest").agg(F.max_by("own", "standing").alias("original"), F.count("*").alias("n"))
-    repeats = lookup_join(index.select("payload_digest", "own.record_id"), groups.where("n > 1"), ["payload_digest"])
-    return repeats.where("record_id <> original.record_id").select("record_id", "original")
-
-
-def _serialised(records: DataFrame) -> DataFrame:
-    is_revisit, is_http, nothing = F.col("original").isNotNull(), F.col("http_headers").isNotNull(), F.lit(b"")
-    block = F.concat(F.coalesce("http_headers", nothing), F.when(is_revisit, nothing).otherwise(F.col("payload")))
-    stated_type = F.when(F.col("content_type").contains("/"), F.col("content_type"))
-    header = _header(
-        {
-            "WARC-Type": F.when(is_revisit, "revisit").otherwise(F.col("record_type")),
-            "WARC-Record-ID": F.col("record_id"),
-            "WARC-Date": F.col("warc_date"),
-            "WARC-Target-URI": F.col("target"),
-            "WARC-IP-Address": F.when(F.expr("target IS NOT NULL AND ip_address <> '0.0.0.0'"), F.col("ip_address")),
-            "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-            "WARC-Refers-To": F.col("original.record_id"),
-            "WARC-Refers-To-Target-URI": F.col("original.target"),
-            "WARC-Refers-To-Date": F.col("original.warc_date"),
-            "WARC-Truncated": F.when(is_revisit, "length").when(F.col("problem") == TRUNCATED, "unspecified"),
-            "WARC-Payload-Digest": F.when(F.col("target").isNotNull(), _labelled(F.col("payload_digest"))),
-            "WARC-Block-Digest": _labelled(F.col("block_digest")),
-            "ARC-Checksum": F.col("checksum"),
-            "ARC-Location": F.col("location"),
-            "ARC-Problem": F.concat("problem", F.lit(" in "), "file"),
-            "Content-Type": F.when(is_http, "application/http; msgtype=response").otherwise(
-                F.coalesce(stated_type, F.lit("application/octet-stream"))
-            ),
-            "Content-Length": F.octet_length("block").cast("string"),
-        }
-    )
-    digested = records.withColumn("block", block).withColumn("block_digest", F.sha1("block"))
-    return digested.select(F.concat(header.cast("binary"), "block", F.lit(b"\r\n\r\n")).alias("record"))
+def _record_id(capture: Mapping) -> str:
+    name = f"{capture['file']}#{capture.get('offset', 'end')}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
-def _header(fields: Mapping[str, Column]) -> Column:
-    """The version line, the fields that are not null, and a blank line."""
-    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
-    return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n"))
+def _date(capture: Mapping) -> str:
+    return f"{(capture.get('fetched_at') or _EPOCH).isoformat()}Z"
 
 
-def _labelled(hex_digest: Column) -> Column:
-    """A SHA-1 digest as WARC customarily spells it: in base 32, eight digits for every ten in hex."""
-    parts = (F.lpad(F.conv(hex_digest.substr(start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-    return F.concat(F.lit("sha1:"), F.translate(F.concat(*parts), _SPARK_DIGITS, _BASE32_DIGITS))
+def _target(capture: Mapping) -> str:
+    return capture["url"].replace(" ", "%20")
 
 
-def _uuid_urn(url: Column) -> Column:
-    """The version 5 UUID of a URL, as a record id."""
-    digits = F.sha1(F.concat(F.lit(_URL_NAMESPACE), url.cast("binary")))
-    variant = F.translate(digits.substr(17, 1), "0123456789abcdef", "89ab" * 4)
-    pattern = "(.)(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
-    return F.regexp_replace(F.concat(variant, digits), pattern, "<urn:uuid:$2-$3-5$4-$1$5-$6>")
+def _labelled(digest: bytes) -> str:
+    return f"sha1:{base64.b32encode(digest).decode()}"
