@@ -45,6 +45,12 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows fits one task. It runs no job, and is fit only to decide about balance."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return fits_broadcast(rows.sparkSession, int(str(size)))
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for about the bytes that a value takes in a Spark row."""
     if isinstance(data_type, StringType | BinaryType):

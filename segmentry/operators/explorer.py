@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import purchases
-from segmentry.operators.common.joins import HOT_KEY_ROWS, hot_keys, lookup_join
+from segmentry.operators.common.joins import HOT_KEY_ROWS, lookup_join
 from segmentry.operators.common.ordering import sort_evenly, with_position
 from segmentry.operators.common.sizing import as_lookup, materialize, spread
 
@@ -98,7 +98,7 @@ def record_pages(
     An ordinary account is gathered in one row, which ``is_whole``. The history of a huge one is sorted by many tasks
     and cut into pages, each of which repeats the card and counts the ``rows_before`` it.
     """
-    hot = [row.user_id for row in hot_keys(enrollments.select("user_id").dropna(), "user_id", hot_rows).collect()]
+    hot = purchases.hot_accounts(enrollments, hot_rows)
     is_hot = F.col("user_id").isin(hot)
 
     def history(*order: Column) -> Column:

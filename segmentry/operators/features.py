@@ -143,7 +143,7 @@ def feature_columns(courses: DataFrame) -> list[Column]:
 
 def learner_features(learners: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Name, age, gender and the ten features of every registered learner."""
-    totals = buyer_totals(purchases.tally_by_buyer(enrollments), courses)
+    totals = buyer_totals(purchases.tally_by_buyer(enrollments, wanted=learners), courses)
     return learners.join(totals, "user_id", "left").select(*LEARNER_DETAILS, *feature_columns(courses))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from segmentry.errors import InvalidDataError
 from segmentry.functions.dates import is_before, parse_day
 from segmentry.operators.common.joins import HOT_KEY_ROWS, hot_keys
+from segmentry.operators.common.sizing import is_small_input
 
 COURSE_ATTRIBUTES = ("course_category", "course_type", "course_level", "course_rating")
 
@@ -88,17 +89,23 @@ def single_tallies(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def tally_by_buyer(enrollments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_accounts(enrollments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> list[str]:
+    """The boundedly many accounts with too many rows for one task, from a sample of the ids."""
+    return [row.user_id for row in hot_keys(enrollments.select("user_id").dropna(), "user_id", hot_rows).collect()]
+
+
+def tally_by_buyer(enrollments: DataFrame, wanted: DataFrame | None = None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The rows of :func:`tally`, partitioned by buyer after a single shuffle of the log.
 
-    Few purchases repeat a buyer and a course, so tallying before that shuffle pays only for huge accounts. Those are
-    found in a sample of the ids and tallied first.
+    Few purchases repeat a buyer and a course, so tallying before that shuffle pays only for huge accounts, which a
+    small log cannot have. They are tallied first, in a scan of their own, or left out if the ``wanted`` ids lack them.
     """
-    hot = [row.user_id for row in hot_keys(enrollments.select("user_id").dropna(), "user_id", hot_rows).collect()]
-    is_hot = F.col("user_id").isin(hot)
-    rows = single_tallies(enrollments.where(~is_hot))
+    hot = [] if is_small_input(enrollments) else hot_accounts(enrollments, hot_rows)
+    rows = single_tallies(enrollments.where(~F.col("user_id").isin(hot)))
+    if hot and wanted is not None:
+        hot = [row.user_id for row in wanted.select("user_id").where(F.col("user_id").isin(hot)).distinct().collect()]
     if hot:
-        rows = rows.unionByName(tally(enrollments.where(is_hot)))
+        rows = rows.unionByName(tally(enrollments.where(F.col("user_id").isin(hot))))
     return merge_tallies(rows.repartition("user_id"))
 
 

@@ -16,6 +16,7 @@ from segmentry.operators.simulation import simulate_purchases
 from segmentry.plans.population import Population
 from segmentry.sources.files import write_csv
 from segmentry.sources.folders import full_path, job_folder
+from segmentry.sources.publishing import publishing
 from segmentry.sources.schemas import ENROLLMENTS, SEGMENTS, UPLOADABLE, TableSpec
 from segmentry.sources.segments import publish_segments
 from segmentry.sources.tables import Tables
@@ -41,7 +42,7 @@ def export_sorted_enrollments(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def export_input_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write learners, courses and enrollments as a CSV data folder that training can read.
+    """Publish learners, courses and enrollments as a CSV data folder that training can read.
 
     Returns a receipt from reading the files back: the rows and the nulls of every exported column.
     """
@@ -55,7 +56,7 @@ def export_input_tables(spark: SparkSession, data_dir: str, output_dir: str | No
 def simulate_enrollments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
-    """Invent a repeatable purchase log for all learners, and write a CSV data folder that training can read.
+    """Invent a repeatable purchase log for all learners, and publish a CSV data folder that training can read.
 
     Each learner is an explorer, a specialist or career-focused. The returned rows name that ``archetype``, so that a
     clustering can be held against it; the written log does not.
@@ -73,9 +74,10 @@ def _by_user_and_date(rows: DataFrame) -> DataFrame:
 
 def _export_inputs(tables: Tables, folder: str) -> None:
     if full_path(tables.spark, folder) == full_path(tables.spark, tables.data_dir):
-        raise UnsafeOutputError("Exporting a data folder into itself would replace the files that are being read.")
-    for spec in UPLOADABLE:
-        _export(tables.inputs[spec.name], spec, folder)
+        raise UnsafeOutputError("Exporting a data folder into itself would hide its own tables.")
+    with publishing(tables.spark, folder) as run:
+        for spec in UPLOADABLE:
+            _export(tables.inputs[spec.name], spec, run)
 
 
 def _export(rows: DataFrame, spec: TableSpec, folder: str) -> None:

@@ -125,6 +125,9 @@ def test_a_hot_account_is_tallied_before_it_is_gathered(spark, odd_dir, plan_of)
     tallies = purchases.tally_by_buyer(log, hot_rows=200)
     assert "= U000" in plan_of(tallies)
     assert set(tallies.collect()) == set(purchases.tally(log).collect())
+    others = purchases.tally_by_buyer(log, wanted=log.where("user_id <> 'U000'"), hot_rows=200)
+    assert plan_of(others).count("enrollments.parquet") == 1
+    assert set(others.collect()) == set(tallies.where("user_id <> 'U000'").collect())
 
 
 def test_features_of_bucketed_tables_need_no_shuffle(spark, small_dir, tmp_path, plan_of):

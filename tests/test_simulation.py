@@ -74,7 +74,7 @@ def test_the_written_folder_holds_the_same_sorted_log_on_every_run(spark, odd_di
     written = Tables(spark, str(tmp_path))
     assert_same_table(written.enrollments.drop("received_at"), log.drop("archetype"))
     assert (written.learners.count(), written.courses.count()) == (90, 70)
-    parts = sorted(tmp_path.glob("transactions.csv/part-*"))
+    parts = sorted(tmp_path.glob("runs/2/transactions.csv/part-*"))
     rows = [row for part in parts for row in csv.DictReader(part.read_text().split())]
     keys = [(row["UserID"], row["TransactionDate"]) for row in rows]
     assert keys == sorted(keys)
