@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm.common.batches import BLOCK_BYTES
 from segmentry.operators.common.sizing import materialize
+from segmentry.session import SMALL_BATCHES, temporary_defaults
 from segmentry.sources.files import require_columns
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NARROW_ROWS_PER_TASK = 200_000
 
 
@@ -25,44 +23,30 @@ def typed_columns(rows: DataFrame, what: str, **types: str) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of a table of documents.
-
-    Spark sends up to 64 MiB of text to Python at a time, and both sides hold several copies outside any heap. Unless
-    the session has chosen its own limit, it is given a smaller one here.
-    """
-    settings = docs.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+    """``doc_id`` and ``text`` of a table of documents."""
     return typed_columns(docs, "The table of documents", doc_id="bigint", text="string")
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of the block's queries as each ends, instead of at some later time.
-
-    Only for queries whose result is stored, so that nothing will ask for those files again.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for queries whose result is stored: small batches, and shuffle files that are freed as each one ends."""
+    return temporary_defaults(spark, SMALL_BATCHES | _SHORT_LIVED_SHUFFLES)
 
 
-def finish_step(
-    rows: DataFrame, weight: Column | None = None, rows_per_task: int = _NARROW_ROWS_PER_TASK
-) -> tuple[DataFrame, int]:
+def finish_step(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """Checkpoint the rows, count them or sum ``weight`` over them, and free the shuffles that led to them.
 
     Iterative steps leave ever fewer rows in as many files, so later steps read several of these per task.
     """
     observation, count = Observation(), F.count("*")
-    with short_lived_shuffles(rows.sparkSession):
+    with stored_steps(rows.sparkSession):
         total = count if weight is None else F.sum(weight)
         stored = materialize(rows.observe(observation, count.alias("rows"), total.alias("total")))
-    tasks = task_count(rows.sparkSession, observation.get["rows"], rows_per_task)
-    return stored.coalesce(tasks), observation.get["total"] or 0
+    return in_few_tasks(stored, observation.get["rows"]), observation.get["total"] or 0
+
+
+def in_few_tasks(rows: DataFrame, narrow_rows: float) -> DataFrame:
+    """The rows in no more tasks than so many narrow rows need, however many shuffle partitions the session has."""
+    return rows.coalesce(task_count(rows.sparkSession, narrow_rows, _NARROW_ROWS_PER_TASK))
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:

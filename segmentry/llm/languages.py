@@ -109,7 +109,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_margin: flo
     margin is under ``min_margin``; and ``language``, which is ``und`` if rejected and otherwise the best.
 
     A text that is null or has no letter, and any text under a model without languages, is ``und`` in both columns and
-    rejected, with margin and score 0. Ids are only copied, so they may be null or repeated.
+    rejected, with margin and score 0. Ids are only copied, so they may be null or repeated. Other columns are ignored,
+    and an empty table gives an empty result. A text of any length is compressed whole, once per language.
     """
     rows = ids_and_texts(docs)
     unknown = F.expr(f"named_struct('language', '{UNDETERMINED}', 'margin', 0D, 'score', 0D)")

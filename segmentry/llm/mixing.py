@@ -54,7 +54,8 @@ def plan_mix(
 
     A null source is a source of its own, ordered last. A null id is an id like any other. A text without words has
     size 0 and takes part like any other. A quality that is null, NaN or not positive is drawn last. Rows that agree in
-    id, source and text all count, and are drawn as one. An empty table gives an empty plan.
+    id, source and text all count, and are drawn as one. An empty table gives an empty plan, and other columns
+    matter only to ``quality``. A text of any length is only counted and hashed where it is read.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or budget_ratio < 0 or max_epochs <= 0:

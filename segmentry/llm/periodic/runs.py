@@ -22,7 +22,7 @@ from segmentry.llm.common.words import Words, window_hashes
 from segmentry.llm.periodic.automaton import maximal_repetitions
 
 _RUNS_TYPE = pa.list_(pa.struct(dict.fromkeys(("start", "length", "period"), pa.int64())))
-_FIELDS = "n_words bigint, n_dropped bigint, runs array<struct<start bigint, length bigint, period bigint>>, text binary"
+_FIELDS = "n_words long, n_dropped long, runs array<struct<start long, length long, period long>>, text binary"
 
 
 def collapse_runs(docs: DataFrame, *, min_words: int = 6, min_repeats: int = 4) -> DataFrame:

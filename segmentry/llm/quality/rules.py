@@ -45,7 +45,11 @@ class AnomalyRule:
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of :func:`count_statistics` for every row, stored for the steps that follow."""
+    """``doc_id`` and the counts of :func:`count_statistics` for every row, stored for the steps that follow.
+
+    Other columns are ignored, and an empty table gives an empty result. A text is counted whole by one task, which
+    needs some twenty times its bytes.
+    """
     count = text_function(count_statistics, ", ".join(f"{name} bigint" for name in STATISTICS))
     return materialize(ids_and_texts(docs).select("doc_id", count("text").alias("counts")).select("doc_id", "counts.*"))
 

@@ -2,10 +2,13 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from segmentry.llm import queries
+from segmentry.llm import languages, queries
 from segmentry.llm.languages import identify_languages, learn_languages
 from tests.llm.made_up import ODD_TEXTS, SYLLABLES, bag, documents, prose
 
@@ -27,6 +30,26 @@ def test_held_out_texts_odd_texts_and_narrow_margins(spark):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_the_choice_equals_compressing_with_every_dictionary_and_ties_go_to_the_commonest(spark):
+    taught = [(n, prose(n, 99, language), language) for language in SYLLABLES for n in range(9)]
+    twins = [(n, text, "twin") for n, text, _ in taught[:9]] * 2
+    model = learn_languages(documents(spark, taught + twins, "lang string"))
+
+    def size(text: str, language: str) -> int:
+        dictionary = zstandard.ZstdCompressionDict(model.dictionaries[language], zstandard.DICT_TYPE_RAWCONTENT)
+        parameters = zstandard.ZstdCompressionParameters(**languages._COMPRESSION)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return len(compressor.compress(f" {text} ".encode()))
+
+    texts = [f"{prose(-n, n, 'aa')} {prose(-n, 30 - n, 'cc')}" for n in range(1, 30)]
+    rows = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        best, second, *_ = sorted(["twin", "aa", "bb", "cc"], key=partial(size, text))
+        assert (row.best_language, row.margin) == (best, pytest.approx(1 - size(text, best) / size(text, second)))
+    assert {row.best_language for row in rows} >= {"twin", "cc"}
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     empty = documents(spark, [], "lang string")
     model = learn_languages(empty)

@@ -1,8 +1,11 @@
 """Targets against hand-worked shares, and the draw against the laws of weighted sampling."""
 
+import math
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
@@ -47,6 +50,22 @@ def test_better_documents_are_drawn_in_proportion_and_reruns_agree(spark):
     assert bag(plan_mix(docs.repartition(5), {"only": 1}, **options)) == bag(plan)
 
 
+def test_the_draw_equals_a_walk_down_the_sorted_keys(spark):
+    def key(doc_id: int, text: str) -> float:
+        state, text_hash = 42, xxhash.xxh64_intdigest(text.encode(), 42)
+        for part in (struct.pack("<i", 0), struct.pack("<q", doc_id), struct.pack("<Q", text_hash)):
+            state = xxhash.xxh64_intdigest(part, state)
+        return -math.log(((state >> 12) + 0.5) / 2**52) / (1 + doc_id % 4)
+
+    rows = [(n, "w " * (1 + n * n % 31)) for n in range(400)]
+    left, expected = 0.37 * sum(len(words_of(text)) for _, text in rows), Counter()
+    for doc_id, text in sorted(rows, key=lambda row: key(*row)):
+        expected[doc_id, 2 if len(words_of(text)) / 2 < left else 1] = 1
+        left -= len(words_of(text))
+    docs = documents(spark, rows).withColumn("source", F.lit("only"))
+    assert bag(plan_mix(docs, [1], budget_ratio=1.37, quality=F.expr("1 + doc_id % 4")), "doc_id", "copies") == expected
+
+
 def test_odd_rows_all_count(spark):
     rows = [(number, text, "a") for number, text in enumerate(ODD_TEXTS)] + [(None, "x y", "a"), (3, "one", "a")]
     docs = documents(spark, [*rows, (99, "left out", "b")], "source string")
