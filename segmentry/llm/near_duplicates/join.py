@@ -7,6 +7,9 @@ Near copies never part, so a node that holds a huge group of them never becomes
 every document is tried against its most promising partner, which joins such groups at linear cost. From then on only
 the members outside a node's largest component count towards its size, and only they are compared with all others.
 Nodes are cut into tiles of bounded size, so no group meets in one task and no step lists a group's pairs.
+
+Pages on one template do not part either, and never link. A node in which many promising partners disappoint is
+*crowded*. Its members leave the trees, and meet only where the exact filters of :mod:`prefixes` allow a link.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ from pyspark.sql import functions as F
 from segmentry.errors import InvalidOptionError
 from segmentry.llm.common.batches import text_function
 from segmentry.llm.common.components import Components
-from segmentry.llm.common.steps import finish_step, ids_and_texts, short_lived_shuffles
+from segmentry.llm.common.steps import finish_step, ids_and_texts, stored_steps
 from segmentry.llm.near_duplicates.comparing import best_partners, confirmed_links, suspect_groups
+from segmentry.llm.near_duplicates.prefixes import prefix_nodes
 from segmentry.llm.near_duplicates.shingles import TOKENS, describe
 from segmentry.llm.near_duplicates.trees import Forest
 from segmentry.operators.common.joins import Lookup, lookup_join
@@ -32,6 +36,8 @@ from segmentry.operators.common.sizing import as_lookup, spread
 _SKETCH_DEVIATIONS = 4
 # Nodes that are still large in this round resist branching. They too are compared exhaustively, tile by tile.
 _LAST_ROUND = 6
+# A node is crowded if more of its members than this are not linked with their most promising partner.
+_CROWD = 16
 
 
 def near_duplicate_groups(
@@ -52,7 +58,8 @@ def near_duplicate_groups(
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of its group) and
     ``kept`` (whether that is its own). A text with fewer words than a shingle is one shingle. A text without words is
     linked with nothing, and so is a row with a null id, which is kept. Rows that share an id are one document, which
-    is linked wherever one of its texts is. An empty table gives an empty result.
+    is linked wherever one of its texts is. Other columns are ignored, and an empty table gives an empty result. A text
+    is shingled whole by one task, which needs some twenty times its bytes.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0 and leaf_size > 0):
         raise InvalidOptionError("Threshold and recall lie between 0 and 1, and shingles and leaves are not empty.")
@@ -64,7 +71,7 @@ def near_duplicate_groups(
     usable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     holders = F.min("doc_id").alias("a"), F.max("doc_id").alias("last")
     sets, _ = finish_step(usable.groupBy("fingerprint", "sketch").agg(*holders))
-    with short_lived_shuffles(docs.sparkSession):
+    with stored_steps(docs.sparkSession):
         shared = sets.where("a < last").select("fingerprint", "a")
         copies = lookup_join(usable.selectExpr("fingerprint", "doc_id AS b"), shared, ["fingerprint"])
         sketches = Lookup.of(sets.selectExpr("a AS doc_id", "sketch"))
@@ -98,16 +105,50 @@ class _Search:
             reached = self.forest.descend(frontier)
             shared = reached.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
             members, _ = finish_step(lookup_join(reached, shared, ["node"]))
-            components = self._confirm(self._promising_pairs(members, components), components)
+            pairs = self._seats(self._promising_pairs(members, components))
+            components = self._confirm(*pairs, components)
+            members = members.withColumn("is_leaf", F.lit(round_number == _LAST_ROUND))
+            if round_number == 1:
+                members, components = self._with_crowds_thinned(members, pairs[0], components)
 
-            is_small = (F.col("outsiders") <= self.leaf_size) | F.lit(round_number == _LAST_ROUND)
+            is_small = (F.col("outsiders") <= self.leaf_size) | F.col("is_leaf")
             unsettled, in_large_nodes = finish_step(self._unsettled(members, components), (~is_small).cast("int"))
-            components = self._confirm(self._suspects(unsettled.where(is_small)), components)
+            components = self._confirm(*self._seats(self._suspects(unsettled.where(is_small))), components)
             if not in_large_nodes:
                 break
             frontier = self.sketches.joined_to(unsettled.where(~is_small).select("node", "doc_id"), ["doc_id"])
         return components
 
+    @property
+    def _threshold(self) -> Fraction:
+        return Fraction(self.forest.threshold).limit_denominator(10**6)
+
+    def _with_crowds_thinned(
+        self, members: DataFrame, tried: DataFrame, components: Components
+    ) -> tuple[DataFrame, Components]:
+        """Replace the nodes that hold only members of crowded nodes by prefix nodes, and try the leaders of those."""
+        outcomes = components.with_root(tried, "doc_id", "component").groupBy("meeting")
+        failed = outcomes.agg(F.max("doc_id").alias("doc_id"), F.expr("min(component) < max(component) AS has_failed"))
+        disappointed, count = finish_step(failed.where("has_failed").select("doc_id"))
+        if count <= _CROWD:
+            return members, components
+        per_node = members.join(as_lookup(disappointed), "doc_id").groupBy("node").count()
+        crowded, count = finish_step(per_node.where(F.col("count") > _CROWD).select("node"))
+        if not count:
+            return members, components
+
+        crowd = as_lookup(lookup_join(members, crowded, ["node"]).select("doc_id").distinct())
+        texts = self.texts.join(as_lookup(components.with_root(crowd, "doc_id", "component")), "doc_id")
+        in_large_node = F.col("size") > _CROWD
+        leaves, count = finish_step(prefix_nodes(texts, self.shingle_words, self._threshold), in_large_node.cast("int"))
+        if count:
+            leader = F.max_by("leader", F.struct("size", "node"))
+            pairs = leaves.where(in_large_node).groupBy("doc_id").agg(F.array(leader, "doc_id").alias("members"))
+            components = self._confirm(*self._seats(pairs), components)
+        open_nodes = members.join(crowd, "doc_id", "left_anti").select("node").distinct()
+        leaves = leaves.drop("leader").withColumn("is_leaf", F.lit(True))
+        return finish_step(lookup_join(members, open_nodes, ["node"]).unionByName(leaves))[0], components
+
     def _agreement(self, deviations: float) -> int:
         """The number of agreeing tokens that lies so many standard deviations from the threshold."""
         threshold = self.forest.threshold
@@ -160,11 +201,14 @@ class _Search:
         tiles = self._as_tiles(dealt, F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
         return tiles.mapInArrow(lambda batches: suspect_groups(batches, least), "members array<bigint>").distinct()
 
-    def _confirm(self, meetings: DataFrame, components: Components) -> Components:
-        """Bring the texts of each meeting together, and add the links that hold on their full sets."""
-        shingle_words, threshold = self.shingle_words, Fraction(self.forest.threshold).limit_denominator(10**6)
+    def _seats(self, meetings: DataFrame) -> tuple[DataFrame, int]:
+        """A row per ``meeting`` and ``doc_id``, and their number."""
         numbered = meetings.withColumn("meeting", F.monotonically_increasing_id())
-        seats, count = finish_step(numbered.select("meeting", F.explode("members").alias("doc_id")))
+        return finish_step(numbered.select("meeting", F.explode("members").alias("doc_id")))
+
+    def _confirm(self, seats: DataFrame, count: int, components: Components) -> Components:
+        """Bring the texts of each meeting together, and add the links that hold on their full sets."""
+        shingle_words, threshold = self.shingle_words, self._threshold
         if not count:
             return components
         seated = self.texts.join(as_lookup(components.with_root(seats, "doc_id", "component")), "doc_id")

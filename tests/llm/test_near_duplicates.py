@@ -12,6 +12,7 @@ import pytest
 from segmentry.llm import queries
 from segmentry.llm.common.batches import whole_groups
 from segmentry.llm.common.components import Components
+from segmentry.llm.near_duplicates import join
 from segmentry.llm.near_duplicates.join import drop_near_duplicates, near_duplicate_groups
 from segmentry.llm.near_duplicates.shingles import sketch
 from segmentry.llm.near_duplicates.trees import Forest
@@ -60,6 +61,25 @@ def test_crowded_nodes_branch_further_without_losing_links(spark):
     assert bag(near_duplicate_groups(documents(spark, by_id.items()), leaf_size=24)) == brute_force(by_id)
 
 
+def test_pages_on_a_template_move_each_text_a_few_times_and_keep_their_near_copies(spark, monkeypatch):
+    pages = [f"{prose('template', 240)} {prose(n, 60)}" for n in range(3000)]
+    planted = {5000 + n: edited(pages[n], n, n) for n in range(1, 14)}
+    moved, confirm = [], join._Search._confirm
+    monkeypatch.setattr(join._Search, "_confirm", lambda *given: moved.append(given[2]) or confirm(*given))
+    groups = near_duplicate_groups(documents(spark, [*enumerate(pages), *planted.items()]))
+    assert sum(moved) < 2.1 * len(pages) and len(moved) <= 3
+    assert bag(groups.where("doc_id < 99 OR doc_id > 5000")) == brute_force(dict(enumerate(pages[:99])) | planted)
+    assert groups.where("doc_id BETWEEN 99 AND 5000 AND NOT kept").isEmpty()
+
+
+def test_crowds_around_the_threshold_equal_brute_force(spark, any_size):
+    def page(n: int) -> str:
+        return f"{prose(f'site {n % 2}', 100)} {prose(f'box {n % 14}', 12)} {prose(n, 16 + n % 23 if n > 1 else 6)}"
+
+    by_id = shuffled(list(map(page, range(400))))
+    assert bag(near_duplicate_groups(documents(spark, by_id.items()))) == brute_force(by_id)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 50), prose(2, 50)
     docs = documents(spark, [(5, text), (5, text), (7, text), (8, other), (None, text), (9, None), (10, None)])
