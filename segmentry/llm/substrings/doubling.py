@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
 from segmentry.llm.common.batches import release_memory, text_blocks, text_function
-from segmentry.llm.common.steps import finish_step, ids_and_texts, short_lived_shuffles, task_count
+from segmentry.llm.common.steps import finish_step, ids_and_texts, stored_steps, task_count
 from segmentry.llm.common.words import Words
 from segmentry.llm.substrings import windows as steps
 from segmentry.llm.substrings.parcels import PARCELS, Routing, forward, unpack
@@ -60,22 +60,24 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
     should be a stored table: it is read more than once, and a retried task must meet its rows in the same order.
 
     Repeats within one document do not count. Null texts have no words. Repeated rows are one document. A row whose id
-    is null, or stands for several different texts, has no place in the order and takes no part.
+    is null, or stands for several different texts, has no place in the order and takes no part. Other columns are
+    ignored, and an empty table gives an empty result. A text is split by one task, and its repeated windows meet in one
+    again, which takes some thirty times its bytes.
     """
     if window < 2 or (longest is not None and longest < window):
         raise InvalidOptionError("A window has at least two words, and the doubling has to reach it.")
     spark, rows, lengths = docs.sparkSession, ids_and_texts(docs), window_lengths(window)
     length = next(lengths)
     candidates, routing = _seed(rows, length)
-    found = [small_frame(spark, [], f"{_SPANS}, length int")]
+    found, sent_by = [small_frame(spark, [], f"{_SPANS}, length int")], routing
 
     # A level is read only by the next, so at most two are on disk at a time.
     with ExitStack() as newest:
         for longer in lengths:
             step = longer - length if longest is None or longer <= longest else None
-            with newest.pop_all(), short_lived_shuffles(spark):
+            with newest.pop_all(), stored_steps(spark):
                 path = f"{newest.enter_context(scratch_folder(spark))}/level"
-                level = _level(candidates, routing, length, step)
+                level = _level(candidates, sent_by, routing, length, step)
                 level.write.parquet(path, compression="uncompressed")
             level = spark.read.schema(level.schema).parquet(path)
             if length >= window:
@@ -87,7 +89,7 @@ def find_copied_passages(docs: DataFrame, window: int = 13, *, longest: int | No
                 break
             candidates, length = level.where("address IS NOT NULL").select("address", "parcel"), longer
             buckets = min(routing.buckets, task_count(spark, survivors, _WINDOWS_PER_BUCKET))
-            routing = Routing(buckets, _PARCELS_PER_BLOCK)
+            sent_by, routing = routing, Routing(buckets, _PARCELS_PER_BLOCK)
 
     levels = reduce(DataFrame.unionByName, found).groupBy("doc_id")
     return levels.agg(F.max("spans").alias("spans"), F.max("length").alias("longest_repeat"))
@@ -137,8 +139,11 @@ def _seed(rows: DataFrame, length: int) -> tuple[DataFrame, Routing]:
     return rows.where("doc_id IS NOT NULL").join(ambiguous, "doc_id", "left_anti").mapInArrow(seed, PARCELS), routing
 
 
-def _level(candidates: DataFrame, routing: Routing, length: int, step: int | None) -> DataFrame:
-    """Settle the candidates of one length. Rows hold either a document's spans or a parcel of longer candidates."""
+def _level(candidates: DataFrame, sent_by: Routing, routing: Routing, length: int, step: int | None) -> DataFrame:
+    """Settle the candidates of one length. Rows hold either a document's spans or a parcel of longer candidates.
+
+    The candidates were addressed by the level before, which may have had more buckets and more hops than this one.
+    """
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = unpack(batches)
@@ -147,7 +152,7 @@ def _level(candidates: DataFrame, routing: Routing, length: int, step: int | Non
         release_memory()
 
     def report_and_extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, places = steps.in_text_order(unpack(batches))
+        windows, places = steps.in_text_order(steps.with_echoes_answered(unpack(batches)))
         longer, routes = steps.extend(windows, places, step) if step else (windows[:0], np.empty(0, np.uint64))
         parts = [
             steps.copied_spans(windows, places, length),
@@ -157,12 +162,12 @@ def _level(candidates: DataFrame, routing: Routing, length: int, step: int | Non
         yield from pa.concat_tables(map(pa.table, parts), promote_options="default").to_batches()
         release_memory()
 
-    repeated = _per_bucket(candidates, routing, keep_repeated, PARCELS)
-    return _per_bucket(repeated, routing, report_and_extend, f"{_SPANS}, {PARCELS}, windows bigint")
+    tasks = min(routing.buckets, _MAX_TASKS)
+    repeated = _per_bucket(candidates, sent_by, tasks, keep_repeated, PARCELS)
+    return _per_bucket(repeated, routing, tasks, report_and_extend, f"{_SPANS}, {PARCELS}, windows bigint")
 
 
-def _per_bucket(parcels: DataFrame, routing: Routing, work: Callable, schema: str) -> DataFrame:
-    tasks = min(routing.buckets, _MAX_TASKS)
+def _per_bucket(parcels: DataFrame, routing: Routing, tasks: int, work: Callable, schema: str) -> DataFrame:
     for width, narrower in pairwise(routing.widths):
         parcels = _relay(parcels, tasks, width, narrower)
     return parcels.repartitionById(tasks, F.col("address")).groupBy("address").applyInArrow(work, schema)

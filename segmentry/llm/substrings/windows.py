@@ -14,13 +14,16 @@ from segmentry.llm.substrings.parcels import WINDOW, Routing
 
 # No other document is known to hold the window; only later ones are; an earlier one does.
 ALONE, ORIGINAL, COPIED = 0, 1, 2
+# An equal window of the same document finds out the state for this one.
+ECHO = 3
 # First-level names only nominate candidates, and two of them make up each name of the next level.
 _SEED_NAME_BITS = 48
 
 
 def seed_windows(doc_ids: np.ndarray, texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every window of ``length`` words in the texts, and a hash of each to choose its bucket by."""
-    words = Words.of(texts)
+    """Every window of ``length`` words in the texts, once per id, and a hash of each to choose its bucket by."""
+    doc_ids, first_rows = np.unique(doc_ids, return_index=True)
+    words = Words.of(texts.take(first_rows))
     hashes, bounds = window_hashes(words.hashes(), words.bounds, length)
     counts = np.diff(bounds)
     windows = np.zeros(len(hashes), WINDOW)
@@ -30,8 +33,11 @@ def seed_windows(doc_ids: np.ndarray, texts: pa.Array, length: int) -> tuple[np.
     return windows, hashes
 
 
-def compare(windows: np.ndarray) -> None:
-    """Raise the windows' states by what they show of each other. Any subset gives states that are true of the whole."""
+def compare(windows: np.ndarray) -> np.ndarray:
+    """Raise the windows' states by what they show of each other, and return a code from 0 for each one's name.
+
+    Any subset gives states that are true of the whole.
+    """
     codes, names = factorize(windows["name"])
     doc_ids = windows["doc_id"].copy()
     first_holder = np.full(names, np.iinfo(np.int64).max)
@@ -40,18 +46,24 @@ def compare(windows: np.ndarray) -> None:
     has_copies = np.zeros(names, np.uint8)
     has_copies[codes[is_copy]] = 1
     windows["state"] = np.maximum(windows["state"], has_copies[codes] + is_copy)
+    return codes
 
 
 def by_name(windows: np.ndarray, routes: np.ndarray, routing: Routing) -> pa.RecordBatch:
     """Parcels that bring equal windows together.
 
-    The block is compared with itself first. Its known copies have nothing left to learn or to tell, and are dealt
-    out by place. So however common a passage is, its bucket hears of it from one document per block.
+    The block is compared with itself first. Its known copies have nothing left to learn or to tell. Of a name's other
+    windows, which lie in one document, one asks for all and the rest are echoes. Copies and echoes are dealt out by
+    place, so however common a passage is, its bucket hears of it once per block.
     """
-    compare(windows)
-    copies = np.flatnonzero(windows["state"] == COPIED)
+    codes = compare(windows)
+    asking = np.flatnonzero(windows["state"] != COPIED)
+    speakers = np.empty(len(windows), np.int64)
+    speakers[codes[asking]] = asking
+    windows["state"][asking[speakers[codes[asking]] != asking]] = ECHO
+    silent = np.flatnonzero(windows["state"] >= COPIED)
     dealt = routes.copy()
-    dealt[copies] = _document_hashes(windows.take(copies)) + (windows["start"][copies] >> 8).astype(np.uint64)
+    dealt[silent] = _document_hashes(windows.take(silent)) + (windows["start"][silent] >> 8).astype(np.uint64)
     return routing.send(windows, dealt)
 
 
@@ -60,6 +72,17 @@ def by_document(windows: np.ndarray, routing: Routing) -> pa.RecordBatch:
     return routing.send(windows, _document_hashes(windows))
 
 
+def with_echoes_answered(windows: np.ndarray) -> np.ndarray:
+    """Give the echoes among whole documents' windows the state of the one that asked for them, or drop them with it."""
+    is_echo = windows["state"] == ECHO
+    involved = np.flatnonzero(np.isin(windows["doc_id"], np.unique(windows["doc_id"][is_echo])))
+    codes, names = factorize(windows["name"][involved] + _document_hashes(windows.take(involved)))
+    answers, has_asked = np.full(names, ALONE, np.uint8), ~is_echo[involved]
+    answers[codes[has_asked]] = windows["state"][involved[has_asked]]
+    windows["state"][involved] = answers[codes]
+    return windows.compress(windows["state"] != ALONE)
+
+
 def in_text_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct windows by document and start, and their places: rising numbers that differ as the starts do."""
     documents, _ = factorize(windows["doc_id"])

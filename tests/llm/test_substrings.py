@@ -76,6 +76,15 @@ def test_a_passage_that_every_document_holds_is_spread_over_the_buckets():
     assert sum(sizes) == 3000 and max(sizes) < 400
 
 
+def test_texts_of_one_repeated_word_are_spread_over_the_buckets():
+    sizes = Counter()
+    for doc_id in range(10):
+        named = windows.seed_windows(np.array([doc_id]), pa.array(["word " * 100_006]), 7)
+        parcels = windows.by_name(*named, Routing(buckets=200, fan_out=200))
+        sizes.update({bucket: len(unpack([parcels.slice(row, 1)])) for row, bucket in enumerate(parcels["address"])})
+    assert sizes.total() == 1_000_000 and max(sizes.values()) < 2 * sizes.total() / 200
+
+
 @pytest.mark.parametrize(("buckets", "fan_out", "hops"), [(1, 2, 1), (255, 255, 1), (100, 9, 3), (16_000_000, 4096, 2)])
 def test_every_window_reaches_its_bucket_in_boundedly_many_parcels(buckets, fan_out, hops):
     sent, hashes = windows.seed_windows(np.arange(-20, 20), pa.array([prose(n, 200) for n in range(40)]), 7)
@@ -97,6 +106,8 @@ def test_every_window_reaches_its_bucket_in_boundedly_many_parcels(buckets, fan_
 def test_relayed_parcels_and_shared_tasks_give_the_same_spans(spark, monkeypatch):
     monkeypatch.setattr(doubling, "_PARCELS_PER_BLOCK", 2)
     monkeypatch.setattr(doubling, "_MAX_TASKS", 3)
+    # The later levels need fewer hops than the first.
+    monkeypatch.setattr(doubling, "task_count", lambda *_: 2)
     texts = {n: f"{prose(n, 30)} {edited(prose(f'shared {n % 4}', 40), n, n % 3)}" for n in range(40)}
     found = find_copied_passages(documents(spark, texts.items())).collect()
     covered = {row.doc_id: {place for span in row.spans for place in range(*span)} for row in found}
