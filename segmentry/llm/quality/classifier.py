@@ -5,6 +5,8 @@ The model is fitted on a bounded sample of rated documents. Grading a corpus is
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,18 +17,21 @@ from segmentry.llm.common.arrays import as_lists, bounds_of
 from segmentry.llm.common.batches import text_function
 from segmentry.llm.common.steps import ids_and_texts, typed_columns
 from segmentry.llm.quality.features import hashed_features
-from segmentry.llm.quality.ordinal import OrdinalModel, fit_ordinal
+from segmentry.llm.quality.ordinal import OrdinalModel, fit_ordinal, is_learnable
 from segmentry.operators.common.sampling import draw
 from segmentry.operators.common.sizing import as_lookup, materialize
 
+log = logging.getLogger(__name__)
+
 
 def fit_grader(
     docs: DataFrame, ratings: DataFrame, *, sample_rows: int = 6000, penalty: float = 0.01, seed: int = 0
 ) -> OrdinalModel | None:
-    """Fit the model on at most ``sample_rows`` rated documents, drawn by a hash of their id; None if there are none.
+    """Fit the model on at most ``sample_rows`` rated documents, drawn by a hash of their id.
 
     ``ratings`` has ``doc_id`` and a ``grade`` on a scale of a few steps, higher for better. A document's lowest grade
     counts. Null grades, null ids and ratings of unknown documents are ignored. An id with several rows teaches once.
+    If the ratings are too few or too alike to predict held-out ones, this warns and returns None, which keeps all rows.
     """
     rows = ids_and_texts(docs)
     typed = typed_columns(ratings, "The ratings", doc_id="bigint", grade="double").dropna()
@@ -37,28 +42,33 @@ def fit_grader(
     featurize = text_function(_feature_lists, "numbers array<int>, values array<float>")
     sample = texts.select("doc_id", "grade", featurize("text").alias("sparse")).select("doc_id", "grade", "sparse.*")
     table = sample.toArrow().sort_by("doc_id")
-    if not table.num_rows:
-        return None
     bounds = bounds_of(pc.list_value_length(table["numbers"]).to_numpy())
     numbers, values = (pc.list_flatten(table[name]).to_numpy() for name in ("numbers", "values"))
-    return fit_ordinal(bounds, numbers, values, table["grade"].to_numpy(), penalty)
+    if not is_learnable(bounds, numbers, values, grades := table["grade"].to_numpy(), penalty):
+        log.warning("%d ratings teach nothing about other documents, so every document is kept.", len(grades))
+        return None
+    return fit_ordinal(bounds, numbers, values, grades, penalty)
 
 
 def grade_documents(
-    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float = 0.5
+    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float | None = None
 ) -> DataFrame:
     """Grade each whole text.
 
     Returns a row per input row: ``doc_id``, ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and
-    ``kept``, if that is at least ``min_probability``. A text without words is graded by the thresholds alone. Without a
-    model both figures are null and every row is kept. Ids are only copied, so they may be null or repeated.
+    ``kept``, if that is at least ``min_probability``. By default this is a half, or the share of the ratings that reach
+    the grade if that is less: a document goes only on evidence against it, however many of the ratings are bad.
+
+    A text without words is graded by the thresholds alone. Without a model both figures are null and every row is kept.
+    Ids are only copied, so they may be null or repeated. Other columns are ignored, and an empty table gives an empty
+    result. A text is graded whole by one task, which needs some twenty times its bytes.
     """
     verdict = _verdict(model, min_grade, min_probability)
     return ids_and_texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
 def select_by_grade(
-    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float = 0.5
+    docs: DataFrame, model: OrdinalModel | None, min_grade: float, min_probability: float | None = None
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`grade_documents` keeps."""
     return docs.where(_verdict(model, min_grade, min_probability)["kept"])
@@ -69,14 +79,18 @@ def _feature_lists(texts: pa.Array) -> dict[str, pa.Array]:
     return {"numbers": as_lists(numbers, bounds), "values": as_lists(values, bounds)}
 
 
-def _verdict(model: OrdinalModel | None, min_grade: float, min_probability: float) -> Column:
+def _verdict(model: OrdinalModel | None, min_grade: float, min_probability: float | None) -> Column:
     fields = "expected_grade double, tail_probability double, kept boolean"
     if model is None:
         return F.struct(F.lit(None), F.lit(None), F.lit(True)).cast(f"struct<{fields}>")
 
+    level = np.searchsorted(model.grades, min_grade)
+    if min_probability is None:
+        min_probability = min([0.5, *model.shares[level : level + 1]])
+
     def judge(texts: pa.Array) -> dict[str, np.ndarray]:
         tails = np.pad(model.tails(*hashed_features(texts)), ((0, 0), (0, 1)))
-        tail = tails[:, np.searchsorted(model.grades, min_grade)]
+        tail = tails[:, level]
         expected = -np.diff(tails) @ model.grades
         return {"expected_grade": expected, "tail_probability": tail, "kept": tail >= min_probability}
 

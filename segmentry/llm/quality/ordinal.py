@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from segmentry.llm.common.arrays import rows_of
+from segmentry.llm.common.arrays import bounds_of, ranges, rows_of
+
+# Chance alone takes many features this many standard errors to one side. Up to there, they get the least scale.
+_CHANCE_DEVIATIONS, _LEAST_SCALE = 3, 0.03
+_MOST_SWEEPS, _SETTLED = 20, 1e-3
+# A model has learnt something if it makes held-out ratings twenty times as likely as the grades' shares do.
+_FOLDS, _FIRST_TRIAL_ROWS, _CONVINCING_GAIN = 4, 200, math.log(20)
 
 
 @dataclass(frozen=True)
@@ -15,12 +23,14 @@ class OrdinalModel:
     """``P(grade > grades[k]) = sigmoid(weights . x - thresholds[k])``, with one set of weights for all grades.
 
     ``grades`` and ``thresholds`` ascend. ``weights`` belong to the feature numbers in ``features``; all others are 0.
+    ``shares`` tells how many of the ratings that it was fitted on reach each grade.
     """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    shares: np.ndarray
 
     def tails(self, bounds: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each row, the probability of reaching each grade; that of the lowest is 1."""
@@ -30,48 +40,113 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds]))
 
 
+class _Block(NamedTuple):
+    """Some of the features, as the entries of a sparse matrix."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def scores(self, weights: np.ndarray, row_count: int) -> np.ndarray:
+        """The matrix times the weights."""
+        return np.bincount(self.rows, weights[self.columns] * self.values, row_count)
+
+
 def fit_ordinal(
     bounds: np.ndarray, features: np.ndarray, values: np.ndarray, ratings: np.ndarray, penalty: float
 ) -> OrdinalModel:
-    """Maximise the likelihood of the ratings of at least one row, under a ridge ``penalty``.
+    """Maximise the likelihood of the ratings of at least one row, under a ridge ``penalty`` on weight over scale.
 
-    Most words say nothing about a grade, and with few ratings they would drown those that do. So a feature is penalised
-    less the more clearly it goes with the grade on its own, and one that does so no more than chance is left out.
+    Most words say nothing about a grade, and with few ratings they would drown those that do. So a feature's scale
+    grows with how clearly it goes with the grade on its own. No feature is left out. The few strong features need many
+    steps and the many weak ones few, so the two blocks are fitted in turn until the scores settle.
     """
-    grades, levels = np.unique(ratings, return_inverse=True)
-    rows = rows_of(bounds)
-    evidence = _evidence(rows, features, values, levels)
-    used = np.flatnonzero(evidence)
-    kept = evidence[features] > 0
-    rows, columns, values = rows[kept], np.searchsorted(used, features[kept]), values[kept] * evidence[features[kept]]
-    cuts = len(grades) - 1
-
-    def thresholds_of(parameters: np.ndarray) -> np.ndarray:
-        """The first threshold and the logarithms of the gaps are what is fitted, which keeps them in order."""
-        return np.cumsum(np.concatenate([parameters[:cuts][:1], np.exp(parameters[1:cuts])]))
+    grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
+    rows = rows_of(bounds).astype(np.int32)
+    scales = feature_scales(rows, features, values, levels)
+    is_used, is_strong = np.bincount(features) > 0, scales > _LEAST_SCALE
+    members = [is_strong, is_used & ~is_strong]
+
+    def block_of(is_member: np.ndarray) -> _Block:
+        kept, columns = is_member[features], np.cumsum(is_member, dtype=np.int32) - 1
+        return _Block(rows[kept], columns[features[kept]], values[kept] * scales.astype(values.dtype)[features[kept]])
+
+    blocks, fitted = list(map(block_of, members)), [np.zeros(is_member.sum()) for is_member in members]
+    cuts, scores = np.zeros(len(grades) - 1), np.zeros((2, len(levels)))
+    for _ in range(_MOST_SWEEPS):
+        before = scores[1].copy()
+        for own, block in enumerate(blocks):
+            cuts, fitted[own] = _fit_block(block, scores[1 - own], levels, cuts, fitted[own], penalty)
+            scores[own] = block.scores(fitted[own], len(levels))
+        if np.std(scores[1] - before) < _SETTLED:
+            break
+
+    weights = np.zeros(len(scales))
+    weights[members[0]], weights[members[1]] = fitted
+    shares = counts[::-1].cumsum()[::-1] / len(levels)
+    used = np.flatnonzero(is_used)
+    return OrdinalModel(grades.astype(float), _thresholds(cuts), used, (weights * scales)[used], shares)
+
+
+def is_learnable(
+    bounds: np.ndarray, features: np.ndarray, values: np.ndarray, ratings: np.ndarray, penalty: float
+) -> bool:
+    """Whether cross-validation shows that the features tell ratings apart. It takes more rows only until they do."""
+
+    def sparse(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts = np.diff(bounds)[rows]
+        entries = ranges(bounds[rows], counts)
+        return bounds_of(counts), features[entries], values[entries]
+
+    def gain(taught: np.ndarray, asked: np.ndarray) -> float:
+        model = fit_ordinal(*sparse(taught), ratings[taught], penalty)
+        chances = -np.diff(model.tails(*sparse(asked)), append=0) / -np.diff(model.shares, append=0)
+        # A tenth of the shares is mixed in, so that one confident mistake cannot outweigh all else.
+        return np.log(0.9 * chances[ratings[asked, None] == model.grades] + 0.1).sum()
+
+    order, size = np.random.default_rng(0).permutation(len(ratings)), 0
+    while _FOLDS <= len(order) and size < len(order):
+        size = max(4 * size, _FIRST_TRIAL_ROWS)
+        folds = np.array_split(order[:size], _FOLDS)
+        if sum(gain(np.setdiff1d(order[:size], fold), fold) for fold in folds) >= _CONVINCING_GAIN:
+            return True
+    return False
+
+
+def _thresholds(cuts: np.ndarray) -> np.ndarray:
+    """The first threshold and the logarithms of the gaps are what is fitted, which keeps them in order."""
+    return np.cumsum(np.concatenate([cuts[:1], np.exp(cuts[1:])]))
+
+
+def _fit_block(
+    block: _Block, other_scores: np.ndarray, levels: np.ndarray, cuts: np.ndarray, weights: np.ndarray, penalty: float
+) -> list[np.ndarray]:
+    """The best cuts and weights of one block, from the given ones, while the other block stands still."""
+    cut_count = len(cuts)
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, edges = parameters[cuts:], np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
-        scores = np.bincount(rows, weights[columns] * values, len(levels))
+        cuts, weights = np.split(parameters, [cut_count])
+        edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
+        scores = other_scores + block.scores(weights, len(levels))
         reaches, exceeds = _sigmoid(scores - edges[levels]), _sigmoid(scores - edges[levels + 1])
         likelihood = np.maximum(reaches - exceeds, 1e-300)
         lower, upper = reaches * (1 - reaches) / likelihood, exceeds * (1 - exceeds) / likelihood
         by_threshold = np.bincount(levels, lower)[1:] - np.bincount(levels, upper)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1]
-        by_cut[1:] *= np.exp(parameters[1:cuts])
-        by_weight = np.bincount(columns, (upper - lower)[rows] * values, len(used)) + penalty * weights
-        return penalty / 2 * weights @ weights - np.log(likelihood).sum(), np.concatenate([by_cut, by_weight])
+        by_cut[1:] *= np.exp(cuts[1:])
+        by_weight = np.bincount(block.columns, (upper - lower)[block.rows] * block.values, len(weights))
+        loss = penalty / 2 * np.square(weights).sum() - np.log(likelihood).sum()
+        return loss, np.concatenate([by_cut, by_weight + penalty * weights])
 
-    fitted = _minimize(loss_and_gradient, np.zeros(cuts + len(used)))
-    return OrdinalModel(grades.astype(float), thresholds_of(fitted), used, fitted[cuts:] * evidence[used])
+    return np.split(_minimize(loss_and_gradient, np.concatenate([cuts, weights])), [cut_count])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _evidence(rows: np.ndarray, features: np.ndarray, values: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """By how many standard errors beyond three each feature goes with one side of some threshold.
+def feature_scales(rows: np.ndarray, features: np.ndarray, values: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The least scale, plus by how many standard errors beyond chance a feature goes with one side of some threshold.
 
     All thresholds share the error of the most even one, since a rare grade's own error would let chance through.
     """
@@ -79,7 +154,7 @@ def _evidence(rows: np.ndarray, features: np.ndarray, values: np.ndarray, levels
     sides = [levels > level for level in range(max(levels.max(), 1))]
     covariance = np.max([np.abs(np.bincount(features, values * (side - side.mean())[rows])) for side in sides], axis=0)
     error = np.sqrt(np.maximum(squares - totals**2 / len(levels), 0) * max(side.var() for side in sides))
-    return np.maximum(covariance / np.maximum(error, 1e-9) - 3, 0)
+    return _LEAST_SCALE + np.maximum(covariance / np.maximum(error, 1e-9) - _CHANCE_DEVIATIONS, 0)
 
 
 def _minimize(function: Callable, point: np.ndarray, steps: int = 300, memory: int = 10) -> np.ndarray:

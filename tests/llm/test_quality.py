@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from segmentry.llm import queries
 from segmentry.llm.quality.classifier import fit_grader, grade_documents, select_by_grade
-from segmentry.llm.quality.isolation_forest import IsolationForest
-from segmentry.llm.quality.ordinal import fit_ordinal
+from segmentry.llm.quality.isolation_forest import IsolationForest, average_path
+from segmentry.llm.quality.ordinal import feature_scales, fit_ordinal
 from segmentry.llm.quality.rules import apply_rules, fit_anomaly_rule, rule_statistics
 from segmentry.llm.quality.statistics import STATISTICS, count_statistics
 from segmentry.operators.common.sizing import small_frame
@@ -42,6 +43,31 @@ def test_outliers_have_short_paths_even_along_a_constant_feature():
     assert forest.scores(np.array([[9.0, 0, 0], [0, 0, 1]]), 0.01).min() > forest.scores(points[500:], 0.01).max()
 
 
+def test_scores_equal_a_walk_down_every_tree():
+    points = np.random.default_rng(2).normal(size=(70, 2))
+    forest = IsolationForest.fit(points[:50] * 0.7, trees=9, tree_points=32)
+
+    def path(tree, node, point):
+        if forest.feature[tree, node] < 0:
+            return forest.remaining[tree, node]
+        value, low, high = point[forest.feature[tree, node]], forest.low[tree, node], forest.high[tree, node]
+        stays = (high - low + 0.01) / (max(high, value) - min(low, value) + 0.01)
+        return 1 + stays * path(tree, 2 * node + (1 if value <= forest.split[tree, node] else 2), point)
+
+    paths = np.array([[path(tree, 0, point) for tree in range(9)] for point in points])
+    assert forest.scores(points, 0.01) == pytest.approx(2 ** (-paths.mean(axis=1) / average_path(32)))
+
+
+def test_the_threshold_lies_in_the_middle_of_those_that_misjudge_the_fewest(spark):
+    statistics = rule_statistics(documents(spark, [(n, junk(n, 90) if n < 10 else prose(n, 90)) for n in range(60)]))
+    labels = small_frame(spark, [(n, int(n > 10)) for n in range(60)], "doc_id bigint, quality int")
+    rule = fit_anomaly_rule(statistics, labels)
+    scores = apply_rules(statistics, rule).orderBy("doc_id").toPandas()["anomaly_score"].to_numpy()
+    errors = [((scores < step / 1000) != (np.arange(60) > 10)).sum() for step in range(1001)]
+    best = [step / 1000 for step, count in enumerate(errors) if count == min(errors)]
+    assert len(best) > 2 and rule.threshold == best[len(best) // 2]
+
+
 def test_the_calibrated_rule_judges_unlabelled_documents(spark):
     texts = {n: junk(n, 60 + n) if n % 5 == 0 else prose(n, 60 + n) for n in range(300)}
     odd = [(None, text) for text in [*ODD_TEXTS, None, prose(1, 19), prose(2, 20) + " again" * 9]]
@@ -66,8 +92,47 @@ def test_ordinal_regression_recovers_weights_and_thresholds():
     values = random.normal(size=(20_000, 3))
     ratings = np.searchsorted([-1.0, 0.5, 2.0], values @ [2.0, -1.0, 0.0] + random.logistic(size=len(values)))
     model = fit_ordinal(np.arange(0, values.size + 1, 3), np.arange(values.size) % 3, values.ravel(), ratings, 0.01)
-    assert model.features.tolist() == [0, 1]
-    assert [*model.weights, *model.thresholds] == pytest.approx([2, -1, -1, 0.5, 2], abs=0.08)
+    assert [*model.weights, *model.thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.08)
+
+
+def test_the_sparse_fit_is_the_optimum_of_the_plain_dense_likelihood():
+    random = np.random.default_rng(1)
+    matrix = random.random((150, 25)) * (random.random((150, 25)) < 0.5)
+    ratings = np.searchsorted([0.0, 2.0], matrix[:, :2] @ [9.0, -6.0] + random.logistic(size=len(matrix)))
+    rows, features = matrix.nonzero()
+    model = fit_ordinal(np.searchsorted(rows, range(151)), features, matrix[rows, features], ratings, 0.01)
+    scales = feature_scales(rows, features, matrix[rows, features], ratings)
+
+    def loss(parameters):
+        edges, scores = np.array([-np.inf, *parameters[25:], np.inf]), matrix @ parameters[:25]
+        chances = 1 / (1 + np.exp(edges[ratings] - scores)) - 1 / (1 + np.exp(edges[ratings + 1] - scores))
+        return 0.005 * np.square(parameters[:25] / scales).sum() - np.log(chances).sum()
+
+    fitted = np.concatenate([model.weights, model.thresholds])
+    assert model.weights.all() and len(set(scales)) == 3
+    assert max(abs(loss(fitted + step) - loss(fitted - step)) / 2e-5 for step in 1e-5 * np.eye(27)) < 0.02
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_few_mostly_bad_ratings_do_not_empty_the_corpus(spark, medium_dir, seed):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    ratings = queries.ratings_of(queries.read_table(spark, medium_dir, "labels"))
+    shuffled = ratings.orderBy(F.xxhash64("doc_id", F.lit(seed)))
+    model = fit_grader(docs, shuffled.where("grade = 2").limit(8).union(shuffled.where("grade < 2").limit(12)))
+    clean = grade_documents(docs, model, 2).join(ratings.where("grade = 2"), "doc_id")
+    assert clean.toPandas()["kept"].mean() > 0.9
+
+
+def test_ratings_that_follow_from_nothing_in_the_texts_warn_and_keep_all(spark, caplog):
+    docs = documents(spark, [(n, prose(n, 80)) for n in range(300)])
+    assert fit_grader(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS grade")) is None
+    assert "300 ratings teach nothing" in caplog.text
+
+
+def test_a_document_goes_only_on_evidence_against_it(spark):
+    docs = documents(spark, [(n, junk(n, 80) if n % 4 == 0 else prose("one text", 80)) for n in range(200)])
+    model = fit_grader(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 1) AS grade"))
+    assert bag(select_by_grade(docs, model, 1), "doc_id") == Counter((n,) for n in range(200) if n % 4)
 
 
 def test_the_grader_orders_unrated_documents(spark, any_size):
@@ -90,16 +155,21 @@ def test_graders_with_nothing_to_tell_apart(spark):
     docs, schema = documents(spark, [(1, None), (2, "text")]), "doc_id bigint, grade int"
     assert fit_grader(docs, small_frame(spark, [], schema)) is None
     assert bag(grade_documents(docs, None, 1)) == Counter([(1, None, None, True), (2, None, None, True)])
-    one_grade = fit_grader(docs, small_frame(spark, [(1, 2)], schema))
-    assert bag(grade_documents(docs, one_grade, 2)) == Counter([(1, 2, 1, True), (2, 2, 1, True)])
-    assert select_by_grade(docs.limit(0), one_grade, 2).count() == 0
+    for only_grade in (0, 2):
+        assert fit_grader(docs, small_frame(spark, [(1, only_grade), (2, only_grade)], schema)) is None
+    assert select_by_grade(docs.limit(0), None, 2).count() == 0
 
 
-def test_the_sample_corpus(spark, medium_dir):
+def test_the_sample_corpus_on_held_out_labels(spark, medium_dir, tmp_path):
     docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    ruled, graded = queries.quality_rules(spark, medium_dir), queries.quality_grades(spark, medium_dir)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    ruled, graded = queries.quality_rules(spark, str(tmp_path)), queries.quality_grades(spark, str(tmp_path))
     counted = Counter((row.doc_id, *plain_counts(row.text)) for row in docs.collect())
     assert bag(ruled, "doc_id", *STATISTICS[:5]) == counted
     ruled, graded = (rows.join(labels, "doc_id").toPandas() for rows in (ruled, graded))
     assert (ruled["kept"] == (ruled["quality"] == 1))[~ruled["base_failed"]].mean() > 0.97
     assert (graded["kept"] == ((graded["quality"] == 1) & (graded["toxic"] == 0))).mean() > 0.97
+    ruled, graded = (rows[rows["doc_id"] % 4 == 0] for rows in (ruled, graded))
+    assert (ruled["kept"] == (ruled["quality"] == 1))[~ruled["base_failed"]].mean() > 0.95
+    assert (graded["kept"] == ((graded["quality"] == 1) & (graded["toxic"] == 0))).mean() > 0.93
