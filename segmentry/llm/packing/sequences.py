@@ -2,7 +2,8 @@
 
 One shuffle deals the documents into pools by a hash of their id, which also mixes the sources. Each pool is
 tokenised, laid out in tiers and divided into steps on its own. The number of pools follows the size of the corpus,
-so the result does not depend on the cluster, and a pool wastes at most one partly filled sequence.
+so the result does not depend on the cluster, and a pool wastes at most one partly filled sequence. The further
+copies of a row, which a mix makes for further epochs, form pools of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError, MissingInputError
@@ -25,12 +26,14 @@ from segmentry.llm.packing.tokens import ID_TYPE, Encoder
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tier bigint, "
-    "step_id bigint, rank bigint, ids binary"
+    "step_id bigint, rank bigint, copy int, ids binary"
 )
 # A task remembers the chunks that it has encoded, which pays off over several pools.
 _POOLS_PER_TASK = 6
 # Even an empty document takes up room in a pool.
 _BYTES_PER_ROW = 64
+# So many copies of a row are kept apart. More share pools in turn, or each would leave a sequence nearly empty.
+_EPOCHS = 16
 
 
 def pack_documents(
@@ -45,11 +48,13 @@ def pack_documents(
     """Tokenise every whole text, end it with ``end_id``, and pack all ids into sequences whose sizes are ``tiers``.
 
     Returns a row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``; the
-    ``sequence_id`` and the ``offset`` there; the sequence's ``tier``, ``step_id`` and ``rank`` (of ``ranks``); and
-    ``ids``, as little-endian unsigned 32-bit numbers. Sequence and step ids are distinct but not consecutive.
+    ``sequence_id`` and the ``offset`` there; the sequence's ``tier``, ``step_id`` and ``rank`` (of ``ranks``); which
+    ``copy`` of its row it is from, counted from 0; and ``ids``, as little-endian unsigned 32-bit numbers. Sequence and
+    step ids are distinct but not consecutive, and those of the second copies come after those of all first ones.
 
     A null or empty text is just the end id. Every row is packed, also a repeated one or one with a null id. Equally
-    long pieces are taken in an order fixed by their ids and texts. An empty table gives no pieces.
+    long pieces are taken in an order fixed by their ids and texts. Other columns are ignored, and an empty table gives
+    no pieces. A text of any length lies whole in one pool, whose task needs some twenty times its bytes.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or ranks < 1:
@@ -63,7 +68,7 @@ def pack_documents(
         for pool, rows in _pools(batches, 2 * pool_bytes):
             encoder = encoder or Encoder(definition)
             first_id = next_ids.get(pool, pool << 32)
-            pieces = _lay_out(rows["doc_id"], *_ended(*encoder.encode(rows["text"]), end_id), tiers, ranks, first_id)
+            pieces = _lay_out(rows, *_ended(*encoder.encode(rows["text"]), end_id), tiers, ranks, first_id)
             next_ids[pool] = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
             release_memory()
@@ -73,7 +78,10 @@ def pack_documents(
     ticket = F.xxhash64("doc_id", "text")
     dealt = rows.withColumn("ticket", ticket).withColumn("pool", F.pmod("ticket", F.lit(pools)).cast("int"))
     tasks = min(pools, task_count(docs.sparkSession, pools, _POOLS_PER_TASK))
-    return dealt.repartitionById(tasks, F.col("pool")).sortWithinPartitions("pool", "ticket").mapInArrow(pack, _PIECES)
+    copy = F.row_number().over(Window.partitionBy("pool", "ticket").orderBy("ticket")) - 1
+    numbered = dealt.repartitionById(tasks, F.col("pool")).withColumn("copy", copy)
+    by_epoch = numbered.withColumn("pool", F.col("pool") + F.col("copy") % _EPOCHS * pools)
+    return by_epoch.sortWithinPartitions("pool", "ticket", "copy").mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -110,7 +118,7 @@ def _ended(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray
 
 
 def _lay_out(
-    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, tiers: Sequence[int], ranks: int, first_id: int
+    rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, tiers: Sequence[int], ranks: int, first_id: int
 ) -> pa.RecordBatch:
     doc_tokens, records = np.diff(bounds), []
     windows = fill_windows(doc_tokens.tolist(), tiers)
@@ -123,5 +131,6 @@ def _lay_out(
     firsts = bounds[documents] + starts
     stretches = [ids[stretch] for stretch in map(slice, firsts, firsts + lengths)]
     piece_ids = as_binary(np.concatenate(stretches), bounds_of(lengths))
-    columns = [doc_ids.take(documents), starts, lengths, doc_tokens[documents], *placement, piece_ids]
+    doc_ids, copies = (rows[name].take(documents) for name in ("doc_id", "copy"))
+    columns = [doc_ids, starts, lengths, doc_tokens[documents], *placement, copies, piece_ids]
     return pa.record_batch(columns, [field.split()[0] for field in _PIECES.split(", ")])

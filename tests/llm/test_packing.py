@@ -86,6 +86,15 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark, tokenizer_file):
     assert pieces.groupby("sequence_id")["length"].sum().max() == 8
 
 
+def test_the_copies_of_a_document_are_named_and_never_share_a_step(spark, tokenizer_file):
+    rows = [(n, prose(n, 20 + n)) for n in range(300)]
+    pieces = pack_documents(documents(spark, rows + rows[::2]), tokenizer_file, pool_bytes=100_000).toPandas()
+    copies = pieces.groupby(["doc_id", "copy"]).agg(packed=("length", "sum"), tokens=("doc_tokens", "max"))
+    assert list(copies.index) == [(n, copy) for n in range(300) for copy in range(2 - n % 2)]
+    assert (copies["packed"] == copies["tokens"]).all()
+    assert pieces[pieces["copy"] == 0]["step_id"].max() < pieces[pieces["copy"] == 1]["step_id"].min()
+
+
 def test_an_empty_table_and_a_missing_tokenizer(spark, tokenizer_file):
     assert pack_documents(documents(spark, []), tokenizer_file).count() == 0
     with pytest.raises(MissingInputError):

@@ -1,13 +1,17 @@
 """The pipeline on planted cases: each stage's decisions reach the next."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from segmentry.llm import queries
 from segmentry.operators.common.sizing import small_frame
+from segmentry.session import SMALL_BATCHES
 from tests.llm.made_up import ODD_TEXTS, bag, documents, edited, junk, prose, words_of
+from tests.stopping import losing_executors
 
 
 def write_corpus(spark, folder, texts, labels):
@@ -44,6 +48,36 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert bag(times_packed) == bag(mixed.groupBy("doc_id").count())
 
 
+def test_a_fitted_model_long_texts_and_odd_rows_leave_the_session_as_it_was(spark, tmp_path, request):
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.unset(key)
+        request.addfinalizer(partial(spark.conf.set, key, value))
+    book = prose("book", 200_000)
+    texts = [(n, junk(n, 90) if n % 4 == 0 else prose(n, 90)) for n in range(100)]
+    texts += [(500, book), (501, edited(book, 1, 50)), (502, f"{book[:900]} {prose(-1, 400)}"), (None, prose(-2, 90))]
+    write_corpus(spark, tmp_path, texts + list(enumerate(ODD_TEXTS, 600)), [(n, int(n % 4 > 0), 0) for n in range(100)])
+
+    settings, folder = spark.conf.getAll, str(tmp_path)
+    pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    cut = dict(spark.read.parquet(f"{tmp_path}/out/substring_dedup.parquet").select("doc_id", "text").collect())
+    assert cut[500] == book and 501 not in cut and len(words_of(cut[502])) in (400, 401) and None in cut
+    tokens = pieces.where("doc_id = 500 AND copy = 0").agg(F.sum("length"), F.max("doc_tokens")).first()
+    assert tokens[0] == tokens[1] > 200_000
+    sizes = {queries.quality_rules: "n_words", queries.license_scan: "n_words", queries.source_mix: "size"}
+    for query, size in sizes.items():
+        assert query(spark, folder).where("doc_id = 500").first()[size] == 200_000
+    assert spark.conf.getAll == settings
+
+
+def test_both_deduplications_survive_the_loss_of_all_shuffle_files_between_steps(spark, tmp_path):
+    texts = [(n, f"{edited(prose(n // 2, 200), n, 1)} {prose('passage', 20)}") for n in range(20)]
+    docs = write_corpus(spark, tmp_path, texts, [])
+    with losing_executors(spark):
+        distinct = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path)).checkpoint()
+        cut = corpus_pipeline.cut_copied_passages(spark, distinct, str(tmp_path)).collect()
+    assert {row.doc_id: len(words_of(row.text)) for row in cut} == {0: 220} | dict.fromkeys(range(2, 20, 2), 200)
+
+
 @pytest.mark.parametrize("texts", [[], [*enumerate(ODD_TEXTS), (None, None), (None, "one")]], ids=["empty", "odd"])
 def test_empty_and_odd_tables_pass_through(spark, tmp_path, texts):
     write_corpus(spark, tmp_path, texts, [])
