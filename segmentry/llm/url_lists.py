@@ -18,10 +18,13 @@ from segmentry.operators.common.sizing import materialize
 
 # Of several entries for one pattern and moment, the action that is named last here prevails.
 ACTIONS = ("remove", "allow", "block")
-# An optional scheme and login, the host (group 1), an optional port, and the path (group 2).
+# An optional scheme and login, the host (group 1), an optional port, the path (group 2) and the query (group 3).
 _URL_PATTERN = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(?=[/?#]|\s*$)([^?#\s]*)"
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(?=[/?#]|\s*$)"
+    r"([^?#\s]*)\??([^#\s]*)"
 )
+# The escapes of letters, digits and -._~, which mean the same as these characters (RFC 3986).
+_UNRESERVED_ESCAPE = r"(?i)\A%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _ADDRESS_PATTERN = r"^(\[.*\]|[0-9.]+)$"
 _OPENS, _CLOSES, _ASKS = 1, 0, 2
 
@@ -29,9 +32,9 @@ _OPENS, _CLOSES, _ASKS = 1, 0, 2
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The times during which each entry of a dated list was in force.
 
-    ``entries`` has ``pattern`` (a domain, with or without a path), ``action`` (one of ``ACTIONS``), ``effective_at``
-    and, optionally, ``expires_at``. An entry holds from its date until it expires or the next entry for its pattern
-    takes effect. ``remove`` only ends the entry before it.
+    ``entries`` has ``pattern`` (a domain, perhaps with a path and a query), ``action`` (of ``ACTIONS``),
+    ``effective_at`` and, optionally, ``expires_at``. An entry holds from its date until it expires or the next entry
+    for its pattern takes effect. ``remove`` only ends the entry before it.
 
     Returns ``interval_id``, the normalised ``pattern``, ``action``, ``valid_from`` (included; null: since always) and
     ``valid_to`` (excluded; null: still in force). Entries without a host or a known action are ignored. An entry
@@ -42,10 +45,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     typed = typed_columns(
         entries, "The list", pattern="string", action="string", effective_at="timestamp_ntz", expires_at="timestamp_ntz"
     )
-    host, segments = _host(F.col("pattern")), _path_segments(F.col("pattern"))
+    host, steps = _host(F.col("pattern")), _steps(F.col("pattern"))
     usable = typed.where((host != "") & F.col("action").isin(*ACTIONS))
     strength = F.struct(F.array_position(F.lit(list(ACTIONS)), F.col("action")), F.isnull("expires_at"), "expires_at")
-    changes = usable.groupBy(F.concat_ws("/", host, segments).alias("pattern"), "effective_at").agg(
+    changes = usable.groupBy(F.concat_ws("", host, steps).alias("pattern"), "effective_at").agg(
         F.max_by(F.struct("action", "expires_at"), strength).alias("entry")
     )
     numbered = with_position(sort_evenly(changes, [F.col("pattern"), F.col("effective_at")]), "interval_id")
@@ -63,21 +66,25 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether the list blocked each capture (``page_id``, ``url``, ``fetched_at``) at the time of its fetch.
 
-    A domain covers its subdomains, and a path everything below it. Hosts ignore case; schemes, logins, ports,
-    queries and fragments play no part. Of the entries in force, that with the longest host, then the longest path,
-    decides, so an ``allow`` entry can exempt part of a blocked domain. See :func:`validity_intervals` for the entries.
+    A domain covers its subdomains, and a path everything below it. An entry with a query covers only its own path, with
+    a query that begins with the same parameters. Hosts ignore case, dot segments and needless escapes are resolved, and
+    schemes, logins, ports and fragments play no part. Of the entries in force, that with the longest host, then the
+    longest path and query, decides, so an ``allow`` entry can exempt part of a blocked domain. See
+    :func:`validity_intervals` for the entries.
 
     Returns a row per capture, repeated ones included, with its three columns, ``blocked``, and the deciding entry's
     ``pattern``, ``action``, ``valid_from`` and ``valid_to``, which are null without one. No entry applies to a capture
-    without a host or a fetch time. Ids are only copied and may be null. An empty list blocks nothing.
+    without a host or a fetch time. Ids are only copied and may be null. An empty list blocks nothing, and other
+    columns are ignored. However long a URL is, it is tried under no more patterns than the longest entry has parts.
     """
     intervals = materialize(validity_intervals(entries))
     typed = typed_columns(captures, "The captures", page_id="bigint", url="string", fetched_at="timestamp_ntz")
     distinct = typed.groupBy(*typed.columns).agg(F.count("*").alias("rows"))
-    numbered = materialize(distinct.withColumn("capture", F.monotonically_increasing_id()))
+    parts = {"capture": F.monotonically_increasing_id(), "host": _host(F.col("url")), "steps": _steps(F.col("url"))}
+    numbered = materialize(distinct.withColumns(parts))
 
     asked = numbered.where("fetched_at IS NOT NULL").select(
-        "capture", "fetched_at", F.posexplode(_covering_patterns(F.col("url"), intervals)).alias("detail", "pattern")
+        "capture", "fetched_at", F.posexplode(_covering_patterns(intervals)).alias("detail", "pattern")
     )
     listed = lookup_join(asked, intervals.select("pattern").distinct(), ["pattern"])
     deciding = _as_of(listed, intervals).groupBy("capture").agg(F.max_by("interval_id", "detail").alias("interval_id"))
@@ -91,25 +98,51 @@ def _host(url: Column) -> Column:
     return F.btrim(F.lower(F.regexp_extract(url, _URL_PATTERN, 1)), F.lit("."))
 
 
-def _path_segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL_PATTERN, 2), "/"), "")
+def _steps(url: Column) -> Column:
+    """What follows the host, in normal form: each path segment and query parameter behind its separator."""
 
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        child = F.array_append(path, F.concat(F.lit("/"), segment))
+        return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(child)
 
-def _covering_patterns(url: Column, intervals: DataFrame) -> Column:
-    """The patterns that cover a URL, the most general first. None is longer than the longest on the list."""
-    parts = F.split("pattern", "/")
-    longest = intervals.agg(F.max(F.size(F.split(parts[0], r"\."))), F.max(F.size(parts) - 1))
-    most_labels, most_segments = longest.first()
-    host, segments = _host(url), _path_segments(url)
+    def parameter(text: Column, place: Column) -> Column:
+        return F.concat(F.when(place == 0, "?").otherwise("&"), text)
+
+    path, query = (_unescaped(F.regexp_extract(url, _URL_PATTERN, group)) for group in (2, 3))
+    segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow)
+    return F.concat(segments, F.transform(F.array_remove(F.split(query, "&"), ""), parameter))
+
+
+def _unescaped(text: Column) -> Column:
+    """The text with needless escapes resolved and the others in upper case."""
+
+    def resolved(piece: Column) -> Column:
+        digits, rest = piece.substr(2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_UNRESERVED_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(piece.rlike(r"\A%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), resolved), "")
+
+
+def _covering_patterns(intervals: DataFrame) -> Column:
+    """The patterns that cover a ``host`` and its ``steps``, the most general first. None is longer than the list's."""
+    listed_labels = F.size(F.split(F.regexp_extract("pattern", "^[^/?]*", 0), r"\."))
+    listed_steps = F.regexp_count("pattern", F.lit("[/?&]"))
+    most_labels, most_steps = intervals.agg(F.max(listed_labels), F.max(listed_steps)).first()
+    host = F.col("host")
     labels = F.when(host.rlike(_ADDRESS_PATTERN), F.array(host)).otherwise(F.split(host, r"\."))
     label_counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1)))
-    segment_counts = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments or 0)))
+    step_counts = F.sequence(F.lit(0), F.least(F.size("steps"), F.lit(most_steps or 0)))
     domains = F.transform(label_counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
 
-    def with_paths(domain: Column) -> Column:
-        return F.transform(segment_counts, lambda count: F.concat_ws("/", domain, F.slice(segments, 1, count)))
+    def with_steps(domain: Column) -> Column:
+        return F.transform(step_counts, lambda count: F.concat_ws("", domain, F.slice("steps", 1, count)))
 
-    return F.when(host != "", F.flatten(F.transform(domains, with_paths)))
+    return F.when(host != "", F.flatten(F.transform(domains, with_steps)))
 
 
 def _as_of(asked: DataFrame, intervals: DataFrame) -> DataFrame:

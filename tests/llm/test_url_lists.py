@@ -68,6 +68,31 @@ def test_hosts_paths_and_boundaries(spark):
     assert bag(judged, "page_id", "blocked") == Counter(expected)
 
 
+def test_queries_dot_segments_and_escapes(spark):
+    blocked = ["https://video.example/?v=bad", "spam.example", "bad.example", "a.example/x/../admin", "a.example/b%2fc"]
+    entries = [(pattern, "block", None, None) for pattern in blocked]
+    entries += [("spam.example/?p=1", "allow", 1, 8), ("bad.example/ok", "allow", None, None)]
+    cases = [
+        ("video.example?v=b%61d&t=3#end", 3, True),
+        ("video.example/?v=badger", 3, False),
+        ("video.example/other?v=bad", 3, False),
+        ("docs.video.example/help", 3, False),
+        ("spam.example/?p=1", 3, False),
+        ("spam.example/?p=2", 3, True),
+        ("spam.example/?p=1", 9, True),
+        ("bad.example/ok/../x", 3, True),
+        ("bad.example/ok/%2E%2e/x", 3, True),
+        ("bad.example/../../x/.././ok?q=/../..", 3, False),
+        ("a.example/%61dmin/%zz%", 3, True),
+        ("a.example/%2561dmin", 3, False),
+        ("a.example/b%2Fc", 3, True),
+        ("a.example/b/c", 3, False),
+    ]
+    captures = as_captures(spark, [(when, url, when) for url, when, _ in cases])
+    judged = judge_captures(captures, as_entries(spark, entries))
+    assert bag(judged, "url", "page_id", "blocked") == Counter(cases)
+
+
 def test_a_busy_list_equals_its_replay(spark, any_size):
     draw, patterns = random.Random(0), ["example", "a.example", "a.example/p", "m.a.example", "b.example"]
     entries = [
