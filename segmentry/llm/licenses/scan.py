@@ -1,34 +1,27 @@
 """A licence scan through a positional index of rare words, in DataFrame functions alone.
 
 One pass counts the documents that hold each licence word. Every template is then indexed under its key words of
-highest inverse document frequency (IDF), with their positions. A second pass looks up those words of each file. A
-posting says where its template would have to start, and a start survives if the template's other postings agree on
-it. Only there are all words compared and the key phrases verified.
+highest inverse document frequency (IDF), with their positions. A second pass joins those words of each file with the
+index. A posting says where its template would have to start, and a start survives if the template's other postings
+agree on it within a band. Only there are all words compared and the key phrases verified.
 
-The index is as large as the templates, whatever the corpus, and the second pass needs no shuffle.
+The index is as large as the templates, whatever the corpus. Only word counts and matches are shuffled, unless the index
+is too large to broadcast.
 """
 
 from __future__ import annotations
 
-import json
-import math
 import string
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
 from segmentry.llm.common.steps import ids_and_texts
+from segmentry.llm.licenses.index import LicenseIndex
 from segmentry.llm.licenses.templates import NAMES, NOTICES, WORD_PATTERN, Template
 
-_TERMS_TYPE = "array<struct<word string, offset int, share double>>"
-_TEMPLATES_TYPE = (
-    f"array<struct<label string, exact boolean, terms {_TERMS_TYPE}, rare {_TERMS_TYPE}, phrases array<string>>>"
-)
-_POSTINGS_TYPE = "map<string, array<struct<template int, offset int>>>"
-
 
 def scan_licenses(
     docs: DataFrame,
@@ -36,42 +29,39 @@ def scan_licenses(
     *,
     rare_words: int = 3,
     min_score: float = 0.6,
-    slack: int = 4,
+    slack: int = 2,
 ) -> DataFrame:
-    """The licences that each whole text of ``docs`` names.
-
-    A template is indexed under ``rare_words`` words, most of which must stand in place. Its score is the IDF-weighted
-    share of all its words that stand in place, and must reach ``min_score``. Its key phrases must lie within
-    ``slack`` words of that stretch. Every place of an exact template is found, whatever the frequencies.
-
-    Returns a row per input row: ``doc_id``, ``n_words`` and ``matches``, a sorted array of ``start`` (in words from
-    0), ``length``, ``label``, ``exact`` and ``score``. A null or empty text has no words and no matches. Ids are only
-    copied, so they may be null or repeated. Equally rare words are indexed in the template's order.
+    """The licences that each whole text of ``docs`` names or quotes. A template may be a full licence text.
+
+    A word of a template is *in place* if it stands within the template's band of where it should: ``slack`` plus the
+    square root of the template's length, so that words may be added or left out. Most of the ``rare_words`` that a
+    template is indexed under must be in place, and its key phrases must stand within that stretch. Its score is the
+    IDF-weighted share of its words in place, and must reach ``min_score``. An exact template has no band, and every
+    place of it is found, whatever the frequencies.
+
+    Returns a row per input row: ``doc_id``, ``n_words`` and ``matches``, a sorted array of ``start`` (in words from 0)
+    and ``length``, both true within the band, ``label``, ``exact`` and ``score``. A null or empty text has no words and
+    no matches, and an empty table gives an empty result. Ids are only copied, so they may be null or repeated, and
+    other columns are ignored. Equally rare words are indexed in the template's order. A text is split by one task,
+    which needs some twenty times its bytes.
     """
-    if not templates or rare_words < 1:
-        raise InvalidOptionError("A scan needs a template, and at least one rare word of each.")
+    if not templates or rare_words < 1 or slack < 0:
+        raise InvalidOptionError("A scan needs a template, at least one rare word of each, and no negative slack.")
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
     files = ids_and_texts(docs).select("doc_id", _computed_once(words).alias("words"))
+    index = LicenseIndex.build(files, templates, rare_words, slack)
 
-    idf = inverse_frequencies(files, sorted({word for template in templates for word in template.words}))
-    entries = [_index_entry(template, idf, rare_words) for template in templates]
-    places = F.filter(_proposed_places(entries), _postings_agree)
-    verified = F.filter(places, lambda place: _holds_key_phrases(place, slack))
-    matches = F.filter(F.transform(verified, _as_match), lambda match: match["score"] >= min_score)
-    return files.select(
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        _computed_once(F.sort_array(matches)).alias("matches"),
-    )
-
-
-def inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
-    """The smoothed IDF of each word of the vocabulary over the ``words`` of all files."""
-    # Every file also counts for the empty word, which gives the number of files in the same pass.
-    held = F.array_append(F.array_distinct(F.filter("words", lambda word: word.isin(*vocabulary))), "")
-    counts = dict(files.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
+    # The stretch begins a band before the template's start, or at the start of the text, which is then ``clipped`` off.
+    first = F.expr("position - offset - band")
+    clipped = F.greatest(-first, F.lit(0))
+    stretch = F.slice("passage", first + clipped - F.col("passage_start") + 1, F.expr("length + 2 * band") - clipped)
+    proposed = _hits(files, index).join(index.postings, "word", "left").withColumn("clipped", clipped)
+    proposed = proposed.withColumn("stretch", _computed_once(stretch)).drop("passage")
+    agreed = proposed.withColumn("template", F.when(_postings_agree(), F.col("template")))
+    verified = agreed.join(index.templates, "template", "left").withColumn("match", _computed_once(_match()))
+    matches = F.sort_array(F.collect_set(F.when(F.col("match.score") >= min_score, F.col("match"))))
+    return verified.groupBy("row", "doc_id", "n_words").agg(matches.alias("matches")).drop("row")
 
 
 def _computed_once(value: Column) -> Column:
@@ -79,72 +69,60 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _index_entry(template: Template, idf: Mapping[str, float], rare_words: int) -> dict:
-    total = sum(idf[word] for word in template.words)
-    terms = [{"word": word, "offset": offset, "share": idf[word] / total} for offset, word in enumerate(template.words)]
-    key_terms = [term for term in terms if any(term["word"] in phrase for phrase in template.key_phrases)]
-    return {
-        "label": template.label,
-        "exact": template.exact,
-        "terms": terms,
-        "rare": sorted(key_terms, key=lambda term: -term["share"])[:rare_words],
-        "phrases": [f" {' '.join(phrase)} " for phrase in template.key_phrases],
-    }
-
-
-def _proposed_places(entries: Sequence[dict]) -> Column:
-    """Each distinct ``template`` and ``start`` that a posting of one of the file's rare words points to."""
-    postings = defaultdict(list)
-    for number, entry in enumerate(entries):
-        for term in entry["rare"]:
-            postings[term["word"]].append({"template": number, "offset": term["offset"]})
-    index, templates = _constant(postings, _POSTINGS_TYPE), _constant(entries, _TEMPLATES_TYPE)
-
-    # A place travels as one number, because removing repeats from an array of structs takes quadratic time.
-    def propose(position: Column) -> Column:
-        return F.transform(
-            index[F.get("words", position)],
-            lambda posting: F.shiftleft((position - posting["offset"]).cast("bigint"), 32) + posting["template"],
-        )
+def _hits(files: DataFrame, index: LicenseIndex) -> DataFrame:
+    """Each ``position`` of a rare ``word`` with the ``passage`` around it, and a row of nulls for a file without any.
 
-    def unfold(place: Column) -> Column:
-        template = F.get(templates, place.bitwiseAND(0xFFFFFFFF).cast("int"))
-        return F.struct(F.shiftright(place, 32).cast("int").alias("start"), template.alias("template"))
+    A file is cut into passages before its hits become rows, so that no hit carries all words of a long file.
+    """
+    reach = index.reach
 
-    positions = F.array_compact(F.transform("words", lambda word, position: F.when(word.isin(*postings), position)))
-    return F.transform(F.array_distinct(F.flatten(F.transform(positions, propose))), unfold)
+    def is_rare(word: Column) -> Column:
+        return word.isin(index.rare_words)
 
+    def passage(block: Column) -> Column:
+        start = F.greatest(block - reach, F.lit(0))
+        positions = F.filter(F.sequence(block, block + reach - 1), lambda position: is_rare(F.get("words", position)))
+        words = F.slice("words", start + 1, 3 * reach)
+        return F.struct(start.alias("passage_start"), words.alias("passage"), positions.alias("positions"))
 
-def _in_place(place: Column, terms: str) -> Column:
-    """Those of the template's terms that stand at their distance from the start."""
-    return F.filter(
-        place["template"][terms], lambda term: F.get("words", place["start"] + term["offset"]) == term["word"]
+    blocks = F.transform("words", lambda word, position: F.when(is_rare(word), position - position % reach))
+    passages = files.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        F.size("words").cast("bigint").alias("n_words"),
+        F.transform(F.array_compact(F.array_distinct(blocks)), passage).alias("passages"),
     )
+    hits = passages.select("*", F.inline_outer("passages")).withColumn("position", F.explode_outer("positions"))
+    return hits.withColumn("word", F.get("passage", F.expr("position - passage_start"))).drop("passages", "positions")
 
 
-def _postings_agree(place: Column) -> Column:
-    return 2 * F.size(_in_place(place, "rare")) > F.size(place["template"]["rare"])
+def _in_place(terms: str) -> Column:
+    def is_in_place(term: Column) -> Column:
+        low = term["offset"] - F.col("clipped")
+        width = F.greatest(2 * F.col("band") + 1 + F.least(low, F.lit(0)), F.lit(0))
+        return F.array_contains(F.slice("stretch", F.greatest(low, F.lit(0)) + 1, width), term["word"])
 
+    return F.filter(terms, is_in_place)
 
-def _holds_key_phrases(place: Column, slack: int) -> Column:
-    template = place["template"]
-    margin = F.when(template["exact"], 0).otherwise(slack)
-    first, end = F.greatest(place["start"] - margin, F.lit(0)), place["start"] + F.size(template["terms"]) + margin
-    stretch = F.concat(F.lit(" "), F.array_join(F.slice("words", first + 1, end - first), " "), F.lit(" "))
-    return F.forall(template["phrases"], lambda phrase: stretch.contains(phrase))
 
+def _postings_agree() -> Column:
+    """Whether most postings are in place. Of those, only the rarest speaks for the match."""
+    is_majority = 2 * (1 + F.size(_in_place("commoner"))) > 1 + F.size("rarer") + F.size("commoner")
+    return (F.size(_in_place("rarer")) == 0) & is_majority
 
-def _as_match(place: Column) -> Column:
-    found = _in_place(place, "terms")
-    first, last = F.array_min(found["offset"]), F.array_max(found["offset"])
-    return F.struct(
-        (place["start"] + first).cast("bigint").alias("start"),
-        (last - first + 1).alias("length"),
-        place["template"]["label"].alias("label"),
-        place["template"]["exact"].alias("exact"),
-        F.round(F.aggregate(found, F.lit(0.0), lambda total, term: total + term["share"]), 6).alias("score"),
-    )
+
+def _match() -> Column:
+    text = F.concat(F.lit(" "), F.array_join("stretch", " "), F.lit(" "))
+
+    def described(found: Column) -> Column:
+        first, last = F.array_min(found["offset"]), F.array_max(found["offset"])
+        return F.struct(
+            F.greatest(F.expr("position - offset") + first, F.lit(0)).cast("bigint").alias("start"),
+            (last - first + 1).alias("length"),
+            "label",
+            "exact",
+            F.round(F.aggregate(found, F.lit(0.0), lambda total, term: total + term["share"]), 6).alias("score"),
+        )
+
+    holds_key_phrases = F.forall("phrases", lambda phrase: text.contains(phrase))
+    return F.when(holds_key_phrases, F.transform(F.array(_in_place("terms")), described)[0])

@@ -1,22 +1,62 @@
 """The licence scan against a sliding comparison of every phrase at every place."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
 from segmentry.llm import queries
 from segmentry.llm.licenses.scan import scan_licenses
-from segmentry.llm.licenses.templates import NAMES, Template, words_of
+from segmentry.llm.licenses.templates import Template
 from tests.llm.made_up import ODD_TEXTS, bag, documents, prose
 
 
+NAMES = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+
+
+def words_of(text: str | None) -> list[str]:
+    spaced = "".join(c if not c.isascii() else c.lower() if c.isalnum() else " " for c in text or "")
+    return list(filter(None, spaced.split(" ")))
+
+
+def best_scores(texts: list[str], notices: dict[str, str]) -> Counter:
+    """Text number, label and best score, from trying every notice at every start."""
+    files, found = list(map(words_of, texts)), {}
+    for label, notice in notices.items():
+        wanted, phrases = words_of(notice), [words_of(phrase) for phrase in re.findall(r"\[(.*?)]", notice)]
+        idf = [1 + math.log((1 + len(files)) / (1 + sum(word in words for words in files))) for word in wanted]
+        rare = sorted((at for at, word in enumerate(wanted) if word in sum(phrases, [])), key=lambda at: -idf[at])[:3]
+        band = 2 + math.isqrt(len(wanted))
+        for number, words in enumerate(files):
+            for start in range(-len(wanted), len(words)):
+                near = [words[max(start + at - band, 0) : max(start + at + band + 1, 0)] for at in range(len(wanted))]
+                agreeing = [at for at in rare if wanted[at] in near[at]]
+                stretch = " ".join(["", *words[max(start - band, 0) : start + len(wanted) + band], ""])
+                score = sum(weight for weight, word, there in zip(idf, wanted, near, strict=True) if word in there)
+                if (
+                    2 * len(agreeing) > len(rare)
+                    and dict(enumerate(words)).get(start + agreeing[0]) == wanted[agreeing[0]]
+                    and all(f" {' '.join(phrase)} " in stretch for phrase in phrases)
+                    and score >= 0.6 * sum(idf)
+                ):
+                    found[number, label] = max(found.get((number, label), 0), round(score / sum(idf), 6))
+    return Counter((*key, score) for key, score in found.items())
+
+
+def reworded(text: str, draw: random.Random, rate: float) -> str:
+    words = (draw.choice(["", "other", f"{word} extra"]) if draw.random() < rate else word for word in text.split())
+    return " ".join(words)
+
+
 def mentions(doc_id: int | None, text: str | None) -> tuple:
-    words = words_of(text or "")
+    words = words_of(text)
     places = [
         (at, label)
-        for label, phrase in ((name.label, name.words) for name in NAMES)
+        for label, phrase in ((label, name.split()) for label, name in NAMES.items())
         for at in range(len(words))
         if words[at : at + len(phrase)] == phrase
     ]
@@ -60,10 +100,45 @@ def test_notices_tolerate_changed_words_but_not_a_missing_key_phrase(spark):
     assert 0.6 < matches[1][0].score < 0.9
 
 
-def test_the_scan_needs_neither_a_shuffle_nor_python(spark, small_dir, capsys):
-    queries.license_scan(spark, small_dir).where("labels <> ''").explain()
+def test_notices_with_a_word_more_or_less_are_found(spark):
+    texts = [
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+        "hereby granted",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of this software "
+        "and associated documentation files",
+    ]
+    matches = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", F.inline("matches"))
+    assert bag(matches, "doc_id", "label") == Counter([(0, "isc"), (1, "mit")])
+
+
+def test_labels_and_scores_of_reworded_notices_equal_brute_force(spark, any_size):
+    # The notices are made up for the test.
+    notices = {f"own-{n}": f"{prose(n, 3 * n)} [{prose(-n, 2)}] {prose(n + 9, 9)} [grant {n}]" for n in range(1, 5)}
+    draw = random.Random(2)
+    quoted = (reworded(draw.choice(list(notices.values())), draw, n % 5 / 10) for n in range(150))
+    texts = [f"{prose(n, n % 3 * 20)} {notice}" for n, notice in enumerate(quoted, 100)]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), [Template(*notice) for notice in notices.items()])
+    found = bag(scanned.select("doc_id", F.inline("matches")).groupBy("doc_id", "label").max("score"))
+    assert found == best_scores(texts, notices) and 50 < len(found) < 150
+
+
+def test_the_index_holds_hundreds_of_full_licence_texts(spark):
+    # The licences are made up for the test.
+    bodies = [(prose(n, 500), f"[the licence of house {n}]", prose(-n, 500)) for n in range(1, 201)]
+    templates = [Template(f"house-{n}", " ".join(body)) for n, body in enumerate(bodies, 1)]
+    draw = random.Random(3)
+    texts = [f"{reworded(first, draw, 0.05)} {key} {reworded(last, draw, 0.05)}" for first, key, last in bodies[:3]]
+    matches = scan_licenses(documents(spark, enumerate([*texts, bodies[5][1]], 1)), templates)
+    found = matches.select("doc_id", F.inline("matches")).where("score > 0.9 OR doc_id = 4")
+    assert bag(found, "doc_id", "label") == Counter((n, f"house-{n}") for n in (1, 2, 3))
+
+
+def test_the_scan_splits_each_text_once_and_shuffles_only_its_matches(spark, small_dir, capsys):
+    queries.license_scan(spark, small_dir).where("labels <> ''").explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan and "Python" not in plan
+    assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["row", "doc_id", "n_words", "buf"]
 
 
 def test_an_empty_table_and_a_template_without_key_phrase(spark):
