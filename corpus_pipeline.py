@@ -18,7 +18,7 @@ from segmentry.llm.near_duplicates.join import drop_near_duplicates, near_duplic
 from segmentry.llm.quality.classifier import fit_grader, select_by_grade
 from segmentry.llm.queries import CLEAN_GRADE, packed_pieces, ratings_of, read_table, training_mix
 from segmentry.llm.substrings.doubling import remove_copied_passages
-from segmentry.session import build_session
+from segmentry.session import SMALL_BATCHES, build_session, temporary_defaults
 from segmentry.sources.files import write_parquet
 from segmentry.sources.folders import job_folder
 
@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row, repeats included, into pieces of training sequences with their token ids."""
+    """Turn every row, repeats included, into pieces of training sequences. A second copy goes to later steps."""
     return packed_pieces(docs)
 
 
@@ -68,8 +68,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Without that, they write to a new folder inside ``spark.checkpoint.dir``.
     """
     folder, docs = job_folder(spark, output_dir, "corpus"), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), folder, f"{name}.parquet")
+    with temporary_defaults(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            docs = write_parquet(stage(spark, docs, sf_dir), folder, f"{name}.parquet")
     return docs
 
 
