@@ -14,6 +14,7 @@ from segmentry.llm.common.arrays import bounds_of, ranges, rows_of
 # Chance alone takes many features this many standard errors to one side. Up to there, they get the least scale.
 _CHANCE_DEVIATIONS, _LEAST_SCALE = 3, 0.03
 _MOST_SWEEPS, _SETTLED = 20, 1e-3
+_ENTRIES_AT_ONCE = 2**14
 # A model has learnt something if it makes held-out ratings twenty times as likely as the grades' shares do.
 _FOLDS, _FIRST_TRIAL_ROWS, _CONVINCING_GAIN = 4, 200, math.log(20)
 
@@ -41,7 +42,7 @@ class OrdinalModel:
 
 
 class _Block(NamedTuple):
-    """Some of the features, as the entries of a sparse matrix."""
+    """Some of the features, as the entries of a sparse matrix. Products go piece by piece, to save memory."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -49,7 +50,19 @@ class _Block(NamedTuple):
 
     def scores(self, weights: np.ndarray, row_count: int) -> np.ndarray:
         """The matrix times the weights."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, row_count)
+        sums = np.zeros(row_count)
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            rows, columns, values = (part[start : start + _ENTRIES_AT_ONCE] for part in self)
+            np.add.at(sums, rows, weights.take(columns) * values)
+        return sums
+
+    def totals(self, row_weights: np.ndarray, column_count: int) -> np.ndarray:
+        """The weighted sum of each column."""
+        return _Block(self.columns, self.rows, self.values).scores(row_weights, column_count)
+
+    def squared(self) -> _Block:
+        """The matrix of the entries' squares."""
+        return self._replace(values=np.square(self.values))
 
 
 def fit_ordinal(
@@ -122,10 +135,14 @@ def _fit_block(
     block: _Block, other_scores: np.ndarray, levels: np.ndarray, cuts: np.ndarray, weights: np.ndarray, penalty: float
 ) -> list[np.ndarray]:
     """The best cuts and weights of one block, from the given ones, while the other block stands still."""
-    cut_count = len(cuts)
+    # Measuring each parameter by the curvature along it saves most steps of the search.
+    margins = (other_scores + block.scores(weights, len(levels)))[:, None] - _thresholds(cuts)
+    cut_count, curvatures = len(cuts), (_sigmoid(margins) * _sigmoid(-margins)).sum(axis=1)
+    along_weights = block.squared().totals(curvatures, len(weights))
+    units = 1 / np.sqrt(penalty + np.concatenate([np.full(cut_count, curvatures.sum()), along_weights]))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        cuts, weights = np.split(parameters, [cut_count])
+        cuts, weights = np.split(parameters * units, [cut_count])
         edges = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
         scores = other_scores + block.scores(weights, len(levels))
         reaches, exceeds = _sigmoid(scores - edges[levels]), _sigmoid(scores - edges[levels + 1])
@@ -134,11 +151,11 @@ def _fit_block(
         by_threshold = np.bincount(levels, lower)[1:] - np.bincount(levels, upper)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1]
         by_cut[1:] *= np.exp(cuts[1:])
-        by_weight = np.bincount(block.columns, (upper - lower)[block.rows] * block.values, len(weights))
+        by_weight = block.totals(upper - lower, len(weights))
         loss = penalty / 2 * np.square(weights).sum() - np.log(likelihood).sum()
-        return loss, np.concatenate([by_cut, by_weight + penalty * weights])
+        return loss, np.concatenate([by_cut, by_weight + penalty * weights]) * units
 
-    return np.split(_minimize(loss_and_gradient, np.concatenate([cuts, weights])), [cut_count])
+    return np.split(_minimize(loss_and_gradient, np.concatenate([cuts, weights]) / units) * units, [cut_count])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -150,14 +167,15 @@ def feature_scales(rows: np.ndarray, features: np.ndarray, values: np.ndarray, l
 
     All thresholds share the error of the most even one, since a rare grade's own error would let chance through.
     """
-    totals, squares = np.bincount(features, values), np.bincount(features, np.square(values, dtype=float))
+    matrix, width = _Block(rows, features, values), features.max(initial=-1) + 1
+    totals, squares = (entries.totals(np.ones(len(levels)), width) for entries in (matrix, matrix.squared()))
     sides = [levels > level for level in range(max(levels.max(), 1))]
-    covariance = np.max([np.abs(np.bincount(features, values * (side - side.mean())[rows])) for side in sides], axis=0)
+    covariance = np.max([np.abs(matrix.totals(side - side.mean(), width)) for side in sides], axis=0)
     error = np.sqrt(np.maximum(squares - totals**2 / len(levels), 0) * max(side.var() for side in sides))
     return _LEAST_SCALE + np.maximum(covariance / np.maximum(error, 1e-9) - _CHANCE_DEVIATIONS, 0)
 
 
-def _minimize(function: Callable, point: np.ndarray, steps: int = 300, memory: int = 10) -> np.ndarray:
+def _minimize(function: Callable, point: np.ndarray, steps: int = 100, memory: int = 10) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search (Nocedal, 1980)."""
     (loss, gradient), history = function(point), []
     for _ in range(steps):
