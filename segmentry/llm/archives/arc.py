@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import string
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO
@@ -17,6 +16,7 @@ from urllib.parse import quote_from_bytes
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.llm.archives.files import CONTENT_FIELDS, content_of, read_declared, read_files
+from segmentry.llm.archives.members import UNPACKING_ERRORS
 from segmentry.llm.common.batches import BLOCK_BYTES
 
 DESCRIPTION_SCHEME = "filedesc:"
@@ -34,7 +34,7 @@ _FIELDS = (
 
 
 def read_arc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
-    """A row per record of the plain or gzipped ARC files under ``path``, the files' descriptions included.
+    """A row per record of the plain or compressed ARC files under ``path``, the files' descriptions included.
 
     Columns: ``file`` and ``offset`` (unpacked); ``version``; the header line's ``url``, ``ip_address``,
     ``content_type``, ``fetched_at`` and, in version 2, ``status``, ``checksum`` and ``location``; ``http_headers``,
@@ -52,7 +52,7 @@ def arc_records(stream: BinaryIO) -> Iterator[dict]:
     """The rows of :func:`read_arc` for one file, inside a task. Fields that a record lacks are left out."""
     try:
         yield from _records(stream)
-    except zlib.error:
+    except UNPACKING_ERRORS:
         yield {"problem": CORRUPT, **content_of(b"", False)}
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.llm.archives.arc import DESCRIPTION_SCHEME, TRUNCATED, arc_records, read_arc
-from segmentry.llm.archives.files import archive_files, opened, write_gzipped
+from segmentry.llm.archives.files import archive_files, streams, write_files
+from segmentry.llm.archives.members import ZSTANDARD, Codec
 from segmentry.llm.common.steps import finish_step
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import as_lookup
@@ -37,8 +38,9 @@ def convert_to_warc(
     *,
     min_revisit_bytes: int = 1000,
     precedence: Column | None = None,
+    codec: Codec = ZSTANDARD,
 ) -> str:
-    """Publish a WARC record for every row of :func:`read_arc`, and return the folder of the ``.warc.gz`` files.
+    """Publish a WARC record for every row of :func:`read_arc`, and return the folder of the compressed files.
 
     A file's description becomes ``warcinfo``, an HTTP capture ``response``, any other capture ``resource``, and
     damaged bytes ``metadata``. Of the whole HTTP captures that share a payload of ``min_revisit_bytes`` or more, one
@@ -55,7 +57,7 @@ def convert_to_warc(
     per_file = revisits.groupBy("file").agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
     files = archive_files(spark, arc_path).join(as_lookup(per_file), "file", "left")
     with publishing(spark, job_folder(spark, output_dir, "archives")) as run:
-        write_gzipped(files, _converted, f"{run}/warc", ".warc.gz")
+        write_files(files, _converted, f"{run}/warc", ".warc", codec)
     return f"{run}/warc"
 
 
@@ -71,10 +73,10 @@ def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
 
 
 def _converted(files: pa.RecordBatch) -> Iterator[bytes]:
-    for file in files.to_pylist():
-        originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
-        for capture in arc_records(opened(file["content"])):
-            yield _warc_record(capture | {"file": file["file"]}, originals.get(capture.get("offset")))
+    for (file, stream), revisits in zip(streams(files), files["revisits"], strict=True):
+        originals = {revisit["offset"]: revisit["original"] for revisit in revisits.as_py() or ()}
+        for capture in arc_records(stream):
+            yield _warc_record(capture | {"file": file}, originals.get(capture.get("offset")))
 
 
 def _warc_record(capture: Mapping, original: Mapping | None) -> bytes:

@@ -7,9 +7,7 @@ stored, which Spark limits to 2 GB, and unpacks it a few megabytes at a time.
 from __future__ import annotations
 
 import hashlib
-import io
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -20,16 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from segmentry.llm.common.batches import BLOCK_BYTES, release_memory
+from segmentry.llm.archives.members import Codec, opened
+from segmentry.llm.common.batches import BLOCK_BYTES
 from segmentry.session import SMALL_BATCHES, temporary_defaults
 from segmentry.sources import folders
 
 CONTENT_FIELDS = "http_headers binary, payload binary, payload_bytes bigint, payload_digest string"
-_GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 _HTTP_HEADERS = re.compile(rb"HTTP/[0-9].*?(?:\n\r?\n|\Z)", re.DOTALL)
-_BYTES_PER_ROW, _BYTES_PER_LINE = 512, 2**17
-# What follows a member in its chunk is copied, so chunks are about as small as members.
-_CHUNK_BYTES = 8192
+_BYTES_PER_ROW, _BYTES_PER_LINE = 512, 2**16
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,30 +33,29 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr("path AS file", "content")
 
 
-def opened(content: bytes) -> BinaryIO:
-    """A stream of a plain or gzipped file's unpacked bytes."""
-    return io.BufferedReader(_Members(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+def streams(files: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+    """The name and the unpacked bytes of each of some :func:`archive_files`, inside a task."""
+    for name, content in zip(files["file"].to_pylist(), files["content"], strict=True):
+        yield name, opened(memoryview(content.as_buffer()))
 
 
 def read_files(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], fields: str, payloads: bool
 ) -> DataFrame:
-    """``file`` and the ``fields`` of the records that ``parse`` finds in each plain or gzipped file under ``path``."""
+    """``file`` and the ``fields`` of the records that ``parse`` finds in each file under ``path``."""
     schema = StructType.fromDDL(f"file string, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for file in batch.to_pylist():
-                for record in parse(opened(file["content"])):
-                    rows.append(record | {"file": file["file"], "payload": record["payload"] if payloads else None})
-                    size += _BYTES_PER_ROW + len(record["payload"])
-                    if size >= BLOCK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        for file, stream in chain.from_iterable(map(streams, batches)):
+            for record in parse(stream):
+                rows.append(record | {"file": file, "payload": record["payload"] if payloads else None})
+                size += _BYTES_PER_ROW + len(record["payload"])
+                if size >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-        release_memory()
 
     return archive_files(spark, path).mapInArrow(unpack, schema)
 
@@ -86,50 +81,31 @@ def content_of(block: bytes, may_be_http: bool) -> dict[str, object]:
     }
 
 
-def write_gzipped(
-    rows: DataFrame, records_of: Callable[[pa.RecordBatch], Iterator[bytes]], folder: str, suffix: str, level: int = 6
+def write_files(
+    rows: DataFrame, records_of: Callable[[pa.RecordBatch], Iterator[bytes]], folder: str, suffix: str, codec: Codec
 ) -> None:
-    """Write the records of the rows to a new folder, in a file per task and a gzip member per record.
+    """Write the records of the rows to a new folder, in a file per task and a compressed member per record.
 
-    Spark's text writer ends every row with a separator. A member ends with the top byte of its unpacked size, which is
-    zero below 16 MiB, so that byte is left to the writer. A larger record is followed by an empty member for this.
+    Spark's text writer ends every line with a separator. So each line of members is made to end in a zero byte, which
+    is then left to the writer. A gzip member of under 16 MiB does so anyway.
     """
 
+    def as_line(members: bytearray) -> pa.RecordBatch:
+        return pa.record_batch({"line": [(members + codec.filler if members[-1] else members)[:-1]]})
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = bytearray()
+        members, compress = bytearray(), codec.compressor()
         for record in chain.from_iterable(map(records_of, batches)):
+            members += compress(record)
             if len(members) >= _BYTES_PER_LINE:
-                yield pa.record_batch({"line": [members[:-1]]})
+                yield as_line(members)
                 members.clear()
-            members += zlib.compress(record, level, _GZIP_FORMAT)
-            if members[-1]:
-                members += zlib.compress(b"", level, _GZIP_FORMAT)
         if members:
-            yield pa.record_batch({"line": [members[:-1]]})
+            yield as_line(members)
 
     spark, lines = rows.sparkSession, rows.mapInArrow(pack, "line binary").select(F.col("line").cast("string"))
     with temporary_defaults(spark, SMALL_BATCHES):
         lines.write.text(folder, compression="none", lineSep="\0")
     for name in folders.list_names(spark, folder):
         if name.endswith(".txt"):
-            folders.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
-
-
-class _Members(io.RawIOBase):
-    """The unpacked bytes of gzip members in a row. The ``gzip`` module takes thrice as long over many small ones."""
-
-    def __init__(self, content: bytes) -> None:
-        self._packed, self._unpacked, self._member = memoryview(content), io.BytesIO(), None
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        while not (count := self._unpacked.readinto(buffer)) and (self._packed or self._member):
-            if not self._packed:
-                raise zlib.error("The last member is cut short.")
-            member, chunk = self._member or zlib.decompressobj(_GZIP_FORMAT), self._packed[:_CHUNK_BYTES]
-            self._unpacked = io.BytesIO(member.decompress(chunk))
-            self._packed = self._packed[len(chunk) - len(member.unused_data) :]
-            self._member = None if member.eof else member
-        return count
+            folders.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}{codec.suffix}")

@@ -31,7 +31,7 @@ _NAMED_FIELD = re.compile(r"^([^\s:]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
 
 
 def read_warc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
-    """A row per record of the plain or gzipped WARC files under ``path``. Broken framing fails the job.
+    """A row per record of the plain or compressed WARC files under ``path``. Broken framing fails the job.
 
     Columns: ``file``, ``record_id``, ``record_type``, ``fetched_at`` (UTC), ``url``, ``ip_address``, ``refers_to``,
     ``truncated`` and ``content_type``; the stored ``http_headers``, ``payload`` (null unless ``payloads``),
