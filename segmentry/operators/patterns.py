@@ -2,6 +2,9 @@
 
 The meaning is that of the ``regex`` package when it ignores case. No other engine is asked what a letter's cases or a
 class's members are: every character of a pattern is spelled out as the code points that ``regex`` matches with it.
+
+In that package only ``I`` finds the dotless ``ı``, and only ``i`` finds the dotted ``İ``. So that case never
+matters, all four count as one letter here.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ _PART = regex.compile(
     """,
     regex.VERBOSE,
 )
+_OTHER_I_OUTSIDE_RANGES = regex.compile(r"(?:.-[ıİ]|[ıİ]-[^\]])(?<=\[[^\]]*)(*SKIP)(*FAIL)|[ıİ]")
 # The JVM recurses once per part, and may try every combination of a pattern's choices at every place.
 _MOST_JVM_PARTS, _MOST_JVM_CHOICES = 300, 256
 
@@ -46,6 +50,16 @@ class _Part(NamedTuple):
     is_possessive: bool
 
 
+def folded_pattern(pattern: str) -> str:
+    """The pattern as the other functions take it, and as ``regex`` can apply it to a :func:`folded_text`."""
+    return _OTHER_I_OUTSIDE_RANGES.sub("i", pattern)
+
+
+def folded_text(text: str) -> str:
+    """The text with a plain i for the dotless and the dotted one."""
+    return text.replace("ı", "i").replace("İ", "i")
+
+
 def for_jvm(pattern: str) -> str | None:
     """The pattern for ``rlike``; None unless the JVM matches it in linear time and with little stack.
 
@@ -118,17 +132,23 @@ def _alphabets() -> list[str]:
 
 @cache
 def _cased_letters() -> str:
-    return "".join(regex.findall(r"[\p{Cased}\p{Changes_When_Casemapped}]+", "".join(_alphabets())))
+    """Only Unicode's first two planes hold scripts that have case."""
+    before, after = _alphabets()
+    return "".join(regex.findall(r"\p{Changes_When_Casemapped}+", before + after[: after.index("\U00020000")]))
 
 
 @cache
 def _code_points(character: str) -> Ranges:
     """What one character of a pattern matches. A literal can only match itself or a letter that has case."""
     if character != "." and len(character) == 1:
-        found = {character, *regex.findall(character, _cased_letters(), regex.IGNORECASE)}
-        return [(point, point) for point in sorted(map(ord, found))]
-    runs = (run for alphabet in _alphabets() for run in regex.findall(f"{character}+", alphabet, regex.IGNORECASE))
-    return [(ord(run[0]), ord(run[-1])) for run in runs]
+        letters = _cased_letters()
+        found = (letters[match.start()] for match in regex.finditer(character, folded_text(letters), regex.IGNORECASE))
+        return [(point, point) for point in sorted(map(ord, {character, *found}))]
+    return [
+        (ord(alphabet[run.start()]), ord(alphabet[run.end() - 1]))
+        for alphabet in _alphabets()
+        for run in regex.finditer(f"{character}+", folded_text(alphabet), regex.IGNORECASE)
+    ]
 
 
 def _plain_class(ranges: Ranges) -> str:

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
-from segmentry.operators import patterns
 from segmentry.operators.common.sizing import collect_bounded, materialize
+from segmentry.operators.patterns import folded_pattern, folded_text, for_automaton, for_jvm
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +43,14 @@ class _Search(NamedTuple):
         """The search, if its field exists and its text is well-formed."""
         if search_by not in SEARCH_FIELDS:
             raise InvalidOptionError(f"Search by one of {', '.join(SEARCH_FIELDS)}, not by {search_by!r}.")
-        pattern = "(?!)" if not text else regex.escape(text) if literal else text
+        pattern = folded_pattern(regex.escape(text) if literal else text) if text else "(?!)"
         try:
             regex.compile(pattern, regex.IGNORECASE)
         except (regex.error, OverflowError, RecursionError, ValueError) as problem:
             advice = "Use a literal search for plain text."
             raise InvalidOptionError(f"{text!r} is not a regular expression. {advice}") from problem
-        for_jvm = patterns.for_jvm(pattern)
-        return cls(SEARCH_FIELDS[search_by], pattern, for_jvm, None if for_jvm else patterns.for_automaton(pattern))
+        jvm_pattern = for_jvm(pattern)
+        return cls(SEARCH_FIELDS[search_by], pattern, jvm_pattern, None if jvm_pattern else for_automaton(pattern))
 
     @property
     def backtracks(self) -> bool:
@@ -119,7 +119,7 @@ def _backtracker(pattern: str) -> Callable[[pa.Array], pa.Array]:
         if is_given_up or value is None:
             return False
         try:
-            return bool(compiled.search(value, timeout=max(deadline - time.process_time(), 0)))
+            return bool(compiled.search(folded_text(value), timeout=max(deadline - time.process_time(), 0)))
         except (TimeoutError, MemoryError):
             is_given_up = True
             return None

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from segmentry.operators.common.sizing import small_frame
-from segmentry.operators.patterns import for_automaton, for_jvm
+from segmentry.operators.patterns import folded_pattern, folded_text, for_automaton, for_jvm
 from segmentry.operators.search import matches, run_searches
 from tests.made_up import ODD_NAMES
 
@@ -55,14 +55,18 @@ def test_every_name_finds_itself_as_literal_text(spark):
 
 def test_all_engines_agree_on_every_cased_letter(spark):
     letters = "".join(c for c in map(chr, range(sys.maxunicode)) if len({c, c.lower(), c.upper(), c.casefold()}) > 1)
-    characters = [*letters, "[a-z]", "[^ß-ÿ]", r"\w", r"\p{Lu}", r"[^\Wi]"]
-    unmatched = [regex.sub(character, "", letters, flags=regex.IGNORECASE) for character in characters]
+    characters = [*folded_pattern(letters), "[a-z]", "[^ß-ÿ]", r"\w", r"\p{Lu}", r"[^\Wi]"]
+
+    def matched_by(character: str) -> list[str]:
+        return [letters[match.start()] for match in regex.finditer(character, folded_text(letters), regex.IGNORECASE)]
+
+    unmatched = [letters.translate(dict.fromkeys(map(ord, matched_by(character)))) for character in characters]
     in_arrow = (pc.replace_substring_regex(letters, for_automaton(character), "").as_py() for character in characters)
     assert not [c for c, left, wanted in zip(characters, in_arrow, unmatched, strict=True) if left != wanted]
 
     spelled = small_frame(spark, [(c, for_jvm(c)) for c in characters], "character string, pattern string")
     found = spelled.selectExpr("character", f"regexp_extract_all('{letters}', pattern, 0)").collect()
-    assert not [c for c, matched in found if matched != regex.findall(c, letters, regex.IGNORECASE)]
+    assert not [c for c, matched in found if matched != matched_by(c)]
 
 
 def test_a_letter_finds_the_same_names_however_the_pattern_is_dressed(spark):
@@ -71,7 +75,8 @@ def test_a_letter_finds_the_same_names_however_the_pattern_is_dressed(spark):
     learners = small_frame(spark, zip(letters), "user_name string")
     found = run_searches(saved_searches(spark, patterns), learners).collect()
     names = [{name for found_id, name in found if found_id == search_id} for search_id in range(len(patterns))]
-    assert names[0::3] == names[1::3] == names[2::3] and names[0] == {"ß", "ẞ"}
+    assert names[0::3] == names[1::3] == names[2::3]
+    assert names[0::3] == [set(cases) for cases in ("ßẞ", "iIıİ", "sſ", letters[8:10], "σς") for _ in cases]
 
 
 PARTS = [*"aAß.^$|()?*+ 𝒜", "(?:", "(?=", "(?!", "{2}", "{1,2}", "{1,}", "[^a]", r"\w", r"\S", r"\b", r"\B", r"\n"]
