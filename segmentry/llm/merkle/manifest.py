@@ -1,31 +1,35 @@
-"""Building and storing the manifest as a content-addressed DAG: a table from each node's digest to its children's.
+"""Building and storing the manifest as a content-addressed DAG: records from each node's digest to its children's.
 
 Every source has a tree over its documents, and a top tree joins their subroots. Ranks come from range partitions and
 each shuffle builds several levels of small subtrees, so neither a huge source nor very many sources meet in one task.
+The records of such a subtree are stored as one *pack*, under the digest of its top.
+
 All digests are SHA-256 in lower-case hex, and a node's is that of its children's texts in a row.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
-from segmentry.llm.common.steps import finish_step
+from segmentry.llm.common.steps import finish_step, in_few_tasks
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.ordering import sort_evenly, with_position, with_totals_before
-from segmentry.operators.common.sizing import small_frame
+from segmentry.operators.common.sizing import materialize, small_frame
 from segmentry.sources.files import require_columns, write_parquet
 from segmentry.sources.folders import job_folder
 from segmentry.sources.publishing import Published, publishing
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-_NODES = "digest string, children array<string>, level int"
-_SUMMARY = "root string, fields array<string>, arity int, source_levels int, level_sizes map<int,bigint>"
+_PACKS = "digest string, records array<struct<digest string, children array<string>>>, level int"
+_SUMMARY = "root string, fields array<string>, arity int, size bigint, source_levels int, pack_levels array<int>"
 # One shuffle builds subtrees over at most this many nodes.
 _NODES_PER_BLOCK = 1000
 
@@ -34,26 +38,28 @@ _NODES_PER_BLOCK = 1000
 class Manifest:
     """A stored manifest. Levels up to ``source_levels`` belong to the sources' trees, and higher ones to the top tree.
 
-    ``nodes`` has ``digest``, ``children`` and ``level``, with ``level_sizes`` records a level; equal subtrees share
-    theirs. ``sources`` has ``source``, its rank ``tree``, ``leaves``, ``height`` and ``subroot``. ``leaves`` has
-    ``doc_id``, ``leaf`` and the way to it: ``tree``, ``height`` and ``rank``. ``root`` is None for an empty corpus.
+    ``packs`` has ``digest``, ``records`` and ``level``, one of ``pack_levels``; equal subtrees share a pack.
+    ``sources`` has ``source``, its rank ``tree``, ``leaves``, ``height`` and ``subroot``. Each of the ``size`` rows of
+    ``leaves`` has ``doc_id``, ``leaf`` and the way to it: ``tree``, ``height`` and ``rank``. ``root`` is None for an
+    empty corpus.
     """
 
-    nodes: DataFrame
+    packs: DataFrame
     sources: DataFrame
     leaves: DataFrame
     root: str | None
     fields: list[str]
     arity: int
+    size: int
     source_levels: int
-    level_sizes: dict[int, int]
+    pack_levels: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Manifest:
         """The manifest that was last published in the folder."""
         path = Published(spark, folder).require("manifest", "Build it first.")
         sources, leaves, summary = (spark.read.parquet(f"{path}/{name}") for name in ("sources", "leaves", "summary"))
-        return cls(spark.read.schema(_NODES).parquet(f"{path}/nodes"), sources, leaves, **summary.first().asDict())
+        return cls(spark.read.schema(_PACKS).parquet(f"{path}/packs"), sources, leaves, **summary.first().asDict())
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -80,20 +86,24 @@ def build_manifest(
     require_columns(docs.columns, ["doc_id", "source", *fields], "The table of documents")
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, output_dir, "manifest")
     sources, leaves = _ranked(docs, fields, arity)
-    figures = F.zeroifnull(F.max("height")), _height(F.count("*"), arity)
-    source_levels, top_levels = sources.agg(*figures).first()
+    levels = F.zeroifnull(F.max("height")), _height(F.count("*"), arity)
+    size, source_levels, top_levels = sources.agg(F.zeroifnull(F.sum("leaves")), *levels).first()
 
     with publishing(spark, folder) as run:
         path = f"{run}/manifest"
-        leaves = write_parquet(leaves, path, "leaves")
-        lower, subroots = _grow(leaves.withColumnRenamed("leaf", "digest"), source_levels, arity)
+        in_stretches = leaves.repartition("tree", F.expr(f"rank div {_NODES_PER_BLOCK}"))
+        leaves = write_parquet(in_few_tasks(in_stretches, size), path, "leaves")
+        lower, subroots = _grow(leaves.withColumnRenamed("leaf", "digest"), size, source_levels, arity)
         top_leaves = subroots.selectExpr("0L AS tree", f"{top_levels} AS height", "tree AS rank", "digest")
-        upper, top = _grow(top_leaves, top_levels, arity)
-        records = lower.union(upper.withColumn("level", F.col("level") + source_levels)).distinct()
-        nodes = write_parquet(finish_step(records)[0], path, "nodes", partition_by="level")
-        write_parquet(sources.join(subroots.selectExpr("tree", "digest AS subroot"), "tree"), path, "sources")
-        root, sizes = top.agg(F.max("digest")).first()[0], dict(nodes.groupBy("level").count().collect())
-        write_parquet(small_frame(spark, [(root, fields, arity, source_levels, sizes)], _SUMMARY), path, "summary")
+        upper, top = _grow(top_leaves, size, top_levels, arity)
+        packs = lower.union(upper.withColumn("level", F.col("level") + source_levels))
+        packs = in_few_tasks(packs.dropDuplicates(["level", "digest"]), size)
+        pack_levels = _pack_levels(source_levels, arity) + [source_levels + n for n in _pack_levels(top_levels, arity)]
+        summary = (top.agg(F.max("digest")).first()[0], fields, arity, size, source_levels, pack_levels)
+        write_parquet(packs, path, "packs", partition_by="level")
+        sources = sources.join(subroots.selectExpr("tree", "digest AS subroot"), "tree")
+        write_parquet(in_few_tasks(sources, size), path, "sources")
+        write_parquet(small_frame(spark, [summary], _SUMMARY), path, "summary")
     return Manifest.load(spark, folder)
 
 
@@ -106,10 +116,10 @@ def _height(leaves: Column, arity: int) -> Column:
 def _ranked(docs: DataFrame, fields: Sequence[str], arity: int) -> tuple[DataFrame, DataFrame]:
     """The sources, as yet without subroots, and the leaves. The source is joined as a struct, in which nulls match."""
     key = F.struct(F.col("source").cast("string").alias("source")).alias("key")
-    hashed, _ = finish_step(docs.select(key, F.col("doc_id").cast("bigint"), leaf_digest(fields).alias("leaf")))
-    sizes, _ = finish_step(hashed.groupBy("key").agg(F.count("*").alias("leaves"), F.lit(1).alias("one")))
-    sources = with_totals_before(sizes, ["key"], {"tree": "one", "leaves_before": "leaves"})
-    sources, _ = finish_step(sources.withColumn("height", _height(F.col("leaves"), arity)))
+    hashed, size = finish_step(docs.select(key, F.col("doc_id").cast("bigint"), leaf_digest(fields).alias("leaf")))
+    sizes = hashed.groupBy("key").agg(F.count("*").alias("leaves"), F.lit(1).alias("one"))
+    sources = with_totals_before(in_few_tasks(sizes, size), ["key"], {"tree": "one", "leaves_before": "leaves"})
+    sources = materialize(in_few_tasks(sources.withColumn("height", _height(F.col("leaves"), arity)), size))
 
     ordered = with_position(sort_evenly(hashed, [F.col("key.source"), F.col("doc_id"), F.col("leaf")]), "position")
     leaves = lookup_join(ordered, sources, ["key"]).withColumn("rank", F.expr("position - 1 - leaves_before"))
@@ -119,30 +129,30 @@ def _ranked(docs: DataFrame, fields: Sequence[str], arity: int) -> tuple[DataFra
     )
 
 
-def _grow(nodes: DataFrame, levels: int, arity: int) -> tuple[DataFrame, DataFrame]:
-    """From each ``tree``'s ``height`` and its leaves' ``rank`` and ``digest``: all records, and each tree's top."""
-    records = small_frame(nodes.sparkSession, [], _NODES)
+def _pack_levels(levels: int, arity: int) -> list[int]:
+    """The levels at which the packs of a tree of this height have their tops."""
     stride = int(math.log(_NODES_PER_BLOCK, arity))
-    for done in range(0, levels, stride):
+    return [min(done + stride, levels) for done in range(0, levels, stride)]
+
+
+def _grow(nodes: DataFrame, size: int, levels: int, arity: int) -> tuple[DataFrame, DataFrame]:
+    """From at most ``size`` leaves (``tree``, ``height``, ``rank``, ``digest``): all packs, and each tree's top."""
+
+    @F.udf("digest string, records array<struct<digest string, children array<string>>>", useArrow=False)
+    def subtree(digests: list[str], height: int) -> tuple[str, list]:
+        records = {}
+        for _ in range(height):
+            runs = [digests[first : first + arity] for first in range(0, len(digests), arity)]
+            digests = [hashlib.sha256("".join(run).encode()).hexdigest() for run in runs]
+            records.update(zip(digests, runs, strict=True))
+        return digests[0], list(records.items())
+
+    packs = small_frame(nodes.sparkSession, [], _PACKS)
+    for done, level in pairwise([0, *_pack_levels(levels, arity)]):
         in_order = F.sort_array(F.collect_list(F.struct("rank", "digest")))["digest"].alias("digests")
-        blocks = nodes.groupBy("tree", "height", F.expr(f"rank div {arity**stride}").alias("block")).agg(in_order)
-        built = {level: f"level{level}" for level in range(done + 1, min(done + stride, levels) + 1)}
-        for level, name in built.items():
-            is_growing = F.col("height") >= level
-            blocks = blocks.withColumn(name, F.when(is_growing, _parents(level, arity)).otherwise(F.array()))
-            blocks = blocks.withColumn("digests", F.when(is_growing, F.col(name)["digest"]).otherwise(F.col("digests")))
-        blocks, _ = finish_step(blocks, rows_per_task=200)
-        records = records.union(blocks.select(F.inline(F.concat(*built.values()))))
-        nodes = blocks.selectExpr("tree", "height", "block AS rank", "digests[0] AS digest")
-    return records, nodes
-
-
-def _parents(level: int, arity: int) -> Column:
-    """The records over a block's ``digests``."""
-
-    def record(children: Column) -> Column:
-        digest = F.sha2(F.array_join(children, ""), 256)
-        return F.struct(digest.alias("digest"), children.alias("children"), F.lit(level).alias("level"))
-
-    firsts = F.sequence(F.lit(1), F.size("digests"), F.lit(arity))
-    return F.transform(F.transform(firsts, lambda first: F.slice("digests", first, arity)), record)
+        blocks = nodes.groupBy("tree", "height", F.expr(f"rank div {arity ** (level - done)} AS rank")).agg(in_order)
+        built = subtree("digests", F.least("height", F.lit(level)) - done).alias("built")
+        nodes = in_few_tasks(blocks, size).select("tree", "height", "rank", built)
+        nodes = materialize(nodes).select("tree", "height", "rank", "built.*")
+        packs = packs.union(nodes.where(F.col("height") > done).select("digest", "records", F.lit(level)))
+    return packs, nodes

@@ -3,65 +3,90 @@
 A request starts at the root's digest. At each level it looks up that digest's children, follows the one that the next
 digit of its rank selects, and notes the others. Reversed, these path segments are its proof.
 
-Neighbouring requests travel as one row, a *party*, which splits where their digits differ. The growing paths are
-therefore joined about once per node, not once per request and level. The top levels, which all parties pass, are
-broadcast as far as their counted size allows, and the others are joined with hot digests salted.
+One join by digest fetches a pack of records, which is good for several levels. Neighbouring requests travel as one row,
+a *party*, which splits where their digits differ. So the paths of single requests arise only after the last shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.common.steps import finish_step
+from segmentry.llm.common.arrays import as_lists, bounds_of
+from segmentry.llm.common.steps import finish_step, in_few_tasks, stored_steps, task_count
 from segmentry.llm.merkle.manifest import Manifest, leaf_digest
-from segmentry.operators.common.joins import lookup_join, salted_join
+from segmentry.operators.common.joins import Lookup, lookup_join
+from segmentry.operators.common.matrices import blocks
 from segmentry.operators.common.ordering import sort_evenly
-from segmentry.operators.common.sizing import fits_broadcast, materialize, spread
+from segmentry.operators.common.sizing import materialize
 from segmentry.sources.files import require_columns
 
-_PLACE = ("tree", "height", "rank")
-_PROOF_TYPE = "array<struct<before array<string>, after array<string>>>"
-_PARTY_SIZE = 256
-# What a digest in hex takes in a Spark row.
-_DIGEST_BYTES = 80
+# In a path segment, which is a node's children in a row, this stands for the child that the path goes through.
+OWN_PLACE = "*"
+_PLACE = ("tree", "rank", "height")
+_PARTY_SIZE, _REQUESTS_PER_TASK = 1024, 50_000
 
 
-def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
-    """The proof of each requested leaf. ``requests`` are any rows of ``manifest.leaves``, with any further columns.
+class _Step(NamedTuple):
+    """One level. Its digit is ``place[field] // weight % arity``, and a tree that is lower than ``height`` skips it."""
 
-    Returns a row per request, repeated ones included: ``request``, a struct of its columns; the ``leaf``, ``subroot``
-    and ``root`` that its descent passed; and ``proof``, the siblings ``before`` and ``after`` the path at each level
-    from the leaf up. A record that is missing from the DAG fails the job.
-    """
-    require_columns(requests.columns, _PLACE, "The requests")
-    members = requests.select(*_PLACE, F.struct("*").alias("request"))
-    ordered = sort_evenly(members, [F.col("tree"), F.col("rank")])
-    dealt = spread(ordered.withColumn("party", F.expr(f"monotonically_increasing_id() div {_PARTY_SIZE}")), "party")
-    root = F.lit(manifest.root).cast("string")
-    parties = dealt.groupBy("party").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-    parties = parties.withColumns({"digest": root, "subroot": root, "path": F.array().cast(_PROOF_TYPE)})
+    field: str
+    weight: int
+    arity: int
+    height: int
 
-    records_so_far = 0
-    for level, size in sorted(manifest.level_sizes.items(), reverse=True):
-        records, records_so_far = manifest.nodes.where(F.col("level") == level).drop("level"), records_so_far + size
-        if fits_broadcast(requests.sparkSession, records_so_far * (manifest.arity + 1) * _DIGEST_BYTES):
-            opened = parties.join(F.broadcast(records), "digest", "left")
-        else:
-            opened = salted_join(materialize(parties), records, ["digest"], "left")
-        parties = _step_down(opened, manifest, level)
 
-    request, proof = F.explode("members.request").alias("request"), F.reverse("path").alias("proof")
-    return parties.select(request, F.col("digest").alias("leaf"), "subroot", root.alias("root"), proof)
+class _Party(NamedTuple):
+    digest: str
+    subroot: str
+    path: list[str]
+    places: list[dict]
 
 
-def fold_proof(leaf: Column, proof: Column) -> Column:
-    """The root that a leaf digest and a proof lead to. It needs nothing of the manifest."""
+def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
+    """The proof of each requested leaf. ``requests`` are any rows of ``manifest.leaves``, with any further columns.
 
-    def parent(node: Column, segment: Column) -> Column:
-        return F.sha2(F.concat_ws("", segment["before"], node, segment["after"]), 256)
+    Returns a row per request, repeated ones included: ``request``, a struct of its columns; the ``leaf``, ``subroot``
+    and ``root`` that its descent passed; ``proof``, a segment for each level from the leaf up; and the ``folded_root``
+    that the request's own ``leaf`` leads to with it. A record that is missing from the DAG fails the job.
+    """
+    require_columns(requests.columns, [*_PLACE, "leaf"], "The requests")
+    spark, root = requests.sparkSession, F.lit(manifest.root).cast("string")
+    members = sort_evenly(requests.select(*_PLACE, F.struct("*").alias("request")), [F.col("tree"), F.col("rank")])
+    party = F.expr(f"monotonically_increasing_id() div {_PARTY_SIZE}").alias("party")
+    gathered = members.select(party, F.struct("*").alias("member")).groupBy("party").agg(F.collect_list("member"))
+    start = {"digest": root, "subroot": root, "path": F.array().cast("array<string>")}
+    parties = gathered.toDF("party", "members").withColumns(start).drop("party")
+    tasks, schema = task_count(spark, members.count(), _REQUESTS_PER_TASK), parties.schema
+
+    def with_packs(arrived: DataFrame, level: int) -> DataFrame:
+        with stored_steps(spark):
+            packs = Lookup.of(manifest.packs.where(F.col("level") == level).drop("level"))
+            return packs.joined_to(materialize(arrived.repartition(tasks)), ["digest"], "left", rows_per_task=200)
+
+    tops = sorted(manifest.pack_levels, reverse=True) or [0]
+    for top, below in pairwise(tops):
+        parties = with_packs(parties, top).mapInArrow(partial(_as_parties, _steps(manifest, top, below)), schema)
+    fields = "leaf string, subroot string, proof array<string>, folded_root string"
+    proven = with_packs(parties, tops[-1]).mapInArrow(
+        partial(_as_proofs, _steps(manifest, tops[-1], 0)), f"{members.select('request').schema.toDDL()}, {fields}"
+    )
+    return proven.select("request", "leaf", "subroot", root.alias("root"), "proof", "folded_root")
 
-    return F.aggregate(proof, leaf, parent)
+
+def fold_proof(leaf: str, proof: Sequence[str]) -> str:
+    """The root that a leaf digest and a proof lead to. A recipient needs nothing else to check a document."""
+    node = leaf
+    for segment in proof:
+        node = hashlib.sha256(segment.replace(OWN_PLACE, node).encode()).hexdigest()
+    return node
 
 
 def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -76,35 +101,66 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """
     require_columns(docs.columns, ["doc_id", *manifest.fields], "The table of documents")
     key, place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key"), F.struct(*_PLACE)
-    shown, _ = finish_step(docs.select(key, leaf_digest(manifest.fields).alias("shown")))
-    ids, further_leaves = finish_step(
-        manifest.leaves.groupBy(key).agg(F.min(place).alias("place"), F.count("*").alias("leaves")), F.col("leaves") - 1
-    )
-    placed, _ = finish_step(lookup_join(shown, ids.drop("leaves"), ["key"], "left"))
+    shown, _ = finish_step(docs.select(key, leaf_digest(manifest.fields).alias("leaf")))
+    ids = manifest.leaves.groupBy(key).agg(F.min(place).alias("place"), (F.count("*") - 1).alias("further"))
+    ids, further_leaves = finish_step(in_few_tasks(ids, manifest.size), F.col("further"))
+    placed, _ = finish_step(lookup_join(shown, ids.drop("further"), ["key"], "left"))
     if further_leaves:
-        equal = manifest.leaves.groupBy(key, F.col("leaf").alias("shown")).agg(F.min(place).alias("own_place"))
-        matched = lookup_join(placed, equal, ["key", "shown"], "left")
+        equal = manifest.leaves.groupBy(key, "leaf").agg(F.min(place).alias("own_place"))
+        matched = lookup_join(placed, equal, ["key", "leaf"], "left")
         placed, _ = finish_step(matched.withColumn("place", F.coalesce("own_place", "place")))
 
-    proven = prove(manifest, placed.where("place IS NOT NULL").select("key.doc_id", "shown", "place.*"))
-    folded_root = fold_proof(F.col("request.shown"), F.col("proof")).alias("folded_root")
-    known = proven.select("request.doc_id", "leaf", "subroot", "root", "proof", folded_root)
+    proven = prove(manifest, placed.where("place IS NOT NULL").select("key.doc_id", "leaf", "place.*"))
+    known = proven.select("request.doc_id", "*").drop("request")
     rows = known.unionByName(placed.where("place IS NULL").select("key.doc_id"), allowMissingColumns=True)
     return rows.withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
 
 
-def _step_down(parties: DataFrame, manifest: Manifest, level: int) -> DataFrame:
-    """Split parties among their ``children``. One whose source has a lower tree waits at its subroot."""
-    is_top = level > manifest.source_levels
-    rank, power = ("tree", level - manifest.source_levels - 1) if is_top else ("rank", level - 1)
-    digit = f"int(member.{rank} div {manifest.arity**power}L % {manifest.arity})"
-    waits = F.lit(not is_top) & F.expr(f"members[0].height < {level}")
-    missing = F.raise_error(F.concat(F.lit("The manifest lacks the record of "), "digest"))
-    child = F.when(waits, F.col("digest")).otherwise(F.coalesce(F.get("children", "digit"), missing))
-    segment = F.expr(f"struct(slice(children, 1, digit) AS before, slice(children, digit + 2, {manifest.arity}) AS after)")
-    return parties.withColumn("digit", F.expr(f"explode(array_distinct(transform(members, member -> {digit})))")).select(
-        F.expr(f"filter(members, member -> {digit} = digit)").alias("members"),
-        child.alias("digest"),
-        (child if is_top else F.col("subroot")).alias("subroot"),
-        F.when(waits, F.col("path")).otherwise(F.concat("path", F.array(segment))).alias("path"),
-    )
+def _steps(manifest: Manifest, top: int, below: int) -> list[_Step]:
+    def step(level: int) -> _Step:
+        if level > manifest.source_levels:
+            return _Step("tree", manifest.arity ** (level - manifest.source_levels - 1), manifest.arity, 0)
+        return _Step("rank", manifest.arity ** (level - 1), manifest.arity, level)
+
+    return list(map(step, range(top, below, -1)))
+
+
+def _descend(steps: Sequence[_Step], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[_Party]]]:
+    """For each arriving party: its members in order, and the parties that they form after the steps."""
+    for row in blocks(batches, 1):
+        members = pa.RecordBatch.from_struct_array(row["members"].flatten())
+        members = members.sort_by([("tree", "ascending"), ("rank", "ascending")])
+        (arrived,) = row.drop_columns("members").to_pylist()
+        children = {record["digest"]: record["children"] for record in arrived.pop("records") or ()}
+        parties = [_Party(**arrived, places=members.select(_PLACE).to_pylist())]
+        for step in steps:
+            parties = [part for party in parties for part in _step_down(party, step, children)]
+        yield members.to_struct_array(), parties
+
+
+def _step_down(party: _Party, step: _Step, children_of: Mapping[str, list[str]]) -> Iterator[_Party]:
+    if party.places[0]["height"] < step.height:
+        yield party
+        return
+    if not (children := children_of.get(party.digest)):
+        raise LookupError(f"The manifest lacks the record of {party.digest}.")
+    for digit, places in groupby(party.places, lambda place: place[step.field] // step.weight % step.arity):
+        segment = "".join([*children[:digit], OWN_PLACE, *children[digit + 1 :]])
+        subroot = children[digit] if step.field == "tree" else party.subroot
+        yield _Party(children[digit], subroot, [*party.path, segment], list(places))
+
+
+def _as_parties(steps: Sequence[_Step], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members, parties in _descend(steps, batches):
+        digests, subroots, paths, places = zip(*parties, strict=True)
+        split, paths = as_lists(members, bounds_of(list(map(len, places)))), pa.array(paths, pa.list_(pa.string()))
+        yield pa.record_batch({"members": split, "digest": digests, "subroot": subroots, "path": paths})
+
+
+def _as_proofs(steps: Sequence[_Step], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for members, parties in _descend(steps, batches):
+        each = [(party.digest, party.subroot, party.path[::-1]) for party in parties for _ in party.places]
+        (leaves, subroots, proofs), requests = zip(*each, strict=True), members.field("request")
+        folded = list(map(fold_proof, requests.field("leaf").to_pylist(), proofs))
+        columns = [requests, leaves, subroots, pa.array(proofs, pa.list_(pa.string())), folded]
+        yield pa.record_batch(columns, ["request", "leaf", "subroot", "proof", "folded_root"])

@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError
@@ -32,7 +32,7 @@ def tree_of(nodes, arity):
     while len(nodes) > 1:
         for place, proof in zip(places, proofs, strict=True):
             first = place - place % arity
-            proof.append((nodes[first:place], nodes[place + 1 : first + arity]))
+            proof.append("".join([*nodes[first:place], "*", *nodes[place + 1 : first + arity]]))
         nodes = [digest(*nodes[first : first + arity]) for first in range(0, len(nodes), arity)]
         places = [place // arity for place in places]
     return nodes[0], proofs
@@ -53,7 +53,7 @@ def plain_proofs(rows, arity=3):
 
 def all_proofs(manifest):
     proofs = prove(manifest, manifest.leaves).select("request.tree", "request.rank", "request.doc_id", "*")
-    return [row[2:] for row in sorted(proofs.drop("request").collect())]
+    return [row[2:-1] for row in sorted(proofs.where("folded_root = root").drop("request").collect())]
 
 
 def odd_rows():
@@ -61,14 +61,16 @@ def odd_rows():
     sources = [source for source, size in sizes.items() for _ in range(size)]
     texts = [*ODD_TEXTS, "word " * 200_000, *(f"text\n{n}" for n in range(len(sources)))]
     rows = [(n * 37 % 1009 - 5, texts[n], source, ["en", None][n % 2], n or None) for n, source in enumerate(sources)]
-    return rows + [(None, "no id", "Z", None, 5), (None, "none either", "Z", None, 5), *[(2000, "", "copies", "", 0)] * 28]
+    without_ids = [(None, "no id", "Z", None, 5), (None, "none either", "Z", None, 5)]
+    return rows + without_ids + [(2000, "", "copies", "", 0)] * 28
 
 
 def test_every_proof_equals_the_plain_tree_and_copies_share_their_records(spark, any_size):
     rows = odd_rows()
     manifest = build_manifest(documents(spark, rows, MORE_COLUMNS))
     assert all_proofs(manifest) == plain_proofs(rows)
-    assert manifest.nodes.where(F.array_contains("children", leaf_of(*rows[-1]))).count() == 2
+    records = manifest.packs.select(F.inline("records"))
+    assert records.where(F.array_contains("children", leaf_of(*rows[-1]))).count() == 2
 
 
 @pytest.mark.parametrize(("sources", "arity"), [("a", 3), ("aaaaa", 2), ("abcde", 4)])
@@ -92,8 +94,8 @@ def test_a_stored_manifest_tells_unchanged_rows_from_all_others(spark, tmp_path)
     manifest = Manifest.load(spark, str(tmp_path))
     verdicts = audit(manifest, documents(spark, rows + altered, MORE_COLUMNS))
     assert bag(verdicts, "doc_id", "verified") == Counter((row[0], row in rows) for row in rows + altered)
-    with pytest.raises(SparkRuntimeException, match="lacks the record"):
-        all_proofs(replace(manifest, nodes=manifest.nodes.where("level > 1")))
+    with pytest.raises(PythonException, match="lacks the record"):
+        all_proofs(replace(manifest, packs=manifest.packs.where("level > 2")))
 
 
 def test_an_empty_corpus_has_no_root_and_verifies_nothing(spark):
