@@ -93,6 +93,29 @@ def test_creeping_centres_settle_in_fewer_passes_than_by_plain_steps_and_no_wors
     assert fit.squared_moves.sum() <= 1e-4 and fit.inertia <= 1.002 * plain.inertia
 
 
+def test_settled_points_are_not_read_again_and_change_no_result(spark, monkeypatch):
+    vectors = np.random.default_rng(3).random((3000, 2)) * [6, 3]
+    points, measure, read = as_points(spark, as_table(vectors)).coalesce(1), kmeans.measure, []
+
+    def counted(*arguments):
+        fits = measure(*arguments)
+        read.append(fits[0].sizes.sum())
+        return fits
+
+    monkeypatch.setattr(kmeans, "measure", counted)
+    monkeypatch.setattr(kmeans, "_FEWEST_POINTS_FOR_BORDER", 0)
+    centres, iterations = kmeans.continue_kmeans(points, dict(enumerate(vectors[:3].tolist())))
+    expected, plain_iterations = brute_force.lloyd(vectors, vectors[:3])
+    np.testing.assert_allclose(list(centres.values()), expected, atol=1e-9)
+    assert iterations == plain_iterations and min(read) < len(vectors) / 4
+
+    read.clear()
+    monkeypatch.setattr(Landmarks, "seeds", lambda _, k, __: vectors[:k])
+    for fit in kmeans.fit_kmeans(points, [2, 3]).values():
+        assert fit.inertia == pytest.approx(np.square(brute_force.distances(vectors, fit.centres).min(axis=1)).sum())
+    assert min(read) < len(vectors) / 4
+
+
 def test_kmeans_finds_rare_vectors(spark):
     points = as_points(spark, as_table([[0]] * 3000 + [[10], [20]]))
     assert list(kmeans.fit_kmeans(points, [3])[3].sizes) == [3000, 1, 1]
