@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.errors import MissingInputError
 from segmentry.functions.dates import day_start_micros, epoch_micros, from_epoch_micros, month_start, year_month
 from segmentry.operators import purchases
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize
@@ -32,6 +33,8 @@ class FeatureStore:
         self._markers = f"{folder}/merged_until"
         self._tallies = SortedTable(f"{folder}/tallies", _tally(tables.arrivals, F.lit(None)), "user_id")
         self._features = KeyedTable(self._spark, f"{folder}/features", ["user_id"])
+        if self.merged_until is not None and self._tallies.version is None:
+            raise MissingInputError(f"{folder} has features but no sorted tallies. Build the store in a new folder.")
 
     @property
     def merged_until(self) -> int | None:

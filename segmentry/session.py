@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which is far slower than not fusing a stage's operators at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # No job adds classes to its session, and a class loader per session makes every compilation ask the driver.
+    # No job adds classes to its session, and a class loader per session slows every compilation down.
     "spark.sql.artifact.isolation.enabled": "false",
     # Checkpoint files go away with the DataFrames that read them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -40,16 +40,16 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, C
         F.col("value").alias("text"),
     )
     records = _records(lines)
-    if (survey := _survey(records)).open_file:
+    if (summary := _summary(records)).open_file:
         records = _records(materialize(_with_quoted_lines_joined(lines)))
-        survey = _survey(records)
-    _require_well_formed(records, survey, path)
+        summary = _summary(records)
+    _require_well_formed(records, summary, path)
 
-    values = [_value(F.get("fields", place)) for place in range(len(survey.names or ()))]
+    values = [_value(F.get("fields", place)) for place in range(len(summary.names or ()))]
     if not values:
         return records, {}
-    is_header = (values[0] == survey.names[0]) & (F.array(*values) == F.lit(survey.names))
-    return records.where(~is_header), dict(reversed(list(zip(survey.names, values, strict=True))))
+    is_header = (values[0] == summary.names[0]) & (F.array(*values) == F.lit(summary.names))
+    return records.where(~is_header), dict(reversed(list(zip(summary.names, values, strict=True))))
 
 
 def _ends_in_quotes(text: Column) -> Column:
@@ -79,7 +79,7 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _survey(records: DataFrame) -> Row:
+def _summary(records: DataFrame) -> Row:
     """The least and the greatest header, a file with an open quote, and a file whose records differ in width."""
     files = records.groupBy("file").agg(
         F.transform(F.min_by("fields", F.struct(*_LINE, "part")), _value).alias("names"),
@@ -94,15 +94,15 @@ def _survey(records: DataFrame) -> Row:
     ).first()
 
 
-def _require_well_formed(records: DataFrame, survey: Row, path: str) -> None:
-    if survey.open_file:
-        raise InvalidDataError(f"{survey.open_file} has a quote that is never closed.")
-    if survey.names != survey.other_names:
-        raise SchemaError(f"The files of {path} do not share one header: {survey.names} and {survey.other_names}.")
-    if survey.ragged_file:
-        ragged = records.where((F.col("file") == survey.ragged_file) & (F.size("fields") != len(survey.names)))
+def _require_well_formed(records: DataFrame, summary: Row, path: str) -> None:
+    if summary.open_file:
+        raise InvalidDataError(f"{summary.open_file} has a quote that is never closed.")
+    if summary.names != summary.other_names:
+        raise SchemaError(f"The files of {path} do not share one header: {summary.names} and {summary.other_names}.")
+    if summary.ragged_file:
+        ragged = records.where((F.col("file") == summary.ragged_file) & (F.size("fields") != len(summary.names)))
         width, text = ragged.orderBy(*_LINE, "part").select(F.size("fields"), F.left("record", F.lit(80))).first()
-        raise InvalidDataError(f"{survey.ragged_file} has {width} fields instead of {len(survey.names)} at {text!r}.")
+        raise InvalidDataError(f"{summary.ragged_file} has {width} fields instead of {len(summary.names)} at {text!r}.")
 
 
 def _with_quoted_lines_joined(lines: DataFrame) -> DataFrame:

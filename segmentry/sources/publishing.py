@@ -32,7 +32,10 @@ class Published:
     def find(self, name: str) -> str | None:
         """Where the output of that name is; None if no finished run holds it."""
         holding = (run for run in self._runs if folders.exists(self._spark, f"{run}/{name}"))
-        return next((f"{run}/{name}" for run in holding if folders.is_finished(self._spark, run)), None)
+        path = next((f"{run}/{name}" for run in holding if folders.is_finished(self._spark, run)), None)
+        if path and folders.exists(self._spark, f"{self._folder}/{name}"):
+            log.warning("Reading the published %s, not %s/%s.", path, self._folder, name)
+        return path
 
     def path(self, name: str) -> str:
         """The published output of that name, or else the folder's own entry."""
