@@ -32,6 +32,18 @@ def stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_defaults(spark, SMALL_BATCHES | _SHORT_LIVED_SHUFFLES)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows whose texts go through Python, without the memory that Spark's own batch size takes.
+
+    If the session has chosen a size, they stay lazy. Otherwise they are stored now, under a size that is not left
+    behind.
+    """
+    if all(rows.sparkSession.conf.get(key, None) for key in SMALL_BATCHES):
+        return rows
+    with stored_steps(rows.sparkSession):
+        return materialize(rows)
+
+
 def finish_step(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """Checkpoint the rows, count them or sum ``weight`` over them, and free the shuffles that led to them.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.common.batches import text_function
-from segmentry.llm.common.steps import ids_and_texts, typed_columns
+from segmentry.llm.common.steps import ids_and_texts, stored_steps, typed_columns
 from segmentry.llm.quality.isolation_forest import IsolationForest
 from segmentry.llm.quality.statistics import STATISTICS, count_statistics
 from segmentry.operators.common.matrices import to_matrix
@@ -51,7 +51,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     needs some twenty times its bytes.
     """
     count = text_function(count_statistics, ", ".join(f"{name} bigint" for name in STATISTICS))
-    return materialize(ids_and_texts(docs).select("doc_id", count("text").alias("counts")).select("doc_id", "counts.*"))
+    counted = ids_and_texts(docs).select("doc_id", count("text").alias("counts"))
+    with stored_steps(docs.sparkSession):
+        return materialize(counted.select("doc_id", "counts.*"))
 
 
 def fit_anomaly_rule(

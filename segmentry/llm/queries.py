@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.errors import MissingInputError
+from segmentry.llm.common.steps import in_small_batches
 from segmentry.llm.common.words import words_sha256
 from segmentry.llm.languages import identify_languages, learn_languages
 from segmentry.llm.licenses.scan import scan_licenses
@@ -92,7 +93,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade, its probability of being clean, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return grade_documents(docs, fit_grader(docs, ratings_of(read_table(spark, data_dir, "labels"))), CLEAN_GRADE)
+    model = fit_grader(docs, ratings_of(read_table(spark, data_dir, "labels")))
+    return in_small_batches(grade_documents(docs, model, CLEAN_GRADE))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +110,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return in_small_batches(packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's best language, learnt from four fifths of them, and whether its margin is too narrow."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.expr("crc32(CAST(doc_id AS string)) % 5 <=> 0")
-    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
+    return in_small_batches(identify_languages(docs, learn_languages(docs.where(~held_out)))).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("best_language").alias("lang_pred"),
@@ -129,4 +131,4 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to runs of thirteen that an earlier one holds, and a digest of the rest."""
     cut = remove_copied_passages(read_table(spark, data_dir, "documents"), window=13)
     kept = words_sha256(F.col("document.text")).alias("kept_sha256")
-    return cut.select("document.doc_id", "n_words", "n_removed", kept, "longest_repeat")
+    return in_small_batches(cut.select("document.doc_id", "n_words", "n_removed", kept, "longest_repeat"))

@@ -20,7 +20,7 @@ def test_held_out_texts_odd_texts_and_narrow_margins(spark):
     assert list(model.dictionaries) == ["aa", "bb", "cc"]
 
     clear = [(prose(-n, 20 + 90 * n, language), language) for language in SYLLABLES for n in range(1, 20)]
-    clear += [(prose(-1, 60, "cc").upper(), "cc"), (f"{prose(-1, 900, 'aa')} {prose(-1, 9000, 'bb')}", "bb")]
+    clear += [(prose(-1, 60, "cc").upper(), "cc"), (f"{prose(-1, 900, 'aa')} {prose(-1, 200_000, 'bb')}", "bb")]
     texts = [*ODD_TEXTS, "Ни один словарь не знает этих слов", *(text for text, _ in clear)]
     rows = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert [row.language for row in rows[-len(clear) :]] == [language for _, language in clear]

@@ -66,6 +66,9 @@ def test_a_fitted_model_long_texts_and_odd_rows_leave_the_session_as_it_was(spar
     sizes = {queries.quality_rules: "n_words", queries.license_scan: "n_words", queries.source_mix: "size"}
     for query, size in sizes.items():
         assert query(spark, folder).where("doc_id = 500").first()[size] == 200_000
+    docs = queries.read_table(spark, folder, "documents")
+    alone = corpus_pipeline.keep_clean_documents(spark, docs, folder)
+    assert bag(alone) == bag(spark.read.parquet(f"{tmp_path}/out/quality_classifier.parquet"))
     assert spark.conf.getAll == settings
 
 
