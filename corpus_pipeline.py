@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.llm.common.steps import in_small_batches
 from segmentry.llm.mixing import apply_mix
 from segmentry.llm.near_duplicates.join import drop_near_duplicates, near_duplicate_groups
 from segmentry.llm.quality.classifier import fit_grader, select_by_grade
@@ -25,7 +26,8 @@ from segmentry.sources.folders import job_folder
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, fitted on the folder's labels, takes for junk or toxic."""
-    return select_by_grade(docs, fit_grader(docs, ratings_of(read_table(spark, sf_dir, "labels"))), CLEAN_GRADE)
+    model = fit_grader(docs, ratings_of(read_table(spark, sf_dir, "labels")))
+    return in_small_batches(select_by_grade(docs, model, CLEAN_GRADE))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length("document.text")).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(document.alias("kept")).select("kept.*")
+    remaining = cut.where("n_removed = 0 OR n_removed < n_words").select(document.alias("kept"))
+    return in_small_batches(remaining.select("kept.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row, repeats included, into pieces of training sequences. A second copy goes to later steps."""
-    return packed_pieces(docs)
+    return in_small_batches(packed_pieces(docs))
 
 
 STAGES = [
