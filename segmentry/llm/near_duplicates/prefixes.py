@@ -3,24 +3,31 @@
 Pages on one template agree in most minwise tokens, so they stay in one node and pass the sketches, although they are no
 near copies. Their shingles are put in one order, the rarest first. Two sets overlap in no more than what remains of
 either from their first common shingle, and for such pages that is too little: their own shingles all come first.
+
+The documents form blocks. A block counts its shingles before the shuffle and gets the totals back, so a template's
+shingles travel once per block and not once per page.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.common.arrays import as_lists, bounds_of
+from segmentry.llm.common.arrays import as_lists, bounds_of, ranges, rows_of, run_bounds
 from segmentry.llm.common.batches import text_function
 from segmentry.llm.common.steps import finish_step
 from segmentry.llm.near_duplicates.shingles import shingle_sets
 from segmentry.operators.common.joins import lookup_join
 from segmentry.operators.common.sizing import materialize
 
+_DOCUMENTS_PER_BLOCK = 1024
+
 
 def prefix_nodes(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Nodes in which every similar pair of ``texts`` (``doc_id``, ``component``, ``text``) of two components meets.
@@ -34,24 +41,51 @@ def prefix_nodes(texts: DataFrame, shingle_words: int, threshold: Fraction) -> D
         return {"shingles": as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))}
 
     shingles = text_function(listed, "shingles array<bigint>")("text")["shingles"].alias("shingles")
-    sets = materialize(texts.select("doc_id", "component", F.monotonically_increasing_id().alias("row"), shingles))
-    held = sets.selectExpr("row", "doc_id", "component", "bigint(size(shingles)) AS n", "explode(shingles) AS node")
-    has_strangers = F.min("component") < F.max("component")
-    counted = held.groupBy("node").agg(F.count("*").alias("holders"), has_strangers.alias("has_strangers"))
+    block = F.expr(f"monotonically_increasing_id() div {_DOCUMENTS_PER_BLOCK} AS block")
+    sets = materialize(texts.hint("rebalance").select("doc_id", "component", block, shingles))
+    held = materialize(sets.mapInArrow(_count_in_blocks, "block long, node long, holders long, low long, high long"))
+    counted = held.groupBy("node").agg(F.sum("holders").alias("holders"), F.expr("min(low) < max(high) AS is_shared"))
 
     # Shingles that only one component holds count as the rarest of all, and need not be listed.
-    commonest_first = Window.partitionBy("row").orderBy(F.desc("holders"), "node")
-    shared = lookup_join(held, counted.where("has_strangers").drop("has_strangers"), ["node"])
-    placed = shared.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
-    # A similar pair overlaps in at least t / (1 + t) of the sum of its sizes, which bounds the partner's size.
-    above, below = threshold.numerator, threshold.denominator
-    largest_partner = F.expr(f"remaining * {above + below} div {above} - n").alias("largest_partner")
-    in_prefix = placed.where(f"remaining * {below} >= n * {above}")
-    prefixes, _ = finish_step(in_prefix.select("node", "doc_id", "component", "n", largest_partner))
+    shared = lookup_join(held.select("block", "node"), counted.where("is_shared").drop("is_shared"), ["node"])
+    placed = sets.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        lambda own, totals: _prefixes(own, totals, threshold),
+        "node long, doc_id long, component long, n long, largest_partner long",
+    )
+    prefixes, _ = finish_step(placed)
 
-    limits = prefixes.groupBy("node").agg(F.min("n").alias("smallest"), F.max("largest_partner").alias("largest"))
+    has_strangers = (F.min("component") < F.max("component")).alias("has_strangers")
+    extremes = F.min("n").alias("smallest"), F.max("largest_partner").alias("largest")
+    limits = prefixes.groupBy("node").agg(*extremes, has_strangers).where("has_strangers").drop("has_strangers")
     possible = lookup_join(prefixes, limits.where("smallest <= largest"), ["node"])
     members, _ = finish_step(possible.where("largest_partner >= smallest AND n <= largest"))
     leader = F.min_by("doc_id", F.struct(-F.col("largest_partner"), "doc_id")).alias("leader")
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), leader, has_strangers.alias("has_strangers"))
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), leader, has_strangers)
     return lookup_join(members.select("node", "doc_id"), nodes.where("has_strangers").drop("has_strangers"), ["node"])
+
+
+def _count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and shingle: its holders, and the least and the greatest of their components."""
+    for sets in batches:
+        owners = pc.list_parent_indices(sets["shingles"])
+        held = pa.table(sets.select(["block", "component"]).take(owners))
+        held = held.append_column("node", sets["shingles"].flatten()).group_by(["block", "node"], use_threads=False)
+        counted = held.aggregate([("component", "count"), ("component", "min"), ("component", "max")])
+        names = {"component_count": "holders", "component_min": "low", "component_max": "high"}
+        yield from counted.rename_columns(names).select(["block", "node", *names.values()]).to_batches()
+
+
+def _prefixes(sets: pa.Table, totals: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each shared shingle from which enough of a block's document remains, and the largest partner that this allows."""
+    commonest_first = totals.sort_by([("holders", "descending"), ("node", "ascending")])["node"].combine_chunks()
+    sizes = pc.list_value_length(sets["shingles"]).to_numpy().astype(np.int64)
+    ranks = pc.index_in(pc.list_flatten(sets["shingles"]), commonest_first).fill_null(-1).to_numpy()
+    owners, ranks = np.divmod(np.sort(((rows_of(bounds_of(sizes)) << 32) + ranks)[ranks >= 0]), 1 << 32)
+    counts = np.diff(run_bounds(owners))
+    remaining, n = ranges(np.ones_like(counts), counts), sizes[owners]
+    # A similar pair overlaps in at least t / (1 + t) of the sum of its sizes.
+    above, below = threshold.numerator, threshold.denominator
+    ids = {name: sets[name].take(owners) for name in ("doc_id", "component")}
+    columns = {"node": commonest_first.take(ranks), **ids, "n": n}
+    columns["largest_partner"] = remaining * (above + below) // above - n
+    return pa.table(columns).filter(remaining * below >= n * above)
