@@ -90,7 +90,7 @@ def _hits(files: DataFrame, index: LicenseIndex) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        F.transform(F.array_compact(F.array_distinct(blocks)), passage).alias("passages"),
+        F.transform(F.array_distinct(F.array_compact(blocks)), passage).alias("passages"),
     )
     hits = passages.select("*", F.inline_outer("passages")).withColumn("position", F.explode_outer("positions"))
     return hits.withColumn("word", F.get("passage", F.expr("position - passage_start"))).drop("passages", "positions")
