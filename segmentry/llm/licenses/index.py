@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.literals import constant_array
 from segmentry.llm.licenses.templates import Template
 from segmentry.operators.common.sizing import as_lookup, small_frame
 
@@ -33,7 +34,11 @@ class LicenseIndex:
 
     @classmethod
     def build(cls, files: DataFrame, templates: Sequence[Template], rare_words: int, slack: int) -> LicenseIndex:
-        """Index each template under so many of its key words, those that the fewest ``words`` of the files hold."""
+        """Index each template under so many of its key words, those that the fewest ``words`` of the files hold.
+
+        A match is found from the rarest of these words that it has. It has most of them, or all if it is exact, so only
+        the rarer half, or the rarest alone, needs to be looked up.
+        """
         idf = inverse_frequencies(files, sorted({word for template in templates for word in template.words}))
         entries, postings = [], []
         for number, template in enumerate(templates):
@@ -42,7 +47,7 @@ class LicenseIndex:
             key_terms = (term for term in terms if any(term[0] in phrase for phrase in phrases))
             rare = sorted(key_terms, key=lambda term: -term[2])[:rare_words]
             band = 0 if template.exact else slack + math.isqrt(len(terms))
-            for rank, (word, offset, _) in enumerate(rare):
+            for rank, (word, offset, _) in enumerate(rare[: 1 if template.exact else math.ceil(len(rare) / 2)]):
                 postings.append((word, number, offset, len(terms), band, rare[:rank], rare[rank + 1 :]))
         return cls(
             as_lookup(small_frame(files.sparkSession, entries, _TEMPLATES)),
@@ -55,7 +60,7 @@ class LicenseIndex:
 def inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """The smoothed inverse document frequency (IDF) of each word of the vocabulary over the ``words`` of all files."""
     # Every file also counts for the empty word, which gives the number of files in the same pass.
-    held = F.array_append(F.array_distinct(F.filter("words", lambda word: word.isin(*vocabulary))), "")
+    held = F.array_append(F.array_intersect("words", constant_array(vocabulary, "string")), "")
     counts = dict(files.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 

@@ -11,16 +11,17 @@ is too large to broadcast.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.errors import InvalidOptionError
+from segmentry.functions.literals import constant_array
 from segmentry.llm.common.steps import ids_and_texts
 from segmentry.llm.licenses.index import LicenseIndex
-from segmentry.llm.licenses.templates import NAMES, NOTICES, WORD_PATTERN, Template
+from segmentry.llm.licenses.templates import NAMES, NOTICES, Template
+from segmentry.llm.licenses.words import file_words
 
 
 def scan_licenses(
@@ -47,9 +48,7 @@ def scan_licenses(
     """
     if not templates or rare_words < 1 or slack < 0:
         raise InvalidOptionError("A scan needs a template, at least one rare word of each, and no negative slack.")
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-    files = ids_and_texts(docs).select("doc_id", _computed_once(words).alias("words"))
+    files = ids_and_texts(docs).select("doc_id", _computed_once(file_words(F.col("text"))).alias("words"))
     index = LicenseIndex.build(files, templates, rare_words, slack)
 
     # The stretch begins a band before the template's start, or at the start of the text, which is then ``clipped`` off.
@@ -72,7 +71,8 @@ def _computed_once(value: Column) -> Column:
 def _hits(files: DataFrame, index: LicenseIndex) -> DataFrame:
     """Each ``position`` of a rare ``word`` with the ``passage`` around it, and a row of nulls for a file without any.
 
-    A file is cut into passages before its hits become rows, so that no hit carries all words of a long file.
+    Only a file that holds a rare word is gone through word by word. It is cut into passages before its hits become
+    rows, so that no hit carries all words of a long file.
     """
     reach = index.reach
 
@@ -86,11 +86,12 @@ def _hits(files: DataFrame, index: LicenseIndex) -> DataFrame:
         return F.struct(start.alias("passage_start"), words.alias("passage"), positions.alias("positions"))
 
     blocks = F.transform("words", lambda word, position: F.when(is_rare(word), position - position % reach))
+    has_hits = F.arrays_overlap("words", constant_array(index.rare_words, "string"))
     passages = files.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        F.transform(F.array_distinct(F.array_compact(blocks)), passage).alias("passages"),
+        F.when(has_hits, F.transform(F.array_distinct(F.array_compact(blocks)), passage)).alias("passages"),
     )
     hits = passages.select("*", F.inline_outer("passages")).withColumn("position", F.explode_outer("positions"))
     return hits.withColumn("word", F.get("passage", F.expr("position - passage_start"))).drop("passages", "positions")

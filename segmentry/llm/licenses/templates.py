@@ -3,19 +3,10 @@
 from __future__ import annotations
 
 import re
-import string
 from dataclasses import dataclass
 
 from segmentry.errors import InvalidOptionError
-
-# Once A to Z are in lower case, a word is a run of anything but ASCII controls, spaces and punctuation.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def words_of(text: str) -> list[str]:
-    """The words of a template, by the rule that the scan applies to documents."""
-    return re.findall(WORD_PATTERN, text.translate(_LOWER_CASE))
+from segmentry.llm.licenses.words import words_of
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from segmentry.errors import InvalidOptionError
 from segmentry.llm import queries
 from segmentry.llm.licenses.scan import scan_licenses
 from segmentry.llm.licenses.templates import Template
+from segmentry.llm.licenses.words import file_words
 from tests.llm.made_up import ODD_TEXTS, bag, documents, prose
 
 
@@ -76,6 +77,14 @@ def test_every_mention_is_found(spark, tmp_path):
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and row.score == bool(row.n_base)
 
 
+def test_only_a_to_z_change_their_case(spark):
+    draw, plain = random.Random(0), [*map(chr, range(128))]
+    alphabets = plain, [*plain, *"\u212aİÉß\x80\xa0\U0001d400" * 4]
+    texts = [None, "", *("".join(draw.choices(alphabet, k=30)) for alphabet in alphabets * 100)]
+    for text, words in documents(spark, enumerate(texts)).select("text", file_words(F.col("text"))).collect():
+        assert words == words_of(text)
+
+
 def test_notices_tolerate_changed_words_but_not_a_missing_key_phrase(spark):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
     texts = [
