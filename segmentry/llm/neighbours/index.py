@@ -59,7 +59,7 @@ def build_index(
     The centroids are fitted by K-Means on at most ``sample_rows`` vectors. A list is dealt by id into cells of about
     ``cell_rows`` vectors at most, so one that holds many copies of a vector is just more cells.
     """
-    usable = usable_vectors(vectors)
+    usable, _ = finish_step(usable_vectors(vectors))
     lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if not lengths:
         return None

@@ -88,7 +88,10 @@ def probes_for_recall(index: VectorIndex, sample: DataFrame, k: int, recall: flo
 
 
 def _scan(index: VectorIndex, queries: DataFrame, skipped: int, k: int, deviations: float) -> DataFrame:
-    """The hits in each query's first ``probes`` lists after the ``skipped`` ones."""
+    """The hits in each query's first ``probes`` lists after the ``skipped`` ones.
+
+    A cell is sorted just ahead of its probes. So it reaches Python once, and any number of probes can stream past it.
+    """
     layout = index.layout
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,15 +109,19 @@ def _scan(index: VectorIndex, queries: DataFrame, skipped: int, k: int, deviatio
                     yield pa.RecordBatch.from_pylist([{"cells": cells, **probe}])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, cell = None, None
         for batch in blocks(batches, 1):
-            ids, floors = (batch[name][0].values.to_numpy() for name in ("query_ids", "floors"))
-            vectors = np.frombuffer(batch["queries"][0].as_py()).reshape(len(ids), -1)
-            probing = Vectors.rotated(ids, vectors, layout.rotation)
-            hits, _ = scan_cell(probing, read_cell(batch, 0), floors, k, deviations)
-            yield pa.record_batch({"query_id": ids[hits.query], "vec_id": hits.vec_id, "score": hits.score})
+            if batch["ids"][0].is_valid:
+                number, cell = batch["cell"][0].as_py(), read_cell(batch, 0)
+            elif batch["cell"][0].as_py() == number:
+                ids, floors = (batch[name][0].values.to_numpy() for name in ("query_ids", "floors"))
+                vectors = np.frombuffer(batch["queries"][0].as_py()).reshape(len(ids), -1)
+                hits, _ = scan_cell(Vectors.rotated(ids, vectors, layout.rotation), cell, floors, k, deviations)
+                yield pa.record_batch({"query_id": ids[hits.query], "vec_id": hits.vec_id, "score": hits.score})
 
     probes = queries.mapInArrow(route, _PROBES).withColumn("cell", F.explode("cells")).drop("cells")
-    return spread(probes, "cell").join(spread(index.cells, "cell").hint("merge"), "cell").mapInArrow(scan, _HITS)
+    meetings = spread(index.cells.unionByName(probes, allowMissingColumns=True), "cell")
+    return meetings.sortWithinPartitions("cell", F.isnull("ids")).mapInArrow(scan, _HITS)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
