@@ -261,6 +261,13 @@ def test_cells_are_bounded_and_lose_no_point(spark, awkward):
     assert cells.depth > 1 and max(sizes) <= 12 and sum(sizes) == len(distinct)
 
 
+def test_a_probe_that_reaches_every_cell_is_not_copied_for_each(spark):
+    points = as_points(spark, as_table(np.random.default_rng(0).normal(size=(4000, 6))))
+    cells = Cells.cut(points, dimensions=6, cell_size=8)
+    probe = points.where("user_id = 'U00000'").selectExpr("vector", "100D AS search_radius")
+    assert 0 < cells.visits(probe).count() < cells.residents.select("cell").distinct().count() / 5
+
+
 def test_look_alikes_are_within_their_slack(spark, data_dir):
     assert_near_peers(brute_force.vectors_of(data_dir), alternatives.similar_learners(spark, data_dir), 5, 1.09)
 
