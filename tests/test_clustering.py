@@ -309,6 +309,15 @@ def test_density_clusters_chain_across_many_tiny_cells(spark, awkward, radius):
     assert_exact_density_clusters(awkward, density_clusters(as_points(spark, awkward), 3, radius, settings), 7)
 
 
+def test_a_dense_cloud_is_clustered_without_storing_its_pairs(spark, monkeypatch):
+    cloud, stored, frame_type = as_table(np.random.default_rng(0).normal(size=(600, 3))), [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    clusters = density_clusters(as_points(spark, cloud), 3, 5.0, DensitySettings(min_neighbours=24, cell_size=20))
+    assert_exact_density_clusters(cloud, clusters, 24)
+    assert max(rows.count() for rows in stored) < len(cloud) ** 2 / 5
+
+
 def test_the_radius_is_searched_when_the_first_guess_leaves_too_little_noise(spark, awkward):
     settings = DensitySettings(min_neighbours=7, noise_range=(0.2, 0.3), cell_size=24)
     noise = assert_exact_density_clusters(awkward, density_clusters(as_points(spark, awkward), 3, None, settings), 7)
