@@ -126,28 +126,29 @@ def segment_sales(enrollments: DataFrame, segments: DataFrame) -> DataFrame:
 def drilldown(enrollments: DataFrame, courses: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Purchases, exact distinct buyers and revenue for every subset of the course ``dimensions``.
 
-    The log is reduced per buyer first and the subsets are expanded within each buyer's partition. So the
-    multiplied rows are never shuffled, and counting a group's rows counts its distinct buyers.
+    Sales add up, so they are summed for the finest combinations as the log is read. Distinct buyers do not. For them
+    only buyer and course ids are shuffled, once, and the subsets are expanded within tasks of bounded size. So the
+    multiplied rows are neither shuffled nor spilled, and counting a group's rows counts its distinct buyers.
     """
-    sums = [F.sum(name).alias(name) for name in ("rows", "priced_rows", "spend")]
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
     kept = {
         name: F.when(F.col("rolled_up").bitwiseAND(1 << bit) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
+
+    def in_all_subsets(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rolled_up", subsets).withColumns(kept)
+
+    sales = enrollments.join(courses, "course_id", "left").groupBy(*dimensions).agg(*_partial_sales())
+    bought = purchases.tally_by_buyer(enrollments).join(courses, "course_id", "left").select("user_id", *dimensions)
+    buyers = in_all_subsets(bought).distinct().groupBy("rolled_up", *dimensions).agg(F.count("*").alias("buyers"))
     return (
-        enrollments.join(courses, "course_id", "left")
-        .groupBy("user_id", *dimensions)
-        .agg(*_partial_sales())
-        .repartition("user_id")
-        .withColumn("rolled_up", subsets)
-        .withColumns(kept)
-        .groupBy("user_id", "rolled_up", *dimensions)
-        .agg(*sums)
+        in_all_subsets(sales.where("rows > 0"))
+        .unionByName(buyers, allowMissingColumns=True)
         .groupBy("rolled_up", *dimensions)
         .agg(
             F.sum("rows").alias("enrollment_count"),
-            F.count("user_id").alias("active_learners"),
+            total_count("buyers").alias("active_learners"),
             total_money("spend").alias("revenue"),
             _mean_amount(),
         )
