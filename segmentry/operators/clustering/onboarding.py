@@ -23,8 +23,9 @@ EARLY_COURSES = 3
 def early_courses(learners: DataFrame, courses: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Per registered learner, the day of their first dated catalogue course and ``early``: their first courses."""
     course = F.struct("first_enrolled_on", "course_id", *purchases.COURSE_ATTRIBUTES)
+    owned = purchases.by_buyer(purchases.ownership(purchases.dated(enrollments)), enrollments)
     return (
-        gather_buyers(purchases.ownership(purchases.dated(enrollments)), courses, "inner")
+        gather_buyers(owned, courses, "inner")
         .groupBy(*BUYER)
         .agg(
             F.min("first_enrolled_on").alias("joined_on"),

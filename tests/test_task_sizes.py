@@ -5,8 +5,11 @@ import re
 import pytest
 
 from segmentry.jobs import all_jobs
+from segmentry.operators import features
 from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING
+from segmentry.operators.preferences import gather_buyers
 from segmentry.operators.purchases import ROWS_PER_TASK_SETTING
+from segmentry.operators.recommending import tastes
 from segmentry.sources.tables import Tables
 from tests.comparing import assert_same_table, stated_result
 
@@ -31,3 +34,51 @@ def test_the_drilldown_shuffles_buyers_once_into_small_tasks(spark, odd_dir, cap
     (tasks,) = re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", capsys.readouterr().out)
     assert int(tasks) * ROWS_PER_TASK >= Tables(spark, odd_dir).enrollments.count()
     assert_same_table(drilldown, stated_result(odd_dir, "revenue_drilldown"))
+
+
+class BuyersGathered(Exception):
+    """Ends a job whose later steps are of no interest."""
+
+
+def watch_task_sizes(monkeypatch, stop=False):
+    """A list that gets the mean number of tallies in a task, each time that a job gathers its buyers."""
+    sizes = []
+
+    def gather(*arguments):
+        gathered = gather_buyers(*arguments)
+        sizes.append(gathered.count() / max(gathered.rdd.getNumPartitions(), 1))
+        if stop:
+            raise BuyersGathered
+        return gathered
+
+    for module in (features, tastes):
+        monkeypatch.setattr(module, "gather_buyers", gather)
+    return sizes
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "buyer_preferences",
+    ],
+)
+def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monkeypatch, name):
+    expected = all_jobs()[name](spark, odd_dir).toArrow()
+    request.getfixturevalue("small_tasks")
+    sizes = watch_task_sizes(monkeypatch)
+    assert_same_table(all_jobs()[name](spark, odd_dir), expected)
+    assert 0 < max(sizes) <= ROWS_PER_TASK
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "learner_features",
+    ],
+)
+def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, name):
+    sizes = watch_task_sizes(monkeypatch, stop=True)
+    with pytest.raises(BuyersGathered):
+        all_jobs()[name](spark, odd_dir)
+    assert 0 < sizes[0] <= ROWS_PER_TASK
