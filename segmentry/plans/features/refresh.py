@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from segmentry.errors import MissingInputError
 from segmentry.functions.dates import day_start_micros, epoch_micros, from_epoch_micros, month_start, year_month
 from segmentry.operators import purchases
+from segmentry.operators.common.joins import Lookup
 from segmentry.operators.common.sizing import as_lookup, collect_bounded, materialize
 from segmentry.operators.features import buyer_totals, feature_columns
 from segmentry.sources import folders
@@ -31,7 +32,7 @@ class FeatureStore:
     def __init__(self, tables: Tables, folder: str) -> None:
         self._spark, self._learners, self._courses = tables.spark, tables.learners.select("user_id"), tables.courses
         self._markers = f"{folder}/merged_until"
-        self._tallies = SortedTable(f"{folder}/tallies", _tally(tables.arrivals, F.lit(None)), "user_id")
+        self._tallies = SortedTable(f"{folder}/tallies", _tally(tables.arrivals.limit(0), F.lit(None)), "user_id")
         self._features = KeyedTable(self._spark, f"{folder}/features", ["user_id"])
         if self.merged_until is not None and self._tallies.version is None:
             raise MissingInputError(f"{folder} has features but no sorted tallies. Build the store in a new folder.")
@@ -47,37 +48,38 @@ class FeatureStore:
 
     def build(self, enrollments: DataFrame, until: int) -> None:
         """Write the first table, with a row for every learner, from the rows received up to ``until``."""
-        self._take_in(enrollments, until, F.lit(None), self._learners)
+        self._take_in(enrollments, until, F.lit(None), Lookup.of(self._learners))
 
     def merge(self, enrollments: DataFrame, until: int) -> None:
         """Take in one month's rows up to ``until``, rewriting only their learners. Repeating it changes nothing."""
         buyers = _received(enrollments, self.merged_until, until).select("user_id").distinct()
-        changed = as_lookup(self._learners.join(as_lookup(buyers), "user_id", "left_semi"))
+        changed = Lookup.of(self._learners.join(as_lookup(buyers), "user_id", "left_semi"))
         self._take_in(enrollments, until, year_month(from_epoch_micros(until)), changed)
 
     def add_new_learners(self) -> None:
         """Give a row to the learners who have registered since, whether or not they have bought anything."""
-        missing = as_lookup(self._learners.join(self._features.read(), "user_id", "left_anti"))
-        if not missing.isEmpty():
+        missing = Lookup.of(self._learners.join(self._features.read(), "user_id", "left_anti"))
+        if not missing.rows.isEmpty():
             self._recompute(missing)
 
-    def _take_in(self, enrollments: DataFrame, until: int, batch: Column, learners: DataFrame) -> None:
+    def _take_in(self, enrollments: DataFrame, until: int, batch: Column, learners: Lookup) -> None:
         self._tallies.append(_tally(_received(enrollments, self._tallies.version, until), batch), until)
         self._recompute(learners)
         folders.mark_finished(self._spark, f"{self._markers}/{until}")
 
-    def _recompute(self, learners: DataFrame) -> None:
-        tallies = self._tallies.read_near(learners).join(learners, "user_id", "left_semi")
-        totals = buyer_totals(purchases.merge_tallies(tallies.repartition("user_id")), self._courses)
+    def _recompute(self, learners: Lookup) -> None:
+        stored = self._tallies.read_near(learners.rows)
+        tallies = purchases.of_buyers(stored, learners)
+        totals = buyer_totals(purchases.merge_tallies(tallies), self._courses)
         last_batches = tallies.where("batch IS NOT NULL").groupBy("user_id").agg(F.max("batch").alias("last_batch"))
-        rows = learners.join(totals, "user_id", "left").join(last_batches, "user_id", "left")
+        rows = learners.rows.join(totals, "user_id", "left").join(last_batches, "user_id", "left")
         version = self._features.version
         features = rows.select("user_id", *feature_columns(self._courses), "last_batch")
         self._features.upsert(features, 0 if version is None else version + 1)
 
 
 def _tally(enrollments: DataFrame, batch: Column) -> DataFrame:
-    return purchases.tally(enrollments).withColumn("batch", batch.cast("string"))
+    return purchases.tally_by_buyer(enrollments).withColumn("batch", batch.cast("string"))
 
 
 def _received(enrollments: DataFrame, after: int | None, until: int | None = None) -> DataFrame:

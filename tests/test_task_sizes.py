@@ -60,6 +60,7 @@ def watch_task_sizes(monkeypatch, stop=False):
     "name",
     [
         "buyer_preferences",
+        "incremental_feature_refresh",
     ],
 )
 def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monkeypatch, name):
