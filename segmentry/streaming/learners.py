@@ -12,6 +12,7 @@ from segmentry.operators.clustering.codes import Codes
 from segmentry.operators.clustering.model import SegmentModel
 from segmentry.operators.clustering.naming import with_segment_name
 from segmentry.operators.clustering.scaling import FeatureScaler
+from segmentry.operators.common.joins import Lookup
 from segmentry.operators.common.sizing import as_lookup, materialize
 from segmentry.operators.features import cumulative_buyer_totals, feature_columns
 from segmentry.plans.population import Population
@@ -101,22 +102,24 @@ def stream_online_segments(
 
     def tally(rows: DataFrame) -> DataFrame:
         period = F.floor(month_number(F.col("received_at")) / months_per_step)
-        return purchases.tally(rows.withColumn("period", period), by=["user_id", "period"])
+        return purchases.tally_by_buyer(rows.withColumn("period", period), by=["user_id", "period"])
 
-    tallies = SortedTable(f"{job.folder}/tallies", tally(job.tables.arrivals), "user_id")
+    tallies = SortedTable(f"{job.folder}/tallies", tally(job.tables.arrivals.limit(0)), "user_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(tally(batch))
         tallies.append(arrived, batch_id)
-        buyers = as_lookup(learners.join(arrived.groupBy("user_id").agg(F.min("period").alias("since")), "user_id"))
-        history = tallies.read_near(buyers).join(buyers, "user_id", "left_semi")
-        changed = cumulative_buyer_totals(history, courses, "period").join(buyers, "user_id").where("period >= since")
+        buyers = Lookup.of(learners.join(arrived.groupBy("user_id").agg(F.min("period").alias("since")), "user_id"))
+        history = purchases.of_buyers(tallies.read_near(buyers.rows), buyers)
+        totals = cumulative_buyer_totals(history, courses, "period")
+        changed = totals.join(buyers.rows, "user_id").where("period >= since")
         snapshots = materialize(changed.select(*learners.columns, "period", *feature_columns(courses)))
         if not centres.holds(batch_id):
             state = None if centres.version is None else online.OnlineCentres.latest(centres.read())
             centres.append(online.history_table(spark, online.follow(state, snapshots, codes, k, memory)), batch_id)
         newest = F.col("period") == F.max("period").over(Window.partitionBy("user_id"))
-        features.upsert(snapshots.withColumn("is_newest", newest).where("is_newest").drop("is_newest"), batch_id)
+        marked = purchases.by_buyer(snapshots).withColumn("is_newest", newest)
+        features.upsert(marked.where("is_newest").drop("is_newest"), batch_id)
 
     present = job.run(job.stream(ENROLLMENTS), write_batch, features)
     state = online.OnlineCentres.latest(centres.read())
