@@ -62,6 +62,7 @@ def watch_task_sizes(monkeypatch, stop=False):
         "buyer_preferences",
         "incremental_feature_refresh",
         "stream_online_segments",
+        "quarterly_feature_snapshots",
     ],
 )
 def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monkeypatch, name):
