@@ -81,6 +81,7 @@ def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monke
         "categorical_codes",
         "periodic_retraining",
         "blend_weight_comparison",
+        "candidate_bounds",
     ],
 )
 def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, name):
