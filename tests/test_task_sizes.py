@@ -82,6 +82,7 @@ def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monke
         "periodic_retraining",
         "blend_weight_comparison",
         "candidate_bounds",
+        "stream_recommendation_requests",
     ],
 )
 def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, name):
