@@ -86,6 +86,7 @@ def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monke
         "recommend_all_learners",
         "recommend_on_request",
         "recommendation_course_exposure",
+        "recommendation_list_kpis",
     ],
 )
 def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, name):
