@@ -92,6 +92,7 @@ def test_buyer_totals_are_the_same_in_small_tasks(spark, odd_dir, request, monke
         "recommendation_score_breakdown",
         "elbow_sweep",
         "hierarchical_segments",
+        "kmeans_centres",
     ],
 )
 def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, name):
