@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm.common.steps import finish_step
+from segmentry.llm.common.steps import finish_step, release_broadcasts, without_estimate
 from segmentry.operators.common.joins import salted_join
 from segmentry.operators.common.sizing import fits_broadcast, small_frame
 
@@ -26,6 +26,12 @@ class Components:
         """Every id on its own."""
         return cls(small_frame(spark, [], "member bigint, root bigint"), 0)
 
+    @classmethod
+    def _stored(cls, labels: DataFrame, size: int) -> Components:
+        """Components that keep nothing on the driver of the steps that led to their labels."""
+        release_broadcasts(labels.sparkSession)
+        return cls(without_estimate(labels), size)
+
     def with_root(self, rows: DataFrame, column: str, result: str) -> DataFrame:
         """Put the root of the id in ``column`` into the column ``result``."""
         if not self.size:
@@ -53,10 +59,10 @@ class Components:
             )
             if not count:
                 break
-            moved = Components(hooks.select("member", "root"), count)._flattened()
+            moved = Components._stored(hooks.select("member", "root"), count)._flattened()
             if merged.size:
                 followed = moved.with_root(merged.labels, "root", "root")
-                moved = Components(*finish_step(followed.unionByName(moved.labels)))
+                moved = Components._stored(*finish_step(followed.unionByName(moved.labels)))
             merged, is_open = moved, not hooks.where("has_other_links").isEmpty()
         return merged
 
@@ -66,5 +72,5 @@ class Components:
         while changes:
             jumped = current.with_root(current.labels, "root", "next_root")
             jumped, changes = finish_step(jumped, F.expr("int(next_root <> root)"))
-            current = Components(jumped.selectExpr("member", "next_root AS root"), self.size)
+            current = Components._stored(jumped.selectExpr("member", "next_root AS root"), self.size)
         return current

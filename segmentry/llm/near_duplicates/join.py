@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from segmentry.errors import InvalidOptionError
 from segmentry.llm.common.batches import text_function
 from segmentry.llm.common.components import Components
-from segmentry.llm.common.steps import finish_step, ids_and_texts, stored_steps
+from segmentry.llm.common.steps import finish_step, ids_and_texts, release_broadcasts, stored_steps, without_estimate
 from segmentry.llm.near_duplicates.comparing import best_partners, confirmed_links, suspect_groups
 from segmentry.llm.near_duplicates.prefixes import prefix_nodes
 from segmentry.llm.near_duplicates.shingles import TOKENS, describe
@@ -71,6 +71,7 @@ def near_duplicate_groups(
     usable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     holders = F.min("doc_id").alias("a"), F.max("doc_id").alias("last")
     sets, _ = finish_step(usable.groupBy("fingerprint", "sketch").agg(*holders))
+    release_broadcasts(docs.sparkSession)
     with stored_steps(docs.sparkSession):
         shared = sets.where("a < last").select("fingerprint", "a")
         copies = lookup_join(usable.selectExpr("fingerprint", "doc_id AS b"), shared, ["fingerprint"])
@@ -116,7 +117,8 @@ class _Search:
             components = self._confirm(*self._seats(self._suspects(unsettled.where(is_small))), components)
             if not in_large_nodes:
                 break
-            frontier = self.sketches.joined_to(unsettled.where(~is_small).select("node", "doc_id"), ["doc_id"])
+            remaining = without_estimate(unsettled.where(~is_small).select("node", "doc_id"))
+            frontier = self.sketches.joined_to(remaining, ["doc_id"])
         return components
 
     @property
@@ -137,6 +139,7 @@ class _Search:
         if not count:
             return members, components
 
+        release_broadcasts(members.sparkSession)
         crowd = as_lookup(lookup_join(members, crowded, ["node"]).select("doc_id").distinct())
         texts = self.texts.join(as_lookup(components.with_root(crowd, "doc_id", "component")), "doc_id")
         in_large_node = F.col("size") > _CROWD
@@ -203,6 +206,7 @@ class _Search:
 
     def _seats(self, meetings: DataFrame) -> tuple[DataFrame, int]:
         """A row per ``meeting`` and ``doc_id``, and their number."""
+        release_broadcasts(meetings.sparkSession)
         numbered = meetings.withColumn("meeting", F.monotonically_increasing_id())
         return finish_step(numbered.select("meeting", F.explode("members").alias("doc_id")))
 
@@ -211,6 +215,7 @@ class _Search:
         shingle_words, threshold = self.shingle_words, self._threshold
         if not count:
             return components
+        release_broadcasts(seats.sparkSession)
         seated = self.texts.join(as_lookup(components.with_root(seats, "doc_id", "component")), "doc_id")
         links = spread(seated, "meeting").sortWithinPartitions("meeting").mapInArrow(
             lambda batches: confirmed_links(batches, shingle_words, threshold), "a bigint, b bigint"

@@ -123,3 +123,18 @@ def test_batches_are_recut_between_groups():
     keys = [[1, 1], [], [1, 2], [3], [3], [4, 5]]
     recut = whole_groups((pa.record_batch({"key": pa.array(part, pa.int64())}) for part in keys), "key")
     assert [batch["key"].to_pylist() for batch in recut] == [[1, 1, 1], [2], [3, 3, 4], [5]]
+
+
+def test_size_estimates_do_not_multiply_along_a_chain_of_links(spark):
+    chain = small_frame(spark, pairwise(range(200)), "a bigint, b bigint")
+    labels = Components.unlinked(spark).linked(chain).labels
+    assert sorted(labels.collect()) == [(member, 0) for member in range(1, 200)]
+    assert len(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 30
+
+
+def test_broadcasts_are_released_between_the_steps_of_a_search(spark, monkeypatch):
+    releases, text = [], " ".join(f"word{n}" for n in range(100))
+    monkeypatch.setattr(join, "release_broadcasts", releases.append)
+    docs = small_frame(spark, [(1, text), (2, f"{text} more")], "doc_id bigint, text string")
+    assert [row.doc_id for row in drop_near_duplicates(docs, near_duplicate_groups(docs)).collect()] == [1]
+    assert len(releases) > 1
