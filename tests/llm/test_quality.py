@@ -1,5 +1,6 @@
 """Rule statistics against plain counting, and both quality models by their accuracy on held-out documents."""
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from segmentry.llm import queries
+from segmentry.llm.quality import classifier
 from segmentry.llm.quality.classifier import fit_grader, grade_documents, select_by_grade
+from segmentry.llm.quality.features import hashed_features
 from segmentry.llm.quality.isolation_forest import IsolationForest, average_path
 from segmentry.llm.quality.ordinal import feature_scales, fit_ordinal
 from segmentry.llm.quality.rules import apply_rules, fit_anomaly_rule, rule_statistics
@@ -151,6 +154,23 @@ def test_the_grader_orders_unrated_documents(spark, any_size):
     assert selected.columns == docs.columns and selected.count() == graded["kept"].sum()
 
 
+def test_an_executor_fits_the_grader_to_the_same_optimum(spark, monkeypatch):
+    texts = [junk(n, 80) if n % 4 == 0 else prose(n, 80) for n in range(120)]
+    expected = fit_ordinal(*hashed_features(pa.array(texts)), np.sign(np.arange(120) % 4), 0.01)
+    caller = os.getpid()
+
+    def fit_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("The sample reached the calling process.")
+        return fit_ordinal(*arguments)
+
+    monkeypatch.setattr(classifier, "fit_ordinal", fit_elsewhere)
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_grader(docs, docs.selectExpr("doc_id", "int(doc_id % 4 > 0) AS grade"), penalty=0.01)
+    for name, values in vars(expected).items():
+        np.testing.assert_allclose(getattr(model, name), values, atol=1e-6, strict=True)
+
+
 def test_graders_with_nothing_to_tell_apart(spark):
     docs, schema = documents(spark, [(1, None), (2, "text")]), "doc_id bigint, grade int"
     assert fit_grader(docs, small_frame(spark, [], schema)) is None
