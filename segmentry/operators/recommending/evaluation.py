@@ -46,12 +46,17 @@ def course_exposure(lists: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def list_changes(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
-    """The courses that were added to a list, dropped from it or moved within it."""
+    """The courses that were added to a list, dropped from it or moved within it.
+
+    Both tables are counted, to compare them in tasks of bounded size, so they should be stored.
+    """
     old = old_lists.select("user_id", "course_id", F.col("list_rank").alias("old_rank"))
     new = new_lists.select("user_id", "course_id", F.col("list_rank").alias("new_rank"))
     kind = F.when(F.col("old_rank").isNull(), "added").when(F.col("new_rank").isNull(), "dropped").otherwise("moved")
+    key, tasks = ["user_id", "course_id"], purchases.task_count(old.sparkSession, old.union(new).count())
     return (
-        old.join(new, ["user_id", "course_id"], "full")
+        old.repartition(tasks, *key)
+        .join(new.repartition(tasks, *key), key, "full")
         .where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
         .withColumn("change_kind", kind)
     )

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.jobs import all_jobs
 from segmentry.operators import features
 from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING
 from segmentry.operators.preferences import gather_buyers
 from segmentry.operators.purchases import ROWS_PER_TASK_SETTING
-from segmentry.operators.recommending import tastes
+from segmentry.operators.recommending import evaluation, tastes
 from segmentry.sources.tables import Tables
 from tests.comparing import assert_same_table, stated_result
 
@@ -100,3 +101,20 @@ def test_a_job_gathers_its_buyers_in_small_tasks(spark, odd_dir, monkeypatch, na
     with pytest.raises(BuyersGathered):
         all_jobs()[name](spark, odd_dir)
     assert 0 < sizes[0] <= ROWS_PER_TASK
+
+
+def largest_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def lists_of_five(spark, learners, first_course=0):
+    return spark.range(5 * learners).selectExpr(
+        "string(id div 5) AS user_id", f"string(id % 5 + {first_course}) AS course_id", "id % 5 + 1 AS list_rank"
+    )
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_old_and_new_lists_are_compared_in_small_tasks(spark):
+    changes = evaluation.list_changes(lists_of_five(spark, 100), lists_of_five(spark, 100, first_course=1))
+    assert dict(changes.groupBy("change_kind").count().collect()) == {"added": 100, "dropped": 100, "moved": 400}
+    assert largest_task(changes) <= 1.5 * ROWS_PER_TASK
