@@ -13,13 +13,18 @@ from segmentry.operators import purchases
 
 
 def list_kpis(lists: DataFrame, learners: DataFrame) -> DataFrame:
-    """Length, mean rating and top score of every learner's list, also of an empty one."""
-    figures = lists.groupBy("user_id").agg(
+    """Length, mean rating and top score of every learner's list, also of an empty one.
+
+    The learners are counted, so that a task sums up the lists of a bounded number of them.
+    """
+    tasks = purchases.task_count(learners.sparkSession, learners.count())
+    figures = lists.select("user_id", "course_rating", "score").repartition(tasks, "user_id").groupBy("user_id").agg(
         F.count("*").alias("recommendation_count"),
         F.avg("course_rating").alias("avg_rating"),
         F.max("score").alias("top_score"),
     )
-    return learners.select("user_id").join(figures, "user_id", "left").fillna({"recommendation_count": 0})
+    everyone = learners.select("user_id").repartition(tasks, "user_id")
+    return everyone.join(figures, "user_id", "left").fillna({"recommendation_count": 0})
 
 
 def course_exposure(lists: DataFrame, courses: DataFrame) -> DataFrame:

@@ -118,3 +118,11 @@ def test_old_and_new_lists_are_compared_in_small_tasks(spark):
     changes = evaluation.list_changes(lists_of_five(spark, 100), lists_of_five(spark, 100, first_course=1))
     assert dict(changes.groupBy("change_kind").count().collect()) == {"added": 100, "dropped": 100, "moved": 400}
     assert largest_task(changes) <= 1.5 * ROWS_PER_TASK
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_lists_are_summed_up_in_small_tasks(spark):
+    lists = lists_of_five(spark, 799).selectExpr("*", "double(list_rank) AS course_rating", "1 / list_rank AS score")
+    figures = evaluation.list_kpis(lists, spark.range(800).selectExpr("string(id) AS user_id"))
+    assert set(figures.collect()) == {(str(n), 5, 3.0, 1.0) for n in range(799)} | {("799", 0, None, None)}
+    assert largest_task(figures) <= 2 * ROWS_PER_TASK
