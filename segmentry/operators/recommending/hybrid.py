@@ -17,11 +17,14 @@ clusters and cohorts are salted.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.literals import constant_array
+from segmentry.functions.numbers import total_count
+from segmentry.operators import purchases
 from segmentry.operators.common.joins import Lookup, lookup_join
 from segmentry.operators.common.sizing import collect_bounded, materialize, spread
 from segmentry.operators.recommending.scoring import BOUNDS, DEFAULT_TOP_N, HYBRID, Blend, list_order, with_score
@@ -56,6 +59,20 @@ class Recommender:
         self.shelves = Lookup.of(shelves)
         self._extremes = Lookup.of(self._rank_extremes())
 
+    @cached_property
+    def task_count(self) -> int:
+        """Over how many tasks to shuffle the learners, so that each task gets a bounded number of holdings."""
+        (rows,) = self.learners.agg(total_count(F.size("holdings") + 1)).first()
+        return purchases.task_count(self.learners.sparkSession, rows)
+
+    def learners_with(self, wishes: DataFrame) -> DataFrame:
+        """The learners who have a row in ``wishes``, with its columns. They are shuffled only for many wishes."""
+        wanted = Lookup.of(wishes)
+        if wanted.is_small:
+            return wanted.joined_to(self.learners, ["user_id"])
+        learners, wishes = (side.repartition(self.task_count, "user_id") for side in (self.learners, wanted.rows))
+        return learners.join(wishes, "user_id")
+
     def with_bounds(self, learners: DataFrame) -> DataFrame:
         """Add the least and greatest popularity and rating among each learner's candidates."""
         owned = F.col("holdings.course_id")

@@ -56,7 +56,7 @@ def answer_requests(recommender: Recommender, requests: DataFrame) -> DataFrame:
         "request_id", "user_id", F.greatest(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)), F.lit(0)).alias("top_n")
     )
     longest = asked.groupBy("user_id").agg(F.max("top_n").alias("longest"))
-    audience = materialize(recommender.learners.join(longest, "user_id"))
+    audience = materialize(recommender.learners_with(longest))
     lists = recommender.recommend(F.col("longest"), learners=audience).groupBy("user_id").agg(entries_in_order())
     known = audience.select("user_id", "cluster_id").join(lists, "user_id", "left")
     answered = lookup_join(asked, known, ["user_id"], "left").withColumn(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from segmentry.jobs import all_jobs
 from segmentry.operators import features
-from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING
+from segmentry.operators.common.sizing import BROADCAST_LIMIT_SETTING, materialize
 from segmentry.operators.preferences import gather_buyers
 from segmentry.operators.purchases import ROWS_PER_TASK_SETTING
-from segmentry.operators.recommending import evaluation, tastes
+from segmentry.operators.recommending import evaluation, serving, tastes
+from segmentry.plans.recommendations.lists import recommender_in_force
 from segmentry.sources.tables import Tables
 from tests.comparing import assert_same_table, stated_result
 
@@ -126,3 +127,13 @@ def test_lists_are_summed_up_in_small_tasks(spark):
     figures = evaluation.list_kpis(lists, spark.range(800).selectExpr("string(id) AS user_id"))
     assert set(figures.collect()) == {(str(n), 5, 3.0, 1.0) for n in range(799)} | {("799", 0, None, None)}
     assert largest_task(figures) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["recommend_on_request"])
+def test_many_requests_meet_their_learners_in_small_tasks(spark, odd_dir, request, monkeypatch, name):
+    expected, stored = all_jobs()[name](spark, odd_dir).toArrow(), []
+    request.getfixturevalue("small_tasks")
+    monkeypatch.setattr(serving, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert_same_table(all_jobs()[name](spark, odd_dir), expected)
+    holdings = recommender_in_force(Tables(spark, odd_dir)).learners.select(F.explode("holdings")).count()
+    assert stored[0].rdd.getNumPartitions() * ROWS_PER_TASK >= holdings
