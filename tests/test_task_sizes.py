@@ -129,7 +129,7 @@ def test_lists_are_summed_up_in_small_tasks(spark):
     assert largest_task(figures) <= 2 * ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("name", ["recommend_on_request"])
+@pytest.mark.parametrize("name", ["recommend_on_request", "stream_recommendation_requests"])
 def test_many_requests_meet_their_learners_in_small_tasks(spark, odd_dir, request, monkeypatch, name):
     expected, stored = all_jobs()[name](spark, odd_dir).toArrow(), []
     request.getfixturevalue("small_tasks")
