@@ -72,11 +72,11 @@ def recommendation_page(spark: SparkSession, data_dir: str, output_dir: str | No
     with its popularity. One commit publishes both. They are small beside the log, which no later step reads.
     """
     recommender = recommender_in_force(Tables(spark, data_dir))
-    folder = folders.job_folder(spark, output_dir, "serving")
+    folder, tasks = folders.job_folder(spark, output_dir, "serving"), recommender.task_count
     with publishing(spark, folder) as run:
         side_by_side(
             spark,
-            lambda: write_parquet(recommender.learners, run, "tastes", lookup_by=["user_id"]),
+            lambda: write_parquet(recommender.learners, run, "tastes", lookup_by=["user_id"], sort_tasks=tasks),
             lambda: write_parquet(recommender.shelves.rows, run, "shelves"),
         )
     return requested_pages(spark, data_dir, folder, folder)

@@ -18,9 +18,13 @@ _SHORT_LIST = 10
 _MOST_LISTS, _MOST_LISTED_KEYS = 64, 10_000
 
 
-def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows in order within and across partitions. A key with very many rows spans several. They are read twice."""
-    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+def sorted_by(rows: DataFrame, *order: str, tasks: int | None = None) -> DataFrame:
+    """The rows in order within and across partitions. A key with very many rows spans several. They are read twice.
+
+    Without a number of ``tasks``, Spark sizes the partitions by their compressed bytes.
+    """
+    tagged, key = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    ranged = tagged.repartitionByRange(tasks, *key) if tasks else tagged.repartitionByRange(*key)
     return ranged.drop("origin").sortWithinPartitions(*order)
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,12 @@ def test_many_requests_meet_their_learners_in_small_tasks(spark, odd_dir, reques
     assert_same_table(all_jobs()[name](spark, odd_dir), expected)
     holdings = recommender_in_force(Tables(spark, odd_dir)).learners.select(F.explode("holdings")).count()
     assert stored[0].rdd.getNumPartitions() * ROWS_PER_TASK >= holdings
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_stored_tastes_are_sorted_in_small_tasks(spark, odd_dir, tmp_path):
+    all_jobs()["recommendation_page"](spark, odd_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("runs/*/tastes/part-*"))
+    learners = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert [row["user_id"] for row in learners] == sorted(Tables(spark, odd_dir).clusters.toPandas()["user_id"])
+    assert len(files) * ROWS_PER_TASK >= sum(len(row["holdings"]) for row in learners)
