@@ -116,6 +116,32 @@ def test_settled_points_are_not_read_again_and_change_no_result(spark, monkeypat
     assert min(read) < len(vectors) / 4
 
 
+def test_kmeans_converts_its_points_once_however_many_passes_it_takes(spark):
+    vectors, converted = np.random.default_rng(3).normal(size=(500, 3)), spark.sparkContext.accumulator(0)
+    points = as_points(spark, as_table(vectors))
+
+    def counted(batches):
+        for batch in batches:
+            converted.add(batch.num_rows)
+            yield batch
+
+    start = dict(enumerate(vectors[:3].tolist()))
+    centres, iterations = kmeans.continue_kmeans(points.mapInArrow(counted, points.schema), start)
+    expected, plain_iterations = brute_force.lloyd(vectors, vectors[:3])
+    np.testing.assert_allclose(list(centres.values()), expected, atol=1e-9)
+    assert iterations == plain_iterations > 1 and converted.value == len(vectors)
+
+
+@pytest.mark.parametrize("offset", [0, 1000])
+def test_silhouettes_from_tiles_equal_brute_force_also_far_from_the_origin(spark, monkeypatch, offset):
+    vectors = np.random.default_rng(4).normal(size=(900, 3)) + offset
+    centre_sets = [vectors[:2], vectors[:5]]
+    labels = (brute_force.distances(vectors, centres).argmin(axis=1) for centres in centre_sets)
+    exact = [brute_force.silhouettes(vectors, nearest).mean() for nearest in labels]
+    monkeypatch.setattr(silhouette, "_FEWEST_POINTS_FOR_TILES", 0)
+    assert model_silhouettes(as_points(spark, as_table(vectors)), centre_sets, seed=1) == pytest.approx(exact, abs=1e-6)
+
+
 def test_kmeans_finds_rare_vectors(spark):
     points = as_points(spark, as_table([[0]] * 3000 + [[10], [20]]))
     assert list(kmeans.fit_kmeans(points, [3])[3].sizes) == [3000, 1, 1]
