segment_campaign_offers: reuse gathered holdings

Symptom: The campaign shuffled about nine times the bytes of its input.
Evidence: On 0.10 GB, bundles and bridges each worked out who owns what from the whole log, in four shuffles of 332 MB, though the recommender holds that already. Category standings took 99 MB more, and a sort read the 58 MB of pair counts twice.
Fix: course_bundles and category_bridges accept the recommender's holdings. Standings are made after the shuffle, and bundles are stored before they are sorted. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3187 -> 2450 s, shuffle 9.22 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 14623 -> 12615 s, shuffle 56.32 -> 32.78 GB, spill 0.00 -> 0.00 GB, read 16.83 -> 12.99 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 2860 -> 2512 s, shuffle 7.52 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -38,23 +38,33 @@ def category_affinity(enrollments: DataFrame, courses: DataFrame, clusters: Data
     return counts.withColumns({"cluster_share": cluster_share, "lift": cluster_share / platform_share})
 
 
+def held_courses(learners: DataFrame) -> DataFrame:
+    """For learners with ``holdings``: one row for each course that they own, with their ``cluster_id``."""
+    return learners.select("user_id", "cluster_id", F.inline(F.array_distinct("holdings")))
+
+
 def category_bridges(
-    learners: DataFrame, courses: DataFrame, enrollments: DataFrame, cluster_users: DataFrame
+    learners: DataFrame,
+    courses: DataFrame,
+    enrollments: DataFrame,
+    cluster_users: DataFrame,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """For the registered learners among ``cluster_users``, one course in the nearest category they have not tried.
 
     Two categories are the nearer the more registered learners tried both. The course is the one that
-    ``cluster_users`` bought most, then the best rated.
+    ``cluster_users`` bought most, then the best rated. Giving their :func:`held_courses` spares a pass over the log.
     """
+    if held is None:
+        held = purchases.ownership(enrollments).join(cluster_users, "user_id", "left_semi")
+    # Standings are made after the last shuffle, in which they would take twice the bytes of their parts.
+    standings = standing(F.col("course_category"), F.col("enrollment_count"), F.col("first_enrolled_on"))
     tastes = materialize(
-        purchases.with_purchase_day(enrollments)
-        .join(courses.where(F.col("course_category").isNotNull()), "course_id")
-        .groupBy("user_id", "course_category")
-        .agg(standing(F.col("course_category"), F.count("*"), F.min("enrolled_on")).alias("standing"))
+        _owned_categories(enrollments, courses)
         .join(learners, "user_id", "left_semi")
         .groupBy("user_id")
         .agg(
-            F.min("standing")["value"].alias("preferred_category"),
+            F.min(standings)["value"].alias("preferred_category"),
             F.sort_array(F.collect_list("course_category")).alias("tried"),
         )
     )
@@ -64,11 +74,17 @@ def category_bridges(
         tastes.join(cluster_users, "user_id", "left_semi")
         .join(neighbours, "preferred_category")
         .select("user_id", "preferred_category", F.inline(F.slice(untried, 1, 1)))
-        .join(as_lookup(_leading_courses(courses, enrollments, cluster_users)), "bridge_category")
+        .join(as_lookup(_leading_courses(courses, held)), "bridge_category")
         .select("user_id", "preferred_category", "bridge_category", "shared_buyers", "course_id")
     )
 
 
+def _owned_categories(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+    """:func:`purchases.ownership` with all courses of a category counted as one."""
+    bought = enrollments.join(courses, "course_id").withColumn("course_id", F.col("course_category"))
+    return purchases.ownership(bought).withColumnRenamed("course_id", "course_category")
+
+
 def _neighbouring_categories(tastes: DataFrame) -> DataFrame:
     """Per category, the others by shared buyers. Learners with equal sets of categories are counted together."""
     shared = (
@@ -83,13 +99,8 @@ def _neighbouring_categories(tastes: DataFrame) -> DataFrame:
     return shared.groupBy("preferred_category").agg(F.sort_array(F.collect_list(neighbour)).alias("neighbours"))
 
 
-def _leading_courses(courses: DataFrame, enrollments: DataFrame, buyers: DataFrame) -> DataFrame:
-    sold = (
-        purchases.ownership(enrollments)
-        .join(buyers, "user_id", "left_semi")
-        .groupBy("course_id")
-        .agg(F.sum("enrollment_count").alias("sold"))
-    )
+def _leading_courses(courses: DataFrame, held: DataFrame) -> DataFrame:
+    sold = held.groupBy("course_id").agg(F.sum("enrollment_count").alias("sold"))
     best_first = Window.partitionBy("course_category").orderBy(
         F.desc_nulls_last("sold"), F.desc_nulls_last("course_rating"), "course_id"
     )
@@ -102,24 +113,28 @@ def _leading_courses(courses: DataFrame, enrollments: DataFrame, buyers: DataFra
 
 
 def course_bundles(
-    enrollments: DataFrame, courses: DataFrame, clusters: DataFrame, min_buyers: int = 3, one_in: int = 1000
+    enrollments: DataFrame,
+    courses: DataFrame,
+    clusters: DataFrame,
+    min_buyers: int = 3,
+    one_in: int = 1000,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs of courses from different categories that ``min_buyers`` and one in ``one_in`` of a cluster own.
 
     A pair cannot be more common than either of its courses, so rare courses leave the baskets before any pair
     is counted (the Apriori principle). Counts are combined before the shuffle, which carries at most one row per
-    task, cluster and pair of frequent courses, however many learners there are.
+    task, cluster and pair of frequent courses, however many learners there are. Giving the :func:`held_courses` of the
+    clusters' members spares the pass over the log.
     """
 
     def is_frequent(buyers: str) -> Column:
         return (F.col(buyers) >= min_buyers) & (F.col(buyers) * one_in >= F.col("cluster_size"))
 
-    owned = materialize(
-        purchases.ownership(enrollments)
-        .join(courses.where(F.col("course_category").isNotNull()), "course_id")
-        .join(clusters, "user_id")
-        .select("user_id", "cluster_id", "course_id", "course_category")
-    )
+    if held is None:
+        held = purchases.ownership(enrollments).join(clusters, "user_id")
+    categorised = held.join(courses.where(F.col("course_category").isNotNull()), "course_id")
+    owned = materialize(categorised.select("user_id", "cluster_id", "course_id", "course_category"))
     frequent = as_lookup(
         owned.groupBy("cluster_id", "course_id")
         .agg(F.count("*").alias("owners"))
@@ -157,7 +172,8 @@ def first_open_bundles(learners: DataFrame, bundles: DataFrame) -> DataFrame:
     work follows the rank of their own bundle, not the number of bundles.
     """
     best_first = [F.desc("shared_buyers"), F.col("course_a"), F.col("course_b")]
-    ranked, bundle_count = materialize_counted(with_position(sort_evenly(bundles, best_first), "place"))
+    # Sorting reads its input twice, which would count the pairs twice.
+    ranked, bundle_count = materialize_counted(with_position(sort_evenly(materialize(bundles), best_first), "place"))
     entries = F.sort_array(F.collect_list(F.struct("place", F.array("course_a", "course_b").alias("pair"))))
     first_open = F.get(F.filter("page", lambda pair: ~F.arrays_overlap(pair, "owned")), 0)
 

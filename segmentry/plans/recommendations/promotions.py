@@ -54,7 +54,9 @@ def segment_campaign_offers(spark: SparkSession, data_dir: str, output_dir: str
         return courses.select("user_id", F.array("course_id").alias("course_ids"), F.lit(kind).alias("offer_kind"))
 
     def bundles() -> DataFrame:
-        pairs = promotions.course_bundles(tables.enrollments, tables.courses, of_segment(tables.clusters, EXPLORERS))
+        explorers = of_segment(tables.clusters, EXPLORERS)
+        held = promotions.held_courses(of_segment(recommender.learners, EXPLORERS))
+        pairs = promotions.course_bundles(tables.enrollments, tables.courses, explorers, held=held)
         chosen = promotions.first_open_bundles(of_segment(recommender.learners, EXPLORERS), pairs)
         return chosen.withColumn("offer_kind", F.lit("bundle"))
 
@@ -64,7 +66,8 @@ def segment_campaign_offers(spark: SparkSession, data_dir: str, output_dir: str
 
     def bridges() -> DataFrame:
         specialists = of_segment(tables.clusters, SPECIALISTS)
-        found = promotions.category_bridges(tables.learners, tables.courses, tables.enrollments, specialists)
+        held = promotions.held_courses(of_segment(recommender.learners, SPECIALISTS).dropDuplicates(["user_id"]))
+        found = promotions.category_bridges(tables.learners, tables.courses, tables.enrollments, specialists, held)
         return offers_of(found, "bridge")
 
     def top_courses() -> DataFrame:
