incremental_feature_refresh: read the tallies once a step

Symptom: The refresh read fifteen times as many rows as the purchase log holds.
Evidence: On 0.10 GB, the stored tallies were scanned again to count them (19.8 million rows) and to find last_batch (5.2 million). The third month also read the whole history twice to rewrite it (10.3 million).
Fix: A sorted table notes its row counts as it writes, and leaves its first append alone while that outweighs the rest. last_batch is the month being merged; it is looked up only after a stop or for new learners.
Effect: at 1 GB of input CPU 2776 -> 2472 s, shuffle 7.00 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 21.05 -> 11.27 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 448 -> 448 MB; at 6 GB of input CPU 14670 -> 12453 s, shuffle 61.32 -> 53.03 GB, spill 0.00 -> 0.00 GB, read 125.98 -> 67.41 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 2347 -> 2200 s, shuffle 5.72 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 17.06 -> 9.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 448 -> 448 MB.

@@ -117,12 +117,21 @@ def by_buyer(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, source.count()), "user_id")
 
 
-def of_buyers(tallies: DataFrame, buyers: Lookup) -> DataFrame:
-    """The stored tallies of some buyers, partitioned as by :func:`by_buyer` after a single shuffle."""
+def of_buyers(tallies: DataFrame, buyers: Lookup, most_rows: int | None = None) -> DataFrame:
+    """The stored tallies of some buyers, partitioned as by :func:`by_buyer` after a single shuffle.
+
+    ``most_rows``, a known bound on the number of tallies, spares the scan that counts them.
+    """
+
+    def partitioned(rows: DataFrame) -> DataFrame:
+        if most_rows is None or is_small_input(tallies):
+            return by_buyer(rows, tallies)
+        return rows.repartition(task_count(rows.sparkSession, most_rows), "user_id")
+
     if buyers.is_small:
-        return by_buyer(tallies.join(F.broadcast(buyers.rows), "user_id", "left_semi"), tallies)
+        return partitioned(tallies.join(F.broadcast(buyers.rows), "user_id", "left_semi"))
     # Spark would move a semi-join ahead of the partitioning, and shuffle the tallies for both.
-    return by_buyer(tallies).join(buyers.rows.select("user_id").distinct(), "user_id")
+    return partitioned(tallies).join(buyers.rows.select("user_id").distinct(), "user_id")
 
 
 def tally_by_buyer(

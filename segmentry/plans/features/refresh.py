@@ -63,16 +63,23 @@ class FeatureStore:
             self._recompute(missing)
 
     def _take_in(self, enrollments: DataFrame, until: int, batch: Column, learners: Lookup) -> None:
-        self._tallies.append(_tally(_received(enrollments, self._tallies.version, until), batch), until)
-        self._recompute(learners)
+        tallied_until = self._tallies.version
+        self._tallies.append(_tally(_received(enrollments, tallied_until, until), batch), until)
+        # After a stop the tallies may be ahead of the features. Otherwise this batch is the last of all its learners.
+        self._recompute(learners, last_batch=batch if tallied_until == self.merged_until else None)
         folders.mark_finished(self._spark, f"{self._markers}/{until}")
 
-    def _recompute(self, learners: Lookup) -> None:
+    def _recompute(self, learners: Lookup, last_batch: Column | None = None) -> None:
+        """Rewrite the learners' features in one scan of the tallies. Looking up their ``last_batch`` takes another."""
         stored = self._tallies.read_near(learners.rows)
-        tallies = purchases.of_buyers(stored, learners)
+        tallies = purchases.of_buyers(stored, learners, self._tallies.most_rows_near(learners.rows))
         totals = buyer_totals(purchases.merge_tallies(tallies), self._courses)
-        last_batches = tallies.where("batch IS NOT NULL").groupBy("user_id").agg(F.max("batch").alias("last_batch"))
-        rows = learners.rows.join(totals, "user_id", "left").join(last_batches, "user_id", "left")
+        rows = learners.rows.join(totals, "user_id", "left")
+        if last_batch is None:
+            last_batches = tallies.where("batch IS NOT NULL").groupBy("user_id").agg(F.max("batch").alias("last_batch"))
+            rows = rows.join(last_batches, "user_id", "left")
+        else:
+            rows = rows.withColumn("last_batch", last_batch.cast("string"))
         version = self._features.version
         features = rows.select("user_id", *feature_columns(self._courses), "last_batch")
         self._features.upsert(features, 0 if version is None else version + 1)

@@ -38,6 +38,11 @@ def lookup_options(key: str) -> dict[str, object]:
     }
 
 
+def has_few_keys(wanted: DataFrame) -> bool:
+    """Whether the rows are so few that :func:`key_filter` is sure to list their keys."""
+    return wanted.count() <= _MOST_LISTED_KEYS
+
+
 def key_filter(wanted: DataFrame, key: str) -> Column:
     """A filter that reaches the scan and passes at least the non-null values of the text or integer column ``key``.
 

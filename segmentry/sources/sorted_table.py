@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from segmentry.sources import folders
-from segmentry.sources.skipping import key_filter, lookup_options, sorted_by
+from segmentry.sources.skipping import has_few_keys, key_filter, lookup_options, sorted_by
 
 _RUN_FOLDER = re.compile(r"v(?P<version>-?\d+)_appends(?P<first>\d+)-(?P<last>\d+)_\w+")
+_ROWS_MARKER = "_ROWS_"
 _MERGED_AT_ONCE = 4
 
 
@@ -28,6 +30,7 @@ class SortedTable:
 
     Every fourth append is written together with the three before it, every sixteenth with the fifteen before it, and
     so on. A reader therefore opens at most three folders per power of four, and a row is rewritten once per power.
+    The first append is often a whole history, so it keeps a folder of its own while it outweighs all later ones.
     A write is visible only when it is complete, and superseded folders are left in place.
     """
 
@@ -47,15 +50,33 @@ class SortedTable:
         number, span = live[0].last + 1 if live else 1, 1
         while number % (span * _MERGED_AT_ONCE) == 0:
             span *= _MERGED_AT_ONCE
-        merged = rows.unionByName(self._read([run for run in live if run.last > number - span]))
-        folder = f"{self._path}/v{version}_appends{number - span + 1}-{number}_{uuid.uuid4().hex[:12]}"
-        sorted_by(merged, self._key).write.options(**lookup_options(self._key)).parquet(folder)
+        absorbed = self._worth_merging([run for run in live if run.last > number - span])
+        first = min((run.first for run in absorbed), default=number)
+        folder = f"{self._path}/v{version}_appends{first}-{number}_{uuid.uuid4().hex[:12]}"
+        merged, written = sorted_by(rows.unionByName(self._read(absorbed)), self._key), Observation()
+        merged.observe(written, F.count("*").alias("rows")).write.options(**lookup_options(self._key)).parquet(folder)
+        folders.write_text(self._spark, f"{folder}/{_ROWS_MARKER}{written.get['rows']}", "")
         folders.mark_finished(self._spark, folder)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share their key with one of the given rows."""
         return self._read(self._live_runs()).where(key_filter(rows, self._key))
 
+    def most_rows_near(self, rows: DataFrame) -> int | None:
+        """A bound on what :meth:`read_near` returns, without a scan. None for a few keys, which skip most rows."""
+        return None if has_few_keys(rows) else sum(map(self._row_count, self._live_runs()))
+
+    def _worth_merging(self, runs: list[_Run]) -> list[_Run]:
+        later = [run for run in runs if run.last > 1]
+        if later != runs and self._row_count(runs[-1]) > sum(map(self._row_count, later)):
+            return later
+        return runs
+
+    def _row_count(self, run: _Run) -> int:
+        """The number that was noted when the folder was written. A folder without one is counted."""
+        noted = [name for name in folders.list_names(self._spark, run.folder) if name.startswith(_ROWS_MARKER)]
+        return int(noted[0].removeprefix(_ROWS_MARKER)) if noted else self._read([run]).count()
+
     def _read(self, runs: Sequence[_Run]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(run.folder for run in runs))
 
